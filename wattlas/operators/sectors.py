@@ -39,18 +39,20 @@ def with_dominant_sector(rows: DataFrame) -> DataFrame:
     return with_sector_averages(rows).withColumn("sector_ord", sector_ord.cast("int"))
 
 
-def sector_standings(sector_rows: DataFrame, keys: list[str]) -> DataFrame:
+def sector_standings(rows: DataFrame, keys: list[str], weight: str | None = None) -> DataFrame:
     """Count the rows of each group by ``sector_ord`` and name the sector that wins it.
 
     Gives the keys, ``n_rows``, the six ``counts`` in sector order, zeros included, and the
-    winner's ``sector`` and ``n``. It works on streams too.
+    winner's ``sector`` and ``n``. If ``weight`` names a column, a row stands for that many rows.
     """
-    counts = F.array(*[F.count_if(F.col("sector_ord") == i) for i in range(len(SECTORS))])
+    count = F.lit(1) if weight is None else F.col(weight)
+    sector_ord = F.col("sector_ord")
+    counts = [F.sum(F.when(sector_ord == i, count).otherwise(0)) for i in range(len(SECTORS))]
     highest = F.array_max("counts")
     winner = F.lit(SECTOR_LABELS)[F.array_position("counts", highest) - 1]
     return (
-        sector_rows.groupBy(*keys)
-        .agg(F.count("*").alias("n_rows"), counts.alias("counts"))
+        rows.groupBy(*keys)
+        .agg(F.sum(count).alias("n_rows"), F.array(*counts).alias("counts"))
         .withColumns({"sector": winner, "n": highest})
     )
 

@@ -23,10 +23,11 @@ from wattlas.schema import (
 )
 from wattlas.sources.storage import ensure_checkpoint_dir, new_work_dir
 
-# Inner quotes are doubled, and spaces around a text belong to it.
+# Inner quotes are doubled, nothing else is an escape, and spaces around a text belong to it.
 CSV_OPTIONS = {
     "sep": ";",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -60,28 +61,31 @@ class RejectedLineError(ValueError):
 
 
 def read_lines(spark: SparkSession, path: str, numbered: bool = True) -> DataFrame:
-    """Read a delivery as ``file_name``, ``line_no`` and ``line_text``.
-
-    Numbering text files costs a pass over them. Without ``numbered``, their ``line_no`` is null.
-    """
+    """Read a table of lines or a folder of files as ``file_name``, ``line_no``, ``line_text``."""
     if path.endswith(".parquet"):
         return spark.read.schema(LINE_SCHEMA).parquet(path)
     text = spark.read.text(path, recursiveFileLookup=True).select("value", "_metadata")
-    if numbered:
-        return number_lines(text)
-    return text.select(
-        "_metadata.file_name",
-        F.lit(None).cast("long").alias("line_no"),
-        F.col("value").alias("line_text"),
-    )
+    return place_lines(text, numbered)
 
 
-def number_lines(text: DataFrame) -> DataFrame:
-    """Number the lines of a text scan (``value``, ``_metadata``) from 1 within each file.
+def place_lines(text: DataFrame, numbered: bool = True) -> DataFrame:
+    """Give the lines of a text scan (``value``, ``_metadata``) their file name and number in it.
 
     Large files stay split across tasks. Row ids are consecutive within a split, so one counting
-    pass tells how far the ids of each split are from its line numbers.
+    pass tells how far the ids of each split are from its line numbers. Without ``numbered``, that
+    pass is saved and ``line_no`` is null.
     """
+    # Spark reports file names URI-encoded, where a plus sign stands for itself.
+    encoded_name = F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))
+    lines = text.select(
+        F.url_decode(encoded_name).alias("file_name"),
+        F.col("value").alias("line_text"),
+        "_metadata.file_path",
+        "_metadata.file_block_start",
+    )
+    if not numbered:
+        return lines.select("file_name", F.lit(None).cast("long").alias("line_no"), "line_text")
+
     spark = text.sparkSession
     ensure_checkpoint_dir(spark)
     # By default the size of a split follows the number of live cores. Both passes must cut the
@@ -89,13 +93,7 @@ def number_lines(text: DataFrame) -> DataFrame:
     if spark.conf.get("spark.sql.files.minPartitionNum", None) is None:
         spark.conf.set("spark.sql.files.minPartitionNum", spark.sparkContext.defaultParallelism)
 
-    lines = text.select(
-        "_metadata.file_name",
-        "_metadata.file_path",
-        "_metadata.file_block_start",
-        F.col("value").alias("line_text"),
-        F.monotonically_increasing_id().alias("row_id"),
-    )
+    lines = lines.withColumn("row_id", F.monotonically_increasing_id())
     split = ["file_path", "file_block_start"]
     in_file = Window.partitionBy("file_path").orderBy("file_block_start")
     first_line_no = F.sum("n_lines").over(in_file) - F.col("n_lines") + 1
@@ -174,11 +172,11 @@ def parse_lines(lines: DataFrame, schema: StructType) -> tuple[DataFrame, DataFr
 
 
 def load_export(spark: SparkSession, export_path: str, quarantine_dir: str) -> DataFrame:
-    """Return the typed rows of export files and write their rejected lines aside."""
+    """Return the typed rows of export files, NaN as null, and write the rejected lines aside."""
     data_lines = read_lines(spark, export_path).where(F.col("line_no") > 1)
     rows, rejected = parse_lines(data_lines, EXPORT_SCHEMA)
     rejected.write.mode("overwrite").parquet(quarantine_dir)
-    return rows
+    return rows.replace(float("nan"), None)
 
 
 def load_prepared(

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wattlas.operators.sectors import sector_standings, with_dominant_sector
 from wattlas.schema import EXPORT_SCHEMA, FIELDS, GEO_COLUMNS, LINE_SCHEMA, PREPARED_SCHEMA
-from wattlas.sources.delimited import CSV_OPTIONS, number_lines, parse_lines
+from wattlas.sources.delimited import CSV_OPTIONS, parse_lines, place_lines
 from wattlas.sources.storage import finished_versions, new_work_dir
 
 # A backlog is worked off in batches of this size, which is also the most that a failure costs.
@@ -33,7 +33,7 @@ def start_preparation(
         arrivals = source.text(export_path, recursiveFileLookup=True).select("value", "_metadata")
 
     def clean_batch(batch: DataFrame, batch_id: int) -> None:
-        lines = batch if is_table else number_lines(batch)
+        lines = batch if is_table else place_lines(batch)
         is_data = F.col("line_no") > 1
         rows, rejected = parse_lines(lines.where(is_data), EXPORT_SCHEMA)
         rejected.write.mode("overwrite").parquet(f"{output_dir}/rejected/batch={batch_id}")
@@ -73,47 +73,43 @@ def start_preparation(
 
 def start_sector_standings(
     spark: SparkSession, input_path: str, output_dir: str, interval: str | None = None
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """Count arriving prepared lines into ``standings``, and append unusable ones to ``rejected``.
 
-    The state is six counters per department. There is no watermark, because a line of an old year
-    counts however late it comes. The highest ``batch=N`` holds the current standings.
+    Each batch adds its counts, six per department, to the standings of the batch before it. So the
+    highest ``batch=N`` is current, and a line of an old year counts however late it comes.
     """
     source = spark.readStream.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
-    if input_path.endswith(".parquet"):
-        lines = source.schema(LINE_SCHEMA).parquet(input_path)
+    is_table = input_path.endswith(".parquet")
+    if is_table:
+        arrivals = source.schema(LINE_SCHEMA).parquet(input_path)
     else:
-        lines = source.text(input_path, recursiveFileLookup=True).select(
-            "_metadata.file_name",
-            F.lit(None).cast("long").alias("line_no"),
-            F.col("value").alias("line_text"),
-        )
-    rows, rejected = parse_lines(lines, PREPARED_SCHEMA)
+        arrivals = source.text(input_path, recursiveFileLookup=True).select("value", "_metadata")
+
+    def count_batch(batch: DataFrame, batch_id: int) -> None:
+        lines = batch if is_table else place_lines(batch, numbered=False)
+        rows, rejected = parse_lines(lines, PREPARED_SCHEMA)
+        rejected.write.mode("overwrite").parquet(f"{output_dir}/rejected/batch={batch_id}")
+
+        counts = with_dominant_sector(rows).select("department", "sector_ord", F.lit(1).alias("n"))
+        if batch_id > 0:
+            so_far = spark.read.parquet(f"{output_dir}/standings/batch={batch_id - 1}")
+            counts = counts.union(so_far.select("department", F.posexplode("counts")))
 
-    def store_standings(standings: DataFrame, batch_id: int) -> None:
         best_first = Window.partitionBy("sector").orderBy(F.desc("n"), "department")
         (
-            standings.withColumn("is_leader", F.row_number().over(best_first) == 1)
+            sector_standings(counts, ["department"], weight="n")
+            .withColumn("is_leader", F.row_number().over(best_first) == 1)
             .write.mode("overwrite")
             .parquet(f"{output_dir}/standings/batch={batch_id}")
         )
 
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    counting = (
-        sector_standings(with_dominant_sector(rows), ["department"])
-        .writeStream.outputMode("complete")
-        .foreachBatch(store_standings)
-        .option("checkpointLocation", f"{output_dir}/checkpoint/standings")
-        .trigger(**trigger)
+    return (
+        arrivals.writeStream.foreachBatch(count_batch)
+        .option("checkpointLocation", f"{output_dir}/checkpoint")
+        .trigger(processingTime=interval, availableNow=None if interval else True)
         .start()
     )
-    quarantining = (
-        rejected.writeStream.format("parquet")
-        .option("checkpointLocation", f"{output_dir}/checkpoint/rejected")
-        .trigger(**trigger)
-        .start(f"{output_dir}/rejected")
-    )
-    return [counting, quarantining]
 
 
 def stream_prepare_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,8 +127,7 @@ def stream_sector_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the prepared lines, and give each department's winning sector and the leaders."""
     output_dir = new_work_dir(spark, "stream-standings")
     input_path = f"{data_dir}/{{prepared_lines}}.parquet"
-    for query in start_sector_standings(spark, input_path, output_dir):
-        query.awaitTermination()
+    start_sector_standings(spark, input_path, output_dir).awaitTermination()
     last_batch = finished_versions(spark, f"{output_dir}/standings", "batch")[-1]
     standings = spark.read.parquet(f"{output_dir}/standings/batch={last_batch}")
     return standings.select("department", "n_rows", "sector", "n", "is_leader")
