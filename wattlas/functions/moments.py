@@ -16,27 +16,26 @@ class Moments(NamedTuple):
 
 
 def column_moments(table: DataFrame, columns: list[str]) -> Moments:
-    """Measure the moments of columns without missing values, in one pass.
+    """Measure the moments of columns without missing values, in a scan or a checkpoint.
 
-    Each row of the matrix is a group, so d columns take d aggregates instead of d², and only d
-    rows reach the driver. A constant column gets covariances of exactly 0, not rounding noise.
+    Values are taken relative to an arbitrary row. That keeps the sums of products from cancelling
+    out, and gives a constant column covariances of exactly 0. Each row of the matrix is a group,
+    so d columns take d aggregates instead of d², and only d rows reach the driver.
     """
-    value = F.col("value")
+    origin = table.select(*columns).first()
+    if origin is None:
+        return Moments(0, np.zeros(len(columns)), np.zeros((len(columns), len(columns))))
+
+    shifted = table.select(*[(F.col(name) - origin[name]).alias(name) for name in columns])
+    products = F.array(*[F.avg(F.col("value") * F.col(name)) for name in columns])
     matrix_rows = (
-        table.select(*columns, F.posexplode(F.array(*columns)).alias("position", "value"))
+        shifted.select("*", F.posexplode(F.array(*columns)).alias("position", "value"))
         .groupBy("position")
-        .agg(
-            F.count("*").alias("n"),
-            F.avg(value).alias("mean"),
-            (F.min(value) < F.max(value)).alias("varies"),
-            F.array(*[F.covar_pop(value, name) for name in columns]).alias("covariances"),
-        )
+        .agg(F.count("*"), F.avg("value"), products)
         .collect()
     )
-    if not matrix_rows:
-        return Moments(0, np.zeros(len(columns)), np.zeros((len(columns), len(columns))))
-    _, counts, means, varies, covariances = zip(*sorted(matrix_rows))
-    return Moments(counts[0], np.array(means), np.array(covariances) * np.outer(varies, varies))
+    _, counts, means, mean_products = map(np.array, zip(*sorted(matrix_rows)))
+    return Moments(int(counts[0]), np.array(origin) + means, mean_products - np.outer(means, means))
 
 
 def standard_scores(table: DataFrame, columns: list[str]) -> dict[str, Column]:

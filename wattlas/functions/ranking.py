@@ -11,7 +11,7 @@ from wattlas.sources.storage import ensure_checkpoint_dir
 
 BINS = 1024
 MAX_SORTED_VALUES = 1_000_000
-MAX_BROADCAST_ROWS = 200_000
+MAX_BROADCAST_ROWS = 1_000_000
 
 
 def values_at_positions(

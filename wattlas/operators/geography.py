@@ -28,8 +28,10 @@ def outline_sides(rows: DataFrame, communes: DataFrame) -> DataFrame:
     A side is two different consecutive points of a ring, the smaller one first. Shapes that are
     missing, cut off or not polygons have no sides.
     """
-    # Outlines repeat from year to year, and are parsed only once.
+    # Outlines repeat from year to year, and are parsed only once. The checkpoint ends the join's
+    # partitioning, which would keep all sides of a hot commune in one task.
     outlines = rows.select("commune_code", "geo_shape").dropna().distinct()
+    outlines = outlines.join(communes, "commune_code").checkpoint()
 
     # from_json ignores text after the first value. Inside an array, such text is an error.
     shapes = F.from_json(F.concat(F.lit("["), "geo_shape", F.lit("]")), SHAPES_TYPE, STRICT_JSON)
@@ -37,8 +39,7 @@ def outline_sides(rows: DataFrame, communes: DataFrame) -> DataFrame:
     rings = F.when((F.size("shapes") == 1) & (shape["type"] == "Polygon"), shape["coordinates"])
     low, high = F.least("point", "previous"), F.greatest("point", "previous")
     return (
-        outlines.join(communes, "commune_code")
-        .withColumn("shapes", shapes)
+        outlines.withColumn("shapes", shapes)
         .select(*communes.columns, F.explode(rings).alias("ring"))
         .select("*", F.posexplode("ring").alias("index", "point"))
         .withColumn("previous", F.get("ring", F.col("index") - 1))
@@ -175,34 +176,41 @@ def connected_components(edges: DataFrame, work_dir: str) -> DataFrame:
 
 
 def consumption_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Join bordering communes of one consumption band into zones, named by their first commune."""
+    """Join bordering communes of one consumption band into zones, named by their first commune.
+
+    One side or one zone may hold a third of all communes. So what is known about it is joined
+    back with a salt, the partition of the row, and repeated for each partition that needs it.
+    """
     rows = spark.read.parquet(f"{data_dir}/commune_year.parquet")
     communes = band_communes(rows.dropna(subset=FIELDS)).select("commune_code", "conso_ord")
-    sides = outline_sides(rows, communes).checkpoint()
-
-    # Linking a side's communes to one of them connects them all without listing their pairs.
+    sides = outline_sides(rows, communes).withColumn("salt", F.spark_partition_id()).checkpoint()
+    first_and_size = [
+        F.min("commune_code").alias("first_code"),
+        F.count("*").alias("size"),
+        F.collect_set("salt").alias("salts"),
+    ]
+    salted = ["first_code", "size", F.explode("salts").alias("salt")]
+
+    # Linking a side's communes to the first of them connects them all without listing their pairs.
     border = [*SIDE, "conso_ord"]
-    hubs = (
-        sides.groupBy(*border)
-        .agg(F.min("commune_code").alias("a"), F.count("*").alias("sharers"))
-        .where(F.col("sharers") > 1)
-        .checkpoint()
+    hubs = sides.groupBy(*border).agg(*first_and_size).where(F.col("size") > 1)
+    edges = sides.join(hubs.select(*border, *salted), [*border, "salt"]).select(
+        F.col("first_code").alias("a"), F.col("commune_code").alias("b")
     )
-    edges = sides.join(hubs, border).select("a", F.col("commune_code").alias("b"))
     labels = connected_components(edges, new_work_dir(spark, "zones"))
 
     labelled = (
         communes.join(labels.toDF("commune_code", "label"), "commune_code", "left")
-        .withColumn("label", F.coalesce("label", "commune_code"))
+        .withColumns({"label": F.coalesce("label", "commune_code"), "salt": F.spark_partition_id()})
         .checkpoint()
     )
-    # A window would send a whole zone to one task. Adaptive execution can split this join.
-    zones = (
-        labelled.groupBy("label")
-        .agg(F.min("commune_code").alias("zone_code"), F.count("*").alias("zone_size"))
-        .checkpoint()
+    zones = labelled.groupBy("label").agg(*first_and_size).select("label", *salted)
+    return labelled.join(zones, ["label", "salt"]).select(
+        "commune_code",
+        "conso_ord",
+        F.col("first_code").alias("zone_code"),
+        F.col("size").alias("zone_size"),
     )
-    return labelled.join(zones, "label").drop("label")
 
 
 def follow_mergers(mergers: DataFrame, work_dir: str) -> DataFrame:

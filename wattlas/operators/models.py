@@ -59,23 +59,26 @@ def factor_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
         .dropna(subset=FIELDS)
         .where(F.col("res_sites") != 0)
         .select(F.col("res_avg_mwh").alias("conso"), *CENSUS_MEASURES)
+        .withColumn("salt", F.spark_partition_id())
         .checkpoint()
     )
 
     # Ranks and values are both centred on 0, so a correlation is a ratio of plain sums.
     count = F.col("count")
     rank = F.col("n_before") + (count - F.col("n_total")) / 2
-    conso_ranks = (
-        with_running_count(rows.groupBy("conso").count(), [], ["conso"], weight="count")
-        .select("conso", rank.alias("conso_rank"))
-        .checkpoint()
+    # A rank is repeated for each input partition that has its value, which splits a hot value.
+    consos = rows.groupBy("conso").agg(
+        F.count("*").alias("count"), F.collect_set("salt").alias("salts")
+    )
+    conso_ranks = with_running_count(consos, [], ["conso"], weight="count").select(
+        "conso", F.explode("salts").alias("salt"), rank.alias("conso_rank")
     )
     scores = standard_scores(rows, rows.columns)
     measures = [
         F.struct(F.col(name).alias("value"), scores[name].alias("score")) for name in CENSUS_MEASURES
     ]
     distinct_values = (
-        rows.join(conso_ranks, "conso")
+        rows.join(conso_ranks, ["conso", "salt"])
         .select("conso", "conso_rank", F.posexplode(F.array(*measures)).alias("position", "measure"))
         .groupBy("position", "measure.value")
         .agg(
@@ -105,6 +108,7 @@ def factor_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def regression_moments(summary: DataFrame) -> Moments:
     """Measure the regression ``TERMS`` of a commune summary, followed by its consumption."""
+    ensure_checkpoint_dir(summary.sparkSession)
     terms = summary.withColumns(
         {
             "log_population": log_size("population"),
@@ -114,7 +118,8 @@ def regression_moments(summary: DataFrame) -> Moments:
             "age_recent": (F.col("age_ord") == 2).cast("double"),
         }
     )
-    return column_moments(terms, [*TERMS, "conso"])
+    columns = [*TERMS, "conso"]
+    return column_moments(terms.select(*columns).checkpoint(), columns)
 
 
 def least_squares(covariance: np.ndarray, terms: list[str]) -> tuple[np.ndarray, float | None]:
@@ -286,6 +291,7 @@ def impute_heating_rate(spark: SparkSession, data_dir: str) -> DataFrame:
             }
         )
         .select("commune_code", "department", "region_code", *numeric, "actual", "known")
+        .withColumn("salt", F.spark_partition_id())
         .checkpoint()
     )
 
@@ -298,11 +304,16 @@ def impute_heating_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     model = LinearRegression(
         labelCol="known", regParam=0.01, standardization=False, solver="normal"
     ).fit(examples.where(is_known))
-    own_rates = rows.groupBy("commune_code").agg(F.avg("known").alias("own_rate")).checkpoint()
+    # A commune's rate is repeated for each input partition that has it, which splits a hot one.
+    own_rates = (
+        rows.groupBy("commune_code")
+        .agg(F.avg("known").alias("own_rate"), F.collect_set("salt").alias("salts"))
+        .select("commune_code", "own_rate", F.explode("salts").alias("salt"))
+    )
     estimate = F.greatest(F.lit(0.0), F.least(F.coalesce("own_rate", "prediction"), F.lit(100.0)))
     return (
         model.transform(examples.where(~is_known))
-        .join(own_rates, "commune_code")
+        .join(own_rates, ["commune_code", "salt"])
         .select("commune_code", "year", "actual", estimate.alias("estimate"))
     )
 

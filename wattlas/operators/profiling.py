@@ -33,16 +33,14 @@ def describe_columns(rows: DataFrame) -> DataFrame:
     A quartile lies at position ``p * (n - 1)`` and is interpolated between its neighbours, which
     ``DataFrame.summary`` does not do. Null and NaN are left out column by column.
     """
-    numbers = rows.select(*[F.nanvl(name, F.lit(None)).alias(name) for name in NUMERIC_COLUMNS])
-    values = numbers.unpivot([], NUMERIC_COLUMNS, "column_name", "value").dropna()
+    numbers = F.posexplode(F.array(*NUMERIC_COLUMNS)).alias("column", "value")
+    values = rows.select(numbers).dropna()
 
     # One valueless row per column keeps the columns that have no value at all.
-    names = rows.sparkSession.range(1).select(
-        F.explode(F.lit(NUMERIC_COLUMNS)).alias("column_name")
-    )
+    columns = rows.sparkSession.range(len(NUMERIC_COLUMNS), numPartitions=1).toDF("column")
     moments = (
-        values.unionByName(names, allowMissingColumns=True)
-        .groupBy("column_name")
+        values.unionByName(columns, allowMissingColumns=True)
+        .groupBy("column")
         .agg(
             F.count("value").alias("n"),
             F.avg("value").alias("mean_value"),
@@ -52,14 +50,15 @@ def describe_columns(rows: DataFrame) -> DataFrame:
 
     places = [p * (F.col("n") - 1) for p in QUARTILES.values()]
     positions = F.array(*[end for place in places for end in (F.floor(place), F.ceil(place))])
-    neighbours = values_at_positions(values, ["column_name"], positions).drop("n")
+    neighbours = values_at_positions(values, ["column"], positions).drop("n")
 
     quartiles = []
     for i, (name, place) in enumerate(zip(QUARTILES, places)):
         below, above = F.col("picked")[2 * i], F.col("picked")[2 * i + 1]
         quartiles.append((below + (place - F.floor(place)) * (above - below)).alias(name))
-    return moments.join(neighbours, "column_name", "left").select(
-        "column_name", "n", "mean_value", "std_value", "min_value", *quartiles, "max_value"
+    column_name = F.lit(NUMERIC_COLUMNS)[F.col("column")].alias("column_name")
+    return moments.join(neighbours, "column", "left").select(
+        column_name, "n", "mean_value", "std_value", "min_value", *quartiles, "max_value"
     )
 
 

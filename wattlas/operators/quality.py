@@ -97,17 +97,13 @@ def repeated_commune_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the communes and years with several rows, and tell plain repeats from conflicts."""
     ensure_checkpoint_dir(spark)
     key = ["commune_code", "year"]
-    rows = (
-        spark.read.parquet(f"{data_dir}/commune_year.parquet")
-        .select(*FIELDS)
-        .dropna(subset=key)
-        .replace(float("nan"), None)
-    )
+    rows = spark.read.parquet(f"{data_dir}/commune_year.parquet").dropna(subset=key)
 
-    # Few keys are repeated, and two columns are enough to find them. The checkpoint separates
-    # this aggregation from the join, so that adaptive execution is free to split a hot key.
+    # Few keys are repeated, and two columns are enough to find them. Adaptive execution splits a
+    # hot key only if no aggregation shares the join's partitioning, hence the two checkpoints.
     repeated = rows.groupBy(*key).count().where(F.col("count") > 1).select(*key).checkpoint()
-    versions = rows.join(repeated, key, "left_semi").groupBy(*FIELDS).count()
+    repeats = rows.select(*FIELDS).join(repeated, key, "left_semi").checkpoint()
+    versions = repeats.replace(float("nan"), None).groupBy(*FIELDS).count()
 
     n_versions = F.count("*")
     differing = [

@@ -1,5 +1,7 @@
 """Communes as points in space: their nearest neighbours, their types, and rows that fit nowhere."""
 
+import json
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -30,9 +32,8 @@ BIT_SPREADING = [
     (2, 0x1249249249249249),
 ]
 
-TYPE_AXES = ["conso", *AXES]
 TYPES = 6
-MAX_TYPOLOGY_ROUNDS = 100
+MAX_K_MEANS_ROUNDS = 100
 # The typology is final once no more than this fraction of the communes would change type.
 SETTLED_FRACTION = 0.02
 
@@ -165,75 +166,85 @@ def similar_communes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def nearest_centre(centres: dict[int, list[float]]) -> Column:
-    """Give the number of the centre that is nearest to the row's ``TYPE_AXES``."""
-    gaps = [[F.col(a) - value for a, value in zip(TYPE_AXES, centre)] for centre in centres.values()]
-    squares = F.array(*[sum(gap * gap for gap in to_centre) for to_centre in gaps])
-    return F.lit(list(centres))[F.array_position(squares, F.array_min(squares)) - 1]
-
-
-def commune_typology(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group communes into six types by consumption, housing, heating and size together.
+def k_means(points: DataFrame, axes: list[str], k: int) -> DataFrame:
+    """Group communes around k centres; add ``type_ord`` and the ``distance`` to the group's mean.
 
-    This is k-means with k-means++ seeding, in one loop: a round moves the centres to the means of
-    their groups and, while there are under six, adds a far point. Unlike ``pyspark.ml``'s KMeans,
-    it thus never ends with an empty group, and does not depend on how the rows are partitioned.
-    Types are numbered by ascending mean consumption.
+    Lloyd's algorithm and k-means++ seeding run in one loop: a round moves the centres to the means
+    of their groups and, while there are under k, adds a far point. Unlike ``pyspark.ml``'s KMeans,
+    this never ends with an empty group, and does not depend on how the rows are partitioned.
+    Groups are numbered by their mean on the first axis.
     """
-    ensure_checkpoint_dir(spark)
-    rows = spark.read.parquet(f"{data_dir}/commune_year.parquet").dropna(subset=FIELDS)
-    summary = (
-        summarise_communes(rows)
-        .withColumn("size", F.log1p(F.greatest("population", F.lit(0.0))))
-        .select("commune_code", *TYPE_AXES)
-        .checkpoint()
-    )
-    points = summary.withColumns(standard_scores(summary, TYPE_AXES))
 
-    def with_group(group: Column, centres: dict[int, list[float]]) -> DataFrame:
-        centre = F.lit([centres.get(number) for number in range(TYPES)])[F.col("group")]
-        gaps = [F.col(axis) - centre[i] for i, axis in enumerate(TYPE_AXES)]
-        squared = sum(gap * gap for gap in gaps)
-        return points.withColumn("group", group).withColumn("squared_distance", squared)
+    def squared_distance(centre: Column) -> Column:
+        gaps = [F.col(axis) - F.get(centre, i) for i, axis in enumerate(axes)]
+        return sum(gap * gap for gap in gaps)
+
+    squares = {
+        "squares": F.transform("centres", squared_distance),
+        "last_squares": F.transform("last_centres", squared_distance),
+    }
+    group, last_group = (F.array_position(name, F.array_min(name)) - 1 for name in squares)
 
     # Taking the highest bid draws a point with a chance in proportion to its squared distance.
     uniform = (F.pmod(F.xxhash64("commune_code"), F.lit(2**40)) + 0.5) / 2**40
-    bid = F.col("squared_distance") / -F.log(uniform)
-    group_statistics = [
+    bid = F.array_min("squares") / -F.log(uniform)
+    assignment = [group.alias("group"), (group != last_group).alias("moved"), bid.alias("bid")]
+    statistics = [
         F.count("*").alias("communes"),
-        F.count_if(F.col("group") != F.col("last_group")).alias("moved"),
-        F.array(*[F.avg(axis) for axis in TYPE_AXES]).alias("mean"),
-        F.greatest(*[F.min(axis) < F.max(axis) for axis in TYPE_AXES]).alias("divisible"),
-        F.max(bid).alias("bid"),
-        F.array(*[F.max_by(axis, bid) for axis in TYPE_AXES]).alias("bidder"),
+        F.count_if("moved").alias("moved"),
+        F.array(*[F.avg(axis) for axis in axes]).alias("mean"),
+        F.greatest(*[F.min(axis) < F.max(axis) for axis in axes]).alias("divisible"),
+        F.max("bid").alias("bid"),
+        F.array(*[F.max_by(axis, "bid") for axis in axes]).alias("bidder"),
     ]
 
-    centres, group, seeding = {0: [0.0] * len(TYPE_AXES)}, F.lit(0), True
-    for _ in range(MAX_TYPOLOGY_ROUNDS):
-        next_group = nearest_centre(centres)
-        regrouped = with_group(next_group, centres).withColumn("last_group", group)
-        groups = sorted(regrouped.groupBy("group").agg(*group_statistics).collect())
+    # Unless one was just added, the centres are the means of the groups that the last ones formed.
+    centres, seeding = [[0.0] * len(axes)], True
+    literals = dict.fromkeys(["centres", "last_centres"], F.lit(centres))
+    for _ in range(MAX_K_MEANS_ROUNDS):
+        measured = points.withColumns(literals).withColumns(squares)
+        groups = measured.select(*axes, *assignment).groupBy("group").agg(*statistics).collect()
         moved, total = sum(g.moved for g in groups), sum(g.communes for g in groups)
         if total == 0 or (not seeding and moved <= SETTLED_FRACTION * total):
             break
 
-        group, centres = next_group, {g.group: g.mean for g in groups}
+        means = {g.group: g.mean for g in groups}
+        centres = [means.get(number) for number in range(k)]
         bids = [(g.bid, g.bidder) for g in groups if g.divisible]
-        seeding = len(centres) < TYPES and len(bids) > 0
+        seeding = None in centres and len(bids) > 0
         if seeding:
-            free_number = min(set(range(TYPES)) - set(centres))
-            _, centres[free_number] = max(bids)
-
-    by_consumption = F.lit(sorted(centres, key=centres.get))
-    return with_group(group, centres).select(
-        "commune_code",
-        (F.array_position(by_consumption, F.col("group")) - 1).cast("int").alias("type_ord"),
-        F.sqrt("squared_distance").alias("distance"),
+            _, centres[centres.index(None)] = max(bids)
+        as_literal = F.from_json(F.lit(json.dumps(centres)), "array<array<double>>")
+        literals = {"centres": as_literal, "last_centres": literals["centres"]}
+
+    ascending = F.sort_array(F.array_compact("centres"))
+    type_ord = F.array_position(ascending, F.col("centres")[last_group]) - 1
+    distance = F.sqrt(F.col("squares")[last_group])
+    return measured.select(
+        *points.columns, type_ord.cast("int").alias("type_ord"), distance.alias("distance")
+    )
+
+
+def commune_typology(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group communes into six types by consumption, housing, heating and size together.
+
+    Types are numbered by ascending mean consumption.
+    """
+    ensure_checkpoint_dir(spark)
+    axes = ["conso", *AXES]
+    rows = spark.read.parquet(f"{data_dir}/commune_year.parquet").dropna(subset=FIELDS)
+    summary = (
+        summarise_communes(rows)
+        .withColumn("size", F.log1p(F.greatest("population", F.lit(0.0))))
+        .select("commune_code", *axes)
+        .checkpoint()
     )
+    points = summary.withColumns(standard_scores(summary, axes))
+    return k_means(points, axes, TYPES).select("commune_code", "type_ord", "distance")
 
 
 def mahalanobis(usual: Moments) -> Column:
-    """Compare the row's ``MEASURES`` with a Gaussian model, leaving out those that are null.
+    """Compare the row's ``MEASURES`` with a Gaussian model, leaving out those that are missing.
 
     The struct holds the ``score``, the position of the ``suspect`` measure that the others
     explain worst, and the value that they make ``expected`` for it.
@@ -276,17 +287,15 @@ def unusual_row_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     each other. Of a commune's rows in one year, the most unusual is reported.
     """
     ensure_checkpoint_dir(spark)
-    table = spark.read.parquet(f"{data_dir}/commune_year.parquet").replace(float("nan"), None)
-    applicable = {}
-    for names in OPTIONAL_GROUPS:
-        all_zero = (F.least(*names) == 0) & (F.greatest(*names) == 0)
-        applicable.update({name: F.when(~all_zero, F.col(name)) for name in names})
     key = ["commune_code", "year"]
+    scaled = {name: F.asinh(name) if name in LOG_SCALED else F.col(name) for name in MEASURES}
+    for names in OPTIONAL_GROUPS:
+        applies = F.array(*names) != F.array_repeat(F.lit(0.0), len(names))
+        scaled.update({name: F.when(applies, scaled[name]) for name in names})
     rows = (
-        table.dropna(subset=key)
-        .withColumns(applicable)
-        .withColumns({name: F.asinh(name) for name in LOG_SCALED})
-        .select(*key, *MEASURES)
+        spark.read.parquet(f"{data_dir}/commune_year.parquet")
+        .dropna(subset=key)
+        .select(*key, *[value.alias(name) for name, value in scaled.items()])
         .checkpoint()
     )
 

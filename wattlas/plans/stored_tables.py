@@ -69,15 +69,13 @@ def base_rows(export: DataFrame) -> DataFrame:
 
     Rows without a key are left out. The revision columns are added, null as for no revision.
     """
-    rows = export.select(*FIELDS).replace(float("nan"), None).dropna(subset=KEY)
-    n_missing = sum(F.isnull(name).cast("int") for name in FIELDS)
-    # Spark keeps one row per key and task before the shuffle, so a hot key does no harm.
-    best_first = Window.partitionBy(*KEY).orderBy(n_missing, *[F.desc(name) for name in FIELDS])
+    rows = export.dropna(subset=KEY).replace(float("nan"), None)
+    n_filled = sum(F.isnotnull(name).cast("int") for name in FIELDS)
     return (
-        rows.withColumn("rank", F.row_number().over(best_first))
-        .where(F.col("rank") == 1)
+        rows.groupBy(*KEY)
+        .agg(F.max(F.struct(n_filled, *FIELDS)).alias("best"))
         .select(
-            *FIELDS,
+            *[f"best.{name}" for name in FIELDS],
             F.lit(None).cast("long").alias("revision_id"),
             F.lit(None).cast("timestamp").alias("published_at"),
             F.lit(False).alias("withdrawn"),

@@ -176,7 +176,7 @@ def load_export(spark: SparkSession, export_path: str, quarantine_dir: str) -> D
     data_lines = read_lines(spark, export_path).where(F.col("line_no") > 1)
     rows, rejected = parse_lines(data_lines, EXPORT_SCHEMA)
     rejected.write.mode("overwrite").parquet(quarantine_dir)
-    return rows.replace(float("nan"), None)
+    return rows.withColumns({name: F.nanvl(name, F.lit(None)) for name in MEASURES})
 
 
 def load_prepared(
