@@ -170,7 +170,8 @@ def damaged(line: str, rng: random.Random) -> str:
     if rng.random() < 0.8:
         return line
     fields = line.split(";")
-    oddities = ["", '""', " ", "1,5", " 7 ", "+.5e1", "5.", "1e999", "Inf", "1d", '"3"', "007", 'a"b']
+    oddities = ["", '""', " ", "1,5", "1e999", "Inf", "1d", 'a"b']
+    oddities += [" 7 ", "+.5e1", "5.", '"3"', "007"]
     fields[rng.choice([0, 2, -3, -4, rng.randrange(len(fields))])] = rng.choice(oddities)
     cut_off = line[: rng.randrange(len(line))]
     return rng.choice([";".join(fields)] * 6 + ["", HEADER, cut_off, f"{line};x", f'{line};"x'])

@@ -53,7 +53,12 @@ def test_a_class_within_the_tolerance_of_the_largest_wins_if_it_is_earlier(spark
 
 @pytest.mark.parametrize(
     ("n", "quartiles", "tertiles"),
-    [(3, [1, 1, 1], [2, 3]), (5, [2, 3, 4], [2, 3]), (7, [2, 3, 4], [3, 5]), (8, [3, 5, 7], [3, 5])],
+    [
+        (3, [1, 1, 1], [2, 3]),
+        (5, [2, 3, 4], [2, 3]),
+        (7, [2, 3, 4], [3, 5]),
+        (8, [3, 5, 7], [3, 5]),
+    ],
 )
 def test_cuts_divide_before_they_multiply(spark, n, quartiles, tertiles):
     value = F.col("id").cast("double")
@@ -139,9 +144,10 @@ def test_a_common_corner_does_not_make_neighbours(spark, tmp_path):
 
 def test_many_communes_on_one_outline_are_counted_exactly(spark, tmp_path):
     rng = random.Random(5)
-    places = [(0, 0)] * 6 + [(1, 0), (5, 5)] + [(x, y) for x in range(8) for y in (1, 4)] * 1
+    places = [(0, 0)] * 6 + [(1, 0), (5, 5)] + [(x, y) for x in range(8) for y in (1, 4)]
+    shapes = [square(*place) for place in places]
     rows = [
-        commune_row(f"{i % 150:05}", res_avg_mwh=rng.random(), geo_shape=square(*rng.choice(places)))
+        commune_row(f"{i % 150:05}", res_avg_mwh=rng.random(), geo_shape=rng.choice(shapes))
         for i in range(190)
     ]
     data_dir = write_tables(tmp_path, commune_year=rows)

@@ -1,4 +1,6 @@
-"""Every job that has an SQL definition returns exactly what the definition says."""
+"""Every job returns what its SQL definition says, and does so with a plan that scales."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -7,15 +9,66 @@ from wattlas.__main__ import table_jobs
 from wattlas.definitions import SQL_FILES
 
 JOBS = table_jobs()
+DEFINED = [name for name in JOBS if name in SQL_FILES]
+
+
+@pytest.fixture(scope="module")
+def results(spark, request, sample_dir, awkward_dir, empty_dir):
+    """Start the jobs of all selected tests, several at a time, since each leaves most cores idle."""
+    folders = {"sample": sample_dir, "awkward": awkward_dir, "empty": empty_dir}
+
+    def run(tables, name):
+        result = JOBS[name](spark, folders[tables])
+        return result, result.toArrow(), folders[tables]
+
+    selected = [item for item in request.session.items if "results" in item.fixturenames]
+    cases = dict.fromkeys((i.callspec.params["tables"], i.callspec.params["name"]) for i in selected)
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", DEFINED)
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
+def test_job_matches_its_definition(results, tables, name):
+    _, rows, data_dir = results[tables, name].result()
+
+    assert_same_rows(rows, run_definition(name, data_dir))
+
+
+@pytest.mark.parametrize("name", [name for name in JOBS if name not in DEFINED])
+@pytest.mark.parametrize("tables", ["empty"])
+def test_estimates_and_models_give_no_rows_without_input(results, tables, name):
+    _, rows, _ = results[tables, name].result()
+
+    assert rows.num_rows == 0
+
+
+@pytest.mark.parametrize("name", JOBS)
+@pytest.mark.parametrize("tables", ["sample"])
+def test_no_result_needs_a_cross_join_or_row_wise_python(results, capsys, tables, name):
+    result, _, _ = results[tables, name].result()
+
+    result.explain()
+
+    plan = capsys.readouterr().out
+    assert "Physical Plan" in plan
+    for operator in "CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython":
+        assert operator not in plan
+
+
+@pytest.mark.parametrize("name", ["top_sector_per_department", "commune_summary"])
+def test_the_core_aggregations_take_one_shuffle_and_skip_geometry(spark, sample_dir, capsys, name):
+    JOBS[name](spark, sample_dir).explain("formatted")
 
+    plan = capsys.readouterr().out
+    assert plan.count(") Scan parquet") == plan.count(") Exchange") == 1
+    assert "partial_sum" in plan
+    assert "geo_shape" not in plan
 
-@pytest.mark.parametrize("name", [name for name in JOBS if name in SQL_FILES])
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
-def test_job_matches_its_definition(spark, request, tables, name):
-    data_dir = request.getfixturevalue(tables)
-    assert_same_rows(JOBS[name](spark, data_dir), run_definition(name, data_dir))
 
+@pytest.mark.parametrize("name", ["top_communes_per_department", "typical_communes"])
+def test_top_lists_are_cut_before_the_shuffle(spark, sample_dir, capsys, name):
+    JOBS[name](spark, sample_dir).explain()
 
-@pytest.mark.parametrize("name", [name for name in JOBS if name not in SQL_FILES])
-def test_estimates_and_models_give_no_rows_without_input(spark, empty_dir, name):
-    assert JOBS[name](spark, empty_dir).collect() == []
+    assert "row_number(), 10, Partial" in capsys.readouterr().out

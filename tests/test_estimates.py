@@ -3,7 +3,6 @@
 import math
 
 import numpy as np
-import pandas as pd
 import pytest
 
 from tests.tables import assert_same_rows, run_definition
@@ -101,7 +100,8 @@ def test_the_sample_takes_a_weighted_tenth_of_every_stratum(spark, data_dir):
 
     result = band_studies.stratified_commune_sample(spark, data_dir)
 
-    assert_same_rows(result.select("commune_code", *strata), classes.select(["commune_code", *strata]))
+    columns = ["commune_code", *strata]
+    assert_same_rows(result.select(columns), classes.select(columns))
     draw = result.toPandas()
     for _, stratum in draw.groupby(strata):
         assert stratum.sampled.sum() == math.ceil(len(stratum) / 10)

@@ -71,14 +71,16 @@ def text_files(data_dir, table):
 
 
 def test_merging_in_loads_equals_merging_at_once(spark, awkward_dir, export, loads, tmp_path):
-    table_dir, quarantine = str(tmp_path / "table"), str(tmp_path / "aside")
+    table_dir = str(tmp_path)
     for load in [*loads, loads[0]]:
-        table = stored_tables.load_revisions(export, load, table_dir, quarantine)
+        table = stored_tables.load_revisions(export, load, table_dir)
 
     assert_same_rows(table, run_definition("merge_revisions", awkward_dir))
     assert finished_versions(spark, table_dir) == [0, 1, 2, 3]
-    keyless = export.count() - export.dropna(subset=stored_tables.KEY).count()
-    assert spark.read.parquet(f"{quarantine}/rows").count() == keyless > 0
+    feed = loads[1].union(loads[2]).distinct()
+    for name, rows in ("rows", export), ("revisions", feed):
+        keyless = rows.count() - rows.dropna(subset=stored_tables.KEY).count()
+        assert spark.read.parquet(f"{table_dir}/without-key/{name}").count() == keyless > 0
 
 
 def test_a_merge_writes_only_changed_years_and_survives_a_stop(spark, tmp_path):
@@ -91,7 +93,7 @@ def test_a_merge_writes_only_changed_years_and_survives_a_stop(spark, tmp_path):
 
     def merge(revision_id):
         load = feed.where(F.col("revision_id") == revision_id)
-        merged = stored_tables.load_revisions(export, load, str(table), str(tmp_path / "aside"))
+        merged = stored_tables.load_revisions(export, load, str(table))
         return sorted(row.year for row in merged.collect())
 
     assert merge(0) == [2015, 2016]
@@ -172,8 +174,9 @@ def test_standings_count_each_file_once(spark, awkward_dir, tmp_path, stop_after
 
 
 def test_the_streamed_summary_ignores_arrival_order(
-    spark, awkward_dir, export, tmp_path, stop_after_writing
+    spark, awkward_dir, export, tmp_path, stop_after_writing, monkeypatch
 ):
+    monkeypatch.setattr(revisions, "SNAPSHOT_EVERY", 2)
     feed, store = tmp_path / "feed", str(tmp_path / "store")
     for batch in arrivals(awkward_dir, "commune_revisions", feed):
         stop_after_writing(f"{'years' if batch % 2 else 'summary'}/batch={batch}")
@@ -192,7 +195,7 @@ def test_a_revision_that_comes_again_raises_no_second_alert(spark, awkward_dir,
         # The published bands stay as they are, whatever export a restart is given.
         export = export.limit(10)
 
-    alerts = spark.read.parquet(f"{store}/alerts")
+    alerts = spark.read.parquet(f"{store}/alerts").drop("batch")
     assert_same_rows(alerts, run_definition("stream_band_revisions", awkward_dir))
 
 

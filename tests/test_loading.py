@@ -4,10 +4,20 @@ import gzip
 import math
 import random
 import re
+from collections import Counter
 
 import pytest
 
-from tests.tables import HEADER, as_line, commune_row, export_line, line_rows, write_files, write_tables
+from tests.tables import (
+    HEADER,
+    as_line,
+    commune_row,
+    export_line,
+    line_rows,
+    write_files,
+    write_tables,
+)
+from wattlas.plans import reports
 from wattlas.schema import FIELDS, MEASURES
 from wattlas.sources import delimited
 
@@ -81,7 +91,7 @@ def test_each_kind_of_bad_line_gets_its_reason(spark, tmp_path):
         (with_field(good, "population", "NaN"), "bad_number", "population"),
         (with_field(good, "population", "1e999"), "bad_number", "population"),
         (with_field(good, "population", "9" * 400), "bad_number", "population"),
-        (with_field(with_field(good, "population", ""), "res_sites", "x"), "bad_number", "res_sites"),
+        (with_field(with_field(good, "population", ""), "year", "x"), "bad_number", "year"),
     ]
     lines = [line for line, _, _ in cases] + [good, f"{good};further;fields"]
     data_dir = write_tables(tmp_path, prepared_lines=line_rows({"a.csv": lines}))
@@ -114,10 +124,12 @@ def test_loading_agrees_with_a_parser_written_by_hand(spark, tmp_path, is_export
         loaded = delimited.scan_clean_csv(spark, data_dir)
 
     expected = [row for line in lines if (row := parse_by_hand(line, is_export))]
-    actual = [tuple(row) for row in loaded.drop("file_name").collect()]
     assert 2_000 < len(expected) < 18_000
-    assert set(actual) == set(expected)
-    assert len(actual) == len(expected)
+    assert Counter(loaded.drop("file_name").collect()) == Counter(expected)
+    if is_export:
+        written = reports.prepare_dataset(spark, data_dir).collect()
+        without_geometry = [row[: len(FIELDS)] for row in expected]
+        assert Counter(written) == Counter(row for row in without_geometry if None not in row)
 
 
 def test_a_very_long_quoted_outline_is_one_field(spark, tmp_path):

@@ -253,7 +253,8 @@ def test_contributions_are_the_shapley_values_of_a_planted_interaction(spark, tm
     only_heating, only_flats = truth(heating, flats.mean()), truth(heating.mean(), flats)
     expected = (only_heating - nobody + both - only_flats) / 2
     np.testing.assert_allclose(table.pop("electric_heating_pct"), expected, atol=0.05)
-    np.testing.assert_allclose(table.pop("collective_housing_pct"), both - nobody - expected, atol=0.05)
+    rest = both - nobody - expected
+    np.testing.assert_allclose(table.pop("collective_housing_pct"), rest, atol=0.05)
     assert not table.any(axis=None)
 
 

@@ -37,7 +37,8 @@ def test_picked_values_equal_those_of_a_sort(spark, max_sorted_values):
 
 def test_running_counts_continue_across_slices(spark):
     rng = random.Random(4)
-    rows = [(rng.choice("aaaaaabbc"), i, rng.randint(1, 5)) for i in rng.sample(range(9_000), 6_000)]
+    values = rng.sample(range(9_000), 6_000)
+    rows = [(rng.choice("aaaaaabbc"), value, rng.randint(1, 5)) for value in values]
     table = spark.createDataFrame(rows, "name string, value int, weight int")
 
     result = sorted(with_running_count(table, ["name"], ["value"], "weight").collect())

@@ -4,6 +4,7 @@ import pytest
 
 from tests.tables import HEADER, as_line, commune_row, export_line, read_text, write_files
 from wattlas.__main__ import main
+from wattlas.operators import bands, profiling, sectors
 from wattlas.plans import reports
 from wattlas.schema import BUILT_SHARES, SURFACE_SHARES
 from wattlas.sources.delimited import RejectedLineError
@@ -85,7 +86,7 @@ def test_exploration_writes_all_its_tables(spark, tmp_path):
     rows += [commune_row("Z", population=4.0, built_pre1919_pct=0.5), commune_row(population=None)]
     out = tmp_path / "out"
 
-    overview = reports.run_exploration(spark, write_export(tmp_path / "export", rows), str(out))
+    overview = profiling.run_exploration(spark, write_export(tmp_path / "export", rows), str(out))
 
     values = {(row.section, row.item): row.value for row in overview.collect()}
     assert [values["rows", item] for item in ("raw", "clean", "zero_share")] == [5, 4, 1]
@@ -100,7 +101,7 @@ def test_sector_analysis_writes_counts_and_leaders_in_byte_order(spark, tmp_path
     lines = [as_line(row) for row in reversed(SECTOR_ROWS)]
     folder = write_files(tmp_path / "input", {"a.csv": lines[:4], "b.csv": lines[4:]})
 
-    reports.run_sector_analysis(spark, folder, str(tmp_path / "out"))
+    sectors.run_sector_analysis(spark, folder, str(tmp_path / "out"))
 
     counts = read_text(tmp_path / "out").splitlines()
     assert [line.split("\t")[0] for line in counts] == ["Ain", "Aube", "Cher", "Doubs", "Eure"]
@@ -117,7 +118,7 @@ def test_sector_analysis_writes_counts_and_leaders_in_byte_order(spark, tmp_path
 def test_consumption_analysis_writes_summary_cuts_and_profiles(spark, tmp_path):
     folder = write_files(tmp_path / "input", {"a.csv": [as_line(row) for row in HOUSING_ROWS]})
 
-    profiles = reports.run_consumption_analysis(spark, folder, str(tmp_path / "out"))
+    profiles = bands.run_consumption_analysis(spark, folder, str(tmp_path / "out"))
 
     summary = sorted(spark.read.parquet(str(tmp_path / "out")).collect())
     assert [row.commune_code for row in summary] == list("ABCDEFG")
@@ -146,22 +147,25 @@ def test_consumption_analysis_writes_summary_cuts_and_profiles(spark, tmp_path):
 
 def test_a_strict_analysis_fails_before_it_replaces_a_report(spark, tmp_path):
     folder = write_files(tmp_path / "input", {"a.csv": [as_line(commune_row())]})
-    reports.run_sector_analysis(spark, folder, str(tmp_path / "out"), strict=True)
+    sectors.run_sector_analysis(spark, folder, str(tmp_path / "out"), strict=True)
     write_files(tmp_path / "input", {"b.csv": [as_line(commune_row()), HEADER]})
 
     with pytest.raises(RejectedLineError):
-        reports.run_sector_analysis(spark, folder, str(tmp_path / "out"), strict=True)
+        sectors.run_sector_analysis(spark, folder, str(tmp_path / "out"), strict=True)
 
     assert read_text(tmp_path / "out-final") == "Résidentiel\tDépartement 01 (1)\n"
 
 
-def test_an_output_that_holds_the_input_is_refused(spark, tmp_path):
-    folder = write_files(tmp_path / "data" / "input", {"a.csv": [as_line(commune_row())]})
+@pytest.mark.parametrize("output", ["data", "data/input", "notes", "notes/todo.txt"])
+def test_an_output_that_holds_other_data_is_refused(spark, tmp_path, output):
+    folder = write_files(tmp_path / "data" / "input", {"part-0.csv": [as_line(commune_row())]})
+    write_files(tmp_path / "notes", {"todo.txt": ["keep"]})
+    before = sorted(tmp_path.rglob("*"))
 
     with pytest.raises(ValueError, match="would replace"):
-        reports.run_sector_analysis(spark, folder, str(tmp_path / "data"))
+        sectors.run_sector_analysis(spark, folder, str(tmp_path / output))
 
-    assert (tmp_path / "data" / "input" / "a.csv").exists()
+    assert sorted(tmp_path.rglob("*")) == before
 
 
 def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):

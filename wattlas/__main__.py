@@ -9,6 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 import wattlas
+from wattlas.operators import bands, profiling, sectors
 from wattlas.plans import reports, stored_tables
 from wattlas.sources import delimited
 from wattlas.streaming import deliveries, revisions
@@ -22,8 +23,8 @@ COMMANDS = {
     "explore": ("profile, clean and audit export files", "export output"),
     "sectors": ("report each sector's leading department", "prepared output"),
     "consumption": ("report each consumption band's typical commune", "prepared output"),
-    "validate": ("list the lines that cannot be loaded", "export prepared output"),
-    "merge": ("merge revisions into the stored current rows", "table feed store quarantine"),
+    "validate": ("list the lines that cannot be loaded", "export prepared quarantine"),
+    "merge": ("merge revisions into the stored current rows", "table feed store"),
     "history": ("add revisions to the stored history", "feed store"),
     "refresh-counts": ("update the stored sector counts with revisions", "table feed store"),
     "append-years": ("fold new years into the stored commune summary", "table store"),
@@ -41,7 +42,7 @@ PATHS = {
     "feed": "the revisions, as Parquet",
     "output": "where the results go; they replace those of an earlier run",
     "store": "folder of the stored tables, which each run extends",
-    "quarantine": "where rows without a commune or a year go",
+    "quarantine": "a new folder for the rejected lines",
 }
 
 
@@ -99,22 +100,23 @@ def main(argv: list[str] | None = None) -> None:
         case "prepare":
             reports.run_preparation(spark, args.export, args.output)
         case "explore":
-            overview = reports.run_exploration(spark, args.export, args.output)
+            overview = profiling.run_exploration(spark, args.export, args.output)
             overview.orderBy("section", "item").show(200, truncate=False)
         case "sectors":
-            entries = reports.run_sector_analysis(spark, args.prepared, args.output, args.strict)
+            entries = sectors.run_sector_analysis(spark, args.prepared, args.output, args.strict)
             for entry in sorted(entries.collect()):
                 print(entry.sector, entry.report, sep="\t")
         case "consumption":
-            bands = reports.run_consumption_analysis(spark, args.prepared, args.output, args.strict)
-            for entry in sorted(bands.collect()):
+            entries = bands.run_consumption_analysis(spark, args.prepared, args.output, args.strict)
+            for entry in sorted(entries.collect()):
                 print(entry.conso_band, entry.report, sep="\t")
         case "validate":
-            lines = delimited.list_rejected_lines(spark, args.export, args.prepared, args.output)
+            paths = args.export, args.prepared, args.quarantine
+            lines = delimited.list_rejected_lines(spark, *paths)
             lines.groupBy("source", "reason").count().orderBy("source", "reason").show()
         case "merge":
             table, feed = spark.read.parquet(args.table), spark.read.parquet(args.feed)
-            stored_tables.load_revisions(table, feed, args.store, args.quarantine)
+            stored_tables.load_revisions(table, feed, args.store)
         case "history":
             stored_tables.load_history(spark.read.parquet(args.feed), args.store)
         case "refresh-counts":

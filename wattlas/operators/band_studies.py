@@ -148,7 +148,7 @@ def natural_break_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def factor_association(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how strongly each housing factor is tied to the band, by chi-square and Cramér's V."""
+    """Measure how closely each housing factor is tied to the band: chi-square and Cramér's V."""
     rows = spark.read.parquet(f"{data_dir}/commune_year.parquet").dropna(subset=FIELDS)
     # The windows below run over at most 68 cells.
     cells = (
@@ -215,7 +215,7 @@ def band_association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def typical_communes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name the ten communes that best fit each band's profile, and count those that fit it fully."""
+    """Name the ten communes that best fit each band's profile, and count the full matches."""
     rows = spark.read.parquet(f"{data_dir}/commune_year.parquet").dropna(subset=FIELDS)
     communes = band_communes(rows)
     profiles = modal_classes(communes, ["conso_ord"]).select(
@@ -272,7 +272,7 @@ def peer_group_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_stratified_sample(communes: DataFrame, sample_dir: str, seed: int = 0) -> DataFrame:
-    """Draw a tenth of each stratum, write the drawn communes and return all with their weight.
+    """Write a tenth of each stratum to a new folder, and return all communes with their weight.
 
     A seeded hash of the code serves as lottery ticket. Unlike ``sampleBy``, this draws an exact
     number of communes, and the same ones after a task is retried or the input is reordered.
@@ -287,7 +287,7 @@ def write_stratified_sample(communes: DataFrame, sample_dir: str, seed: int = 0)
         (F.col("n_total") / quota).alias("weight"),
         (F.col("n_before") < quota).alias("sampled"),
     ).checkpoint()
-    draw.where(F.col("sampled")).drop("sampled").write.mode("overwrite").parquet(sample_dir)
+    draw.where(F.col("sampled")).drop("sampled").write.parquet(sample_dir)
     return draw
 
 

@@ -8,6 +8,8 @@ The steps build on each other:
 4. ``classify``: each commune's band for every metric.
 5. ``profile_bands``: each consumption band's most frequent classes, in words.
 
+``run_consumption_analysis`` chains them from prepared files to the written report.
+
 The summary is the only step that shuffles rows per commune. It is read several times, so the
 jobs checkpoint it instead of scanning the 41 columns of the source again.
 """
@@ -19,7 +21,8 @@ from pyspark.sql import functions as F
 
 from wattlas.functions.ranking import values_at_positions
 from wattlas.schema import BUILT_SHARES, FIELDS, SURFACE_SHARES
-from wattlas.sources.storage import ensure_checkpoint_dir
+from wattlas.sources.delimited import load_prepared
+from wattlas.sources.storage import check_replaceable, ensure_checkpoint_dir, new_work_dir
 
 # Report wording of the surface and age classes, in class order.
 SURFACE_LABELS = [
@@ -169,31 +172,24 @@ def printed_bound(bound: Column) -> Column:
 
 def label_bands(cuts: DataFrame) -> DataFrame:
     """Give every band of every metric its bounds and a label like ``Conso basse(>=4,<4.5MWh)``."""
-    wording = F.create_map(
-        *[
-            part
-            for metric, (title, names, unit) in BAND_WORDING.items()
-            for part in (
-                F.lit(metric),
-                F.struct(
-                    F.lit([f"{title} {name}" for name in names]).alias("names"),
-                    F.lit(unit).alias("unit"),
-                ),
-            )
-        ]
-    )[F.col("metric")]
+    names, units = [], []
+    for metric, (title, levels, unit) in BAND_WORDING.items():
+        is_metric = F.col("metric") == metric
+        names.append(F.when(is_metric, F.lit([f"{title} {level}" for level in levels])))
+        units.append(F.when(is_metric, unit))
+
     lower, upper = F.get("cuts", F.col("band_ord") - 1), F.get("cuts", "band_ord")
     limits = F.concat_ws(
         ",",
         F.when(lower.isNotNull(), F.concat(F.lit(">="), printed_bound(lower))),
         F.when(upper.isNotNull(), F.concat(F.lit("<"), printed_bound(upper))),
     )
-    return cuts.select("*", F.posexplode(wording["names"]).alias("band_ord", "name")).select(
+    return cuts.select("*", F.posexplode(F.coalesce(*names)).alias("band_ord", "name")).select(
         "metric",
         "band_ord",
         lower.alias("lower_bound"),
         upper.alias("upper_bound"),
-        F.format_string("%s(%s%s)", "name", limits, wording["unit"]).alias("label"),
+        F.format_string("%s(%s%s)", "name", limits, F.coalesce(*units)).alias("label"),
     )
 
 
@@ -250,6 +246,51 @@ def profile_bands(summary: DataFrame, cuts: DataFrame) -> DataFrame:
     )
 
 
+def run_consumption_analysis(
+    spark: SparkSession, input_path: str, output_prefix: str, strict: bool = False
+) -> DataFrame:
+    """Describe each consumption band's typical commune from prepared files; return the report.
+
+    Writes the commune summary to ``OUT`` as Parquet. Each metric's extremes and cuts go to
+    ``OUT-minmax`` and the report to ``OUT-final``, both as tab-separated text. Unusable lines go
+    to ``OUT-rejected``. With ``strict``, such a line fails the job before any report is replaced.
+    """
+    ensure_checkpoint_dir(spark)
+    cuts_dir, final_dir = f"{output_prefix}-minmax", f"{output_prefix}-final"
+    quarantine_dir = f"{output_prefix}-rejected"
+    check_replaceable(spark, input_path, [output_prefix, cuts_dir, final_dir, quarantine_dir])
+
+    rows = load_prepared(spark, input_path, quarantine_dir, strict)
+    summary = summarise_communes(rows).checkpoint()
+    cuts = rank_cuts(summary).checkpoint()
+    profiles = profile_bands(summary, cuts).checkpoint()
+
+    summary.write.mode("overwrite").parquet(output_prefix)
+    # The cuts and the report have at most four rows each, which make one file.
+    figures = F.concat(F.array("min_value", "max_value"), "cuts").cast("array<string>")
+    (
+        cuts.coalesce(1)
+        .sortWithinPartitions("metric")
+        .select(F.concat_ws("\t", "metric", figures))
+        .write.mode("overwrite")
+        .text(cuts_dir)
+    )
+    (
+        profiles.coalesce(1)
+        .sortWithinPartitions("position")
+        .select(F.concat_ws("\t", "conso_band", "report"))
+        .write.mode("overwrite")
+        .text(final_dir)
+    )
+    return profiles
+
+
+def consumption_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Go from the prepared files to the report on each consumption band's typical commune."""
+    output_prefix = f"{new_work_dir(spark, 'consumption-analysis')}/conso-output"
+    return run_consumption_analysis(spark, f"{data_dir}/prepared_lines.parquet", output_prefix)
+
+
 def residential_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each served row's consumption and housing factors, with its surface and age class."""
     rows = spark.read.parquet(f"{data_dir}/commune_year.parquet").dropna(subset=FIELDS)

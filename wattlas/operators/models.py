@@ -73,13 +73,13 @@ def factor_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     conso_ranks = with_running_count(consos, [], ["conso"], weight="count").select(
         "conso", F.explode("salts").alias("salt"), rank.alias("conso_rank")
     )
-    scores = standard_scores(rows, rows.columns)
-    measures = [
-        F.struct(F.col(name).alias("value"), scores[name].alias("score")) for name in CENSUS_MEASURES
-    ]
+    scores = standard_scores(rows, ["conso", *CENSUS_MEASURES])
+    measures = F.array(
+        *[F.struct(F.col(c).alias("value"), scores[c].alias("score")) for c in CENSUS_MEASURES]
+    )
     distinct_values = (
         rows.join(conso_ranks, ["conso", "salt"])
-        .select("conso", "conso_rank", F.posexplode(F.array(*measures)).alias("position", "measure"))
+        .select("conso", "conso_rank", F.posexplode(measures).alias("position", "measure"))
         .groupBy("position", "measure.value")
         .agg(
             F.count("*").alias("count"),
@@ -131,8 +131,9 @@ def least_squares(covariance: np.ndarray, terms: list[str]) -> tuple[np.ndarray,
     used = [i for i, term in enumerate(TERMS) if term in terms and deviations[i] > 0]
     scale = deviations[used]
     correlation = covariance[np.ix_(used, used)] / np.outer(scale, scale)
+    per_deviation, *_ = np.linalg.lstsq(correlation, covariance[used, -1] / scale, rcond=1e-12)
     slopes = np.zeros(len(TERMS))
-    slopes[used] = np.linalg.lstsq(correlation, covariance[used, -1] / scale, rcond=1e-12)[0] / scale
+    slopes[used] = per_deviation / scale
     variance = covariance[-1, -1]
     return slopes, float(slopes @ covariance[:-1, -1] / variance) if variance > 0 else None
 
@@ -144,9 +145,8 @@ def consumption_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     slopes, r_squared = least_squares(covariance, TERMS)
     coefficients = {"intercept": mean[-1] - slopes @ mean[:-1], **dict(zip(TERMS, slopes))}
     fit = [(term, float(value), communes, r_squared) for term, value in coefficients.items()]
-    return spark.createDataFrame(
-        fit if communes else [], "term string, coefficient double, communes bigint, r_squared double"
-    )
+    schema = "term string, coefficient double, communes bigint, r_squared double"
+    return spark.createDataFrame(fit if communes else [], schema)
 
 
 def factor_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,8 +189,8 @@ def housing_stock_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     shares = SURFACE_SHARES + BUILT_SHARES
     rows = spark.read.parquet(f"{data_dir}/commune_year.parquet").dropna(subset=FIELDS)
-    surveyed = rows.where((F.least(*shares) != 0) | (F.greatest(*shares) != 0))
-    n, _, covariance = column_moments(surveyed, shares)
+    with_census = rows.where((F.least(*shares) != 0) | (F.greatest(*shares) != 0))
+    n, _, covariance = column_moments(with_census, shares)
 
     loadings = []
     if n >= 2:
@@ -213,12 +213,12 @@ def housing_stock_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def with_feature_vector(table: DataFrame, learning: DataFrame, numeric: list[str]) -> DataFrame:
     """Add ``features``: numbers scaled as in the learning rows, then indicators of the place."""
-    scores = F.array(*standard_scores(learning, numeric).values())
+    scores = array_to_vector(F.array(*standard_scores(learning, numeric).values()))
     hasher = FeatureHasher(
         inputCols=["department", "region_code"], outputCol="place", numFeatures=PLACE_FEATURES
     )
     assembler = VectorAssembler(inputCols=["scores", "place"], outputCol="features")
-    return assembler.transform(hasher.transform(table.withColumn("scores", array_to_vector(scores))))
+    return assembler.transform(hasher.transform(table.withColumn("scores", scores)))
 
 
 def predict_consumption_band(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """A first look at a delivery: column statistics, coverage, share totals and sector means.
 
 ``describe_numeric``, ``rows_per_year`` and the raw half of ``column_profile`` see every row. The
-other jobs see the complete rows, as the analyses will.
+other jobs see the complete rows, as the analyses will. ``run_exploration`` does it all at once,
+starting from the export files.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -17,6 +18,8 @@ from wattlas.schema import (
     PREPARED_SCHEMA,
     SECTOR_LABELS,
 )
+from wattlas.sources.delimited import CSV_OPTIONS, load_export
+from wattlas.sources.storage import check_replaceable, new_work_dir
 
 NUMERIC_COLUMNS = ["year", *MEASURES]
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
@@ -128,6 +131,69 @@ def average_sectors(clean_rows: DataFrame) -> DataFrame:
     return means.withColumn("pct", F.try_divide(100 * F.col("finite_mean_mwh"), all_six))
 
 
+def run_exploration(spark: SparkSession, export_path: str, output_dir: str) -> DataFrame:
+    """Profile, clean and audit export files, and return an overview by ``section`` and ``item``.
+
+    Writes the typed rows (``raw``), the ``statistics`` of the numeric columns, the filled counts
+    of all ``columns``, the ``clean`` folder, its ``zero_shares`` rows, the ``rejected`` lines and
+    the ``overview``.
+    """
+    outputs = ["raw", "statistics", "columns", "clean", "zero_shares", "rejected", "overview"]
+    check_replaceable(spark, export_path, [f"{output_dir}/{name}" for name in outputs])
+
+    # The text is parsed once. Every later pass reads only the Parquet columns that it needs.
+    parsed = load_export(spark, export_path, f"{output_dir}/rejected")
+    parsed.write.mode("overwrite").parquet(f"{output_dir}/raw")
+    raw = spark.read.schema(EXPORT_SCHEMA).parquet(f"{output_dir}/raw")
+
+    describe_columns(raw).write.mode("overwrite").parquet(f"{output_dir}/statistics")
+    profile_columns(raw).write.mode("overwrite").parquet(f"{output_dir}/columns")
+
+    clean = raw.select(*FIELDS).dropna()
+    clean.write.mode("overwrite").options(**CSV_OPTIONS).csv(f"{output_dir}/clean")
+
+    audited = clean.withColumn("total_residences", share_total(BUILT_SHARES))
+    is_zero = F.col("total_residences") == 0
+    audited.where(is_zero).write.mode("overwrite").parquet(f"{output_dir}/zero_shares")
+
+    columns = spark.read.parquet(f"{output_dir}/columns")
+    zero_shares = spark.read.schema(audited.schema).parquet(f"{output_dir}/zero_shares")
+    sectors = average_sectors(clean).withColumnsRenamed(
+        {"finite_mean_mwh": "sector_mean", "pct": "sector_pct"}
+    )
+    overview = sectors.unpivot("sector", ["sector_mean", "sector_pct"], "section", "value").select(
+        "section", F.col("sector").alias("item"), "value"
+    )
+    counts = [
+        ("rows", columns.where(F.col("position") == 0).select("stage", "n_rows")),
+        ("rows", zero_shares.select(F.lit("zero_share"), F.count("*"))),
+        (
+            "missing",
+            columns.where(F.col("stage") == "raw").select(
+                "column_name", F.col("n_rows") - F.col("non_null")
+            ),
+        ),
+        ("year", raw.where(F.col("year").isNotNull()).groupBy("year").count()),
+        ("share_total", audited.groupBy("total_residences").count()),
+    ]
+    for section, items in counts:
+        overview = overview.unionByName(
+            items.toDF("item", "value").select(
+                F.lit(section).alias("section"),
+                F.col("item").cast("string"),
+                F.col("value").cast("double"),
+            )
+        )
+    overview.write.mode("overwrite").parquet(f"{output_dir}/overview")
+    return spark.read.schema(overview.schema).parquet(f"{output_dir}/overview")
+
+
+def explore_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explore the raw export: row counts, gaps, years, share totals and sector means."""
+    output_dir = new_work_dir(spark, "exploration")
+    return run_exploration(spark, f"{data_dir}/export_lines.parquet", output_dir)
+
+
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give exact summary statistics of the year and the 31 measures of the raw table."""
     return describe_columns(spark.read.parquet(f"{data_dir}/commune_year.parquet"))

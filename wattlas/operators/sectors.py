@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattlas.schema import FIELDS, PUBLISHED_AVERAGES, SECTOR_LABELS, SECTORS
+from wattlas.sources.delimited import load_prepared
+from wattlas.sources.storage import check_replaceable, ensure_checkpoint_dir, new_work_dir
 
 AVERAGE_COLUMNS = [f"{prefix}_avg_mwh" for prefix in SECTORS]
 
@@ -79,6 +81,46 @@ def counts_text(counts: Column) -> Column:
     return F.format_string(template, *[counts[i] for i in range(len(SECTORS))])
 
 
+def run_sector_analysis(
+    spark: SparkSession, input_path: str, output_prefix: str, strict: bool = False
+) -> DataFrame:
+    """Find each sector's leading department in prepared files, and return the report.
+
+    Writes each department's six counts to ``OUT`` and the report to ``OUT-final``, both as
+    tab-separated text in byte order. Unusable lines go to ``OUT-rejected``. With ``strict``, such
+    a line fails the job before any report is replaced.
+    """
+    ensure_checkpoint_dir(spark)
+    final_dir, quarantine_dir = f"{output_prefix}-final", f"{output_prefix}-rejected"
+    check_replaceable(spark, input_path, [output_prefix, final_dir, quarantine_dir])
+
+    rows = load_prepared(spark, input_path, quarantine_dir, strict)
+    standings = sector_standings(with_dominant_sector(rows), ["department"]).checkpoint()
+    leaders = leading_departments(standings).checkpoint()
+
+    (
+        standings.orderBy("department")
+        .select(F.concat_ws("\t", "department", counts_text(F.col("counts"))))
+        .write.mode("overwrite")
+        .text(output_prefix)
+    )
+    # The report has at most six lines, which make one file.
+    (
+        leaders.coalesce(1)
+        .sortWithinPartitions("position")
+        .select(F.concat_ws("\t", "sector", "report"))
+        .write.mode("overwrite")
+        .text(final_dir)
+    )
+    return leaders
+
+
+def sector_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Go from the prepared files to the report that names each sector's leading department."""
+    output_prefix = f"{new_work_dir(spark, 'sector-analysis')}/sector-output"
+    return run_sector_analysis(spark, f"{data_dir}/prepared_lines.parquet", output_prefix)
+
+
 def sector_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every complete row its MWh per site in the six sectors."""
     rows = spark.read.parquet(f"{data_dir}/commune_year.parquet").dropna(subset=FIELDS)

@@ -57,18 +57,14 @@ def with_search_radius(points: DataFrame, diameter: float) -> DataFrame:
     The distance to the fifth nearest of any other points is such a bound. Points that are close
     on a Z-order curve are mostly close in space, so they give a tight one for the price of a sort.
     """
-    # Standard scores beyond 8 are rare. Clamping them loosens their bound but keeps it valid.
-    bits = {f"{axis}_bits": axis for axis in AXES}
-    curve = points.withColumns(
-        {
-            name: F.greatest(F.lit(0), F.least(F.floor((F.col(axis) + 8) * 2**17), F.lit(2**21 - 1)))
-            for name, axis in bits.items()
-        }
-    )
+    # Each axis becomes 21 bits. Clamping the rare scores beyond 8 only loosens their bound.
+    bits = [f"{axis}_bits" for axis in AXES]
+    steps = [F.floor((F.col(axis) + 8) * 2**17) for axis in AXES]
+    clamped = [F.greatest(F.lit(0), F.least(step, F.lit(2**21 - 1))) for step in steps]
+    curve = points.withColumns(dict(zip(bits, clamped)))
     for shift, mask in BIT_SPREADING:
-        curve = curve.withColumns(
-            {name: F.shiftleft(name, shift).bitwiseOR(F.col(name)).bitwiseAND(mask) for name in bits}
-        )
+        spread = [F.shiftleft(name, shift).bitwiseOR(F.col(name)).bitwiseAND(mask) for name in bits]
+        curve = curve.withColumns(dict(zip(bits, spread)))
     curve = (
         curve.withColumn("z_order", sum(F.shiftleft(name, i) for i, name in enumerate(bits)))
         .repartitionByRange("z_order", *AXES)

@@ -8,7 +8,11 @@ WITH yearly AS (
 ),
 cuts AS (
     SELECT year, list_select(ascending, [k + 1, 2 * k + 1, 3 * k + 1]) AS cuts
-    FROM (SELECT year, list_sort(list(conso)) AS ascending, count(*) // 4 AS k FROM yearly GROUP BY 1)
+    FROM (
+        SELECT year, list_sort(list(conso)) AS ascending, count(*) // 4 AS k
+        FROM yearly
+        GROUP BY year
+    )
 ),
 banded AS (
     SELECT

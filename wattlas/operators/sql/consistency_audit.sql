@@ -10,7 +10,8 @@ WITH verdicts AS (
             lowest < 0,
             highest_rate > 100,
             (res_sites = 0 AND res_total_mwh <> 0) OR (pro_sites = 0 AND pro_total_mwh <> 0)
-                OR (agri_sites = 0 AND agri_total_mwh <> 0) OR (ind_sites = 0 AND ind_total_mwh <> 0)
+                OR (agri_sites = 0 AND agri_total_mwh <> 0)
+                OR (ind_sites = 0 AND ind_total_mwh <> 0)
                 OR (ter_sites = 0 AND ter_total_mwh <> 0)
                 OR (other_sites = 0 AND other_total_mwh <> 0),
             (res_sites > 0 AND abs(res_avg_mwh - res_total_mwh / res_sites) > 0.01)

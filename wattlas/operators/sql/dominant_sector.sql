@@ -9,7 +9,9 @@ WITH averages AS (
     FROM analysed_rows
 ),
 listed AS (
-    SELECT *, [res_avg_mwh, pro_avg_mwh, agri_avg_mwh, ind_avg_mwh, ter_avg_mwh, other_avg_mwh] AS six
+    SELECT
+        *,
+        [res_avg_mwh, pro_avg_mwh, agri_avg_mwh, ind_avg_mwh, ter_avg_mwh, other_avg_mwh] AS six
     FROM averages
 )
 SELECT * EXCLUDE (six)

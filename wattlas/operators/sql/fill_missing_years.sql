@@ -12,7 +12,9 @@ SELECT
     commune_code,
     year,
     earlier[2] + if(
-        earlier[1] = year, 0, (later[2] - earlier[2]) * (year - earlier[1]) / (later[1] - earlier[1])
+        earlier[1] = year,
+        0,
+        (later[2] - earlier[2]) * (year - earlier[1]) / (later[1] - earlier[1])
     ) AS conso,
     earlier[1] <> year AS filled
 FROM around

@@ -5,7 +5,9 @@ WITH shapes AS (
     WHERE commune_code IN (SELECT commune_code FROM commune_summary)
 ),
 rings AS (
-    SELECT commune_code, unnest(TRY_CAST(json_extract(shape, '$.coordinates') AS DOUBLE[][][])) AS ring
+    SELECT
+        commune_code,
+        unnest(TRY_CAST(json_extract(shape, '$.coordinates') AS DOUBLE[][][])) AS ring
     FROM shapes
     WHERE json_extract_string(shape, '$.type') = 'Polygon'
 ),

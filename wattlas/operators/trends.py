@@ -4,8 +4,6 @@ Every job first averages a commune's rows per year. Windows and lists per commun
 no longer than the calendar, however often the commune was delivered.
 """
 
-import math
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -45,7 +43,7 @@ def fill_missing_years(spark: SparkSession, data_dir: str) -> DataFrame:
     steps = observed.select(
         "commune_code",
         "conso",
-        F.col("year").alias("start"),
+        F.col("year").cast("long").alias("start"),
         F.lead("year").over(by_year).alias("end"),
         (F.lead("conso").over(by_year) - F.col("conso")).alias("rise"),
         calendar.alias("calendar"),
@@ -189,7 +187,8 @@ def forecast_commune_consumption(spark: SparkSession, data_dir: str) -> DataFram
     errors = backtest.agg(
         *[F.avg(F.abs(F.get("levels", i) - F.col("level"))) for i in range(len(DECAYS))]
     ).first()
-    _, decay = min((error or math.inf, decay) for error, decay in zip(errors, DECAYS))
+    # If no commune has two years of history, all errors are null and the decay has no effect.
+    _, decay = min(zip(errors, DECAYS))
 
     return (
         yearly.where(year == held_out_year)

@@ -1,34 +1,17 @@
-"""The jobs from delivered files to written reports: clean, explore, analyse, or all in one run.
+"""From the raw export to both reports: the cleaning job, and one resumable run of everything.
 
 Each ``run_*`` function takes input and output paths and replaces its outputs when it is run
-again. Reports are tab-separated text in byte order of their first field. The functions at the end
-run the same jobs on a folder of tables and write to a new work folder.
+again. The functions at the end run the same jobs on a folder of tables, into a new work folder.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattlas.operators.bands import profile_bands, rank_cuts, summarise_communes
-from wattlas.operators.profiling import (
-    average_sectors,
-    describe_columns,
-    profile_columns,
-    share_total,
-)
-from wattlas.operators.sectors import (
-    counts_text,
-    leading_departments,
-    sector_standings,
-    with_dominant_sector,
-)
-from wattlas.schema import BUILT_SHARES, EXPORT_SCHEMA, FIELDS, GEO_COLUMNS, PREPARED_SCHEMA
-from wattlas.sources.delimited import CSV_OPTIONS, load_export, load_prepared
-from wattlas.sources.storage import (
-    check_input_is_outside,
-    ensure_checkpoint_dir,
-    finished_versions,
-    new_work_dir,
-)
+from wattlas.operators.bands import run_consumption_analysis
+from wattlas.operators.sectors import run_sector_analysis
+from wattlas.schema import GEO_COLUMNS, PREPARED_SCHEMA
+from wattlas.sources.delimited import CSV_OPTIONS, load_export
+from wattlas.sources.storage import check_replaceable, finished_versions, new_work_dir
 
 STAGES = ["clean", "sector", "conso"]
 
@@ -40,7 +23,7 @@ def run_preparation(spark: SparkSession, export_path: str, output_dir: str) -> D
     cannot be read go to ``rejected``.
     """
     clean_dir, quarantine_dir = f"{output_dir}/clean", f"{output_dir}/rejected"
-    check_input_is_outside(spark, export_path, [clean_dir, quarantine_dir])
+    check_replaceable(spark, export_path, [clean_dir, quarantine_dir])
 
     raw = load_export(spark, export_path, quarantine_dir)
     clean = raw.drop("file_name", *GEO_COLUMNS).dropna()
@@ -48,134 +31,6 @@ def run_preparation(spark: SparkSession, export_path: str, output_dir: str) -> D
     return spark.read.schema(PREPARED_SCHEMA).options(**CSV_OPTIONS).csv(clean_dir)
 
 
-def run_exploration(spark: SparkSession, export_path: str, output_dir: str) -> DataFrame:
-    """Profile, clean and audit export files, and return an overview by ``section`` and ``item``.
-
-    Writes the typed rows (``raw``), the ``statistics`` of the numeric columns, the filled counts
-    of all ``columns``, the ``clean`` folder, its ``zero_shares`` rows, the ``rejected`` lines and
-    the ``overview``.
-    """
-    outputs = ["raw", "statistics", "columns", "clean", "zero_shares", "rejected", "overview"]
-    check_input_is_outside(spark, export_path, [f"{output_dir}/{name}" for name in outputs])
-
-    # The text is parsed once. Every later pass reads only the Parquet columns that it needs.
-    parsed = load_export(spark, export_path, f"{output_dir}/rejected")
-    parsed.write.mode("overwrite").parquet(f"{output_dir}/raw")
-    raw = spark.read.schema(EXPORT_SCHEMA).parquet(f"{output_dir}/raw")
-
-    describe_columns(raw).write.mode("overwrite").parquet(f"{output_dir}/statistics")
-    profile_columns(raw).write.mode("overwrite").parquet(f"{output_dir}/columns")
-
-    clean = raw.select(*FIELDS).dropna()
-    clean.write.mode("overwrite").options(**CSV_OPTIONS).csv(f"{output_dir}/clean")
-
-    audited = clean.withColumn("total_residences", share_total(BUILT_SHARES))
-    is_zero = F.col("total_residences") == 0
-    audited.where(is_zero).write.mode("overwrite").parquet(f"{output_dir}/zero_shares")
-
-    columns = spark.read.parquet(f"{output_dir}/columns")
-    zero_shares = spark.read.schema(audited.schema).parquet(f"{output_dir}/zero_shares")
-    sectors = average_sectors(clean).withColumnsRenamed(
-        {"finite_mean_mwh": "sector_mean", "pct": "sector_pct"}
-    )
-    overview = sectors.unpivot("sector", ["sector_mean", "sector_pct"], "section", "value").select(
-        "section", F.col("sector").alias("item"), "value"
-    )
-    counts = [
-        ("rows", columns.where(F.col("position") == 0).select("stage", "n_rows")),
-        ("rows", zero_shares.select(F.lit("zero_share"), F.count("*"))),
-        (
-            "missing",
-            columns.where(F.col("stage") == "raw").select(
-                "column_name", F.col("n_rows") - F.col("non_null")
-            ),
-        ),
-        ("year", raw.where(F.col("year").isNotNull()).groupBy("year").count()),
-        ("share_total", audited.groupBy("total_residences").count()),
-    ]
-    for section, items in counts:
-        overview = overview.unionByName(
-            items.toDF("item", "value").select(
-                F.lit(section).alias("section"),
-                F.col("item").cast("string"),
-                F.col("value").cast("double"),
-            )
-        )
-    overview.write.mode("overwrite").parquet(f"{output_dir}/overview")
-    return spark.read.schema(overview.schema).parquet(f"{output_dir}/overview")
-
-
-def run_sector_analysis(
-    spark: SparkSession, input_path: str, output_prefix: str, strict: bool = False
-) -> DataFrame:
-    """Find each sector's leading department in prepared files, and return the report.
-
-    Writes each department's six counts to ``OUT``, the report to ``OUT-final`` and unusable lines
-    to ``OUT-rejected``. With ``strict``, such a line fails the job before any report is replaced.
-    """
-    ensure_checkpoint_dir(spark)
-    final_dir, quarantine_dir = f"{output_prefix}-final", f"{output_prefix}-rejected"
-    check_input_is_outside(spark, input_path, [output_prefix, final_dir, quarantine_dir])
-
-    rows = load_prepared(spark, input_path, quarantine_dir, strict)
-    standings = sector_standings(with_dominant_sector(rows), ["department"]).checkpoint()
-    (
-        standings.orderBy("department")
-        .select(F.concat_ws("\t", "department", counts_text(F.col("counts"))))
-        .write.mode("overwrite")
-        .text(output_prefix)
-    )
-
-    leaders = leading_departments(standings)
-    (
-        leaders.orderBy("position")
-        .select(F.concat_ws("\t", "sector", "report"))
-        .write.mode("overwrite")
-        .text(final_dir)
-    )
-    return leaders
-
-
-def run_consumption_analysis(
-    spark: SparkSession, input_path: str, output_prefix: str, strict: bool = False
-) -> DataFrame:
-    """Describe each consumption band's typical commune from prepared files; return the report.
-
-    Writes the commune summary to ``OUT`` as Parquet, each metric's extremes and cuts to
-    ``OUT-minmax``, the report to ``OUT-final`` and unusable lines to ``OUT-rejected``. With
-    ``strict``, such a line fails the job before any report is replaced.
-    """
-    ensure_checkpoint_dir(spark)
-    cuts_dir, final_dir = f"{output_prefix}-minmax", f"{output_prefix}-final"
-    quarantine_dir = f"{output_prefix}-rejected"
-    check_input_is_outside(spark, input_path, [output_prefix, cuts_dir, final_dir, quarantine_dir])
-
-    summary = summarise_communes(load_prepared(spark, input_path, quarantine_dir, strict))
-    summary.write.mode("overwrite").parquet(output_prefix)
-    summary = spark.read.schema(summary.schema).parquet(output_prefix)
-
-    cuts = rank_cuts(summary).checkpoint()
-    figures = F.concat(F.array("min_value", "max_value"), "cuts").cast("array<string>")
-    # Four rows, one per metric, make one file.
-    (
-        cuts.coalesce(1)
-        .sortWithinPartitions("metric")
-        .select(F.concat_ws("\t", "metric", figures))
-        .write.mode("overwrite")
-        .text(cuts_dir)
-    )
-
-    profiles = profile_bands(summary, cuts).checkpoint()
-    (
-        profiles.coalesce(1)
-        .sortWithinPartitions("position")
-        .select(F.concat_ws("\t", "conso_band", "report"))
-        .write.mode("overwrite")
-        .text(final_dir)
-    )
-    return profiles
-
-
 def run_all(
     spark: SparkSession, export_path: str, output_root: str, fresh: bool = False
 ) -> DataFrame:
@@ -184,10 +39,13 @@ def run_all(
     Every run has a folder in ``runs`` that records its input and each stage that it finished. If
     the latest run was stopped and the input is still the same, this one goes on from there,
     unless ``fresh`` is set. Otherwise all stages run and replace the earlier outputs.
+
+    A failed stage fails the run. Spark shows the files of a folder only once all are written, and
+    the analyses work out all their results before they replace the first of them.
     """
     files = spark.read.format("binaryFile").load(export_path, recursiveFileLookup=True)
     file_hash = F.xxhash64("path", "length", "modificationTime")
-    fingerprint = files.agg(F.bit_xor(file_hash)).first()[0]
+    fingerprint = files.agg(F.bit_xor(file_hash)).first()[0] or 0
 
     run, finished = latest_run(spark, output_root)
     resumable = (
@@ -197,7 +55,7 @@ def run_all(
     )
     if not resumable:
         run, finished = run + 1, []
-        record = spark.range(1, numPartitions=1).select(F.lit(fingerprint or 0).alias("input"))
+        record = spark.range(1, numPartitions=1).select(F.lit(fingerprint).alias("input"))
         record.write.mode("overwrite").json(f"{output_root}/runs/run={run}")
 
     clean_dir = f"{output_root}/clean"
@@ -257,24 +115,6 @@ def prepare_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_preparation(spark, f"{data_dir}/export_lines.parquet", output_dir)
 
 
-def explore_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Explore the raw export: row counts, gaps, years, share totals and sector means."""
-    output_dir = new_work_dir(spark, "exploration")
-    return run_exploration(spark, f"{data_dir}/export_lines.parquet", output_dir)
-
-
-def sector_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Go from the prepared files to the report that names each sector's leading department."""
-    output_prefix = f"{new_work_dir(spark, 'sector-analysis')}/sector-output"
-    return run_sector_analysis(spark, f"{data_dir}/prepared_lines.parquet", output_prefix)
-
-
-def consumption_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Go from the prepared files to the report on each consumption band's typical commune."""
-    output_prefix = f"{new_work_dir(spark, 'consumption-analysis')}/conso-output"
-    return run_consumption_analysis(spark, f"{data_dir}/prepared_lines.parquet", output_prefix)
-
-
 def run_all_analyses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from the raw export to both final reports."""
     return run_all(spark, f"{data_dir}/export_lines.parquet", new_work_dir(spark, "all-analyses"))

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from wattlas.functions.ranking import MAX_BROADCAST_ROWS, with_running_count
 from wattlas.operators.bands import commune_totals, extract_features, rank_cuts, summary_from_totals
-from wattlas.operators.sectors import with_dominant_sector
+from wattlas.operators.sectors import sector_standings, with_dominant_sector
 from wattlas.schema import FIELDS, PREPARED_SCHEMA, SECTOR_LABELS
 from wattlas.sources.storage import (
     ensure_checkpoint_dir,
@@ -58,9 +58,10 @@ def read_version(
         if version is None or number <= version:
             for path in glob_paths(spark, f"{table_dir}/version={number}/year=*"):
                 newest_copy[path.rpartition("=")[2]] = path
-    reader = spark.read.schema(schema).option("basePath", table_dir)
     if not newest_copy:
+        # The limit tells the optimiser that the table is empty, so that joins with it vanish.
         return spark.createDataFrame([], schema).limit(0)
+    reader = spark.read.schema(schema).option("basePath", table_dir)
     return reader.parquet(*newest_copy.values()).select(*schema.fieldNames())
 
 
@@ -123,18 +124,17 @@ def apply_revisions(revisions: DataFrame, table_dir: str) -> None:
     )
 
 
-def load_revisions(
-    export: DataFrame, revisions: DataFrame, table_dir: str, quarantine_dir: str
-) -> DataFrame:
+def load_revisions(export: DataFrame, revisions: DataFrame, table_dir: str) -> DataFrame:
     """Merge a load of revisions into the table of current rows, and return that table.
 
     The first load stores the export as version 0. A revision replaces or inserts a whole row, or
-    withdraws it. Rows and revisions without a commune or a year go to ``quarantine_dir``.
+    withdraws it. Rows and revisions without a commune or a year are set aside in ``without-key``.
     """
     spark = export.sparkSession
+    aside_dir = f"{table_dir}/without-key"
     has_no_key = F.col("commune_code").isNull() | F.col("year").isNull()
     if not finished_versions(spark, table_dir):
-        export.where(has_no_key).write.mode("overwrite").parquet(f"{quarantine_dir}/rows")
+        export.where(has_no_key).write.mode("overwrite").parquet(f"{aside_dir}/rows")
         (
             base_rows(export)
             .write.mode("overwrite")
@@ -143,7 +143,12 @@ def load_revisions(
             .parquet(f"{table_dir}/version=0")
         )
 
-    revisions.where(has_no_key).write.mode("overwrite").parquet(f"{quarantine_dir}/revisions")
+    unplaced = revisions.where(has_no_key).distinct()
+    if glob_paths(spark, f"{aside_dir}/revisions"):
+        set_aside_before = spark.read.schema(revisions.schema).parquet(f"{aside_dir}/revisions")
+        unplaced = unplaced.join(set_aside_before, "revision_id", "left_anti")
+    unplaced.write.mode("append").parquet(f"{aside_dir}/revisions")
+
     keyed = revisions.where(~has_no_key).replace(float("nan"), None)
     apply_revisions(keyed.select(*FIELDS, *REVISION_COLUMNS), table_dir)
 
@@ -269,24 +274,28 @@ def load_sector_counts(export: DataFrame, revisions: DataFrame, store_dir: str)
             .parquet(f"{counts_dir}/version={version}")
         )
 
-    states = {"before": 0, "after": versions[-1]}
-    counts = spark.read.schema(f"{COUNTS_SCHEMA}, version int").parquet(counts_dir)
-    tallies, sizes, wins = [], [], []
-    for state, version in states.items():
-        in_state = F.col("version") == version
-        cells = [in_state & (F.col("sector_ord") == i) for i in range(len(SECTOR_LABELS))]
-        tallies.append(
-            F.array(*[F.sum(F.when(cell, F.col("n")).otherwise(0)) for cell in cells]).alias(state)
-        )
-        n, winner = F.get(state, "sector_ord"), F.array_position(state, F.array_max(state)) - 1
-        sizes.append(n.alias(f"n_{state}"))
-        wins.append(((n > 0) & (F.col("sector_ord") == winner)).alias(f"wins_{state}"))
+    return compare_counts(
+        spark.read.schema(COUNTS_SCHEMA).parquet(f"{counts_dir}/version=0"),
+        spark.read.schema(COUNTS_SCHEMA).parquet(f"{counts_dir}/version={versions[-1]}"),
+    )
+
+
+def compare_counts(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Put two states of the sector counts side by side, and mark the winners of each."""
+    standing = F.struct("counts", "sector")
+    old = sector_standings(before, ["department"], "n").select("department", standing.alias("old"))
+    new = sector_standings(after, ["department"], "n").select("department", standing.alias("new"))
     return (
-        counts.where(F.col("version").isin(list(states.values())))
-        .groupBy("department")
-        .agg(*tallies)
+        old.join(new, "department", "full")
         .select("*", F.posexplode(F.lit(SECTOR_LABELS)).alias("sector_ord", "sector"))
-        .select("department", "sector", *sizes, *wins)
+        .select(
+            "department",
+            "sector",
+            F.coalesce(F.get("old.counts", "sector_ord"), F.lit(0)).alias("n_before"),
+            F.coalesce(F.get("new.counts", "sector_ord"), F.lit(0)).alias("n_after"),
+            F.equal_null("sector", "old.sector").alias("wins_before"),
+            F.equal_null("sector", "new.sector").alias("wins_after"),
+        )
     )
 
 
@@ -335,16 +344,14 @@ def load_years(rows: DataFrame, store_dir: str) -> DataFrame:
 
     if not loaded:
         return spark.createDataFrame([], CUTS_SCHEMA)
-    cuts = spark.read.schema(CUTS_SCHEMA).parquet(cuts_dir).where(F.col("loaded_year").isin(loaded))
-    return cuts.select("loaded_year", *cuts.drop("loaded_year").columns)
+    return spark.read.parquet(cuts_dir).to(StructType.fromDDL(CUTS_SCHEMA))
 
 
 def merge_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the revision feed into the export, giving one current row per commune and year."""
     export = spark.read.parquet(f"{data_dir}/commune_year.parquet")
     revisions = spark.read.parquet(f"{data_dir}/commune_revisions.parquet")
-    work_dir = new_work_dir(spark, "current-rows")
-    return load_revisions(export, revisions, f"{work_dir}/table", f"{work_dir}/without-key")
+    return load_revisions(export, revisions, new_work_dir(spark, "current-rows"))
 
 
 def revision_history(spark: SparkSession, data_dir: str) -> DataFrame:

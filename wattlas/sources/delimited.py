@@ -198,14 +198,14 @@ def load_prepared(
 def list_rejected_lines(
     spark: SparkSession, export_path: str, prepared_path: str, quarantine_dir: str
 ) -> DataFrame:
-    """Write and return every line of both deliveries that cannot be loaded, with its place."""
+    """Write the lines of both deliveries that cannot be loaded to a new folder; return them."""
     export_lines = read_lines(spark, export_path).where(F.col("line_no") > 1)
     _, from_export = parse_lines(export_lines, EXPORT_SCHEMA)
     _, from_prepared = parse_lines(read_lines(spark, prepared_path), PREPARED_SCHEMA)
     rejected = from_export.select(F.lit("export").alias("source"), "*").unionByName(
         from_prepared.select(F.lit("prepared").alias("source"), "*")
     )
-    rejected.write.mode("overwrite").parquet(quarantine_dir)
+    rejected.write.parquet(quarantine_dir)
     return spark.read.schema(rejected.schema).parquet(quarantine_dir)
 
 

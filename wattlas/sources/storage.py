@@ -7,6 +7,7 @@ folder, which counts only once Spark has put its ``_SUCCESS`` marker there.
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
@@ -21,7 +22,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if context.getCheckpointDir() is None:
         folder = spark.conf.get("spark.checkpoint.dir", None)
         if folder is None:
-            if context.master.partition("[")[0] != "local":
+            if not context.master.startswith("local"):
                 raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
             folder = tempfile.mkdtemp(prefix="wattlas-")
         context.setCheckpointDir(folder)
@@ -33,11 +34,15 @@ def new_work_dir(spark: SparkSession, job_name: str) -> str:
     return f"{ensure_checkpoint_dir(spark)}/{job_name}-{uuid.uuid4().hex}"
 
 
-def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """List the paths that match a glob on any file system that Spark can read."""
+def _glob(spark: SparkSession, pattern: str) -> Sequence:
+    """Match a glob with Hadoop, which reaches every file system that Spark can read."""
     glob = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    matches = glob.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(glob)
-    return [match.getPath().toString() for match in matches or []]
+    return glob.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(glob) or []
+
+
+def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """List the fully qualified paths that match a glob."""
+    return [match.getPath().toString() for match in _glob(spark, pattern)]
 
 
 def finished_versions(spark: SparkSession, table_dir: str, name: str = "version") -> list[int]:
@@ -46,9 +51,16 @@ def finished_versions(spark: SparkSession, table_dir: str, name: str = "version"
     return sorted(int(marker.split("/")[-2].removeprefix(f"{name}=")) for marker in markers)
 
 
-def check_input_is_outside(spark: SparkSession, input_path: str, output_dirs: list[str]) -> None:
-    """Refuse output folders that hold the input, since replacing them would destroy it."""
+def check_replaceable(spark: SparkSession, input_path: str, output_dirs: list[str]) -> None:
+    """Refuse an output folder that holds the input, or anything but an earlier run's part files.
+
+    Overwriting empties a folder, so a mistyped path could otherwise destroy other data.
+    """
     for output_dir in output_dirs:
-        for output in glob_paths(spark, output_dir):
+        for match in _glob(spark, output_dir):
+            output = match.getPath().toString()
             if any(f"{path}/".startswith(f"{output}/") for path in glob_paths(spark, input_path)):
                 raise ValueError(f"The output {output_dir} would replace the input {input_path}.")
+            written_by_spark = _glob(spark, f"{output}/{{part-*,_SUCCESS,_temporary,.*.crc}}")
+            if match.isFile() or len(_glob(spark, f"{output}/*")) > len(written_by_spark):
+                raise ValueError(f"The output {output_dir} would replace files that no job wrote.")

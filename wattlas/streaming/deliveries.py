@@ -48,10 +48,12 @@ def start_preparation(
         )
 
         # Header lines take part too, so that a file without data still gets its entry.
+        accepted = rows.select("file_name", F.lit(1).alias("accepted"))
+        written = clean.select("file_name", F.col("res_total_mwh").alias("written"))
         tallies = (
             lines.select("file_name", F.when(is_data, 1).alias("data"))
-            .unionByName(rows.select("file_name", F.lit(1).alias("accepted")), True)
-            .unionByName(clean.select("file_name", F.col("res_total_mwh").alias("written")), True)
+            .unionByName(accepted, allowMissingColumns=True)
+            .unionByName(written, allowMissingColumns=True)
         )
         ledger = tallies.groupBy("file_name").agg(
             F.count("data").alias("data_lines"),

@@ -22,31 +22,34 @@ from wattlas.operators.bands import (
     summary_from_totals,
 )
 from wattlas.plans.stored_tables import KEY, base_rows
-from wattlas.schema import FIELDS, REVISION_SCHEMA
-from wattlas.sources.storage import (
-    ensure_checkpoint_dir,
-    finished_versions,
-    glob_paths,
-    new_work_dir,
-)
+from wattlas.schema import FIELDS, MEASURES, REVISION_SCHEMA
+from wattlas.sources.storage import finished_versions, glob_paths, new_work_dir
 
-# A backlog is worked off in batches of this size, which also bounds the rows of one hot commune.
-MAX_BATCH_BYTES = 1024**3
+# A backlog is worked off in batches of this size, which is also the most that a failure costs.
+MAX_BATCH_BYTES = 64 * 1024**3
 
 # The export is stored as the batch before the first one of the stream.
 BASE_BATCH = -1
+SNAPSHOT_EVERY = 100
+SALTS = 1024
 LATE_AFTER_HOURS = 24
 
 
+def since_snapshot(log_dir: str, batch_id: int) -> list[str]:
+    """List the folders that make up a log as of a batch: its last snapshot and the later ones."""
+    snapshot = batch_id - (batch_id - BASE_BATCH) % SNAPSHOT_EVERY
+    return [f"{log_dir}/batch={number}" for number in range(snapshot, batch_id + 1)]
+
+
 def start_commune_summary(
     export: DataFrame, feed_path: str, store_dir: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep a commune summary current while revisions replace and withdraw the export's rows.
 
-    Two logs grow by one ``batch=N`` folder per batch. ``years`` holds the features of every
-    version of a row, so that a commune can fall back on an earlier year. ``summary`` holds a new
-    row for each commune that the batch touched, or an empty one if it is gone. What a batch
-    writes is thus in proportion to the batch, not to the table.
+    Two logs grow by one ``batch=N`` folder per batch. ``years`` holds the features of each commune
+    and year, so that a commune can fall back on an earlier year. ``summary`` holds a new row for
+    each commune that the batch touched, or an empty one if it is gone. What a batch writes is thus
+    in proportion to the batch. Every hundredth batch writes a snapshot, which keeps reads short.
     """
     spark = export.sparkSession
     years_dir, summary_dir = f"{store_dir}/years", f"{store_dir}/summary"
@@ -54,31 +57,37 @@ def start_commune_summary(
     newest_first = Window.partitionBy(*KEY).orderBy(*[F.desc(name) for name in precedence])
 
     base = extract_features(base_rows(export).dropna(subset=FIELDS), carry=precedence)
-    if BASE_BATCH not in finished_versions(spark, summary_dir, "batch"):
+    years_log = spark.read.schema(base.schema)
+    if not finished_versions(spark, summary_dir, "batch"):
         base.write.mode("overwrite").parquet(f"{years_dir}/batch={BASE_BATCH}")
-        stored_base = spark.read.schema(base.schema).parquet(f"{years_dir}/batch={BASE_BATCH}")
-        summary = summary_from_totals(commune_totals(stored_base))
+        totals = commune_totals(years_log.parquet(f"{years_dir}/batch={BASE_BATCH}"))
+        summary = summary_from_totals(totals)
         summary.write.mode("overwrite").parquet(f"{summary_dir}/batch={BASE_BATCH}")
 
     def update_summary(batch: DataFrame, batch_id: int) -> None:
         # A revision that is withdrawn, incomplete or without sites is logged without features.
-        revisions = batch.dropna(subset=KEY).replace(float("nan"), None)
-        is_complete = ~F.greatest(*[F.isnull(name) for name in FIELDS])
-        usable = ~F.col("withdrawn") & is_complete & (F.col("res_sites") != 0)
+        revisions = batch.dropna(subset=KEY)
+        has_gap = F.greatest(*[F.isnull(name) for name in FIELDS], F.isnan(F.greatest(*MEASURES)))
+        unusable = F.col("withdrawn") | has_gap | (F.col("res_sites") == 0)
+        versions = extract_features(revisions.where(~unusable), carry=precedence).unionByName(
+            revisions.where(unusable).select(*KEY, *precedence), allowMissingColumns=True
+        )
+        if (batch_id - BASE_BATCH) % SNAPSHOT_EVERY == 0:
+            earlier = years_log.parquet(*since_snapshot(years_dir, batch_id - 1))
+            versions = versions.unionByName(earlier)
         (
-            extract_features(revisions.where(usable), carry=precedence)
-            .unionByName(revisions.where(~usable).select(*KEY, *precedence), True)
-            .withColumn("rank", F.row_number().over(newest_first))
+            versions.withColumn("rank", F.row_number().over(newest_first))
             .where(F.col("rank") == 1)
             .drop("rank")
             .write.mode("overwrite")
             .parquet(f"{years_dir}/batch={batch_id}")
         )
 
-        log = spark.read.schema(base.schema).parquet(years_dir)
-        touched = log.where(F.col("batch") == batch_id).select("commune_code").distinct()
+        logged = years_log.parquet(f"{years_dir}/batch={batch_id}")
+        touched = logged.select("commune_code").distinct()
         current = (
-            log.join(touched, "commune_code", "left_semi")
+            years_log.parquet(*since_snapshot(years_dir, batch_id))
+            .join(touched, "commune_code", "left_semi")
             .withColumn("rank", F.row_number().over(newest_first))
             .where((F.col("rank") == 1) & F.col("conso").isNotNull())
         )
@@ -101,11 +110,12 @@ def start_commune_summary(
 
 def read_commune_summary(spark: SparkSession, store_dir: str) -> DataFrame:
     """Read the streamed summary as of the last finished batch, without the deleted communes."""
-    last_batch = finished_versions(spark, f"{store_dir}/summary", "batch")[-1]
+    summary_dir = f"{store_dir}/summary"
+    last_batch = finished_versions(spark, summary_dir, "batch")[-1]
     newest_first = Window.partitionBy("commune_code").orderBy(F.desc("batch"))
     return (
-        spark.read.parquet(f"{store_dir}/summary")
-        .where(F.col("batch") <= last_batch)
+        spark.read.option("basePath", summary_dir)
+        .parquet(*since_snapshot(summary_dir, last_batch))
         .withColumn("rank", F.row_number().over(newest_first))
         .where((F.col("rank") == 1) & F.col("n_rows").isNotNull())
         .drop("rank", "batch")
@@ -117,41 +127,49 @@ def start_band_alerts(
 ) -> StreamingQuery:
     """Append to ``alerts`` each revision whose consumption is outside its commune's stored band.
 
-    The cuts and the bands are taken from the export at the first start and never change.
+    The cuts and the communes are taken from the export at the first start and never change.
     """
     spark = export.sparkSession
-    cuts_dir, bands_dir = f"{store_dir}/cuts", f"{store_dir}/bands"
+    cuts_dir, communes_dir = f"{store_dir}/cuts", f"{store_dir}/communes"
     if not glob_paths(spark, f"{cuts_dir}/_SUCCESS"):
-        ensure_checkpoint_dir(spark)
         summary = summarise_communes(export.dropna(subset=FIELDS)).select("commune_code", "conso")
-        summary.write.mode("overwrite").parquet(bands_dir)
-        published = rank_cuts(spark.read.parquet(bands_dir), {"conso": METRIC_BANDS["conso"]})
-        published.write.mode("overwrite").parquet(cuts_dir)
+        summary.write.mode("overwrite").parquet(communes_dir)
+        quartiles = rank_cuts(spark.read.parquet(communes_dir), {"conso": METRIC_BANDS["conso"]})
+        quartiles.write.mode("overwrite").parquet(cuts_dir)
 
     published = spark.read.parquet(cuts_dir).first()
     cuts = published.cuts if published else []
-    stored_bands = spark.read.parquet(bands_dir).select(
+    stored_bands = spark.read.parquet(communes_dir).select(
         "commune_code", band_of(F.col("conso"), cuts).alias("stored_ord")
     )
 
-    # Copies are dropped last, so that the state remembers alerts only.
-    alerts = (
+    def append_alerts(batch: DataFrame, batch_id: int) -> None:
+        # A stateful stream runs without adaptive execution, so a hot commune is split by a salt.
+        salted_key = ["commune_code", "salt"]
+        revisions = batch.withColumn("salt", F.pmod(F.hash("revision_id"), SALTS)).persist()
+        bands = revisions.select(*salted_key).distinct().join(stored_bands, "commune_code")
+        (
+            revisions.join(bands, salted_key, "left")
+            .select("revision_id", *KEY, "published_at", "res_avg_mwh", "stored_ord")
+            .withColumn("new_ord", band_of(F.col("res_avg_mwh"), cuts))
+            .where(~F.equal_null("stored_ord", "new_ord"))
+            .write.mode("overwrite")
+            .parquet(f"{store_dir}/alerts/batch={batch_id}")
+        )
+        revisions.unpersist()
+
+    return (
         spark.readStream.schema(REVISION_SCHEMA)
         .option("maxBytesPerTrigger", MAX_BATCH_BYTES)
         .parquet(feed_path)
         .dropna(subset=["commune_code", "res_sites", "res_avg_mwh"])
         .where(~F.col("withdrawn") & (F.col("res_sites") != 0))
-        .join(stored_bands, "commune_code", "left")
-        .select("revision_id", *KEY, "published_at", "res_avg_mwh", "stored_ord")
-        .withColumn("new_ord", band_of(F.col("res_avg_mwh"), cuts))
-        .where(~F.col("stored_ord").eqNullSafe(F.col("new_ord")))
+        .select("revision_id", *KEY, "published_at", "res_avg_mwh")
         .dropDuplicates(["revision_id"])
-    )
-    return (
-        alerts.writeStream.format("parquet")
+        .writeStream.foreachBatch(append_alerts)
         .option("checkpointLocation", f"{store_dir}/checkpoint")
         .trigger(processingTime=interval, availableNow=None if interval else True)
-        .start(f"{store_dir}/alerts")
+        .start()
     )
 
 
@@ -219,7 +237,7 @@ def stream_band_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     feed_path = f"{data_dir}/{{commune_revisions}}.parquet"
     store_dir = new_work_dir(spark, "stream-alerts")
     start_band_alerts(export, feed_path, store_dir).awaitTermination()
-    return spark.read.parquet(f"{store_dir}/alerts")
+    return spark.read.parquet(f"{store_dir}/alerts").drop("batch")
 
 
 def stream_revision_activity(spark: SparkSession, data_dir: str) -> DataFrame:
