@@ -17,6 +17,7 @@ from tests.tables import (
     write_tables,
 )
 from wattlas.plans import stored_tables
+from wattlas.schema import FIELDS, PREPARED_SCHEMA
 from wattlas.sources import delimited
 from wattlas.sources.storage import finished_versions
 from wattlas.streaming import deliveries, revisions
@@ -154,8 +155,8 @@ def test_export_files_are_cleaned_exactly_once(spark, awkward_dir, tmp_path, sto
 
     ledger = spark.read.parquet(f"{out}/ledger").drop("batch")
     assert_same_rows(ledger, run_definition("stream_prepare_dataset", awkward_dir))
-    clean = delimited.load_prepared(spark, f"{out}/clean", str(tmp_path / "aside"), strict=True)
-    assert_same_rows(clean.drop("file_name"), run_definition("prepare_dataset", awkward_dir))
+    clean = delimited.parse_lines(delimited.read_lines(spark, f"{out}/clean"), PREPARED_SCHEMA)
+    assert_same_rows(clean.select(*FIELDS), run_definition("prepare_dataset", awkward_dir))
     listed = delimited.validate_input_lines(spark, awkward_dir).where(F.col("source") == "export")
     assert_same_rows(spark.read.parquet(f"{out}/rejected").drop("batch"), listed.drop("source"))
 

@@ -173,9 +173,9 @@ def test_only_the_first_line_of_an_export_file_is_its_header(spark, tmp_path):
 
 
 def test_a_strict_load_fails_on_any_rejected_line(spark, tmp_path):
-    folder = write_files(tmp_path / "input", {"a.csv": [as_line(commune_row()), ""]})
-    quarantine = str(tmp_path / "rejected")
+    lines = line_rows({"a.csv": [as_line(commune_row()), ""]})
+    data_dir = write_tables(tmp_path, prepared_lines=lines)
 
-    assert delimited.load_prepared(spark, folder, quarantine).count() == 1
+    assert delimited.scan_clean_csv(spark, data_dir).count() == 1
     with pytest.raises(delimited.RejectedLineError, match="a.csv .* empty_line"):
-        delimited.load_prepared(spark, folder, quarantine, strict=True)
+        delimited.scan_clean_csv(spark, data_dir, strict=True)

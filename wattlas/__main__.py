@@ -53,7 +53,7 @@ def table_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         if module.name.count(".") == 2:
             members = inspect.getmembers(importlib.import_module(module.name), inspect.isfunction)
             for name, function in members:
-                if list(inspect.signature(function).parameters) == ["spark", "data_dir"]:
+                if inspect.getfullargspec(function).args == ["spark", "data_dir"]:
                     jobs[name] = function
     return dict(sorted(jobs.items()))
 

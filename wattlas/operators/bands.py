@@ -20,8 +20,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattlas.functions.ranking import values_at_positions
-from wattlas.schema import BUILT_SHARES, FIELDS, SURFACE_SHARES
-from wattlas.sources.delimited import load_prepared
+from wattlas.schema import BUILT_SHARES, FIELDS, PREPARED_SCHEMA, SURFACE_SHARES
+from wattlas.sources.delimited import parse_lines, read_lines, set_rejected_aside
 from wattlas.sources.storage import check_replaceable, ensure_checkpoint_dir, new_work_dir
 
 # Report wording of the surface and age classes, in class order.
@@ -67,8 +67,8 @@ def dominant_class(classes: list[list[str]]) -> Column:
 
 
 def extract_features(rows: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """Keep the complete rows that have residential sites and reduce them to their features."""
-    return rows.where(F.col("res_sites") != 0).select(
+    """Drop the rows with zero residential sites, and reduce the others to their features."""
+    return rows.where(~F.col("res_sites").eqNullSafe(0)).select(
         *carry,
         "commune_code",
         "year",
@@ -260,8 +260,14 @@ def run_consumption_analysis(
     quarantine_dir = f"{output_prefix}-rejected"
     check_replaceable(spark, input_path, [output_prefix, cuts_dir, final_dir, quarantine_dir])
 
-    rows = load_prepared(spark, input_path, quarantine_dir, strict)
-    summary = summarise_communes(rows).checkpoint()
+    # The files are read once. The quarantine and the summary share a cache of the features.
+    lines = parse_lines(read_lines(spark, input_path, numbered=False), PREPARED_SCHEMA)
+    features = extract_features(lines, carry=["rejection"]).persist()
+    try:
+        accepted = set_rejected_aside(features, quarantine_dir, strict)
+        summary = summary_from_totals(commune_totals(accepted)).checkpoint()
+    finally:
+        features.unpersist()
     cuts = rank_cuts(summary).checkpoint()
     profiles = profile_bands(summary, cuts).checkpoint()
 

@@ -11,8 +11,8 @@ Rows are counted before they are shuffled, so a department of any size costs six
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wattlas.schema import FIELDS, PUBLISHED_AVERAGES, SECTOR_LABELS, SECTORS
-from wattlas.sources.delimited import load_prepared
+from wattlas.schema import FIELDS, PREPARED_SCHEMA, PUBLISHED_AVERAGES, SECTOR_LABELS, SECTORS
+from wattlas.sources.delimited import parse_lines, read_lines, set_rejected_aside
 from wattlas.sources.storage import check_replaceable, ensure_checkpoint_dir, new_work_dir
 
 AVERAGE_COLUMNS = [f"{prefix}_avg_mwh" for prefix in SECTORS]
@@ -94,8 +94,14 @@ def run_sector_analysis(
     final_dir, quarantine_dir = f"{output_prefix}-final", f"{output_prefix}-rejected"
     check_replaceable(spark, input_path, [output_prefix, final_dir, quarantine_dir])
 
-    rows = load_prepared(spark, input_path, quarantine_dir, strict)
-    standings = sector_standings(with_dominant_sector(rows), ["department"]).checkpoint()
+    # The files are read once. The quarantine and the counts share a cache of a few bytes per line.
+    lines = parse_lines(read_lines(spark, input_path, numbered=False), PREPARED_SCHEMA)
+    labelled = with_dominant_sector(lines).select("rejection", "department", "sector_ord").persist()
+    try:
+        accepted = set_rejected_aside(labelled, quarantine_dir, strict)
+        standings = sector_standings(accepted, ["department"]).checkpoint()
+    finally:
+        labelled.unpersist()
     leaders = leading_departments(standings).checkpoint()
 
     (

@@ -144,7 +144,7 @@ def smoothed_levels(history: DataFrame, decays: list[float]) -> DataFrame:
     trusted = history.select(
         "commune_code",
         F.greatest(median - margin, F.least("level", median + margin)).alias("level"),
-        (F.max("year").over(commune) - F.col("year")).alias("age"),
+        (F.max("year").over(commune) - F.col("year").cast("long")).alias("age"),
     )
     weights = [F.pow(F.lit(decay), "age") for decay in decays]
     levels = F.array(*[F.sum(weight * F.col("level")) / F.sum(weight) for weight in weights])

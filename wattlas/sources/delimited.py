@@ -159,51 +159,51 @@ def line_fault(schema: StructType) -> Column:
     )
 
 
-def parse_lines(lines: DataFrame, schema: StructType) -> tuple[DataFrame, DataFrame]:
-    """Divide data lines into typed rows, each with its ``file_name``, and rejected lines."""
-    checked = lines.withColumn("fault", line_fault(schema))
-    # A generator keeps Catalyst from copying the parser into later filters, once per column.
-    record = F.inline(F.array(F.from_csv("line_text", schema.simpleString(), CSV_OPTIONS)))
-    rows = checked.where(F.col("fault").isNull()).select("file_name", record)
-    rejected = checked.where(F.col("fault").isNotNull()).select(
-        "file_name", "line_no", "fault.reason", "fault.column_name", "line_text"
-    )
-    return rows, rejected
-
+def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
+    """Give each line's place and either its typed fields or its ``rejection``.
 
-def load_export(spark: SparkSession, export_path: str, quarantine_dir: str) -> DataFrame:
-    """Return the typed rows of export files, NaN as null, and write the rejected lines aside."""
-    data_lines = read_lines(spark, export_path).where(F.col("line_no") > 1)
-    rows, rejected = parse_lines(data_lines, EXPORT_SCHEMA)
-    rejected.write.mode("overwrite").parquet(quarantine_dir)
-    return rows.withColumns({name: F.nanvl(name, F.lit(None)) for name in MEASURES})
+    A rejection is a struct of the line's place, the reason and the unchanged text.
+    """
+    is_accepted = F.col("reason").isNull()
+    details = F.struct("file_name", "line_no", "reason", "column_name", "line_text")
+    rejection = F.when(~is_accepted, details).alias("rejection")
+    record = F.from_csv(F.when(is_accepted, F.col("line_text")), schema.simpleString(), CSV_OPTIONS)
+    # Generators keep Catalyst from copying the check and the parser into later filters.
+    checked = lines.select("*", F.inline(F.array(line_fault(schema))))
+    return checked.select("file_name", "line_no", rejection, F.inline(F.array(record)))
 
 
-def load_prepared(
-    spark: SparkSession, input_path: str, quarantine_dir: str, strict: bool = False
-) -> DataFrame:
-    """Return the typed rows of prepared files and write their rejected lines aside.
+def set_rejected_aside(parsed: DataFrame, quarantine_dir: str, strict: bool = False) -> DataFrame:
+    """Write the rejections among parsed lines to a quarantine folder, and return the other rows.
 
-    With ``strict``, any rejected line fails the load, after the quarantine has been written.
+    With ``strict``, any rejection is an error, raised after the quarantine has been written.
     """
-    rows, rejected = parse_lines(read_lines(spark, input_path, numbered=False), PREPARED_SCHEMA)
+    rejected = parsed.where(F.col("rejection").isNotNull()).select("rejection.*")
     rejected.write.mode("overwrite").parquet(quarantine_dir)
-    if strict and (line := spark.read.parquet(quarantine_dir).first()):
+    if strict and (line := parsed.sparkSession.read.parquet(quarantine_dir).first()):
         raise RejectedLineError(
             f"{line.file_name} has a line rejected as {line.reason}; see {quarantine_dir} for all."
         )
-    return rows
+    return parsed.where(F.col("rejection").isNull()).drop("rejection", "line_no")
+
+
+def load_export(spark: SparkSession, export_path: str, quarantine_dir: str) -> DataFrame:
+    """Return the typed rows of export files, NaN as null, and write the rejected lines aside."""
+    data_lines = read_lines(spark, export_path).where(F.col("line_no") > 1)
+    rows = set_rejected_aside(parse_lines(data_lines, EXPORT_SCHEMA), quarantine_dir)
+    return rows.withColumns({name: F.nanvl(name, F.lit(None)) for name in MEASURES})
 
 
 def list_rejected_lines(
     spark: SparkSession, export_path: str, prepared_path: str, quarantine_dir: str
 ) -> DataFrame:
     """Write the lines of both deliveries that cannot be loaded to a new folder; return them."""
-    export_lines = read_lines(spark, export_path).where(F.col("line_no") > 1)
-    _, from_export = parse_lines(export_lines, EXPORT_SCHEMA)
-    _, from_prepared = parse_lines(read_lines(spark, prepared_path), PREPARED_SCHEMA)
-    rejected = from_export.select(F.lit("export").alias("source"), "*").unionByName(
-        from_prepared.select(F.lit("prepared").alias("source"), "*")
+    export = parse_lines(read_lines(spark, export_path).where(F.col("line_no") > 1), EXPORT_SCHEMA)
+    prepared = parse_lines(read_lines(spark, prepared_path), PREPARED_SCHEMA)
+    rejected = (
+        export.select(F.lit("export").alias("source"), "rejection.*")
+        .unionByName(prepared.select(F.lit("prepared").alias("source"), "rejection.*"))
+        .where(F.col("reason").isNotNull())
     )
     rejected.write.parquet(quarantine_dir)
     return spark.read.schema(rejected.schema).parquet(quarantine_dir)
@@ -215,10 +215,14 @@ def scan_raw_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_export(spark, f"{data_dir}/export_lines.parquet", quarantine_dir)
 
 
-def scan_clean_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the prepared files into typed rows, none of which lacks a value."""
+def scan_clean_csv(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
+    """Load the prepared files into typed rows, none of which lacks a value.
+
+    Unusable lines are set aside. With ``strict``, any such line fails the load.
+    """
+    lines = read_lines(spark, f"{data_dir}/prepared_lines.parquet")
     quarantine_dir = new_work_dir(spark, "rejected-prepared")
-    return load_prepared(spark, f"{data_dir}/prepared_lines.parquet", quarantine_dir)
+    return set_rejected_aside(parse_lines(lines, PREPARED_SCHEMA), quarantine_dir, strict)
 
 
 def validate_input_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,13 +12,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wattlas.operators.sectors import sector_standings, with_dominant_sector
 from wattlas.schema import EXPORT_SCHEMA, FIELDS, GEO_COLUMNS, LINE_SCHEMA, PREPARED_SCHEMA
-from wattlas.sources.delimited import CSV_OPTIONS, parse_lines, place_lines
+from wattlas.sources.delimited import CSV_OPTIONS, parse_lines, place_lines, set_rejected_aside
 from wattlas.sources.storage import finished_versions, new_work_dir
 
 # A backlog is worked off in batches of this size, which is also the most that a failure costs.
 MAX_BATCH_BYTES = 64 * 1024**3
 
-LEDGER_COUNTS = ["data_lines", "rejected_lines", "incomplete_rows", "written_rows"]
+LEDGER_FIGURES = [
+    "data_lines",
+    "rejected_lines",
+    "incomplete_rows",
+    "written_rows",
+    "written_res_mwh",
+]
 
 
 def start_preparation(
@@ -34,12 +40,11 @@ def start_preparation(
 
     def clean_batch(batch: DataFrame, batch_id: int) -> None:
         lines = batch if is_table else place_lines(batch)
-        is_data = F.col("line_no") > 1
-        rows, rejected = parse_lines(lines.where(is_data), EXPORT_SCHEMA)
-        rejected.write.mode("overwrite").parquet(f"{output_dir}/rejected/batch={batch_id}")
-
-        rows = rows.drop(*GEO_COLUMNS).persist()
-        clean = rows.dropna()
+        # Headers are parsed too, so that a file without data still gets its entry in the ledger.
+        parsed = parse_lines(lines, EXPORT_SCHEMA).drop(*GEO_COLUMNS).persist()
+        is_data, is_rejected = F.col("line_no") > 1, F.col("rejection").isNotNull()
+        quarantine_dir = f"{output_dir}/rejected/batch={batch_id}"
+        clean = set_rejected_aside(parsed.where(is_data), quarantine_dir).dropna(subset=FIELDS)
         (
             clean.select(*FIELDS)
             .write.mode("overwrite")
@@ -47,23 +52,23 @@ def start_preparation(
             .csv(f"{output_dir}/clean/batch={batch_id}")
         )
 
-        # Header lines take part too, so that a file without data still gets its entry.
-        accepted = rows.select("file_name", F.lit(1).alias("accepted"))
-        written = clean.select("file_name", F.col("res_total_mwh").alias("written"))
-        tallies = (
-            lines.select("file_name", F.when(is_data, 1).alias("data"))
-            .unionByName(accepted, allowMissingColumns=True)
-            .unionByName(written, allowMissingColumns=True)
+        seen = parsed.groupBy("file_name").agg(
+            F.count_if(is_data).alias("data_lines"),
+            F.count_if(is_data & is_rejected).alias("rejected_lines"),
         )
-        ledger = tallies.groupBy("file_name").agg(
-            F.count("data").alias("data_lines"),
-            (F.count("data") - F.count("accepted")).alias("rejected_lines"),
-            (F.count("accepted") - F.count("written")).alias("incomplete_rows"),
-            F.count("written").alias("written_rows"),
-            F.coalesce(F.sum("written"), F.lit(0.0)).alias("written_res_mwh"),
+        written = clean.groupBy("file_name").agg(
+            F.count("*").alias("written_rows"), F.sum("res_total_mwh").alias("written_res_mwh")
         )
-        ledger.write.mode("overwrite").parquet(f"{output_dir}/ledger/batch={batch_id}")
-        rows.unpersist()
+        incomplete_rows = F.col("data_lines") - F.col("rejected_lines") - F.col("written_rows")
+        (
+            seen.join(written, "file_name", "left")
+            .fillna(0)
+            .withColumn("incomplete_rows", incomplete_rows)
+            .select("file_name", *LEDGER_FIGURES)
+            .write.mode("overwrite")
+            .parquet(f"{output_dir}/ledger/batch={batch_id}")
+        )
+        parsed.unpersist()
 
     return (
         arrivals.writeStream.foreachBatch(clean_batch)
@@ -90,10 +95,11 @@ def start_sector_standings(
 
     def count_batch(batch: DataFrame, batch_id: int) -> None:
         lines = batch if is_table else place_lines(batch, numbered=False)
-        rows, rejected = parse_lines(lines, PREPARED_SCHEMA)
-        rejected.write.mode("overwrite").parquet(f"{output_dir}/rejected/batch={batch_id}")
+        labelled = with_dominant_sector(parse_lines(lines, PREPARED_SCHEMA))
+        labelled = labelled.select("rejection", "department", "sector_ord").persist()
+        accepted = set_rejected_aside(labelled, f"{output_dir}/rejected/batch={batch_id}")
 
-        counts = with_dominant_sector(rows).select("department", "sector_ord", F.lit(1).alias("n"))
+        counts = accepted.withColumn("n", F.lit(1))
         if batch_id > 0:
             so_far = spark.read.parquet(f"{output_dir}/standings/batch={batch_id - 1}")
             counts = counts.union(so_far.select("department", F.posexplode("counts")))
@@ -105,6 +111,7 @@ def start_sector_standings(
             .write.mode("overwrite")
             .parquet(f"{output_dir}/standings/batch={batch_id}")
         )
+        labelled.unpersist()
 
     return (
         arrivals.writeStream.foreachBatch(count_batch)
@@ -120,9 +127,7 @@ def stream_prepare_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     # As a glob, the path can be streamed whether the table is a folder or a single file.
     start_preparation(spark, f"{data_dir}/{{export_lines}}.parquet", output_dir).awaitTermination()
     ledger = spark.read.parquet(f"{output_dir}/ledger")
-    return ledger.groupBy("file_name").agg(
-        *[F.sum(name).alias(name) for name in [*LEDGER_COUNTS, "written_res_mwh"]]
-    )
+    return ledger.groupBy("file_name").agg(*[F.sum(name).alias(name) for name in LEDGER_FIGURES])
 
 
 def stream_sector_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
