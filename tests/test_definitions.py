@@ -14,15 +14,15 @@ DEFINED = [name for name in JOBS if name in SQL_FILES]
 
 @pytest.fixture(scope="module")
 def results(spark, request, sample_dir, awkward_dir, empty_dir):
-    """Start the jobs of all selected tests, several at a time, since each leaves most cores idle."""
+    """Run the jobs of all selected tests several at a time, since each leaves most cores idle."""
     folders = {"sample": sample_dir, "awkward": awkward_dir, "empty": empty_dir}
 
     def run(tables, name):
         result = JOBS[name](spark, folders[tables])
         return result, result.toArrow(), folders[tables]
 
-    selected = [item for item in request.session.items if "results" in item.fixturenames]
-    cases = dict.fromkeys((i.callspec.params["tables"], i.callspec.params["name"]) for i in selected)
+    selected = [i.callspec.params for i in request.session.items if "results" in i.fixturenames]
+    cases = dict.fromkeys((params["tables"], params["name"]) for params in selected)
     pool = ThreadPoolExecutor(max_workers=6)
     yield {case: pool.submit(run, *case) for case in cases}
     pool.shutdown(cancel_futures=True)

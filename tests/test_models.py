@@ -272,21 +272,26 @@ def test_contributions_add_up_to_a_useful_prediction(spark, sample_dir):
 def test_errors_that_break_no_rule_get_the_highest_scores(spark, sample_dir, tmp_path):
     rows = run_definition("filter_served_rows", sample_dir).to_pylist()
     # Populations and totals are made wrong on purpose, in ways that no audit rule checks.
-    planted = {}
-    for i, row in enumerate(random.Random(9).sample(rows, 20)):
-        column = "population" if i % 2 else "res_sites"
-        planted[row["commune_code"], row["year"]] = column
-        row[column] *= 100
-        row["res_total_mwh"] *= 100 if column == "res_sites" else 1
+    errors = {
+        "population": {"population": 100},
+        "homes": {"res_sites": 100, "res_total_mwh": 100},
+        "unit": {"pro_total_mwh": 10, "pro_avg_mwh": 10},
+    }
+    planted = {kind: [] for kind in errors}
+    for kind, row in zip(itertools.cycle(errors), random.Random(9).sample(rows, 30)):
+        planted[kind].append((row["commune_code"], row["year"]))
+        row.update({name: row[name] * factor for name, factor in errors[kind].items()})
 
     result = similarity.unusual_row_scores(spark, write_tables(tmp_path, commune_year=rows))
 
     scores = result.toPandas().set_index(["commune_code", "year"])
     assert 0.5 < scores.score.median() < 1.5
-    assert (scores.score.rank(pct=True)[list(planted)] > 0.95).all()
-    too_many = scores.loc[[key for key, column in planted.items() if column == "population"]]
+    for keys in planted.values():
+        assert (scores.score.rank(pct=True)[keys] > 0.95).all()
+    too_many = scores.loc[planted["population"]]
     assert set(too_many.suspect_column) == {"population"}
     assert (too_many.observed / too_many.expected).between(30, 300).all()
+    assert set(scores.suspect_column[planted["unit"]]) == {"pro_vs_own_median"}
 
 
 def test_every_commune_and_year_gets_a_score(spark, data_dir):
@@ -297,3 +302,5 @@ def test_every_commune_and_year_gets_a_score(spark, data_dir):
     key = ["commune_code", "year"]
     assert scores.set_index(key).n_rows.to_dict() == rows.groupby(key).size().to_dict()
     assert np.isfinite(scores.score).all()
+    audited = run_definition("consistency_audit", data_dir).to_pandas().set_index(key)
+    assert set(scores[scores.breaks_rule].set_index(key).index) == set(audited.index)

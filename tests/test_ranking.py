@@ -6,11 +6,14 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from wattlas.functions.ranking import values_at_positions, with_running_count
+from wattlas.functions import ranking
 
 
-@pytest.mark.parametrize("max_sorted_values", [3, 1_000_000])
-def test_picked_values_equal_those_of_a_sort(spark, max_sorted_values):
+@pytest.mark.parametrize("limit", [3, 1_000_000])
+def test_picked_values_equal_those_of_a_sort(spark, monkeypatch, limit):
+    # A low limit takes the paths that only very large tables would.
+    monkeypatch.setattr(ranking, "MAX_SORTED_VALUES", limit)
+    monkeypatch.setattr(ranking, "MAX_BROADCAST_ROWS", limit)
     rng = random.Random(3)
     groups = {
         "one": [4.0],
@@ -25,7 +28,7 @@ def test_picked_values_equal_those_of_a_sort(spark, max_sorted_values):
     n = F.col("n")
     positions = F.array(n - 1, F.lit(0), F.floor(n / 2), F.floor(n / 2), F.floor(n * 0.9))
 
-    result = values_at_positions(values, ["name"], positions, max_sorted_values).collect()
+    result = ranking.values_at_positions(values, ["name"], positions).collect()
 
     assert len(result) == len(groups)
     for row in result:
@@ -41,7 +44,7 @@ def test_running_counts_continue_across_slices(spark):
     rows = [(rng.choice("aaaaaabbc"), value, rng.randint(1, 5)) for value in values]
     table = spark.createDataFrame(rows, "name string, value int, weight int")
 
-    result = sorted(with_running_count(table, ["name"], ["value"], "weight").collect())
+    result = sorted(ranking.with_running_count(table, ["name"], ["value"], "weight").collect())
 
     assert [row[:3] for row in result] == sorted(rows)
     for _, group in itertools.groupby(result, key=lambda row: row.name):

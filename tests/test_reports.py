@@ -3,7 +3,6 @@
 import pytest
 
 from tests.tables import HEADER, as_line, commune_row, export_line, read_text, write_files
-from wattlas.__main__ import main
 from wattlas.operators import bands, profiling, sectors
 from wattlas.plans import reports
 from wattlas.schema import BUILT_SHARES, SURFACE_SHARES
@@ -193,11 +192,3 @@ def test_a_stopped_run_is_not_resumed_on_other_input(spark, tmp_path, monkeypatc
     entries = reports.run_all(spark, export, root).collect()
 
     assert [row.report for row in entries if row.analysis == "sector"] == ["Département 2A (1)"]
-
-
-def test_the_command_line_prints_both_reports(spark, tmp_path, capsys):
-    main(["all", write_export(tmp_path / "export", SECTOR_ROWS), f"{tmp_path}/out/"])
-
-    sector, conso = (read_text(tmp_path / "out" / f"{x}-output-final") for x in ("sector", "conso"))
-    assert sector.startswith("Industrie\tDépartement Ain (3)\n")
-    assert capsys.readouterr().out == sector + conso

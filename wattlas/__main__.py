@@ -87,10 +87,13 @@ def main(argv: list[str] | None = None) -> None:
             print(f"{name:35} {job.__doc__.splitlines()[0]}")
         return
 
-    builder = SparkSession.builder.appName(f"wattlas {args.command}")
-    if args.command.startswith("stream-"):
-        builder = builder.config("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
-    spark = builder.config("spark.ui.enabled", "false").getOrCreate()
+    spark = (
+        SparkSession.builder.appName(f"wattlas {args.command}")
+        .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+        .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+        .config("spark.ui.enabled", "false")
+        .getOrCreate()
+    )
 
     match args.command:
         case "all":

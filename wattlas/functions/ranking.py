@@ -10,16 +10,12 @@ from pyspark.sql import functions as F
 from wattlas.sources.storage import ensure_checkpoint_dir
 
 BINS = 1024
+# The most values that one task is given to sort, and the most narrow rows that are broadcast.
 MAX_SORTED_VALUES = 1_000_000
 MAX_BROADCAST_ROWS = 1_000_000
 
 
-def values_at_positions(
-    values: DataFrame,
-    keys: list[str],
-    positions: Column,
-    max_sorted_values: int = MAX_SORTED_VALUES,
-) -> DataFrame:
+def values_at_positions(values: DataFrame, keys: list[str], positions: Column) -> DataFrame:
     """Pick the values at given positions of each group's ascending order, without sorting it.
 
     ``values`` has the non-null ``keys`` and a finite ``value``. It is read once per pass, usually
@@ -33,21 +29,20 @@ def values_at_positions(
     """
     ensure_checkpoint_dir(values.sparkSession)
     value, low, high, size = F.col("value"), F.col("low"), F.col("high"), F.col("size")
-    bin_extent = [F.count("*").alias("size"), F.min(value).alias("low"), F.max(value).alias("high")]
+    extent = [F.sum("count").alias("size"), F.min(value).alias("low"), F.max(value).alias("high")]
     holds_position = F.col("position").between(F.col("before"), F.col("before") + size - 1)
 
     # A logarithmic scale needs no knowledge of the range and covers all doubles with at most
     # 1.5 million bins, which bounds the windows below.
-    log_bin = F.signum(value) * F.floor(F.log1p(F.abs(value)) * BINS)
+    log_bin = (F.signum(value) * F.log1p(F.abs(value)) * BINS).cast("int")
+    binned = values.select(*keys, value, log_bin.alias("log_bin"), F.lit(1).alias("count"))
+    bin_keys = [*keys, "log_bin"]
     group = Window.partitionBy(*keys)
     targets = (
-        values.groupBy(*keys, log_bin.alias("bin"))
-        .agg(*bin_extent)
+        binned.groupBy(*bin_keys)
+        .agg(*extent)
         .select(
-            *keys,
-            size,
-            low,
-            high,
+            "*",
             F.sum(size).over(group).alias("n"),
             F.min(low).over(group).alias("min_value"),
             F.max(high).over(group).alias("max_value"),
@@ -58,6 +53,7 @@ def values_at_positions(
     )
 
     group_columns = [*keys, "n", "min_value", "max_value"]
+    target_columns = [*group_columns, "log_bin", "slot", "position", "before"]
     within_target = Window.partitionBy(*keys, "slot").orderBy(low)
     sortable = False
     while not sortable:
@@ -65,14 +61,17 @@ def values_at_positions(
         n_targets, largest = targets.agg(F.count("*"), F.max(F.when(low < high, size))).first()
         if largest is None:
             break
-        sortable = largest <= max_sorted_values
+        if n_targets <= MAX_BROADCAST_ROWS:
+            candidates = binned.join(F.broadcast(targets), bin_keys)
+        else:
+            candidates = binned.groupBy(*bin_keys, value).count().join(targets, bin_keys)
+
+        sortable = largest <= MAX_SORTED_VALUES
         finer_bin = value if sortable else F.floor(F.try_divide(value - low, high - low) * BINS)
-        lookup = F.broadcast(targets) if n_targets <= MAX_BROADCAST_ROWS else targets
         targets = (
-            values.join(lookup, keys)
-            .where(value.between(low, high))
-            .groupBy(*group_columns, "slot", "position", "before", finer_bin.alias("bin"))
-            .agg(*bin_extent)
+            candidates.where(value.between(low, high))
+            .groupBy(*target_columns, finer_bin.alias("bin"))
+            .agg(*extent)
             .withColumn("before", F.col("before") + F.sum(size).over(within_target) - size)
             .where(holds_position)
         )

@@ -37,15 +37,15 @@ def outline_sides(rows: DataFrame, communes: DataFrame) -> DataFrame:
     shapes = F.from_json(F.concat(F.lit("["), "geo_shape", F.lit("]")), SHAPES_TYPE, STRICT_JSON)
     shape = F.get("shapes", 0)
     rings = F.when((F.size("shapes") == 1) & (shape["type"] == "Polygon"), shape["coordinates"])
-    low, high = F.least("point", "previous"), F.greatest("point", "previous")
+    consecutive = F.arrays_zip("ring", F.slice("ring", 2, F.size("ring")))
+    low, high = F.least("start", "end"), F.greatest("start", "end")
+    coordinates = [F.get(point, i) for point in (low, high) for i in (0, 1)]
     return (
         outlines.withColumn("shapes", shapes)
         .select(*communes.columns, F.explode(rings).alias("ring"))
-        .select("*", F.posexplode("ring").alias("index", "point"))
-        .withColumn("previous", F.get("ring", F.col("index") - 1))
-        .where(F.col("point") != F.col("previous"))
-        .withColumns(dict(zip(SIDE, [F.get(end, i) for end in (low, high) for i in (0, 1)])))
-        .select(*communes.columns, *SIDE)
+        .select(*communes.columns, F.inline(consecutive).alias("start", "end"))
+        .where(F.col("start") != F.col("end"))
+        .select(*communes.columns, *[value.alias(name) for name, value in zip(SIDE, coordinates)])
         .dropna(subset=SIDE)
         .distinct()
     )
@@ -152,6 +152,7 @@ def connected_components(edges: DataFrame, work_dir: str) -> DataFrame:
             F.struct(F.xxhash64(F.lit(round_no), end).alias("hash"), F.col(end).alias("name"))
             for end in ("a", "b")
         )
+        # The checkpoint also leaves adaptive execution free to split a hub in the joins below.
         renaming = (
             edges.union(edges.select("b", "a"))
             .groupBy("a")

@@ -17,6 +17,7 @@ from wattlas.schema import (
     MEASURES,
     PREPARED_SCHEMA,
     SECTOR_LABELS,
+    is_complete,
 )
 from wattlas.sources.delimited import CSV_OPTIONS, load_export
 from wattlas.sources.storage import check_replaceable, new_work_dir
@@ -67,12 +68,11 @@ def describe_columns(rows: DataFrame) -> DataFrame:
 
 def profile_columns(rows: DataFrame) -> DataFrame:
     """Give each column's type and filled count before and after cleaning, in one pass."""
-    rows = rows.withColumns({name: F.nanvl(name, F.lit(None)) for name in MEASURES})
-    is_complete = F.least(*[F.col(name).isNotNull() for name in FIELDS])
+    values = [F.nanvl(c, F.lit(None)) if c in MEASURES else c for c in EXPORT_SCHEMA.fieldNames()]
     counts = rows.agg(
         F.count("*").alias("raw_rows"),
-        F.count_if(is_complete).alias("clean_rows"),
-        F.array(*[F.count(name) for name in EXPORT_SCHEMA.fieldNames()]).alias("filled"),
+        F.count_if(is_complete()).alias("clean_rows"),
+        F.array(*[F.count(value) for value in values]).alias("filled"),
     )
 
     raw_types = {field.name: field.dataType.simpleString() for field in EXPORT_SCHEMA}

@@ -1,7 +1,10 @@
 """What cleaning throws away, and what is still wrong in the rows that it keeps."""
 
+from functools import reduce
+from operator import or_
+
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattlas.operators.profiling import share_total
@@ -13,6 +16,7 @@ from wattlas.schema import (
     PUBLISHED_AVERAGES,
     SECTORS,
     SURFACE_SHARES,
+    is_complete,
 )
 from wattlas.sources.storage import ensure_checkpoint_dir
 
@@ -25,15 +29,15 @@ def cleaning_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A commune is lost if none of its rows in that department and year is complete.
     """
-    rows = spark.read.parquet(f"{data_dir}/commune_year.parquet").replace(float("nan"), None)
-    dropped = F.col("dropped")
+    rows = spark.read.parquet(f"{data_dir}/commune_year.parquet")
+    dropped, mwh = F.col("dropped"), F.col("res_total_mwh")
     per_commune = (
-        rows.withColumn("dropped", F.greatest(*[F.isnull(name) for name in FIELDS]))
+        rows.withColumn("dropped", ~is_complete())
         .groupBy("department", "year", "commune_code")
         .agg(
             F.count("*").alias("n_rows"),
             F.count_if(dropped).alias("dropped_rows"),
-            F.sum(F.when(dropped, F.col("res_total_mwh"))).alias("dropped_res_mwh"),
+            F.sum(F.when(dropped & ~F.isnan(mwh), mwh)).alias("dropped_res_mwh"),
         )
     )
     is_lost = F.col("commune_code").isNotNull() & (F.col("dropped_rows") == F.col("n_rows"))
@@ -67,10 +71,8 @@ def missing_value_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each complete row once for every rule of plausibility that it breaks."""
-    rows = spark.read.parquet(f"{data_dir}/commune_year.parquet").dropna(subset=FIELDS)
-
+def audit_rules() -> dict[str, Column]:
+    """Name the rules of plausibility, each with the condition on which a complete row breaks it."""
     without_sites, mismatched = [], []
     for prefix in SECTORS:
         sites, total = F.col(f"{prefix}_sites"), F.col(f"{prefix}_total_mwh")
@@ -79,15 +81,20 @@ def consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
             gap = F.abs(F.col(f"{prefix}_avg_mwh") - F.try_divide(total, sites))
             mismatched.append((sites > 0) & (gap > AVERAGE_TOLERANCE))
 
-    rules = {
+    return {
         "negative": F.least(*MEASURES) < 0,
         "rate_over_100": F.greatest(*[name for name in MEASURES if name.endswith("_pct")]) > 100,
-        "total_without_sites": F.greatest(*without_sites),
-        "average_mismatch": F.greatest(*mismatched),
+        "total_without_sites": reduce(or_, without_sites),
+        "average_mismatch": reduce(or_, mismatched),
         "surface_sum": ~share_total(SURFACE_SHARES).eqNullSafe(100),
         "age_sum": ~share_total(BUILT_SHARES).eqNullSafe(100),
     }
-    verdicts = F.array(*[F.when(is_broken, name) for name, is_broken in rules.items()])
+
+
+def consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each complete row once for every rule of plausibility that it breaks."""
+    rows = spark.read.parquet(f"{data_dir}/commune_year.parquet").dropna(subset=FIELDS)
+    verdicts = F.array(*[F.when(is_broken, name) for name, is_broken in audit_rules().items()])
     return rows.select("commune_code", "year", F.explode(verdicts).alias("rule_name")).where(
         F.col("rule_name").isNotNull()
     )

@@ -1,7 +1,5 @@
 """Communes as points in space: their nearest neighbours, their types, and rows that fit nowhere."""
 
-import json
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -9,13 +7,16 @@ from pyspark.sql import functions as F
 
 from wattlas.functions.moments import Moments, column_moments, standard_scores
 from wattlas.operators.bands import summarise_communes
+from wattlas.operators.quality import audit_rules
 from wattlas.schema import (
     BUILT_SHARES,
     FIELDS,
     MEASURES,
     PUBLISHED_AVERAGES,
     SECTOR_MEASURES,
+    SECTORS,
     SURFACE_SHARES,
+    is_complete,
 )
 from wattlas.sources.storage import ensure_checkpoint_dir
 
@@ -39,6 +40,7 @@ SETTLED_FRACTION = 0.02
 
 # Counts and MWh span orders of magnitude, and are compared on a logarithmic scale.
 LOG_SCALED = [*SECTOR_MEASURES, "population"]
+OWN_COMPARISONS = [f"{prefix}_vs_own_median" for prefix in SECTORS]
 # Groups of measures that are all 0 when they do not apply.
 OPTIONAL_GROUPS = [
     *[[f"{p}_sites", f"{p}_total_mwh", f"{p}_avg_mwh"] for p in PUBLISHED_AVERAGES],
@@ -51,6 +53,12 @@ USUAL_FRACTION = 0.95
 SHRINKAGE = 0.001
 
 
+def distance_to(other: Column) -> Column:
+    """Give the Euclidean distance from the row's ``AXES`` to a struct of them."""
+    gaps = [F.col(axis) - other[axis] for axis in AXES]
+    return F.sqrt(sum(gap * gap for gap in gaps))
+
+
 def with_search_radius(points: DataFrame, diameter: float) -> DataFrame:
     """Give each distinct point a ``radius`` that is sure to hold its nearest other points.
 
@@ -74,57 +82,30 @@ def with_search_radius(points: DataFrame, diameter: float) -> DataFrame:
     nearby = Window.partitionBy("slice").orderBy("z_order", *AXES)
     nearby = nearby.rowsBetween(-CURVE_REACH, CURVE_REACH)
     distances = F.sort_array(F.transform("nearby", distance_to))
-    # The point itself comes first. With too few points, the whole space is searched.
-    radius = F.coalesce(F.get(distances, NEIGHBOURS), F.lit(diameter))
+    # The point itself comes first. With too few points, the whole space is searched. The margin
+    # keeps rounding from losing a point that lies exactly on the radius.
+    radius = F.coalesce(F.get(distances, NEIGHBOURS), F.lit(diameter)) + 1e-9
     return curve.withColumn("nearby", F.collect_list(F.struct(*AXES)).over(nearby)).select(
         *points.columns, radius.alias("radius")
     )
 
 
-def distance_to(other: Column) -> Column:
-    """Give the Euclidean distance from the row's ``AXES`` to a struct of them."""
-    gaps = [F.col(axis) - other[axis] for axis in AXES]
-    return F.sqrt(sum(gap * gap for gap in gaps))
+def nearest_residents(points: DataFrame) -> DataFrame:
+    """List the ``nearest`` communes of each point, from the ``residents`` within its ``radius``.
 
-
-def similar_communes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each commune's five nearest others by housing, heating and size, as benchmarks.
-
-    The search is exact. Every point looks within its own radius, on the finest of a series of
-    grids whose cells are as wide as that ball. So it meets at most eight cells and about as many
-    points in a dense area as in a sparse one. Equal points are searched for only once.
+    Grid g has cells of width 2^g. A point searches the finest grid whose cells are as wide as its
+    ball. So it meets at most eight cells, and about as many points in a dense area as in a sparse
+    one. Only outliers use the coarse grids, whose full cells adaptive execution splits.
     """
-    ensure_checkpoint_dir(spark)
-    rows = spark.read.parquet(f"{data_dir}/commune_year.parquet").dropna(subset=FIELDS)
-    summary = (
-        summarise_communes(rows)
-        .withColumn("size", F.log1p(F.greatest("population", F.lit(0.0))))
-        .select("commune_code", "conso", *AXES)
-        .checkpoint()
-    )
-    communes = summary.withColumns(standard_scores(summary, AXES))
+    radius, width = F.col("radius"), F.pow(F.lit(2.0), "grid")
+    points = points.withColumn("grid", F.ceil(F.log2(2 * radius))).checkpoint()
 
-    # Ties go to the first code, so only the first six communes of a point can ever be chosen.
-    first_codes = Window.partitionBy(*AXES).orderBy("commune_code")
-    points = (
-        communes.withColumn("rank", F.row_number().over(first_codes))
-        .where(F.col("rank") <= NEIGHBOURS + 1)
-        .groupBy(*AXES)
-        .agg(F.collect_list(F.struct("commune_code", "conso")).alias("residents"))
-    )
-    # No standard score among n values exceeds the square root of n.
-    diameter = 2 * (len(AXES) * summary.count()) ** 0.5
-    # The margin keeps rounding from losing a point that lies exactly on the radius.
-    radius = F.col("radius") + 1e-9
-    points = with_search_radius(points, diameter).withColumn("grid", F.ceil(F.log2(2 * radius)))
-    points = points.checkpoint()
-
-    width = F.pow(F.lit(2.0), "grid")
     cell = [f"{axis}_cell" for axis in AXES]
     searches = points.drop("residents")
     for axis, name in zip(AXES, cell):
         first, last = (F.floor((F.col(axis) + side * radius) / width) for side in (-1, 1))
         searches = searches.withColumn(name, F.explode(F.sequence(first, last)))
+
     grids_in_use = points.agg(F.collect_set("grid")).scalar()
     occupants = points.withColumn("grid", F.explode(grids_in_use)).select(
         "grid",
@@ -133,9 +114,10 @@ def similar_communes(spark: SparkSession, data_dir: str) -> DataFrame:
         "residents",
     )
 
+    # Spark's size estimates ignore explode, so without the hint it might broadcast a large side.
     nearest_first = Window.partitionBy(*AXES).orderBy("distance", "commune_code")
-    nearest = (
-        searches.join(occupants, ["grid", *cell])
+    return (
+        searches.join(occupants.hint("merge"), ["grid", *cell])
         .withColumn("distance", distance_to(F.col("other")))
         .where(F.col("distance") <= radius)
         .select(*AXES, "distance", F.inline("residents"))
@@ -143,8 +125,36 @@ def similar_communes(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.col("rank") <= NEIGHBOURS + 1)
         .groupBy(*AXES)
         .agg(F.collect_list(F.struct("distance", "commune_code", "conso")).alias("nearest"))
+    )
+
+
+def similar_communes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find each commune's five nearest others by housing, heating and size, as benchmarks.
+
+    The search is exact, and is done once for all communes that share a point.
+    """
+    ensure_checkpoint_dir(spark)
+    rows = spark.read.parquet(f"{data_dir}/commune_year.parquet").dropna(subset=FIELDS)
+    summary = (
+        summarise_communes(rows)
+        .withColumn("size", F.log1p(F.greatest("population", F.lit(0.0))))
+        .select("commune_code", "conso", *AXES)
         .checkpoint()
     )
+    communes = summary.withColumns(standard_scores(summary, AXES))
+
+    # Ties go to the first code, so only the first six communes of a point can ever be chosen.
+    first_codes = Window.partitionBy(*AXES).orderBy("commune_code")
+    points = (
+        communes.withColumn("rank", F.row_number().over(first_codes))
+        .where(F.col("rank") <= NEIGHBOURS + 1)
+        .groupBy(*AXES)
+        .agg(F.collect_list(F.struct("commune_code", "conso")).alias("residents"))
+    )
+    # No standard score among n values exceeds the square root of n.
+    diameter = 2 * (len(AXES) * summary.count()) ** 0.5
+    # The checkpoint leaves adaptive execution free to split a hot point in the join below.
+    nearest = nearest_residents(with_search_radius(points, diameter)).checkpoint()
 
     others = F.filter("nearest", lambda other: other["commune_code"] != F.col("commune_code"))
     chosen = F.slice(F.sort_array(others), 1, NEIGHBOURS)
@@ -210,8 +220,7 @@ def k_means(points: DataFrame, axes: list[str], k: int) -> DataFrame:
         seeding = None in centres and len(bids) > 0
         if seeding:
             _, centres[centres.index(None)] = max(bids)
-        as_literal = F.from_json(F.lit(json.dumps(centres)), "array<array<double>>")
-        literals = {"centres": as_literal, "last_centres": literals["centres"]}
+        literals = {"centres": F.lit(centres), "last_centres": literals["centres"]}
 
     ascending = F.sort_array(F.array_compact("centres"))
     type_ord = F.array_position(ascending, F.col("centres")[last_group]) - 1
@@ -239,10 +248,10 @@ def commune_typology(spark: SparkSession, data_dir: str) -> DataFrame:
     return k_means(points, axes, TYPES).select("commune_code", "type_ord", "distance")
 
 
-def mahalanobis(usual: Moments) -> Column:
-    """Compare the row's ``MEASURES`` with a Gaussian model, leaving out those that are missing.
+def mahalanobis(columns: list[str], usual: Moments) -> Column:
+    """Compare some columns with a Gaussian model of them, leaving out those that are missing.
 
-    The struct holds the ``score``, the position of the ``suspect`` measure that the others
+    The struct holds the ``score``, the position of the ``suspect`` column that the others
     explain worst, and the value that they make ``expected`` for it.
     """
     mean = usual.mean
@@ -262,6 +271,7 @@ def mahalanobis(usual: Moments) -> Column:
                 continue
             z = scores[np.ix_(same_gaps, present)]
             precision = np.linalg.inv(correlation[np.ix_(present, present)])
+            # Over the diagonal, the pull is the gap between a value and what the others predict.
             pull = z @ precision
             worst = np.abs(pull / np.sqrt(np.diag(precision))).argmax(axis=1)
             expected = (z - pull / np.diag(precision))[np.arange(len(z)), worst]
@@ -271,53 +281,76 @@ def mahalanobis(usual: Moments) -> Column:
             result[same_gaps, 2] = mean[suspect] + expected * deviation[suspect]
         return pd.DataFrame(result, columns=["score", "suspect", "expected"])
 
-    return compare(F.struct(*MEASURES))
+    return compare(F.struct(*columns))
 
 
-def unusual_row_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every commune and year by how unusual its measures are together.
+def comparable_years(rows: DataFrame) -> DataFrame:
+    """Reduce rows to one per commune and year, with measures on scales that suit a Gaussian.
 
-    This finds errors that break no fixed rule, such as a population that does not fit the number
-    of homes. The score is the Mahalanobis distance per measure: about 1 for a usual row. The
-    model is fitted twice, the second time without the oddest rows, so that errors do not hide
-    each other. Of a commune's rows in one year, the most unusual is reported.
+    Each ``<sector>_vs_own_median`` compares the sector's MWh per site with the commune's median
+    over its years. Without it, a total that is off tenfold would pass for a large factory.
     """
-    ensure_checkpoint_dir(spark)
     key = ["commune_code", "year"]
+    breaks_rule = is_complete() & F.exists(F.array(*audit_rules().values()), lambda broken: broken)
+    yearly = (
+        rows.dropna(subset=key)
+        .withColumn("breaks_rule", breaks_rule)
+        .groupBy(*key)
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.bool_or("breaks_rule").alias("breaks_rule"),
+            *[F.avg(F.nanvl(name, F.lit(None))).alias(name) for name in MEASURES],
+        )
+    )
+
+    own_years = Window.partitionBy("commune_code")
+    per_site = [F.log(F.try_divide(f"{prefix}_total_mwh", f"{prefix}_sites")) for prefix in SECTORS]
+    gaps = [value - F.median(value).over(own_years) for value in per_site]
+    compared = yearly.withColumns(dict(zip(OWN_COMPARISONS, gaps))).fillna(0, OWN_COMPARISONS)
+
     scaled = {name: F.asinh(name) if name in LOG_SCALED else F.col(name) for name in MEASURES}
     for names in OPTIONAL_GROUPS:
         applies = F.array(*names) != F.array_repeat(F.lit(0.0), len(names))
         scaled.update({name: F.when(applies, scaled[name]) for name in names})
-    rows = (
-        spark.read.parquet(f"{data_dir}/commune_year.parquet")
-        .dropna(subset=key)
-        .select(*key, *[value.alias(name) for name, value in scaled.items()])
-        .checkpoint()
-    )
+    return compared.withColumns(scaled)
 
-    full_rows = rows.dropna()
-    first_scores = full_rows.withColumn(
-        "score", mahalanobis(column_moments(full_rows, MEASURES))["score"]
-    ).checkpoint()
-    limit = first_scores.agg(F.percentile_approx("score", USUAL_FRACTION)).first()[0]
-    usual = column_moments(first_scores.where(F.col("score") <= limit), MEASURES)
-
-    suspect = F.col("verdict.suspect")
-    name = F.lit(MEASURES)[suspect]
-    observed, expected = (
-        F.when(name.isin(LOG_SCALED), F.sinh(value)).otherwise(value)
-        for value in (F.array(*MEASURES)[suspect], F.col("verdict.expected"))
-    )
-    finding = F.struct(
+
+def unusual_row_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every commune and year by how unusual its measures are together.
+
+    This finds errors that the audit misses (``breaks_rule`` is false), such as a population that
+    does not fit the number of homes. The score is the Mahalanobis distance per measure: about 1
+    for a usual row. The model is fitted twice, the second time without the oddest rows, so that
+    errors do not hide each other. Each score names the figure that most needs checking.
+    """
+    ensure_checkpoint_dir(spark)
+    yearly = comparable_years(spark.read.parquet(f"{data_dir}/commune_year.parquet")).checkpoint()
+    columns = MEASURES + OWN_COMPARISONS
+
+    full = yearly.dropna()
+    first_score = mahalanobis(columns, column_moments(full, columns))["score"]
+    full = full.withColumn("score", first_score).checkpoint()
+    limit = full.agg(F.percentile_approx("score", USUAL_FRACTION)).first()[0]
+    usual = column_moments(full.where(F.col("score") <= limit), columns)
+
+    suspect = F.lit(columns)[F.col("verdict.suspect")]
+
+    def in_own_unit(value: Column) -> Column:
+        return (
+            F.when(suspect.isin(LOG_SCALED), F.sinh(value))
+            .when(suspect.isin(OWN_COMPARISONS), F.exp(value))
+            .otherwise(value)
+        )
+
+    # Without a single full row there is nothing to compare with, and all verdicts are null.
+    verdict = F.when(F.lit(usual.n > 0), mahalanobis(columns, usual))
+    return yearly.withColumn("verdict", verdict).select(
+        "commune_code",
+        "year",
+        "n_rows",
         "verdict.score",
-        name.alias("suspect_column"),
-        observed.alias("observed"),
-        expected.alias("expected"),
-    )
-    # Without a single full row there is nothing to compare with, and all findings are null.
-    return (
-        rows.withColumn("verdict", F.when(F.lit(usual.n > 0), mahalanobis(usual)))
-        .groupBy(*key)
-        .agg(F.count("*").alias("n_rows"), F.max(finding).alias("finding"))
-        .select(*key, "n_rows", "finding.*")
+        suspect.alias("suspect_column"),
+        in_own_unit(F.array(*columns)[F.col("verdict.suspect")]).alias("observed"),
+        in_own_unit(F.col("verdict.expected")).alias("expected"),
+        "breaks_rule",
     )

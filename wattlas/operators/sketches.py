@@ -46,22 +46,32 @@ def approx_describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Counts and extremes are exact. Quartiles are right to 0.1% in rank.
     """
-    rows = spark.read.parquet(f"{data_dir}/commune_year.parquet")
-    value = F.col("value")
-    values = (
+    rows = spark.read.parquet(f"{data_dir}/commune_year.parquet").replace(float("nan"), None)
+
+    # The measures stay side by side. With a group for each, Spark would have to sort all values.
+    profiles = []
+    for name in MEASURES:
+        # The sketch takes integers but not doubles.
+        sketch = F.hll_sketch_agg(F.when(F.isnotnull(name), F.xxhash64(name)), LOG_REGISTERS)
+        profiles.append(
+            F.struct(
+                F.lit(name),
+                F.count(name),
+                F.min(name),
+                F.max(name),
+                F.percentile_approx(name, list(QUARTILES.values()), 1_000),
+                F.hll_sketch_estimate(sketch),
+            )
+        )
+    exact = ["year", "column_name", "n", "min_value", "max_value"]
+    quartiles = [F.get("quartiles", i).alias(name) for i, name in enumerate(QUARTILES)]
+    return (
         rows.where(F.col("year").isNotNull())
-        .unpivot("year", MEASURES, "column_name", "value")
-        .withColumn("value", F.nanvl(value, F.lit(None)))
-    )
-    # The sketch takes integers but not doubles.
-    distinct = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), LOG_REGISTERS)
-    quartiles = F.percentile_approx(value, list(QUARTILES.values()), 1_000)
-    return values.groupBy("year", "column_name").agg(
-        F.count(value).alias("n"),
-        F.min(value).alias("min_value"),
-        F.max(value).alias("max_value"),
-        *[quartiles[i].alias(name) for i, name in enumerate(QUARTILES)],
-        F.hll_sketch_estimate(distinct).alias("n_distinct"),
+        .groupBy("year")
+        .agg(F.array(*profiles).alias("profiles"))
+        .select("year", F.inline("profiles"))
+        .toDF(*exact, "quartiles", "n_distinct")
+        .select(*exact, *quartiles, "n_distinct")
     )
 
 

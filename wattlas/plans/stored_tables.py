@@ -15,7 +15,14 @@ from pyspark.sql.types import StructType
 from wattlas.functions.ranking import MAX_BROADCAST_ROWS, with_running_count
 from wattlas.operators.bands import commune_totals, extract_features, rank_cuts, summary_from_totals
 from wattlas.operators.sectors import sector_standings, with_dominant_sector
-from wattlas.schema import FIELDS, PREPARED_SCHEMA, SECTOR_LABELS
+from wattlas.schema import (
+    FIELDS,
+    MEASURES,
+    PREPARED_SCHEMA,
+    SECTOR_LABELS,
+    TEXT_FIELDS,
+    is_complete,
+)
 from wattlas.sources.storage import (
     ensure_checkpoint_dir,
     finished_versions,
@@ -191,18 +198,26 @@ def load_history(revisions: DataFrame, table_dir: str) -> DataFrame:
         .checkpoint()
     )
     previous = numbered.select(
-        *KEY, (number + 1).alias("version_no"), F.struct("withdrawn", *FIELDS).alias("previous")
+        *KEY,
+        (number + 1).alias("version_no"),
+        F.col("withdrawn").alias("was_withdrawn"),
+        F.array(*TEXT_FIELDS).alias("old_texts"),
+        F.array(*MEASURES).alias("old_measures"),
     )
     following = numbered.select(
         *KEY, (number - 1).alias("version_no"), F.col("valid_from").alias("valid_to")
     )
-    changed = [F.when(~F.equal_null(name, f"previous.{name}"), name) for name in FIELDS]
-    comparable = ~F.col("withdrawn") & ~F.col("previous.withdrawn")
+    is_same = F.concat(
+        F.zip_with(F.array(*TEXT_FIELDS), "old_texts", lambda a, b: a.eqNullSafe(b)),
+        F.zip_with(F.array(*MEASURES), "old_measures", lambda a, b: a.eqNullSafe(b)),
+    )
+    changed = F.zip_with(F.lit(TEXT_FIELDS + MEASURES), is_same, lambda c, same: F.when(~same, c))
+    comparable = ~F.col("withdrawn") & ~F.col("was_withdrawn")
     rebuilt = (
         numbered.join(previous, [*KEY, "version_no"], "left")
         .join(following, [*KEY, "version_no"], "left")
-        .withColumn("changed_columns", F.when(comparable, F.concat_ws(",", *changed)))
-        .drop("previous")
+        .withColumn("changed_columns", F.when(comparable, F.array_join(changed, ",")))
+        .select(*stored.columns)
     )
 
     version = max(finished_versions(spark, table_dir), default=0) + 1
@@ -222,8 +237,7 @@ def sector_votes(rows: DataFrame) -> DataFrame:
 
     ``sector_ord`` is null for a withdrawn or incomplete row, which counts for none.
     """
-    counts = ~F.col("withdrawn") & ~F.greatest(*[F.isnull(name) for name in FIELDS])
-    sector_ord = F.when(counts, F.col("sector_ord"))
+    sector_ord = F.when(~F.col("withdrawn") & is_complete(), F.col("sector_ord"))
     return with_dominant_sector(rows).select(
         *KEY, "department", sector_ord.alias("sector_ord"), *REVISION_COLUMNS
     )
@@ -245,7 +259,7 @@ def load_sector_counts(export: DataFrame, revisions: DataFrame, store_dir: str)
             .partitionBy("year")
             .parquet(f"{votes_dir}/version=0")
         )
-    new_votes = sector_votes(revisions.dropna(subset=KEY).replace(float("nan"), None))
+    new_votes = sector_votes(revisions.dropna(subset=KEY))
     apply_revisions(new_votes, votes_dir)
 
     # This also catches up if an earlier load was stopped between the two tables.

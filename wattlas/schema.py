@@ -5,6 +5,8 @@ is missing. Most analyses start with ``dropna(subset=FIELDS)``, which keeps the
 Codes are text, so that leading zeros survive, and are always compared exactly.
 """
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
     DoubleType,
@@ -123,3 +125,9 @@ SECTOR_LABELS = list(SECTORS.values())
 
 # Sectors whose MWh per site is published; the others only have sites and a total.
 PUBLISHED_AVERAGES = ["res", "pro"]
+
+
+def is_complete() -> Column:
+    """Tell whether ``dropna(subset=FIELDS)`` keeps the row, for jobs that need the others too."""
+    # False is less than true, and NaN is greater than every number.
+    return F.least(*[F.isnotnull(name) for name in FIELDS]) & ~F.isnan(F.greatest(*MEASURES))

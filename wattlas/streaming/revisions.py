@@ -22,7 +22,7 @@ from wattlas.operators.bands import (
     summary_from_totals,
 )
 from wattlas.plans.stored_tables import KEY, base_rows
-from wattlas.schema import FIELDS, MEASURES, REVISION_SCHEMA
+from wattlas.schema import FIELDS, REVISION_SCHEMA, is_complete
 from wattlas.sources.storage import finished_versions, glob_paths, new_work_dir
 
 # A backlog is worked off in batches of this size, which is also the most that a failure costs.
@@ -67,8 +67,7 @@ def start_commune_summary(
     def update_summary(batch: DataFrame, batch_id: int) -> None:
         # A revision that is withdrawn, incomplete or without sites is logged without features.
         revisions = batch.dropna(subset=KEY)
-        has_gap = F.greatest(*[F.isnull(name) for name in FIELDS], F.isnan(F.greatest(*MEASURES)))
-        unusable = F.col("withdrawn") | has_gap | (F.col("res_sites") == 0)
+        unusable = F.col("withdrawn") | ~is_complete() | (F.col("res_sites") == 0)
         versions = extract_features(revisions.where(~unusable), carry=precedence).unionByName(
             revisions.where(unusable).select(*KEY, *precedence), allowMissingColumns=True
         )
