@@ -10,6 +10,7 @@ import itertools
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattlas.functions.ranking import MAX_BROADCAST_ROWS
 from wattlas.operators.bands import band_communes, summarise_communes
 from wattlas.schema import FIELDS
 from wattlas.sources.storage import ensure_checkpoint_dir, new_work_dir
@@ -23,15 +24,13 @@ MAX_PAIRED_COMMUNES = 8
 
 
 def outline_sides(rows: DataFrame, communes: DataFrame) -> DataFrame:
-    """Repeat each row of ``communes`` for every distinct side of the commune's outlines.
+    """Repeat each row of ``communes`` for every side of each of the commune's distinct outlines.
 
     A side is two different consecutive points of a ring, the smaller one first. Shapes that are
     missing, cut off or not polygons have no sides.
     """
-    # Outlines repeat from year to year, and are parsed only once. The checkpoint ends the join's
-    # partitioning, which would keep all sides of a hot commune in one task.
+    # Outlines repeat from year to year, and are parsed only once.
     outlines = rows.select("commune_code", "geo_shape").dropna().distinct()
-    outlines = outlines.join(communes, "commune_code").checkpoint()
 
     # from_json ignores text after the first value. Inside an array, such text is an error.
     shapes = F.from_json(F.concat(F.lit("["), "geo_shape", F.lit("]")), SHAPES_TYPE, STRICT_JSON)
@@ -41,13 +40,13 @@ def outline_sides(rows: DataFrame, communes: DataFrame) -> DataFrame:
     low, high = F.least("start", "end"), F.greatest("start", "end")
     coordinates = [F.get(point, i) for point in (low, high) for i in (0, 1)]
     return (
-        outlines.withColumn("shapes", shapes)
+        outlines.join(communes, "commune_code")
+        .withColumn("shapes", shapes)
         .select(*communes.columns, F.explode(rings).alias("ring"))
         .select(*communes.columns, F.inline(consecutive).alias("start", "end"))
         .where(F.col("start") != F.col("end"))
         .select(*communes.columns, *[value.alias(name) for name, value in zip(SIDE, coordinates)])
         .dropna(subset=SIDE)
-        .distinct()
     )
 
 
@@ -57,12 +56,24 @@ def neighbour_consumption_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = spark.read.parquet(f"{data_dir}/commune_year.parquet")
     communes = summarise_communes(rows.dropna(subset=FIELDS)).select("commune_code", "conso")
     communes = communes.checkpoint()
-    sides = outline_sides(rows, communes).checkpoint()
-    crowded = sides.groupBy(*SIDE).count().where(F.col("count") > MAX_PAIRED_COMMUNES).checkpoint()
+    sides = outline_sides(rows, communes).withColumn("salt", F.spark_partition_id()).checkpoint()
+
+    # A crowded side is marked once for each input partition that has it, which splits its rows.
+    crowded = (
+        sides.groupBy(*SIDE)
+        .agg(F.count("*").alias("sharers"), F.collect_set("salt").alias("salts"))
+        .where(F.col("sharers") > MAX_PAIRED_COMMUNES)
+        .select(*SIDE, F.explode("salts").alias("salt"))
+        .withColumn("is_crowded", F.lit(True))
+        .checkpoint()
+    )
+    n_marks = crowded.count()
+    marks = F.broadcast(crowded) if n_marks <= MAX_BROADCAST_ROWS else crowded
+    sides = sides.join(marks, [*SIDE, "salt"], "left")
 
     sharer = F.struct(F.col("commune_code").alias("other_code"), F.col("conso").alias("conso_sum"))
     neighbours = (
-        sides.join(crowded, SIDE, "left_anti")
+        sides.where(F.col("is_crowded").isNull())
         .groupBy(*SIDE)
         .agg(F.collect_list(sharer).alias("sharers"))
         .select(F.explode("sharers.other_code").alias("commune_code"), "sharers")
@@ -72,7 +83,8 @@ def neighbour_consumption_gap(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("neighbours", F.lit(1))
     )
     if not crowded.isEmpty():
-        neighbours = add_crowded_neighbours(neighbours, sides.join(crowded, SIDE, "left_semi"))
+        crowded_sides = sides.where(F.col("is_crowded")).select("commune_code", "conso", *SIDE)
+        neighbours = add_crowded_neighbours(neighbours, crowded_sides)
 
     around = neighbours.groupBy("commune_code").agg(
         F.sum("neighbours").alias("neighbours"),
@@ -92,6 +104,7 @@ def add_crowded_neighbours(pairs: DataFrame, crowded_sides: DataFrame) -> DataFr
     with the same set of crowded sides form a *crowd* and have the same neighbours there, so the
     count and the sum are worked out once per crowd.
     """
+    crowded_sides = crowded_sides.distinct().checkpoint()
     # Two order-independent 64-bit hashes identify a set of sides without collecting it.
     side_set = F.struct(
         F.bit_xor(F.xxhash64(F.lit(1), *SIDE)).alias("first"),

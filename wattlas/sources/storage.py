@@ -11,6 +11,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+MARKERS_ENABLED = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make ``DataFrame.checkpoint()`` usable and return the folder that it writes to.
@@ -47,6 +49,8 @@ def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
 
 def finished_versions(spark: SparkSession, table_dir: str, name: str = "version") -> list[int]:
     """Return every N, ascending, for which ``table_dir/name=N`` was written completely."""
+    if not spark._jsc.hadoopConfiguration().getBoolean(MARKERS_ENABLED, True):
+        raise ValueError(f"Stored tables need _SUCCESS markers; leave {MARKERS_ENABLED} on.")
     markers = glob_paths(spark, f"{table_dir}/{name}=*/_SUCCESS")
     return sorted(int(marker.split("/")[-2].removeprefix(f"{name}=")) for marker in markers)
 
