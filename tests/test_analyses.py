@@ -77,6 +77,16 @@ def test_equal_values_all_fall_into_the_top_band(spark, tmp_path):
         assert (row.chi_square, row.dof, row.cramers_v) == (0, 0, None)
 
 
+def test_too_many_departments_to_broadcast_get_the_same_bands(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(band_studies, "MAX_BROADCAST_ROWS", 0)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+
+    result = band_studies.consumption_profile_by_department(session, awkward_dir)
+
+    assert_same_rows(result, run_definition("consumption_profile_by_department", awkward_dir))
+
+
 def test_bounds_are_truncated_and_printed_without_padding(spark):
     printed = {0.0: "0", 0.29: "0.29", 4.999: "4.99", 4.7: "4.7", 1200.0: "1200", 10.05: "10.05"}
     printed |= {-1.239: "-1.23", -0.004: "0", 2.99999999999: "3", 1e21: "1" + "0" * 21}

@@ -155,10 +155,10 @@ def test_a_strict_analysis_fails_before_it_replaces_a_report(spark, tmp_path):
     assert read_text(tmp_path / "out-final") == "Résidentiel\tDépartement 01 (1)\n"
 
 
-@pytest.mark.parametrize("output", ["data", "data/input", "notes", "notes/todo.txt"])
+@pytest.mark.parametrize("output", ["data", "data/input", "notes [1]", "notes [1]/todo.txt"])
 def test_an_output_that_holds_other_data_is_refused(spark, tmp_path, output):
     folder = write_files(tmp_path / "data" / "input", {"part-0.csv": [as_line(commune_row())]})
-    write_files(tmp_path / "notes", {"todo.txt": ["keep"]})
+    write_files(tmp_path / "notes [1]", {"todo.txt": ["keep"]})
     before = sorted(tmp_path.rglob("*"))
 
     with pytest.raises(ValueError, match="would replace"):

@@ -5,6 +5,8 @@ other jobs see the complete rows, as the analyses will. ``run_exploration`` does
 starting from the export files.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -131,6 +133,36 @@ def average_sectors(clean_rows: DataFrame) -> DataFrame:
     return means.withColumn("pct", F.try_divide(100 * F.col("finite_mean_mwh"), all_six))
 
 
+def build_overview(raw: DataFrame, audited: DataFrame, columns: DataFrame) -> DataFrame:
+    """Gather the key figures of an exploration as ``section``, ``item`` and ``value``.
+
+    ``audited`` are the clean rows with their share total, and ``columns`` is the column profile.
+    """
+    stage_sizes = columns.select("stage", "n_rows").distinct()
+    share_totals = audited.groupBy("total_residences").count()
+    n_zero = F.sum(F.when(F.col("total_residences") == 0, F.col("count")))
+    zero_shares = share_totals.select(F.lit("zero_share"), F.coalesce(n_zero, F.lit(0)))
+    raw_columns = columns.where(F.col("stage") == "raw")
+    sectors = average_sectors(audited)
+    sections = {
+        "rows": stage_sizes.union(zero_shares),
+        "missing": raw_columns.select("column_name", F.col("n_rows") - F.col("non_null")),
+        "year": raw.where(F.col("year").isNotNull()).groupBy("year").count(),
+        "share_total": share_totals,
+        "sector_mean": sectors.select("sector", "finite_mean_mwh"),
+        "sector_pct": sectors.select("sector", "pct"),
+    }
+    labelled = [
+        items.toDF("item", "value").select(
+            F.lit(section).alias("section"),
+            F.col("item").cast("string"),
+            F.col("value").cast("double"),
+        )
+        for section, items in sections.items()
+    ]
+    return reduce(DataFrame.unionByName, labelled)
+
+
 def run_exploration(spark: SparkSession, export_path: str, output_dir: str) -> DataFrame:
     """Profile, clean and audit export files, and return an overview by ``section`` and ``item``.
 
@@ -156,34 +188,7 @@ def run_exploration(spark: SparkSession, export_path: str, output_dir: str) -> D
     is_zero = F.col("total_residences") == 0
     audited.where(is_zero).write.mode("overwrite").parquet(f"{output_dir}/zero_shares")
 
-    columns = spark.read.parquet(f"{output_dir}/columns")
-    zero_shares = spark.read.schema(audited.schema).parquet(f"{output_dir}/zero_shares")
-    sectors = average_sectors(clean).withColumnsRenamed(
-        {"finite_mean_mwh": "sector_mean", "pct": "sector_pct"}
-    )
-    overview = sectors.unpivot("sector", ["sector_mean", "sector_pct"], "section", "value").select(
-        "section", F.col("sector").alias("item"), "value"
-    )
-    counts = [
-        ("rows", columns.where(F.col("position") == 0).select("stage", "n_rows")),
-        ("rows", zero_shares.select(F.lit("zero_share"), F.count("*"))),
-        (
-            "missing",
-            columns.where(F.col("stage") == "raw").select(
-                "column_name", F.col("n_rows") - F.col("non_null")
-            ),
-        ),
-        ("year", raw.where(F.col("year").isNotNull()).groupBy("year").count()),
-        ("share_total", audited.groupBy("total_residences").count()),
-    ]
-    for section, items in counts:
-        overview = overview.unionByName(
-            items.toDF("item", "value").select(
-                F.lit(section).alias("section"),
-                F.col("item").cast("string"),
-                F.col("value").cast("double"),
-            )
-        )
+    overview = build_overview(raw, audited, spark.read.parquet(f"{output_dir}/columns"))
     overview.write.mode("overwrite").parquet(f"{output_dir}/overview")
     return spark.read.schema(overview.schema).parquet(f"{output_dir}/overview")
 

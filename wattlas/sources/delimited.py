@@ -50,7 +50,9 @@ FILLED_TEXTS = rf'(?:;(?!;|"";){FIELD}){{{len(TEXT_FIELDS)}}}+'
 PLAIN_EXPORT_LINE = (
     rf"\A\d{{0,9}}{PLAIN_TEXTS}(?:;(?:{PLAIN_NUMBER})?+){{{len(MEASURES)}}}+;{FIELD};{FIELD}\z"
 )
-PLAIN_PREPARED_LINE = rf"\A\d{{1,9}}{FILLED_TEXTS}(?:;{PLAIN_NUMBER}){{{len(MEASURES)}}}+\z"
+PLAIN_PREPARED_LINE = (
+    rf"\A\d{{1,9}}{FILLED_TEXTS}(?:;{PLAIN_NUMBER}){{{len(MEASURES)}}}+(?:;{FIELD})*+\z"
+)
 
 # 100 TB of text make about 800,000 splits of 128 MB.
 MAX_BROADCAST_SPLITS = 2_000_000

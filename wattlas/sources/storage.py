@@ -5,6 +5,7 @@ any executor. Stored tables are never changed in place. Each change is written t
 folder, which counts only once Spark has put its ``_SUCCESS`` marker there.
 """
 
+import re
 import tempfile
 import uuid
 from collections.abc import Sequence
@@ -61,10 +62,11 @@ def check_replaceable(spark: SparkSession, input_path: str, output_dirs: list[st
     Overwriting empties a folder, so a mistyped path could otherwise destroy other data.
     """
     for output_dir in output_dirs:
-        for match in _glob(spark, output_dir):
+        literal = re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", output_dir)
+        for match in _glob(spark, literal):
             output = match.getPath().toString()
             if any(f"{path}/".startswith(f"{output}/") for path in glob_paths(spark, input_path)):
                 raise ValueError(f"The output {output_dir} would replace the input {input_path}.")
-            written_by_spark = _glob(spark, f"{output}/{{part-*,_SUCCESS,_temporary,.*.crc}}")
-            if match.isFile() or len(_glob(spark, f"{output}/*")) > len(written_by_spark):
+            written_by_spark = _glob(spark, f"{literal}/{{part-*,_SUCCESS,_temporary,.*.crc}}")
+            if match.isFile() or len(_glob(spark, f"{literal}/*")) > len(written_by_spark):
                 raise ValueError(f"The output {output_dir} would replace files that no job wrote.")
