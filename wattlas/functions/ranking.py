@@ -117,9 +117,12 @@ def with_running_count(
         .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
+    # Each slice gets a task of its own. Hashing would put several of them into some tasks.
+    n_slices = max(sliced.rdd.getNumPartitions(), 1)
     return (
-        sliced.withColumn("n_before", F.sum(count).over(so_far) - count)
-        .join(offsets, [*keys, "slice"])
+        sliced.repartitionById(n_slices, "slice")
+        .withColumn("n_before", F.sum(count).over(so_far) - count)
+        .join(offsets.repartitionById(n_slices, "slice"), [*keys, "slice"])
         .withColumn("n_before", F.col("n_before") + F.col("offset"))
         .drop("slice", "offset")
     )
