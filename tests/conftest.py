@@ -38,7 +38,7 @@ def sample_dir():
 
 @pytest.fixture(scope="session")
 def large_dir():
-    """Realistic tables with about 6,000 communes, enough to judge estimates and models."""
+    """Realistic tables with about 6,000 communes, enough to measure estimates and models."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
 

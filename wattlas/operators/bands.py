@@ -196,7 +196,7 @@ def label_bands(cuts: DataFrame) -> DataFrame:
 def modal_classes(communes: DataFrame, keys: list[str]) -> DataFrame:
     """Give each group's size and the most frequent class of each factor, the lowest on a tie.
 
-    Factors are judged one by one, so there may be no commune that has all five modal classes.
+    Factors are taken one by one, so there may be no commune that has all five modal classes.
     """
     ordinals = [f"{factor}_ord" for factor in FACTOR_CLASSES]
     return communes.groupBy(*keys).agg(
