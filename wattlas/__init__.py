@@ -1 +1,8 @@
 """Spark jobs that clean, profile and analyse yearly electricity consumption per commune."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# Functions that run inside tasks travel with them, so only Spark's driver needs this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

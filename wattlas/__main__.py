@@ -9,6 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 import wattlas
+from wattlas import operators, plans, sources, streaming
 from wattlas.operators import bands, profiling, sectors
 from wattlas.plans import reports, stored_tables
 from wattlas.sources import delimited
@@ -49,8 +50,8 @@ PATHS = {
 def table_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Find the jobs that run on a folder of tables: all functions of ``(spark, data_dir)``."""
     jobs = {}
-    for module in pkgutil.walk_packages(wattlas.__path__, "wattlas."):
-        if module.name.count(".") == 2:
+    for package in operators, plans, sources, streaming:
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             members = inspect.getmembers(importlib.import_module(module.name), inspect.isfunction)
             for name, function in members:
                 if inspect.getfullargspec(function).args == ["spark", "data_dir"]:

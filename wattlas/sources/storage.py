@@ -37,6 +37,17 @@ def new_work_dir(spark: SparkSession, job_name: str) -> str:
     return f"{ensure_checkpoint_dir(spark)}/{job_name}-{uuid.uuid4().hex}"
 
 
+def create_folder(spark: SparkSession, folder: str) -> str:
+    """Create a folder that does not exist yet, and return the URI by which tasks can reach it."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.exists(path):
+        raise FileExistsError(f"The folder {folder} exists already.")
+    if not files.mkdirs(path):
+        raise OSError(f"The folder {folder} cannot be created.")
+    return files.makeQualified(path).toUri().toASCIIString()
+
+
 def _glob(spark: SparkSession, pattern: str) -> Sequence:
     """Match a glob with Hadoop, which reaches every file system that Spark can read."""
     glob = spark._jvm.org.apache.hadoop.fs.Path(pattern)
