@@ -1,9 +1,14 @@
-"""A lookup join that stays balanced when one key holds a large part of all rows."""
+"""A lookup join that stays balanced when one key holds a large part of all rows.
+
+Adaptive execution splits a skewed join only if nothing after it relies on the join's partitioning,
+and only in some sessions. Salting works in every plan.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_LOOKUP_ROWS = 200_000
+MIN_ROWS_PER_SALT = 100
 
 
 def join_hot_keys(
@@ -14,12 +19,13 @@ def join_hot_keys(
     how: str = "inner",
     lookup_rows: int | None = None,
 ) -> DataFrame:
-    """Join ``rows`` to a ``lookup`` that has few rows per key, and split every key across tasks.
+    """Join ``rows`` to a ``lookup`` that has few rows per key, and split hot keys across tasks.
 
-    Each row gets a salt from its ``spread_by`` columns, which should vary within a key. A lookup
-    row is repeated only for the salts that its key really has: once for a rare key, and once per
-    shuffle partition for a hot one. The salt depends on values alone, so a repeated task deals
-    its rows as before. ``rows`` is read twice and should be a scan or a checkpoint.
+    A key is hot if it would fill more than half of an even partition, so there are at most twice
+    as many as partitions. Its rows get a salt from their ``spread_by`` columns, which should vary
+    within a key, and its lookup rows are repeated for every salt. Salts depend on values alone,
+    so a repeated task deals its rows as before. The keys of ``rows`` are counted first, so it
+    should be a scan or a checkpoint.
 
     A caller that has counted a narrow lookup passes ``lookup_rows``, and a small one is then
     broadcast instead. ``how`` is ``inner`` or one of the left joins.
@@ -27,8 +33,28 @@ def join_hot_keys(
     if lookup_rows is not None and lookup_rows <= MAX_BROADCAST_LOOKUP_ROWS:
         return rows.join(F.broadcast(lookup), keys, how)
 
-    n_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Hashing leaves some partitions without a salt and gives others several, unless salts abound.
-    salted = rows.withColumn("key_salt", F.pmod(F.xxhash64(*spread_by), F.lit(max(n_salts, 256))))
-    salts_in_use = salted.select(*keys, "key_salt").distinct()
-    return salted.join(salts_in_use.join(lookup, keys), [*keys, "key_salt"], how).drop("key_salt")
+    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows_per_salt = max(rows.count() / (2 * n_partitions), MIN_ROWS_PER_SALT)
+    # Equal keys hash alike only if their types are equal.
+    key_hash = F.xxhash64(*[F.col(key).try_cast(kind) for key, kind in rows.select(*keys).dtypes])
+    hot_keys = (
+        rows.groupBy(key_hash.alias("hot_hash"))
+        .agg(F.ceil(F.count("*") / rows_per_salt).alias("n_salts"))
+        .where(F.col("n_salts") > 1)
+        .toArrow()
+    )
+    if not hot_keys.num_rows:
+        return rows.join(lookup, keys, how)
+
+    hot = F.broadcast(rows.sparkSession.createDataFrame(hot_keys))
+    n_salts = F.coalesce("n_salts", F.lit(1))
+    salted_rows, salted_lookup = (
+        side.join(hot, key_hash == F.col("hot_hash"), "left")
+        .withColumn("key_salt", salt)
+        .drop("hot_hash", "n_salts")
+        for side, salt in [
+            (rows, F.pmod(F.xxhash64(*spread_by), n_salts)),
+            (lookup, F.explode(F.sequence(F.lit(0), n_salts - 1))),
+        ]
+    )
+    return salted_rows.join(salted_lookup, [*keys, "key_salt"], how).drop("key_salt")
