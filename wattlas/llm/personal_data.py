@@ -39,6 +39,9 @@ N_FEATURES = 4
 # A token is judged by its own features and by those of the tokens at these distances.
 WINDOW = [-2, -1, 0, 1, 2]
 
+# The score of going on with a span that has not begun.
+IMPOSSIBLE = -1000.0
+
 SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "base": pa.bool_()})
 RESULT_SCHEMA = pa.schema({"doc_id": pa.int64(), "spans": pa.list_(SPAN), "masked": pa.string()})
 
@@ -139,6 +142,7 @@ def emission_scores(tagger: Tagger, features: np.ndarray, windows: np.ndarray) -
     scores = np.zeros((windows.shape[1], len(tagger.transition)), np.float32)
     for weights, codes in zip(tagger.emission, windows):
         scores += weights[features[first]].sum(axis=1).take(profile[codes], axis=0)
+    scores[windows[WINDOW.index(-1)] < 0, 2::2] = IMPOSSIBLE
     return scores
 
 
@@ -215,7 +219,7 @@ def train_tagger(
     for kind, start, end in spans:
         first, last = np.searchsorted(token_starts, [start, end])
         truth[first:last] = 2 * kinds.index(kind) + 1
-        truth[first + 1 : last] += 1
+        truth[np.setdiff1d(np.arange(first + 1, last), line_bounds)] += 1
 
     # A feature that is seen only a few times would just memorise its examples.
     described = [token_features(token) for token in tokens.dictionary.to_pylist()]
@@ -234,22 +238,26 @@ def train_tagger(
 
     n_features = len(feature_ids) + 2
     emission = np.zeros((len(WINDOW), n_features, n_labels), np.float32)
-    tagger = Tagger(kinds, feature_ids, emission, np.zeros((n_labels, n_labels), np.float32))
-    squares = [np.ones_like(emission), np.ones_like(tagger.transition)]
+    transition = np.zeros((n_labels, n_labels), np.float32)
+    for inside in range(2, n_labels, 2):
+        transition[: inside - 1, inside] = transition[inside + 1 :, inside] = IMPOSSIBLE
+    tagger = Tagger(kinds, feature_ids, emission, transition)
+    parameters = [emission, transition]
+    last_steps = [np.full_like(weights, 0.1) for weights in parameters]
     for _ in range(epochs):
         scores = emission_scores(tagger, features, windows)
-        marginals, moves = expected_counts(scores, tagger.transition, steps)
-        errors = marginals - true_labels
-        token, label = np.nonzero(np.abs(errors) > 1e-5)
-        cells = window_features[:, token] * n_labels + label[:, None]
-        cell_errors = np.repeat(errors[token, label], N_FEATURES)
-        by_place = [np.bincount(ids.ravel(), cell_errors, n_features * n_labels) for ids in cells]
-        gradients = [np.reshape(by_place, emission.shape), moves - true_moves]
-        # AdaGrad, so that rare and frequent features learn at a similar pace.
-        for weights, gradient, squared in zip([emission, tagger.transition], gradients, squares):
-            gradient = gradient + penalty * weights
-            squared += gradient**2
-            weights -= 0.3 * gradient / np.sqrt(squared)
+        marginals, moves = expected_counts(scores, transition, steps)
+        errors = np.repeat((marginals - true_labels).T, N_FEATURES, axis=1)
+        by_feature = [
+            [np.bincount(ids.ravel(), of_label, n_features) for of_label in errors]
+            for ids in window_features
+        ]
+        gradients = [np.swapaxes(by_feature, 1, 2), moves - true_moves]
+        # Resilient propagation: a weight's step grows while it points downhill, and else halves.
+        for weights, gradient, step in zip(parameters, gradients, last_steps):
+            downhill = step * (gradient + penalty * weights) < 0
+            step[:] = np.clip(step * np.where(downhill, 1.2, -0.5), -0.5, 0.5)
+            weights += step * (weights != IMPOSSIBLE)
     return tagger
 
 
@@ -265,9 +273,7 @@ def tagged_spans(
     labels = np.empty(len(tokens), np.intp)
     labels[places] = viterbi(scores, tagger.transition, steps)
 
-    kind = (labels - 1) // 2
-    goes_on = np.append((labels > 0) & (labels % 2 == 0) & (kind == np.roll(kind, 1)), False)
-    goes_on[line_bounds] = False
+    goes_on = np.append((labels > 0) & (labels % 2 == 0), False)
     firsts = np.flatnonzero((labels > 0) & ~goes_on[:-1])
     lasts = np.flatnonzero((labels > 0) & ~goes_on[1:])
 
@@ -280,7 +286,7 @@ def tagged_spans(
         row = np.searchsorted(text_starts, token_starts[first], side="right") - 1
         start, last_start = (token_starts[[first, last]] - text_starts[row]).tolist()
         if (end := last_start + len(distinct[codes[last]].rstrip())) > start:
-            spans[row].append((tagger.kinds[kind[first]], start, end))
+            spans[row].append((tagger.kinds[labels[first] // 2], start, end))
     return spans
 
 
@@ -302,7 +308,7 @@ def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
         def feature_ids_of(token: str) -> tuple[int, ...]:
             return tuple(tagger.feature_ids.get(name, 0) for name in token_features(token))
 
-        for batch in bounded_batches(batches):
+        for batch in bounded_batches(batches, max_bytes=1 << 20):
             texts = batch["text"].to_pylist()
             tagged = tagged_spans([text or "" for text in texts], tagger, feature_ids_of)
             rows = []
