@@ -25,6 +25,7 @@ from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from wattlas.functions.skew import join_hot_keys
 from wattlas.sources.storage import create_folder, ensure_checkpoint_dir, new_work_dir
@@ -41,6 +42,9 @@ HEADER_FIELDS = {
     "segment_number": "WARC-Segment-Number",
     "total_length": "WARC-Segment-Total-Length",
 }
+RECORD_SCHEMA = pa.schema(
+    dict.fromkeys([*HEADER_FIELDS, "archive"], pa.string()) | {"block": pa.binary()}
+)
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 HTTP_HEAD = (
@@ -202,11 +206,10 @@ def parse_records(archive: BinaryIO) -> Iterator[dict]:
         yield {"record_type": "damaged", "block": b""}
 
 
-def scan_archives(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def scan_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Stream the records of the archives at ``path``, a few megabytes at a time."""
-    columns = [*HEADER_FIELDS, "archive", "block"]
-    for uri in chain.from_iterable(batch["path"] for batch in batches):
-        files, path = FileSystem.from_uri(uri)
+    for uri in chain.from_iterable(batch["path"].to_pylist() for batch in batches):
+        files, path = FileSystem.from_uri(quote(uri, safe="/:@"))
         records, n_bytes = [], 0
         with files.open_input_stream(path, compression=None, buffer_size=1 << 20) as stream:
             archive = gzip.open(stream) if path.endswith(".gz") else io.BufferedReader(stream)
@@ -214,10 +217,10 @@ def scan_archives(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 records.append(record | {"archive": uri})
                 n_bytes += len(record["block"])
                 if n_bytes > BATCH_BYTES or len(records) == 10_000:
-                    yield pd.DataFrame(records, columns=columns)
+                    yield pa.RecordBatch.from_pylist(records, RECORD_SCHEMA)
                     records, n_bytes = [], 0
         if records:
-            yield pd.DataFrame(records, columns=columns)
+            yield pa.RecordBatch.from_pylist(records, RECORD_SCHEMA)
 
 
 def reassemble_segments(records: DataFrame) -> DataFrame:
@@ -255,17 +258,16 @@ def read_archives(spark: SparkSession, archive_dir: str) -> DataFrame:
     ``payload_bytes`` and SHA-256 ``payload_digest``, and for a revisit the page that it
     ``refers_to``. Where a payload cannot be had, these are null and ``fault`` says why:
     ``segment_gap``, ``last_segment_missing``, ``wrong_total_length``, ``bad_framing``,
-    ``wrong_digest`` or ``original_missing``. Continuations without a first segment get a row with
-    that last fault, and a file that breaks off gets one with ``damaged_archive``. A segment that
+    ``wrong_digest`` or ``original_missing``. Continuations without a first segment get a row of
+    their own, and a file that breaks off gets one with ``damaged_archive``. A segment that
     is stored twice counts once, and records of other types are skipped.
     """
     work_dir = new_work_dir(spark, "warc-records")
     paths = spark.read.load(
         archive_dir, "binaryFile", pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True
     ).select("path")
-    text_columns = ", ".join(f"{name} string" for name in [*HEADER_FIELDS, "archive"])
     numbers = {"page_id": "long", "segment_number": "int", "total_length": "long"}
-    records = paths.mapInPandas(scan_archives, f"{text_columns}, block binary").withColumns(
+    records = paths.mapInArrow(scan_archives, from_arrow_schema(RECORD_SCHEMA)).withColumns(
         {name: F.col(name).try_cast(kind) for name, kind in numbers.items()}
     )
     # The archives are parsed once. Each branch below then reads only the columns that it needs.
