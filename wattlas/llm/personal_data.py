@@ -207,7 +207,7 @@ def train_tagger(
         (span.kind, text_start + span.start, text_start + min(span.end, len(example.text)))
         for text_start, example in zip(text_starts, examples)
         for span in example.spans or []
-        if None not in span
+        if None not in tuple(span)
     ]
     kinds = sorted({kind for kind, _, _ in spans})
     n_labels = 2 * len(kinds) + 1
