@@ -31,15 +31,22 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def sample_dir():
+def test_data_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1.", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def sample_dir(test_data_dir):
     """Realistic tables with about 600 communes."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return os.path.join(test_data_dir, "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def large_dir():
+def large_dir(test_data_dir):
     """Realistic tables with about 6,000 communes, enough to measure estimates and models."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return os.path.join(test_data_dir, "sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -31,7 +31,7 @@ def paths(spark, tmp_path):
         "data_dir": tables,
         "table": f"{tables}/commune_year.parquet",
         "feed": f"{tables}/commune_revisions.*",
-        **dict.fromkeys(["output", "store", "quarantine"], f"{tmp_path}/out/"),
+        **dict.fromkeys(["output", "store", "quarantine", "findings"], f"{tmp_path}/out/"),
     }
     for name in spark.conf.getAll.keys() - settings.keys():
         spark.conf.unset(name)

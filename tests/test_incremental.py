@@ -16,6 +16,8 @@ from tests.tables import (
     write_files,
     write_tables,
 )
+from wattlas.functions import skew
+from wattlas.operators import bands
 from wattlas.plans import stored_tables
 from wattlas.schema import FIELDS, PREPARED_SCHEMA
 from wattlas.sources import delimited
@@ -36,6 +38,16 @@ def loads(spark, awkward_dir):
     return [feed.where(part == 2), feed.where(part != 1), feed.where(part == 1)]
 
 
+@pytest.fixture(params=["small", "large"])
+def either_size(request, monkeypatch):
+    """Run a test again as if loads were too large to list or broadcast, and snapshots were due."""
+    if request.param == "large":
+        monkeypatch.setattr(skew, "MAX_BROADCAST_LOOKUP_ROWS", 0)
+        monkeypatch.setattr(stored_tables, "MAX_BROADCAST_ROWS", 0)
+        monkeypatch.setattr(stored_tables, "MAX_LISTED_COMMUNES", 0)
+        monkeypatch.setattr(stored_tables, "SNAPSHOT_EVERY", 1)
+
+
 @pytest.fixture
 def stop_after_writing(monkeypatch):
     """Make the next Parquet write to a path with the given ending raise once it is done."""
@@ -71,6 +83,7 @@ def text_files(data_dir, table):
     return files
 
 
+@pytest.mark.usefixtures("either_size")
 def test_merging_in_loads_equals_merging_at_once(spark, awkward_dir, export, loads, tmp_path):
     table_dir = str(tmp_path)
     for load in [*loads, loads[0]]:
@@ -84,8 +97,8 @@ def test_merging_in_loads_equals_merging_at_once(spark, awkward_dir, export, loa
         assert spark.read.parquet(f"{table_dir}/without-key/{name}").count() == keyless > 0
 
 
-def test_a_merge_writes_only_changed_years_and_survives_a_stop(spark, tmp_path):
-    rows = [commune_row("A", 2015), commune_row("A", 2016)]
+def test_a_merge_writes_only_changed_rows_and_survives_a_stop(spark, tmp_path):
+    rows = [commune_row("A", 2015), commune_row("A", 2016), commune_row("B", 2016)]
     feed = [revision(1, 5, rows[1], withdrawn=True), revision(2, 4, rows[1])]
     data_dir = write_tables(tmp_path / "data", commune_year=rows, commune_revisions=feed)
     export = spark.read.parquet(f"{data_dir}/commune_year.parquet")
@@ -95,18 +108,19 @@ def test_a_merge_writes_only_changed_years_and_survives_a_stop(spark, tmp_path):
     def merge(revision_id):
         load = feed.where(F.col("revision_id") == revision_id)
         merged = stored_tables.load_revisions(export, load, str(table))
-        return sorted(row.year for row in merged.collect())
+        return sorted(row.year for row in merged.collect() if row.commune_code == "A")
 
     assert merge(0) == [2015, 2016]
     # Made-up debris, as a merge that was killed in the middle of its write would leave it.
-    write_files(table / "version=1" / "year=2015", {"part-0.parquet": ["cut off"]})
+    write_files(table / "version=1", {"part-0.parquet": ["cut off"]})
     assert merge(0) == [2015, 2016]
     assert merge(1) == [2015]
     latest = table / f"version={finished_versions(spark, str(table))[-1]}"
-    assert [folder.name for folder in latest.glob("year=*")] == ["year=2016"]
+    assert spark.read.parquet(str(latest)).select(*stored_tables.KEY).collect() == [("A", 2016)]
     assert merge(2) == [2015]
 
 
+@pytest.mark.usefixtures("either_size")
 def test_history_takes_late_revisions_in_their_place(spark, awkward_dir, loads, tmp_path):
     for load in [*loads, loads[0]]:
         history = stored_tables.load_history(load, str(tmp_path))
@@ -117,6 +131,7 @@ def test_history_takes_late_revisions_in_their_place(spark, awkward_dir, loads,
     assert len(finished_versions(spark, str(tmp_path))) == 3
 
 
+@pytest.mark.usefixtures("either_size")
 def test_sector_counts_catch_up_after_a_stop(
     awkward_dir, export, loads, tmp_path, stop_after_writing
 ):
@@ -144,6 +159,24 @@ def test_each_year_is_loaded_exactly_once(awkward_dir, export, tmp_path, stop_af
         stored_tables.load_years(export.withColumn("year", F.lit(2014)), str(tmp_path))
 
 
+def test_the_stored_summary_is_that_of_all_years_so_far_and_late_rows_are_refused(spark, tmp_path):
+    figures = [("A", 2015, 1e35), ("A", 2016, -1e35), ("A", 2016, 6)]
+    figures += [("B", 2015, 1), ("C", 2015, 2)]
+    rows = [commune_row(code, year, res_avg_mwh=conso) for code, year, conso in figures]
+    rows = spark.read.parquet(f"{write_tables(tmp_path, commune_year=rows)}/commune_year.parquet")
+    on_time, store = rows.where(F.col("commune_code") != "C"), str(tmp_path / "store")
+    stored_tables.load_years(on_time.where(F.col("year") == 2015), store)
+
+    with pytest.raises(ValueError, match="Cannot load 2015"):
+        stored_tables.load_years(rows, store)
+    stored_tables.load_years(on_time, store)
+
+    for year in 2015, 2016:
+        expected = bands.summarise_communes(on_time.where(F.col("year") <= year))
+        assert_same_rows(stored_tables.read_yearly_summary(spark, store, year), expected)
+    assert min(stored_tables.read_yearly_summary(spark, store).collect())[:4] == ("A", 3, 2016, 2)
+
+
 def test_export_files_are_cleaned_exactly_once(spark, awkward_dir, tmp_path, stop_after_writing):
     out = str(tmp_path / "out")
     for batch, (name, lines) in enumerate(text_files(awkward_dir, "export_lines").items()):
@@ -200,10 +233,28 @@ def test_a_revision_that_comes_again_raises_no_second_alert(spark, awkward_dir,
     assert_same_rows(alerts, run_definition("stream_band_revisions", awkward_dir))
 
 
-def test_weekly_activity_is_exact_across_restarts(spark, awkward_dir, tmp_path):
+def test_weekly_activity_is_exact_across_restarts(spark, awkward_dir, tmp_path, stop_after_writing):
     feed, store = tmp_path / "feed", str(tmp_path / "store")
     for batch in arrivals(awkward_dir, "commune_revisions", feed):
+        stop_after_writing("seen" if batch % 2 else f"weekly/batch={batch}")
+        with pytest.raises(StreamingQueryException):
+            revisions.start_revision_activity(spark, str(feed), store).awaitTermination()
         revisions.start_revision_activity(spark, str(feed), store).awaitTermination()
 
-    weekly = spark.read.parquet(f"{store}/weekly/batch={batch}")
+    weekly = revisions.read_revision_activity(spark, store)
     assert_same_rows(weekly, run_definition("stream_revision_activity", awkward_dir))
+
+
+def test_a_copy_that_is_weeks_late_counts_once_and_a_batch_writes_its_own_weeks(spark, tmp_path):
+    first, second, third = (revision(week, 7 * week, commune_row()) for week in (0, 5, 9))
+    feed, store = f"{tmp_path}/load*/commune_revisions.parquet", str(tmp_path / "store")
+    for number, load in enumerate([[first], [second], [first, third]]):
+        write_tables(tmp_path / f"load{number}", commune_revisions=load)
+        stream = revisions.start_revision_activity(spark, feed, store)
+        stream.awaitTermination()
+
+    weekly = revisions.read_revision_activity(spark, store)
+    assert [row.revisions for row in weekly.collect()] == [1, 1, 1]
+    assert spark.read.parquet(f"{store}/weekly/batch=2").count() == 1
+    assert len(list((tmp_path / "store" / "seen").glob("week=*/batch=*"))) == 3
+    assert stream.lastProgress.stateOperators == []

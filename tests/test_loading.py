@@ -14,9 +14,11 @@ from tests.tables import (
     commune_row,
     export_line,
     line_rows,
+    read_text,
     write_files,
     write_tables,
 )
+from wattlas.operators import sectors
 from wattlas.plans import reports
 from wattlas.schema import FIELDS, MEASURES
 from wattlas.sources import delimited
@@ -142,7 +144,9 @@ def test_a_very_long_quoted_outline_is_one_field(spark, tmp_path):
     assert [row.geo_shape for row in rows] == [outline]
 
 
-def test_lines_keep_their_numbers_when_files_are_split(spark, tmp_path):
+@pytest.mark.parametrize("max_broadcast", [0, 1000])
+def test_lines_keep_their_numbers_when_files_are_split(spark, tmp_path, monkeypatch, max_broadcast):
+    monkeypatch.setattr(delimited, "MAX_BROADCAST_SPLITS", max_broadcast)
     files = {
         "année 2014+.csv": [f"line {i}" if i % 7 else "" for i in range(3_000)],
         "small.csv": ["only"],
@@ -158,7 +162,7 @@ def test_lines_keep_their_numbers_when_files_are_split(spark, tmp_path):
 
     expected = [(row["file_name"], row["line_no"], row["line_text"]) for row in line_rows(files)]
     assert lines.rdd.getNumPartitions() > 20
-    assert sorted(map(tuple, lines.collect())) == sorted(expected)
+    assert sorted(map(tuple, delimited.store_numbered(lines).collect())) == sorted(expected)
 
 
 def test_only_the_first_line_of_an_export_file_is_its_header(spark, tmp_path):
@@ -179,3 +183,41 @@ def test_a_strict_load_fails_on_any_rejected_line(spark, tmp_path):
     assert delimited.scan_clean_csv(spark, data_dir).count() == 1
     with pytest.raises(delimited.RejectedLineError, match="a.csv .* empty_line"):
         delimited.scan_clean_csv(spark, data_dir, strict=True)
+
+
+def test_files_are_named_by_their_path_below_the_input(spark, tmp_path):
+    for year in "2017", "2018":
+        write_files(tmp_path / "my exports" / year, {"export.csv": [HEADER, year]})
+
+    def places(path):
+        lines = delimited.read_lines(spark, f"{tmp_path}/my exports{path}")
+        return sorted(row for row in delimited.store_numbered(lines).collect() if row.line_no > 1)
+
+    both = [("2017/export.csv", 2, "2017"), ("2018/export.csv", 2, "2018")]
+    assert places("") == places("/") == places("/*/*.csv") == both
+    assert places("/2017/export.csv") == [("export.csv", 2, "2017")]
+
+
+def test_parquet_is_never_parsed_as_text_whatever_its_name(spark, tmp_path):
+    lines = line_rows({"a.csv": [as_line(commune_row())]})
+    table, out = str(tmp_path / "lines"), str(tmp_path / "out")
+    spark.createDataFrame(lines).write.parquet(table)
+
+    sectors.run_sector_analysis(spark, f"{table}/", out, input_format="parquet")
+    with pytest.raises(Exception, match="is Parquet, not text"):
+        sectors.run_sector_analysis(spark, table, out)
+
+    assert read_text(tmp_path / "out-final") == "Résidentiel\tDépartement 01 (1)\n"
+
+
+def test_files_with_different_headers_can_be_refused(spark, tmp_path):
+    line, quarantine = export_line(commune_row()), str(tmp_path / "rejected")
+    export = write_files(tmp_path / "in", {"a.csv": [HEADER, line], "b.csv": [f"\ufeff{HEADER}"]})
+    assert delimited.load_export(spark, export, quarantine, same_header=True).count() == 1
+
+    swapped = HEADER.replace("res_sites;res_total_mwh", "res_total_mwh;res_sites")
+    write_files(tmp_path / "in", {"c.csv": [swapped, line]})
+
+    with pytest.raises(ValueError, match="headers of a.csv and c.csv differ"):
+        delimited.load_export(spark, export, quarantine, same_header=True)
+    assert min(delimited.infer_types(spark, export).collect())[:5] == (0, "year", "bigint", 0, 2)

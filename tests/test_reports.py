@@ -1,12 +1,18 @@
 """The report jobs from text files to text files, on cases worked out by hand."""
 
+import contextlib
+import traceback
+from pathlib import Path
+
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.tables import HEADER, as_line, commune_row, export_line, read_text, write_files
 from wattlas.operators import bands, profiling, sectors
 from wattlas.plans import reports
 from wattlas.schema import BUILT_SHARES, SURFACE_SHARES
 from wattlas.sources.delimited import RejectedLineError
+from wattlas.sources.storage import published_together
 
 
 def sector_row(department, res_avg=5.0, pro_avg=8.0, **sectors):
@@ -192,3 +198,65 @@ def test_a_stopped_run_is_not_resumed_on_other_input(spark, tmp_path, monkeypatc
     entries = reports.run_all(spark, export, root).collect()
 
     assert [row.report for row in entries if row.analysis == "sector"] == ["Département 2A (1)"]
+
+
+def test_a_failure_at_any_write_leaves_no_stage_mixed_or_empty(spark, tmp_path, monkeypatch):
+    stages = [
+        ["clean"],
+        ["sector-output", "sector-output-final"],
+        ["conso-output", "conso-output-minmax", "conso-output-final"],
+    ]
+    root = tmp_path / "out"
+
+    def parts(folder):
+        return set((root / folder).glob("part-*"))
+
+    reports.run_all(spark, write_export(tmp_path / "export", SECTOR_ROWS), str(root))
+    old = {folder: parts(folder) for folders in stages for folder in folders}
+    export = write_export(tmp_path / "export", HOUSING_ROWS)
+    expected = sorted(reports.run_all(spark, export, str(tmp_path / "first")).collect())
+
+    # Each write fails once, and is told apart from the others by the calls that lead to it.
+    failed = set()
+
+    def failing_once(write):
+        def write_or_fail(writer, path):
+            write(writer, path)
+            calls = tuple((frame.filename, frame.lineno) for frame in traceback.extract_stack())
+            if calls not in failed:
+                failed.add(calls)
+                raise InterruptedError
+
+        return write_or_fail
+
+    for name in "csv", "json", "parquet", "text":
+        monkeypatch.setattr(DataFrameWriter, name, failing_once(getattr(DataFrameWriter, name)))
+    entries = None
+    while entries is None:
+        with contextlib.suppress(InterruptedError):
+            entries = reports.run_all(spark, export, str(root))
+        for folders in stages:
+            assert all(map(parts, folders))
+            assert len({parts(folder) == old[folder] for folder in folders}) == 1
+
+    assert len(failed) == 14
+    assert sorted(entries.collect()) == expected
+
+
+def test_a_move_that_fails_puts_the_earlier_outputs_back(spark, tmp_path):
+    outputs = [write_files(tmp_path / name, {"part-0": ["old"]}) for name in "ab"]
+
+    with pytest.raises(Exception, match="_staging"):
+        with published_together(spark, str(tmp_path / "input"), outputs) as (only_written, _):
+            write_files(Path(only_written), {"part-0": ["new"]})
+
+    assert [read_text(tmp_path / name) for name in "ab"] == ["old\n", "old\n"]
+
+
+def test_quarantined_lines_of_text_files_have_their_numbers(spark, tmp_path):
+    folder = write_files(tmp_path / "input", {"a.csv": [as_line(commune_row()), "", "x"]})
+
+    for job in sectors.run_sector_analysis, bands.run_consumption_analysis:
+        job(spark, folder, str(tmp_path / job.__name__))
+        rejected = spark.read.parquet(str(tmp_path / f"{job.__name__}-rejected"))
+        assert sorted(row[:2] for row in rejected.collect()) == [("a.csv", 2), ("a.csv", 3)]

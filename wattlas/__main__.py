@@ -15,8 +15,6 @@ from wattlas.plans import reports, stored_tables
 from wattlas.sources import delimited
 from wattlas.streaming import deliveries, revisions
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 # The purpose and the paths of each command.
 COMMANDS = {
     "all": ("clean export files and write both reports", "export output"),
@@ -25,6 +23,7 @@ COMMANDS = {
     "sectors": ("report each sector's leading department", "prepared output"),
     "consumption": ("report each consumption band's typical commune", "prepared output"),
     "validate": ("list the lines that cannot be loaded", "export prepared quarantine"),
+    "infer-types": ("infer the type of each column of export files", "export findings"),
     "merge": ("merge revisions into the stored current rows", "table feed store"),
     "history": ("add revisions to the stored history", "feed store"),
     "refresh-counts": ("update the stored sector counts with revisions", "table feed store"),
@@ -37,12 +36,13 @@ COMMANDS = {
 }
 
 PATHS = {
-    "export": "folder of export files with headers, or a *.parquet table of their lines",
-    "prepared": "folder of headerless prepared files, or a *.parquet table of their lines",
+    "export": "folder of export files with headers, or a Parquet table of their lines",
+    "prepared": "folder of headerless prepared files, or a Parquet table of their lines",
     "table": "the typed commune_year table, as Parquet",
     "feed": "the revisions, as Parquet",
     "output": "where the results go; they replace those of an earlier run",
     "store": "folder of the stored tables, which each run extends",
+    "findings": "a new Parquet folder for the result",
     "quarantine": "a new folder for the rejected lines",
 }
 
@@ -66,6 +66,10 @@ def parse_arguments(argv: list[str] | None) -> argparse.Namespace:
         command = commands.add_parser(name, help=purpose, description=purpose)
         for path in paths.split():
             command.add_argument(path, help=PATHS[path], type=lambda text: text.rstrip("/"))
+        if {"export", "prepared"} & set(paths.split()):
+            command.add_argument("--format", choices=delimited.INPUT_FORMATS, default="text")
+        if name in ("all", "prepare"):
+            command.add_argument("--same-header", action="store_true", help="refuse mixed headers")
         if name == "all":
             command.add_argument("--fresh", action="store_true", help="do not resume a stopped run")
         if name in ("sectors", "consumption"):
@@ -91,33 +95,38 @@ def main(argv: list[str] | None = None) -> None:
     spark = (
         SparkSession.builder.appName(f"wattlas {args.command}")
         .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
-        .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
         .config("spark.ui.enabled", "false")
         .getOrCreate()
     )
 
     match args.command:
         case "all":
-            entries = reports.run_all(spark, args.export, args.output, args.fresh)
+            options = args.fresh, args.format, args.same_header
+            entries = reports.run_all(spark, args.export, args.output, *options)
             for entry in entries.orderBy(entries.analysis.desc(), "position").collect():
                 print(entry.heading, entry.report, sep="\t")
         case "prepare":
-            reports.run_preparation(spark, args.export, args.output)
+            reports.run_preparation(spark, args.export, args.output, args.format, args.same_header)
         case "explore":
-            overview = profiling.run_exploration(spark, args.export, args.output)
+            overview = profiling.run_exploration(spark, args.export, args.output, args.format)
             overview.orderBy("section", "item").show(200, truncate=False)
         case "sectors":
-            entries = sectors.run_sector_analysis(spark, args.prepared, args.output, args.strict)
+            options = args.strict, args.format
+            entries = sectors.run_sector_analysis(spark, args.prepared, args.output, *options)
             for entry in sorted(entries.collect()):
                 print(entry.sector, entry.report, sep="\t")
         case "consumption":
-            entries = bands.run_consumption_analysis(spark, args.prepared, args.output, args.strict)
+            options = args.strict, args.format
+            entries = bands.run_consumption_analysis(spark, args.prepared, args.output, *options)
             for entry in sorted(entries.collect()):
                 print(entry.conso_band, entry.report, sep="\t")
         case "validate":
             paths = args.export, args.prepared, args.quarantine
-            lines = delimited.list_rejected_lines(spark, *paths)
+            lines = delimited.list_rejected_lines(spark, *paths, args.format)
             lines.groupBy("source", "reason").count().orderBy("source", "reason").show()
+        case "infer-types":
+            delimited.infer_types(spark, args.export, args.format).write.parquet(args.findings)
+            spark.read.parquet(args.findings).orderBy("position").show(50, truncate=False)
         case "merge":
             table, feed = spark.read.parquet(args.table), spark.read.parquet(args.feed)
             stored_tables.load_revisions(table, feed, args.store)
@@ -131,11 +140,13 @@ def main(argv: list[str] | None = None) -> None:
             cuts = stored_tables.load_years(spark.read.parquet(args.table), args.store)
             cuts.orderBy("metric", "loaded_year").show(200)
         case "stream-prepare":
-            stream = deliveries.start_preparation(spark, args.export, args.output, args.interval)
+            options = args.interval, args.format
+            stream = deliveries.start_preparation(spark, args.export, args.output, *options)
             stream.awaitTermination()
         case "stream-sectors":
-            paths = args.prepared, args.output
-            deliveries.start_sector_standings(spark, *paths, args.interval).awaitTermination()
+            options = args.interval, args.format
+            stream = deliveries.start_sector_standings(spark, args.prepared, args.output, *options)
+            stream.awaitTermination()
         case "stream-summary":
             table = spark.read.parquet(args.table)
             stream = revisions.start_commune_summary(table, args.feed, args.store, args.interval)

@@ -15,13 +15,16 @@ MAX_SORTED_VALUES = 1_000_000
 MAX_BROADCAST_ROWS = 1_000_000
 
 
-def values_at_positions(values: DataFrame, keys: list[str], positions: Column) -> DataFrame:
+def values_at_positions(
+    values: DataFrame, keys: list[str], positions: Column, with_moments: bool = False
+) -> DataFrame:
     """Pick the values at given positions of each group's ascending order, without sorting it.
 
     ``values`` has the non-null ``keys`` and a finite ``value``. It is read once per pass, usually
     twice, so it should be a scan or a checkpoint. ``positions`` is an array of 0-based positions
     and may refer to ``n``, the size of the group. The result has one row per group: its keys,
     ``n``, ``min_value``, ``max_value`` and ``picked``, an array parallel to ``positions``.
+    ``with_moments`` adds ``mean_value`` and the sample deviation, ``std_value``, in the same pass.
 
     A histogram shows which bin holds each position. Bins that are still too large are split
     again, and only the last ones are sorted. So only counts are shuffled, and a value that fills
@@ -38,9 +41,15 @@ def values_at_positions(values: DataFrame, keys: list[str], positions: Column) -
     binned = values.select(*keys, value, log_bin.alias("log_bin"), F.lit(1).alias("count"))
     bin_keys = [*keys, "log_bin"]
     group = Window.partitionBy(*keys)
+    # The squares within the bins and those between them add up without cancelling.
+    mean = F.col("mean_value")
+    squares = size * (F.col("bin_variance") + F.pow(F.col("bin_mean") - mean, 2))
+    moments = ["mean_value", "std_value"] if with_moments else []
+    group_columns = [*keys, "n", "min_value", "max_value", *moments]
+    target_columns = [*group_columns, "log_bin", "slot", "position", "before"]
     targets = (
         binned.groupBy(*bin_keys)
-        .agg(*extent)
+        .agg(*extent, F.avg(value).alias("bin_mean"), F.var_pop(value).alias("bin_variance"))
         .select(
             "*",
             F.sum(size).over(group).alias("n"),
@@ -48,12 +57,13 @@ def values_at_positions(values: DataFrame, keys: list[str], positions: Column) -
             F.max(high).over(group).alias("max_value"),
             (F.sum(size).over(group.orderBy(low)) - size).alias("before"),
         )
+        .withColumn("mean_value", F.sum(size * F.col("bin_mean")).over(group) / F.col("n"))
+        .withColumn("std_value", F.sqrt(F.try_divide(F.sum(squares).over(group), F.col("n") - 1)))
         .select("*", F.posexplode(positions).alias("slot", "position"))
         .where(holds_position)
+        .select(*target_columns, size, low, high)
     )
 
-    group_columns = [*keys, "n", "min_value", "max_value"]
-    target_columns = [*group_columns, "log_bin", "slot", "position", "before"]
     within_target = Window.partitionBy(*keys, "slot").orderBy(low)
     sortable = False
     while not sortable:

@@ -19,10 +19,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wattlas.functions.exact_sums import as_double, exact_parts, exact_sum, limbs_needed
 from wattlas.functions.ranking import values_at_positions
 from wattlas.schema import BUILT_SHARES, FIELDS, PREPARED_SCHEMA, SURFACE_SHARES
-from wattlas.sources.delimited import parse_lines, read_lines, set_rejected_aside
-from wattlas.sources.storage import check_replaceable, ensure_checkpoint_dir, new_work_dir
+from wattlas.sources.delimited import parse_lines, read_lines, set_rejected_aside, store_numbered
+from wattlas.sources.storage import ensure_checkpoint_dir, new_work_dir, published_together
 
 # Report wording of the surface and age classes, in class order.
 SURFACE_LABELS = [
@@ -55,6 +56,9 @@ AGE_CLASSES = [BUILT_SHARES[:3], BUILT_SHARES[3:6], BUILT_SHARES[6:]]
 # Classes whose shares are closer than this many percentage points are tied.
 SHARE_TOLERANCE = 0.01
 
+# Consumption is rounded to this many decimals before it is added up.
+CONSO_DECIMALS = 9
+
 
 def dominant_class(classes: list[list[str]]) -> Column:
     """Give the first class whose summed shares are tied with the largest."""
@@ -66,41 +70,43 @@ def dominant_class(classes: list[list[str]]) -> Column:
     )
 
 
-def extract_features(rows: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """Drop the rows with zero residential sites, and reduce the others to their features."""
-    return rows.where(~F.col("res_sites").eqNullSafe(0)).select(
-        *carry,
-        "commune_code",
-        "year",
+def feature_columns() -> list[Column]:
+    """Give a row's commune, year, consumption per site and five housing factors."""
+    return [
+        F.col("commune_code"),
+        F.col("year"),
         F.col("res_avg_mwh").alias("conso"),
         F.col("collective_housing_pct").alias("housing"),
         dominant_class(SURFACE_CLASSES).alias("surface_ord"),
         dominant_class(AGE_CLASSES).alias("age_ord"),
         F.col("electric_heating_pct").alias("heating"),
-        "population",
-    )
+        F.col("population"),
+    ]
+
+
+def extract_features(rows: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Drop the rows with zero residential sites, and reduce the others to their features."""
+    return rows.where(~F.col("res_sites").eqNullSafe(0)).select(*carry, *feature_columns())
 
 
 def commune_totals(features: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Reduce each commune's rows to totals that further rows can be merged into.
 
     The means are later compared with cuts taken from the same means, so their last digit must
-    not depend on the order of the rows. Consumption is therefore added as a decimal. A corrupt
-    figure too large for that is added apart, as a double, and does not stop the job.
+    not depend on the order of the rows. Consumption is therefore added exactly, however large
+    a corrupt figure may be.
     """
-    conso = F.col("conso")
-    fits_decimal = F.abs(conso) < 1e18
+    n_limbs = limbs_needed(features, "conso")
     return features.groupBy(*within, "commune_code").agg(
         F.count("*").alias("n_rows"),
-        F.sum(F.when(fits_decimal, conso).otherwise(0).cast("decimal(28,9)")).alias("exact_sum"),
-        F.sum(F.when(fits_decimal, 0).otherwise(conso)).alias("oversize_sum"),
+        exact_sum(exact_parts(F.col("conso"), n_limbs, CONSO_DECIMALS), n_limbs).alias("conso_sum"),
         F.max(F.struct("year", *ATTRIBUTES)).alias("latest"),
     )
 
 
 def summary_from_totals(totals: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Turn commune totals into the mean consumption and the attributes of the latest row."""
-    conso_sum = F.col("exact_sum").cast("double") + F.col("oversize_sum")
+    conso_sum = as_double(F.col("conso_sum"), CONSO_DECIMALS)
     return totals.select(
         *within,
         "commune_code",
@@ -247,54 +253,55 @@ def profile_bands(summary: DataFrame, cuts: DataFrame) -> DataFrame:
 
 
 def run_consumption_analysis(
-    spark: SparkSession, input_path: str, output_prefix: str, strict: bool = False
+    spark: SparkSession,
+    input_path: str,
+    output_prefix: str,
+    strict: bool = False,
+    input_format: str = "text",
 ) -> DataFrame:
     """Describe each consumption band's typical commune from prepared files; return the report.
 
     Writes the commune summary to ``OUT`` as Parquet. Each metric's extremes and cuts go to
     ``OUT-minmax`` and the report to ``OUT-final``, both as tab-separated text. Unusable lines go
-    to ``OUT-rejected``. With ``strict``, such a line fails the job before any report is replaced.
+    to ``OUT-rejected``. With ``strict``, such a line fails the job. The outputs appear together,
+    or not at all.
     """
-    ensure_checkpoint_dir(spark)
-    cuts_dir, final_dir = f"{output_prefix}-minmax", f"{output_prefix}-final"
-    quarantine_dir = f"{output_prefix}-rejected"
-    check_replaceable(spark, input_path, [output_prefix, cuts_dir, final_dir, quarantine_dir])
-
-    # The files are read once. The quarantine and the summary share a cache of the features.
-    lines = parse_lines(read_lines(spark, input_path, numbered=False), PREPARED_SCHEMA)
-    features = extract_features(lines, carry=["rejection"]).persist()
-    try:
-        accepted = set_rejected_aside(features, quarantine_dir, strict)
-        summary = summary_from_totals(commune_totals(accepted)).checkpoint()
-    finally:
-        features.unpersist()
-    cuts = rank_cuts(summary).checkpoint()
-    profiles = profile_bands(summary, cuts).checkpoint()
-
-    summary.write.mode("overwrite").parquet(output_prefix)
-    # The cuts and the report have at most four rows each, which make one file.
-    figures = F.concat(F.array("min_value", "max_value"), "cuts").cast("array<string>")
-    (
-        cuts.coalesce(1)
-        .sortWithinPartitions("metric")
-        .select(F.concat_ws("\t", "metric", figures))
-        .write.mode("overwrite")
-        .text(cuts_dir)
-    )
-    (
-        profiles.coalesce(1)
-        .sortWithinPartitions("position")
-        .select(F.concat_ws("\t", "conso_band", "report"))
-        .write.mode("overwrite")
-        .text(final_dir)
-    )
+    outputs = [output_prefix + suffix for suffix in ("", "-minmax", "-final", "-rejected")]
+    with published_together(spark, input_path, outputs) as staged:
+        summary_dir, cuts_dir, final_dir, quarantine_dir = staged
+
+        # The quarantine and the summary share a stored table of the features.
+        lines = parse_lines(read_lines(spark, input_path, input_format), PREPARED_SCHEMA)
+        features = lines.select("place", "rejection", "res_sites", *feature_columns())
+        accepted = set_rejected_aside(store_numbered(features), quarantine_dir, strict)
+        summary = summary_from_totals(commune_totals(accepted.where(F.col("res_sites") != 0)))
+        summary.write.parquet(summary_dir)
+        summary = spark.read.schema(summary.schema).parquet(summary_dir)
+        cuts = rank_cuts(summary).checkpoint()
+        profiles = profile_bands(summary, cuts).checkpoint()
+
+        # The cuts and the report have at most four rows each, which make one file.
+        figures = F.concat(F.array("min_value", "max_value"), "cuts").cast("array<string>")
+        (
+            cuts.coalesce(1)
+            .sortWithinPartitions("metric")
+            .select(F.concat_ws("\t", "metric", figures))
+            .write.text(cuts_dir)
+        )
+        (
+            profiles.coalesce(1)
+            .sortWithinPartitions("position")
+            .select(F.concat_ws("\t", "conso_band", "report"))
+            .write.text(final_dir)
+        )
     return profiles
 
 
 def consumption_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from the prepared files to the report on each consumption band's typical commune."""
     output_prefix = f"{new_work_dir(spark, 'consumption-analysis')}/conso-output"
-    return run_consumption_analysis(spark, f"{data_dir}/prepared_lines.parquet", output_prefix)
+    input_path = f"{data_dir}/prepared_lines.parquet"
+    return run_consumption_analysis(spark, input_path, output_prefix, input_format="parquet")
 
 
 def residential_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from wattlas.schema import (
     is_complete,
 )
 from wattlas.sources.delimited import CSV_OPTIONS, load_export
-from wattlas.sources.storage import check_replaceable, new_work_dir
+from wattlas.sources.storage import new_work_dir, published_together
 
 NUMERIC_COLUMNS = ["year", *MEASURES]
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
@@ -42,29 +42,21 @@ def describe_columns(rows: DataFrame) -> DataFrame:
     numbers = F.posexplode(F.array(*NUMERIC_COLUMNS)).alias("column", "value")
     values = rows.select(numbers).dropna()
 
-    # One valueless row per column keeps the columns that have no value at all.
-    columns = rows.sparkSession.range(len(NUMERIC_COLUMNS), numPartitions=1).toDF("column")
-    moments = (
-        values.unionByName(columns, allowMissingColumns=True)
-        .groupBy("column")
-        .agg(
-            F.count("value").alias("n"),
-            F.avg("value").alias("mean_value"),
-            F.stddev_samp("value").alias("std_value"),
-        )
-    )
-
     places = [p * (F.col("n") - 1) for p in QUARTILES.values()]
     positions = F.array(*[end for place in places for end in (F.floor(place), F.ceil(place))])
-    neighbours = values_at_positions(values, ["column"], positions).drop("n")
+    neighbours = values_at_positions(values, ["column"], positions, with_moments=True)
 
     quartiles = []
     for i, (name, place) in enumerate(zip(QUARTILES, places)):
         below, above = F.col("picked")[2 * i], F.col("picked")[2 * i + 1]
         quartiles.append((below + (place - F.floor(place)) * (above - below)).alias(name))
     column_name = F.lit(NUMERIC_COLUMNS)[F.col("column")].alias("column_name")
-    return moments.join(neighbours, "column", "left").select(
-        column_name, "n", "mean_value", "std_value", "min_value", *quartiles, "max_value"
+    # The outer join keeps the columns that have no value at all.
+    columns = rows.sparkSession.range(len(NUMERIC_COLUMNS), numPartitions=1).toDF("column")
+    return (
+        columns.join(neighbours, "column", "left")
+        .select(column_name, "n", "mean_value", "std_value", "min_value", *quartiles, "max_value")
+        .fillna({"n": 0})
     )
 
 
@@ -163,40 +155,43 @@ def build_overview(raw: DataFrame, audited: DataFrame, columns: DataFrame) -> Da
     return reduce(DataFrame.unionByName, labelled)
 
 
-def run_exploration(spark: SparkSession, export_path: str, output_dir: str) -> DataFrame:
+def run_exploration(
+    spark: SparkSession, export_path: str, output_dir: str, input_format: str = "text"
+) -> DataFrame:
     """Profile, clean and audit export files, and return an overview by ``section`` and ``item``.
 
     Writes the typed rows (``raw``), the ``statistics`` of the numeric columns, the filled counts
     of all ``columns``, the ``clean`` folder, its ``zero_shares`` rows, the ``rejected`` lines and
     the ``overview``.
     """
-    outputs = ["raw", "statistics", "columns", "clean", "zero_shares", "rejected", "overview"]
-    check_replaceable(spark, export_path, [f"{output_dir}/{name}" for name in outputs])
+    names = ["raw", "statistics", "columns", "clean", "zero_shares", "rejected", "overview"]
+    outputs = [f"{output_dir}/{name}" for name in names]
+    with published_together(spark, export_path, outputs) as staged:
+        folders = dict(zip(names, staged))
 
-    # The text is parsed once. Every later pass reads only the Parquet columns that it needs.
-    parsed = load_export(spark, export_path, f"{output_dir}/rejected")
-    parsed.write.mode("overwrite").parquet(f"{output_dir}/raw")
-    raw = spark.read.schema(EXPORT_SCHEMA).parquet(f"{output_dir}/raw")
+        # The text is parsed once. Every later pass reads only the Parquet columns that it needs.
+        parsed = load_export(spark, export_path, folders["rejected"], input_format)
+        parsed.write.parquet(folders["raw"])
+        raw = spark.read.schema(EXPORT_SCHEMA).parquet(folders["raw"])
 
-    describe_columns(raw).write.mode("overwrite").parquet(f"{output_dir}/statistics")
-    profile_columns(raw).write.mode("overwrite").parquet(f"{output_dir}/columns")
+        describe_columns(raw).write.parquet(folders["statistics"])
+        profile_columns(raw).write.parquet(folders["columns"])
 
-    clean = raw.select(*FIELDS).dropna()
-    clean.write.mode("overwrite").options(**CSV_OPTIONS).csv(f"{output_dir}/clean")
+        clean = raw.select(*FIELDS).dropna()
+        clean.write.options(**CSV_OPTIONS).csv(folders["clean"])
 
-    audited = clean.withColumn("total_residences", share_total(BUILT_SHARES))
-    is_zero = F.col("total_residences") == 0
-    audited.where(is_zero).write.mode("overwrite").parquet(f"{output_dir}/zero_shares")
+        audited = clean.withColumn("total_residences", share_total(BUILT_SHARES))
+        audited.where(F.col("total_residences") == 0).write.parquet(folders["zero_shares"])
 
-    overview = build_overview(raw, audited, spark.read.parquet(f"{output_dir}/columns"))
-    overview.write.mode("overwrite").parquet(f"{output_dir}/overview")
+        overview = build_overview(raw, audited, spark.read.parquet(folders["columns"]))
+        overview.write.parquet(folders["overview"])
     return spark.read.schema(overview.schema).parquet(f"{output_dir}/overview")
 
 
 def explore_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explore the raw export: row counts, gaps, years, share totals and sector means."""
     output_dir = new_work_dir(spark, "exploration")
-    return run_exploration(spark, f"{data_dir}/export_lines.parquet", output_dir)
+    return run_exploration(spark, f"{data_dir}/export_lines.parquet", output_dir, "parquet")
 
 
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattlas.schema import FIELDS, PREPARED_SCHEMA, PUBLISHED_AVERAGES, SECTOR_LABELS, SECTORS
-from wattlas.sources.delimited import parse_lines, read_lines, set_rejected_aside
-from wattlas.sources.storage import check_replaceable, ensure_checkpoint_dir, new_work_dir
+from wattlas.sources.delimited import parse_lines, read_lines, set_rejected_aside, store_numbered
+from wattlas.sources.storage import new_work_dir, published_together
 
 AVERAGE_COLUMNS = [f"{prefix}_avg_mwh" for prefix in SECTORS]
 
@@ -82,49 +82,47 @@ def counts_text(counts: Column) -> Column:
 
 
 def run_sector_analysis(
-    spark: SparkSession, input_path: str, output_prefix: str, strict: bool = False
+    spark: SparkSession,
+    input_path: str,
+    output_prefix: str,
+    strict: bool = False,
+    input_format: str = "text",
 ) -> DataFrame:
     """Find each sector's leading department in prepared files, and return the report.
 
     Writes each department's six counts to ``OUT`` and the report to ``OUT-final``, both as
     tab-separated text in byte order. Unusable lines go to ``OUT-rejected``. With ``strict``, such
-    a line fails the job before any report is replaced.
+    a line fails the job. The outputs appear together, or not at all.
     """
-    ensure_checkpoint_dir(spark)
-    final_dir, quarantine_dir = f"{output_prefix}-final", f"{output_prefix}-rejected"
-    check_replaceable(spark, input_path, [output_prefix, final_dir, quarantine_dir])
-
-    # The files are read once. The quarantine and the counts share a cache of a few bytes per line.
-    lines = parse_lines(read_lines(spark, input_path, numbered=False), PREPARED_SCHEMA)
-    labelled = with_dominant_sector(lines).select("rejection", "department", "sector_ord").persist()
-    try:
-        accepted = set_rejected_aside(labelled, quarantine_dir, strict)
+    outputs = [output_prefix, f"{output_prefix}-final", f"{output_prefix}-rejected"]
+    with published_together(spark, input_path, outputs) as (counts_dir, final_dir, quarantine_dir):
+        # The quarantine and the counts share a stored table of a few bytes per line.
+        lines = parse_lines(read_lines(spark, input_path, input_format), PREPARED_SCHEMA)
+        votes = with_dominant_sector(lines).select("place", "rejection", "department", "sector_ord")
+        accepted = set_rejected_aside(store_numbered(votes), quarantine_dir, strict)
         standings = sector_standings(accepted, ["department"]).checkpoint()
-    finally:
-        labelled.unpersist()
-    leaders = leading_departments(standings).checkpoint()
-
-    (
-        standings.orderBy("department")
-        .select(F.concat_ws("\t", "department", counts_text(F.col("counts"))))
-        .write.mode("overwrite")
-        .text(output_prefix)
-    )
-    # The report has at most six lines, which make one file.
-    (
-        leaders.coalesce(1)
-        .sortWithinPartitions("position")
-        .select(F.concat_ws("\t", "sector", "report"))
-        .write.mode("overwrite")
-        .text(final_dir)
-    )
+        leaders = leading_departments(standings).checkpoint()
+
+        (
+            standings.orderBy("department")
+            .select(F.concat_ws("\t", "department", counts_text(F.col("counts"))))
+            .write.text(counts_dir)
+        )
+        # The report has at most six lines, which make one file.
+        (
+            leaders.coalesce(1)
+            .sortWithinPartitions("position")
+            .select(F.concat_ws("\t", "sector", "report"))
+            .write.text(final_dir)
+        )
     return leaders
 
 
 def sector_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from the prepared files to the report that names each sector's leading department."""
     output_prefix = f"{new_work_dir(spark, 'sector-analysis')}/sector-output"
-    return run_sector_analysis(spark, f"{data_dir}/prepared_lines.parquet", output_prefix)
+    input_path = f"{data_dir}/prepared_lines.parquet"
+    return run_sector_analysis(spark, input_path, output_prefix, input_format="parquet")
 
 
 def sector_averages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,28 +11,37 @@ from wattlas.operators.bands import run_consumption_analysis
 from wattlas.operators.sectors import run_sector_analysis
 from wattlas.schema import GEO_COLUMNS, PREPARED_SCHEMA
 from wattlas.sources.delimited import CSV_OPTIONS, load_export
-from wattlas.sources.storage import check_replaceable, finished_versions, new_work_dir
+from wattlas.sources.storage import finished_versions, new_work_dir, published_together
 
 STAGES = ["clean", "sector", "conso"]
 
 
-def run_preparation(spark: SparkSession, export_path: str, output_dir: str) -> DataFrame:
+def run_preparation(
+    spark: SparkSession,
+    export_path: str,
+    output_dir: str,
+    input_format: str = "text",
+    same_header: bool = False,
+) -> DataFrame:
     """Turn export files into the headerless folder ``clean``, and return it as read back.
 
     Geometry is dropped before the incomplete rows, so a missing outline costs no row. Lines that
-    cannot be read go to ``rejected``.
+    cannot be read go to ``rejected``. With ``same_header``, files whose headers differ are refused.
     """
-    clean_dir, quarantine_dir = f"{output_dir}/clean", f"{output_dir}/rejected"
-    check_replaceable(spark, export_path, [clean_dir, quarantine_dir])
-
-    raw = load_export(spark, export_path, quarantine_dir)
-    clean = raw.drop("file_name", *GEO_COLUMNS).dropna()
-    clean.write.mode("overwrite").options(**CSV_OPTIONS).csv(clean_dir)
-    return spark.read.schema(PREPARED_SCHEMA).options(**CSV_OPTIONS).csv(clean_dir)
+    outputs = [f"{output_dir}/clean", f"{output_dir}/rejected"]
+    with published_together(spark, export_path, outputs) as (clean_dir, quarantine_dir):
+        raw = load_export(spark, export_path, quarantine_dir, input_format, same_header)
+        raw.drop("file_name", *GEO_COLUMNS).dropna().write.options(**CSV_OPTIONS).csv(clean_dir)
+    return spark.read.schema(PREPARED_SCHEMA).options(**CSV_OPTIONS).csv(f"{output_dir}/clean")
 
 
 def run_all(
-    spark: SparkSession, export_path: str, output_root: str, fresh: bool = False
+    spark: SparkSession,
+    export_path: str,
+    output_root: str,
+    fresh: bool = False,
+    input_format: str = "text",
+    same_header: bool = False,
 ) -> DataFrame:
     """Clean export files and run both analyses under one root; return both final reports.
 
@@ -40,8 +49,8 @@ def run_all(
     the latest run was stopped and the input is still the same, this one goes on from there,
     unless ``fresh`` is set. Otherwise all stages run and replace the earlier outputs.
 
-    A failed stage fails the run. Spark shows the files of a folder only once all are written, and
-    the analyses work out all their results before they replace the first of them.
+    A failed stage fails the run. Each stage publishes all its outputs together once they are
+    written, so a failure leaves those of its last good run in place.
     """
     files = spark.read.format("binaryFile").load(export_path, recursiveFileLookup=True)
     file_hash = F.xxhash64("path", "length", "modificationTime")
@@ -63,7 +72,7 @@ def run_all(
         if number in finished:
             continue
         if stage == "clean":
-            run_preparation(spark, export_path, output_root)
+            run_preparation(spark, export_path, output_root, input_format, same_header)
         elif stage == "sector":
             run_sector_analysis(spark, clean_dir, f"{output_root}/sector-output", strict=True)
         else:
@@ -112,19 +121,20 @@ def read_final_reports(spark: SparkSession, output_root: str) -> DataFrame:
 def prepare_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the raw export into the clean folder that both analyses read, and return its rows."""
     output_dir = new_work_dir(spark, "preparation")
-    return run_preparation(spark, f"{data_dir}/export_lines.parquet", output_dir)
+    return run_preparation(spark, f"{data_dir}/export_lines.parquet", output_dir, "parquet")
 
 
 def run_all_analyses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from the raw export to both final reports."""
-    return run_all(spark, f"{data_dir}/export_lines.parquet", new_work_dir(spark, "all-analyses"))
+    output_root = new_work_dir(spark, "all-analyses")
+    return run_all(spark, f"{data_dir}/export_lines.parquet", output_root, input_format="parquet")
 
 
 def write_result_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all five result tables of the prepared files, and count the entries found in each."""
     input_path, root = f"{data_dir}/prepared_lines.parquet", new_work_dir(spark, "result-tables")
-    run_sector_analysis(spark, input_path, f"{root}/sector-output")
-    run_consumption_analysis(spark, input_path, f"{root}/conso-output")
+    run_sector_analysis(spark, input_path, f"{root}/sector-output", input_format="parquet")
+    run_consumption_analysis(spark, input_path, f"{root}/conso-output", input_format="parquet")
 
     entries = spark.read.parquet(f"{root}/conso-output").select(
         F.lit("conso-output").alias("result_table"), F.count("*").alias("entries")

@@ -2,7 +2,8 @@
 
 A table is a series of folders ``version=N``. A load writes the next one and never touches the
 earlier ones, so readers always see a whole table, and a stopped load can simply be run again.
-The large tables are partitioned by year, and a version holds only the years that it changed.
+A version of a large table holds only the rows that it changed, and readers lay these over the last
+snapshot. Files are sorted by commune, so a small load also reads little of what is stored.
 
 Of the revisions of one commune and year, that with the greatest ``published_at``, and then
 ``revision_id``, decides. The order in which they arrive never matters.
@@ -12,11 +13,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wattlas.functions.exact_sums import exact_sum
 from wattlas.functions.ranking import MAX_BROADCAST_ROWS, with_running_count
+from wattlas.functions.skew import join_hot_keys
 from wattlas.operators.bands import commune_totals, extract_features, rank_cuts, summary_from_totals
 from wattlas.operators.sectors import sector_standings, with_dominant_sector
 from wattlas.schema import (
     FIELDS,
+    MAX_YEARS,
     MEASURES,
     PREPARED_SCHEMA,
     SECTOR_LABELS,
@@ -31,8 +35,14 @@ from wattlas.sources.storage import (
 )
 
 KEY = ["commune_code", "year"]
+HISTORY_KEY = [*KEY, "revision_id"]
 REVISION_COLUMNS = ["revision_id", "published_at", "withdrawn"]
 
+# After this many versions a table is written out whole again, which keeps its reads short.
+SNAPSHOT_EVERY = 50
+# Up to this many communes are looked up by a filter that reaches Parquet, and more by a join.
+MAX_LISTED_COMMUNES = 200
+
 # A withdrawn key keeps its row, so that an older revision that arrives late cannot revive it.
 CURRENT_SCHEMA = (
     StructType(list(PREPARED_SCHEMA))
@@ -49,6 +59,11 @@ HISTORY_SCHEMA = (
     .add("valid_to", "timestamp")
     .add("changed_columns", "string")
 )
+VOTES_SCHEMA = (
+    "commune_code string, year int, department string, sector_ord int, "
+    "revision_id long, published_at timestamp, withdrawn boolean, "
+    "replaced struct<department: string, sector_ord: int>"
+)
 COUNTS_SCHEMA = "department string, sector_ord int, n bigint"
 CUTS_SCHEMA = (
     "loaded_year int, metric string, communes bigint, min_value double, max_value double, "
@@ -56,20 +71,73 @@ CUTS_SCHEMA = (
 )
 
 
-def read_version(
-    spark: SparkSession, table_dir: str, schema: StructType, version: int | None = None
+def live_folders(spark: SparkSession, table_dir: str) -> list[str]:
+    """List the folders that make up a table: its last whole copy, then each later version.
+
+    No reader that starts from now on needs any other version or snapshot, so a retention job may
+    remove those.
+    """
+    snapshots = finished_versions(spark, table_dir, "snapshot")[-1:]
+    later = [n for n in finished_versions(spark, table_dir) if n > max(snapshots, default=-1)]
+    return [
+        *[f"{table_dir}/snapshot={number}" for number in snapshots],
+        *[f"{table_dir}/version={number}" for number in later],
+    ]
+
+
+def read_table(
+    spark: SparkSession, table_dir: str, schema: StructType | str, key: list[str] = KEY
 ) -> DataFrame:
-    """Read a year-partitioned table as of a version, by default the latest finished one."""
-    newest_copy = {}
-    for number in finished_versions(spark, table_dir):
-        if version is None or number <= version:
-            for path in glob_paths(spark, f"{table_dir}/version={number}/year=*"):
-                newest_copy[path.rpartition("=")[2]] = path
-    if not newest_copy:
-        # The limit tells the optimiser that the table is empty, so that joins with it vanish.
-        return spark.createDataFrame([], schema).limit(0)
-    reader = spark.read.schema(schema).option("basePath", table_dir)
-    return reader.parquet(*newest_copy.values()).select(*schema.fieldNames())
+    """Read a stored table: for each ``key``, the row of the latest version that has one."""
+    folders = live_folders(spark, table_dir)
+    whole = spark.read.schema(schema).parquet(*folders[:1])
+    if len(folders) < 2:
+        return whole
+
+    changes = spark.read.schema(schema).option("basePath", table_dir).parquet(*folders[1:])
+    changed_keys = changes.select(*key)
+    if changes.count() <= MAX_BROADCAST_ROWS:
+        changed_keys = F.broadcast(changed_keys)
+    newest_first = Window.partitionBy(*key).orderBy(F.desc("version"))
+    return (
+        changes.withColumn("rank", F.row_number().over(newest_first))
+        .where(F.col("rank") == 1)
+        .select(*whole.columns)
+        .unionByName(whole.join(changed_keys, key, "left_anti"))
+    )
+
+
+def add_version(changes: DataFrame, table_dir: str, key: list[str] = KEY) -> None:
+    """Store changed rows as the next version of a table, unless there are none.
+
+    A snapshot that is due is written first. So a snapshot never covers the latest version, whose
+    changes a stopped load may still have to read.
+    """
+    spark = changes.sparkSession
+    ensure_checkpoint_dir(spark)
+    changes = changes.checkpoint()
+    if changes.isEmpty():
+        return
+
+    folders = live_folders(spark, table_dir)
+    latest = int(folders[-1].rpartition("=")[2]) if folders else 0
+    if len(folders) > SNAPSHOT_EVERY:
+        table = read_table(spark, table_dir, changes.schema, key).sortWithinPartitions(*key)
+        table.write.mode("overwrite").parquet(f"{table_dir}/snapshot={latest}")
+    changes = changes.sortWithinPartitions(*key)
+    changes.write.mode("overwrite").parquet(f"{table_dir}/version={latest + 1}")
+
+
+def rows_of_communes(stored: DataFrame, load: DataFrame) -> DataFrame:
+    """Narrow a stored table down to the communes of a load, if these are few enough to list.
+
+    The list reaches the scan, which then skips all other pages of the sorted files. A larger load
+    needs most pages anyway and gets the whole table.
+    """
+    codes = load.select("commune_code").distinct().take(MAX_LISTED_COMMUNES + 1)
+    if len(codes) > MAX_LISTED_COMMUNES:
+        return stored
+    return stored.where(F.col("commune_code").isin([code for (code,) in codes]))
 
 
 def base_rows(export: DataFrame) -> DataFrame:
@@ -91,43 +159,21 @@ def base_rows(export: DataFrame) -> DataFrame:
     )
 
 
-def apply_revisions(revisions: DataFrame, table_dir: str) -> None:
-    """Write the next version of a table with the revisions that are newer than its rows.
+def deciding_revisions(revisions: DataFrame, stored: DataFrame) -> DataFrame:
+    """Keep each key's newest revision if it is newer than the stored row, which is ``replaced``.
 
-    ``revisions`` has the columns of the table and no null key. If none of them is news, nothing
-    is written.
+    ``revisions`` has the columns of the table and no null key.
     """
-    spark = revisions.sparkSession
-    ensure_checkpoint_dir(spark)
-    stored = read_version(spark, table_dir, revisions.schema)
-
-    precedence = F.struct("published_at", "revision_id")
     newest_first = Window.partitionBy(*KEY).orderBy(F.desc("published_at"), F.desc("revision_id"))
-    revised_before = stored.where(F.col("revision_id").isNotNull())
-    changes = (
+    replaced = rows_of_communes(stored, revisions).select(*KEY, F.struct("*").alias("replaced"))
+    stored_precedence = F.struct("replaced.published_at", "replaced.revision_id")
+    is_newer = F.struct("published_at", "revision_id") > stored_precedence
+    return (
         revisions.withColumn("rank", F.row_number().over(newest_first))
         .where(F.col("rank") == 1)
-        .join(revised_before.select(*KEY, precedence.alias("stored")), KEY, "left")
-        .where(F.col("stored").isNull() | (precedence > F.col("stored")))
-        .select(*revisions.columns)
-        .checkpoint()
-    )
-    changes_per_year = dict(changes.groupBy("year").count().collect())
-    if not changes_per_year:
-        return
-
-    changed_keys = changes.select(*KEY)
-    if sum(changes_per_year.values()) <= MAX_BROADCAST_ROWS:
-        changed_keys = F.broadcast(changed_keys)
-    version = max(finished_versions(spark, table_dir), default=0) + 1
-    (
-        stored.where(F.col("year").isin(list(changes_per_year)))
-        .join(changed_keys, KEY, "left_anti")
-        .unionByName(changes)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy("year")
-        .parquet(f"{table_dir}/version={version}")
+        .join(replaced, KEY, "left")
+        .where(F.col("replaced.revision_id").isNull() | is_newer)
+        .select(*revisions.columns, "replaced")
     )
 
 
@@ -142,13 +188,8 @@ def load_revisions(export: DataFrame, revisions: DataFrame, table_dir: str) -> D
     has_no_key = F.col("commune_code").isNull() | F.col("year").isNull()
     if not finished_versions(spark, table_dir):
         export.where(has_no_key).write.mode("overwrite").parquet(f"{aside_dir}/rows")
-        (
-            base_rows(export)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "static")
-            .partitionBy("year")
-            .parquet(f"{table_dir}/version=0")
-        )
+        base = base_rows(export).sortWithinPartitions(*KEY)
+        base.write.mode("overwrite").parquet(f"{table_dir}/version=0")
 
     unplaced = revisions.where(has_no_key).distinct()
     if glob_paths(spark, f"{aside_dir}/revisions"):
@@ -157,9 +198,11 @@ def load_revisions(export: DataFrame, revisions: DataFrame, table_dir: str) -> D
     unplaced.write.mode("append").parquet(f"{aside_dir}/revisions")
 
     keyed = revisions.where(~has_no_key).replace(float("nan"), None)
-    apply_revisions(keyed.select(*FIELDS, *REVISION_COLUMNS), table_dir)
+    stored = read_table(spark, table_dir, CURRENT_SCHEMA).select(*KEY, *REVISION_COLUMNS)
+    changes = deciding_revisions(keyed.select(*FIELDS, *REVISION_COLUMNS), stored)
+    add_version(changes.drop("replaced"), table_dir)
 
-    table = read_version(spark, table_dir, CURRENT_SCHEMA)
+    table = read_table(spark, table_dir, CURRENT_SCHEMA)
     return table.where(~F.col("withdrawn")).select(*FIELDS, "revision_id")
 
 
@@ -167,34 +210,28 @@ def load_history(revisions: DataFrame, table_dir: str) -> DataFrame:
     """Add a load of revisions to the history of every commune and year, and return the history.
 
     A late revision can fall between stored versions, so all versions of the revised keys are
-    numbered and compared anew. Revisions that are already stored change nothing.
+    numbered and compared anew. Only the rows that then differ from the stored ones are written, so
+    revisions that are already stored change nothing.
     """
     spark = revisions.sparkSession
     ensure_checkpoint_dir(spark)
-    stored = read_version(spark, table_dir, HISTORY_SCHEMA)
-    # Deliveries with one revision_id are copies, so whole rows can be compared.
-    new = (
+    arrived = (
         revisions.dropna(subset=KEY)
         .replace(float("nan"), None)
         .select(*FIELDS, "revision_id", F.col("published_at").alias("valid_from"), "withdrawn")
-        .distinct()
-        .join(stored, "revision_id", "left_anti")
-        .checkpoint()
     )
-    years = [row.year for row in new.select("year").distinct().collect()]
-    if not years:
-        return stored
-
-    stored = stored.where(F.col("year").isin(years))
-    revised_keys = new.select(*KEY).distinct().checkpoint()
-    versions = stored.join(revised_keys, KEY, "left_semi").select(*new.columns).unionByName(new)
+    stored = rows_of_communes(read_table(spark, table_dir, HISTORY_SCHEMA, HISTORY_KEY), arrived)
+    revised = arrived.select(*KEY).distinct().checkpoint()
+    stored = join_hot_keys(stored, revised, KEY, ["revision_id"], "left_semi", revised.count())
+    # Deliveries with one revision_id are copies, so whole rows can be compared.
+    versions = stored.select(*arrived.columns).union(arrived).distinct()
 
     # One key may have most of the revisions, so lag and lead over the key are out of the question.
     # Once the versions are numbered, neighbours are found by joins that spread evenly.
     number = F.col("version_no")
     numbered = (
         with_running_count(versions, KEY, ["valid_from", "revision_id"])
-        .select(*new.columns, (F.col("n_before") + 1).cast("int").alias("version_no"))
+        .select(*arrived.columns, (F.col("n_before") + 1).cast("int").alias("version_no"))
         .checkpoint()
     )
     previous = numbered.select(
@@ -217,19 +254,13 @@ def load_history(revisions: DataFrame, table_dir: str) -> DataFrame:
         numbered.join(previous, [*KEY, "version_no"], "left")
         .join(following, [*KEY, "version_no"], "left")
         .withColumn("changed_columns", F.when(comparable, F.array_join(changed, ",")))
-        .select(*stored.columns)
+        .select(*HISTORY_SCHEMA.fieldNames())
     )
 
-    version = max(finished_versions(spark, table_dir), default=0) + 1
-    (
-        stored.join(revised_keys, KEY, "left_anti")
-        .unionByName(rebuilt)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy("year")
-        .parquet(f"{table_dir}/version={version}")
-    )
-    return read_version(spark, table_dir, HISTORY_SCHEMA)
+    state = F.struct("revision_id", "version_no", "valid_to", "changed_columns").alias("state")
+    changes = rebuilt.select("*", state).join(stored.select(state), "state", "left_anti")
+    add_version(changes.drop("state"), table_dir, HISTORY_KEY)
+    return read_table(spark, table_dir, HISTORY_SCHEMA, HISTORY_KEY)
 
 
 def sector_votes(rows: DataFrame) -> DataFrame:
@@ -246,51 +277,43 @@ def sector_votes(rows: DataFrame) -> DataFrame:
 def load_sector_counts(export: DataFrame, revisions: DataFrame, store_dir: str) -> DataFrame:
     """Update the stored sector counts with a load of revisions, and compare them with the base.
 
-    The table ``votes`` remembers what each commune and year counts for. For each of its versions
-    there is one of ``counts``, made by taking back the replaced votes and adding the new ones.
+    The table ``votes`` remembers what each commune and year counts for, and what it counted for
+    before. For each of its versions there is one of ``counts``, made from that version's rows
+    alone, by taking back the replaced votes and adding the new ones.
     """
     spark = export.sparkSession
     votes_dir, counts_dir = f"{store_dir}/votes", f"{store_dir}/counts"
     if not finished_versions(spark, votes_dir):
-        (
-            sector_votes(base_rows(export))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "static")
-            .partitionBy("year")
-            .parquet(f"{votes_dir}/version=0")
-        )
-    new_votes = sector_votes(revisions.dropna(subset=KEY))
-    apply_revisions(new_votes, votes_dir)
+        base = sector_votes(base_rows(export)).sortWithinPartitions(*KEY)
+        base.write.mode("overwrite").parquet(f"{votes_dir}/version=0")
+
+    stored = read_table(spark, votes_dir, VOTES_SCHEMA).drop("replaced")
+    changes = deciding_revisions(sector_votes(revisions.dropna(subset=KEY)), stored)
+    replaced_vote = F.struct("replaced.department", "replaced.sector_ord")
+    add_version(changes.withColumn("replaced", replaced_vote), votes_dir)
 
     # This also catches up if an earlier load was stopped between the two tables.
     counted = finished_versions(spark, counts_dir)
     versions = finished_versions(spark, votes_dir)
-    for version in (number for number in versions if number not in counted):
-        after = read_version(spark, votes_dir, new_votes.schema, version)
-        if version == 0:
-            terms = after.select("department", "sector_ord", F.lit(1).alias("n"))
-        else:
-            before = read_version(spark, votes_dir, new_votes.schema, version - 1)
-            added = after.dropna(subset=["revision_id"]).join(before, "revision_id", "left_anti")
-            replaced = before.join(added, KEY, "left_semi")
-            terms = (
-                spark.read.schema(COUNTS_SCHEMA)
-                .parquet(f"{counts_dir}/version={version - 1}")
-                .union(added.select("department", "sector_ord", F.lit(1)))
-                .union(replaced.select("department", "sector_ord", F.lit(-1)))
-            )
+    for version in (number for number in versions if number > max(counted, default=-1)):
+        votes = spark.read.schema(VOTES_SCHEMA).parquet(f"{votes_dir}/version={version}")
         (
-            terms.where(F.col("sector_ord").isNotNull())
+            spark.read.schema(COUNTS_SCHEMA)
+            .parquet(*[f"{counts_dir}/version={number}" for number in counted[-1:]])
+            .union(votes.select("department", "sector_ord", F.lit(1)))
+            .union(votes.select("replaced.*", F.lit(-1)))
+            .where(F.col("sector_ord").isNotNull())
             .groupBy("department", "sector_ord")
             .agg(F.sum("n").alias("n"))
             .where(F.col("n") > 0)
             .write.mode("overwrite")
             .parquet(f"{counts_dir}/version={version}")
         )
+        counted.append(version)
 
     return compare_counts(
         spark.read.schema(COUNTS_SCHEMA).parquet(f"{counts_dir}/version=0"),
-        spark.read.schema(COUNTS_SCHEMA).parquet(f"{counts_dir}/version={versions[-1]}"),
+        spark.read.schema(COUNTS_SCHEMA).parquet(f"{counts_dir}/version={counted[-1]}"),
     )
 
 
@@ -317,31 +340,44 @@ def load_years(rows: DataFrame, store_dir: str) -> DataFrame:
     """Fold each new year of ``rows`` into the stored commune summary; return the cuts of all loads.
 
     The summary is stored as mergeable totals, so a load reads one year of rows and never the
-    earlier ones. A year is loaded once its cuts are stored, and is skipped from then on.
+    earlier ones. A year is loaded once its cuts are stored, together with a fingerprint of its
+    rows. If it comes again with the same rows it is skipped. Any other rows of that year or of an
+    earlier one would change cuts that are already published, so they are refused.
     """
     spark = rows.sparkSession
     totals_dir, cuts_dir = f"{store_dir}/summary", f"{store_dir}/cuts"
     loaded = finished_versions(spark, cuts_dir, "loaded_year")
+    stored_cuts = spark.read.schema(f"{CUTS_SCHEMA}, fingerprint long").option("basePath", cuts_dir)
 
-    # One pass sorts the new rows into their years, instead of one scan of the source per year.
-    features = extract_features(rows.where(~F.col("year").isin(loaded)).dropna(subset=FIELDS))
-    yearly = commune_totals(features, within=["year"])
+    # One pass sorts the rows into their years, instead of one scan of the source per year.
+    yearly = commune_totals(extract_features(rows.dropna(subset=FIELDS)), within=["year"])
     staging_dir = new_work_dir(spark, "yearly-totals")
     yearly.write.partitionBy("year").parquet(staging_dir)
-    years = sorted(int(p.rpartition("=")[2]) for p in glob_paths(spark, f"{staging_dir}/year=*"))
-    if years and loaded and years[0] < loaded[-1]:
-        raise ValueError(f"Cannot load {years[0]} after {loaded[-1]}; start a new store for it.")
-
-    reader = spark.read.schema(yearly.drop("year").schema)
-    for year in years:
+    yearly = spark.read.schema(yearly.schema).parquet(staging_dir)
+    fingerprints = dict(yearly.groupBy("year").agg(F.bit_xor(F.xxhash64("*"))).take(MAX_YEARS + 1))
+    if len(fingerprints) > MAX_YEARS:
+        raise ValueError(f"The rows have more than {MAX_YEARS} different years.")
+
+    if loaded:
+        earlier = stored_cuts.parquet(*[f"{cuts_dir}/loaded_year={year}" for year in loaded])
+        known = dict(earlier.select("loaded_year", "fingerprint").collect())
+        for year, fingerprint in sorted(fingerprints.items()):
+            if year <= loaded[-1] and fingerprint != known.get(year):
+                raise ValueError(
+                    f"Cannot load {year} after {loaded[-1]}: its rows are not those in the store. "
+                    "Load all years into a new one."
+                )
+
+    for year in sorted(fingerprints.keys() - loaded):
         summary_so_far = [f"{totals_dir}/loaded_year={last}" for last in loaded[-1:]]
+        reader = spark.read.schema(yearly.drop("year").schema)
+        totals = reader.parquet(*summary_so_far, f"{staging_dir}/year={year}")
+        n_limbs = totals.agg(F.max(F.size("conso_sum.high"))).first()[0]
         (
-            reader.parquet(*summary_so_far, f"{staging_dir}/year={year}")
-            .groupBy("commune_code")
+            totals.groupBy("commune_code")
             .agg(
                 F.sum("n_rows").alias("n_rows"),
-                F.sum("exact_sum").alias("exact_sum"),
-                F.sum("oversize_sum").alias("oversize_sum"),
+                exact_sum(F.col("conso_sum"), n_limbs).alias("conso_sum"),
                 F.max("latest").alias("latest"),
             )
             .write.mode("overwrite")
@@ -350,6 +386,7 @@ def load_years(rows: DataFrame, store_dir: str) -> DataFrame:
         (
             rank_cuts(summary_from_totals(reader.parquet(f"{totals_dir}/loaded_year={year}")))
             .withColumns({f"cut{i + 1}": F.get("cuts", i) for i in range(3)})
+            .withColumn("fingerprint", F.lit(fingerprints[year]).cast("long"))
             .drop("cuts")
             .write.mode("overwrite")
             .parquet(f"{cuts_dir}/loaded_year={year}")
@@ -358,7 +395,16 @@ def load_years(rows: DataFrame, store_dir: str) -> DataFrame:
 
     if not loaded:
         return spark.createDataFrame([], CUTS_SCHEMA)
-    return spark.read.parquet(cuts_dir).to(StructType.fromDDL(CUTS_SCHEMA))
+    return stored_cuts.parquet(cuts_dir).to(StructType.fromDDL(CUTS_SCHEMA))
+
+
+def read_yearly_summary(spark: SparkSession, store_dir: str, year: int | None = None) -> DataFrame:
+    """Read the commune summary as it stood after a year's load, by default after the latest."""
+    loaded = finished_versions(spark, f"{store_dir}/cuts", "loaded_year")
+    year = max(loaded, default=None) if year is None else year
+    if year not in loaded:
+        raise ValueError(f"The store {store_dir} holds only the years {loaded}.")
+    return summary_from_totals(spark.read.parquet(f"{store_dir}/summary/loaded_year={year}"))
 
 
 def merge_revisions(spark: SparkSession, data_dir: str) -> DataFrame:

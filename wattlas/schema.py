@@ -126,6 +126,9 @@ SECTOR_LABELS = list(SECTORS.values())
 # Sectors whose MWh per site is published; the others only have sites and a total.
 PUBLISHED_AVERAGES = ["res", "pro"]
 
+# Jobs that list the distinct years refuse a table with more than this, whose years cannot be real.
+MAX_YEARS = 10_000
+
 
 def is_complete() -> Column:
     """Tell whether ``dropna(subset=FIELDS)`` keeps the row, for jobs that need the others too."""

@@ -2,11 +2,15 @@
 
 *Export* files have a header line and 43 fields, of which any may be missing. *Prepared* files
 have no header and 41 fields, of which none may be. Both arrive either as a folder of text files
-or as a ``*.parquet`` table of lines (``file_name``, ``line_no``, ``line_text``).
+or as a Parquet table of lines (``file_name``, ``line_no``, ``line_text``), and the caller says
+which with ``input_format``.
 
 Spark's CSV reader cannot be the gatekeeper: it skips empty lines, closes cut-off quotes and takes
 ``Inf`` or ``1d`` for numbers. So lines are read as text and checked first. Accepted lines go to
 ``from_csv``, and rejected ones go to a quarantine folder with the reason.
+
+The input is read once: a job parses it, stores the columns that it needs, and numbers the lines
+from the stored table.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -21,7 +25,7 @@ from wattlas.schema import (
     PREPARED_SCHEMA,
     TEXT_FIELDS,
 )
-from wattlas.sources.storage import ensure_checkpoint_dir, new_work_dir
+from wattlas.sources.storage import folder_depth, new_work_dir
 
 # Inner quotes are doubled, nothing else is an escape, and spaces around a text belong to it.
 CSV_OPTIONS = {
@@ -57,59 +61,74 @@ PLAIN_PREPARED_LINE = (
 # 100 TB of text make about 800,000 splits of 128 MB.
 MAX_BROADCAST_SPLITS = 2_000_000
 
+INPUT_FORMATS = ["text", "parquet"]
+# The magic number of a Parquet file, and the byte that always follows it.
+PARQUET_START = "PAR1\x15"
+
 
 class RejectedLineError(ValueError):
     """A strict load met a line that it cannot use."""
 
 
-def read_lines(spark: SparkSession, path: str, numbered: bool = True) -> DataFrame:
-    """Read a table of lines or a folder of files as ``file_name``, ``line_no``, ``line_text``."""
-    if path.endswith(".parquet"):
-        return spark.read.schema(LINE_SCHEMA).parquet(path)
+def read_lines(spark: SparkSession, path: str, input_format: str = "text") -> DataFrame:
+    """Read a folder of files or a table of lines as each line's ``place`` and ``line_text``."""
+    if input_format not in INPUT_FORMATS:
+        raise ValueError(f"The input format must be one of {INPUT_FORMATS}, not {input_format!r}.")
+    if input_format == "parquet":
+        lines = spark.read.schema(LINE_SCHEMA).parquet(path)
+        return lines.select(F.struct("file_name", "line_no").alias("place"), "line_text")
     text = spark.read.text(path, recursiveFileLookup=True).select("value", "_metadata")
-    return place_lines(text, numbered)
+    return place_lines(text, path)
 
 
-def place_lines(text: DataFrame, numbered: bool = True) -> DataFrame:
-    """Give the lines of a text scan (``value``, ``_metadata``) their file name and number in it.
+def place_lines(text: DataFrame, path: str) -> DataFrame:
+    """Give the lines of a text scan of ``path`` (``value``, ``_metadata``) their ``place``.
 
-    Large files stay split across tasks. Row ids are consecutive within a split, so one counting
-    pass tells how far the ids of each split are from its line numbers. Without ``numbered``, that
-    pass is saved and ``line_no`` is null.
+    A file is named by its path below the input folder. A task cannot know the line numbers of its
+    split, so the place holds the split and a row id, which ``store_numbered`` turns into one.
     """
-    # Spark reports file names URI-encoded, where a plus sign stands for itself.
-    encoded_name = F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))
-    lines = text.select(
-        F.url_decode(encoded_name).alias("file_name"),
-        F.col("value").alias("line_text"),
-        "_metadata.file_path",
-        "_metadata.file_block_start",
+    folder = rf"\A[^/]*(?://[^/]*)?+(?:/[^/]+){{{folder_depth(text.sparkSession, path)}}}/"
+    # Spark reports paths URI-encoded, where a plus sign stands for itself.
+    encoded_path = F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))
+    place = F.struct(
+        F.url_decode(F.regexp_replace(encoded_path, folder, "")).alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.monotonically_increasing_id().alias("row_id"),
     )
-    if not numbered:
-        return lines.select("file_name", F.lit(None).cast("long").alias("line_no"), "line_text")
-
-    spark = text.sparkSession
-    ensure_checkpoint_dir(spark)
-    # By default the size of a split follows the number of live cores. Both passes must cut the
-    # files alike, even if executors come or go in between.
-    if spark.conf.get("spark.sql.files.minPartitionNum", None) is None:
-        spark.conf.set("spark.sql.files.minPartitionNum", spark.sparkContext.defaultParallelism)
-
-    lines = lines.withColumn("row_id", F.monotonically_increasing_id())
-    split = ["file_path", "file_block_start"]
-    in_file = Window.partitionBy("file_path").orderBy("file_block_start")
+    refusal = F.raise_error(F.format_string("%s is Parquet, not text.", "_metadata.file_path"))
+    line = F.when(F.col("value").startswith(PARQUET_START), refusal).otherwise(F.col("value"))
+    return text.select(place.alias("place"), line.alias("line_text"))
+
+
+def store_numbered(lines: DataFrame) -> DataFrame:
+    """Store rows in a work folder; return them with ``file_name`` and ``line_no`` for ``place``.
+
+    Large files stay split across tasks. Row ids are consecutive within a split, so counting the
+    stored places tells how far the ids of each split are from its line numbers. No line may have
+    been filtered out before.
+    """
+    spark = lines.sparkSession
+    work_dir = new_work_dir(spark, "lines")
+    columns = [name for name in lines.columns if name != "place"]
+    flat = lines.select("place.*", *columns)
+    flat.write.parquet(work_dir)
+    stored = spark.read.schema(flat.schema).parquet(work_dir)
+    if "line_no" in stored.columns:
+        return stored
+
+    split = ["file_name", "split_start"]
+    in_file = Window.partitionBy("file_name").orderBy("split_start")
     first_line_no = F.sum("n_lines").over(in_file) - F.col("n_lines") + 1
     shifts = (
-        lines.groupBy(*split)
+        stored.groupBy(*split)
         .agg(F.count("*").alias("n_lines"), F.min("row_id").alias("first_id"))
         .select(*split, (first_line_no - F.col("first_id")).alias("shift"))
         .checkpoint()
     )
     if shifts.count() <= MAX_BROADCAST_SPLITS:
         shifts = F.broadcast(shifts)
-    return lines.join(shifts, split).select(
-        "file_name", (F.col("row_id") + F.col("shift")).alias("line_no"), "line_text"
-    )
+    line_no = (F.col("row_id") + F.col("shift")).alias("line_no")
+    return stored.join(shifts, split).select("file_name", line_no, *columns)
 
 
 def split_fields(line: Column) -> Column:
@@ -164,23 +183,23 @@ def line_fault(schema: StructType) -> Column:
 def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """Give each line's place and either its typed fields or its ``rejection``.
 
-    A rejection is a struct of the line's place, the reason and the unchanged text.
+    A rejection is a struct of the reason, the column at fault and the unchanged text.
     """
     is_accepted = F.col("reason").isNull()
-    details = F.struct("file_name", "line_no", "reason", "column_name", "line_text")
+    details = F.struct("reason", "column_name", "line_text")
     rejection = F.when(~is_accepted, details).alias("rejection")
     record = F.from_csv(F.when(is_accepted, F.col("line_text")), schema.simpleString(), CSV_OPTIONS)
     # Generators keep Catalyst from copying the check and the parser into later filters.
     checked = lines.select("*", F.inline(F.array(line_fault(schema))))
-    return checked.select("file_name", "line_no", rejection, F.inline(F.array(record)))
+    return checked.select("place", rejection, F.inline(F.array(record)))
 
 
 def set_rejected_aside(parsed: DataFrame, quarantine_dir: str, strict: bool = False) -> DataFrame:
-    """Write the rejections among parsed lines to a quarantine folder, and return the other rows.
+    """Write the rejections among numbered lines to a quarantine folder; return the other rows.
 
     With ``strict``, any rejection is an error, raised after the quarantine has been written.
     """
-    rejected = parsed.where(F.col("rejection").isNotNull()).select("rejection.*")
+    rejected = parsed.dropna(subset="rejection").select("file_name", "line_no", "rejection.*")
     rejected.write.mode("overwrite").parquet(quarantine_dir)
     if strict and (line := parsed.sparkSession.read.parquet(quarantine_dir).first()):
         raise RejectedLineError(
@@ -189,23 +208,50 @@ def set_rejected_aside(parsed: DataFrame, quarantine_dir: str, strict: bool = Fa
     return parsed.where(F.col("rejection").isNull()).drop("rejection", "line_no")
 
 
-def load_export(spark: SparkSession, export_path: str, quarantine_dir: str) -> DataFrame:
-    """Return the typed rows of export files, NaN as null, and write the rejected lines aside."""
-    data_lines = read_lines(spark, export_path).where(F.col("line_no") > 1)
-    rows = set_rejected_aside(parse_lines(data_lines, EXPORT_SCHEMA), quarantine_dir)
+def load_export(
+    spark: SparkSession,
+    export_path: str,
+    quarantine_dir: str,
+    input_format: str = "text",
+    same_header: bool = False,
+) -> DataFrame:
+    """Return the typed rows of export files, NaN as null, and write the rejected lines aside.
+
+    Fields are taken by position. With ``same_header``, files whose headers differ are an error.
+    """
+    lines = read_lines(spark, export_path, input_format)
+    parsed = store_numbered(parse_lines(lines, EXPORT_SCHEMA))
+    if same_header:
+        # A header is no valid line, so its text is kept in its rejection.
+        header = F.ltrim("rejection.line_text", F.lit("\ufeff"))
+        variants = parsed.where(F.col("line_no") == 1).groupBy(header).agg(F.min("file_name"))
+        if len(names := sorted(name for _, name in variants.take(2))) > 1:
+            raise ValueError(f"The headers of {names[0]} and {names[1]} differ.")
+    rows = set_rejected_aside(parsed.where(F.col("line_no") > 1), quarantine_dir)
     return rows.withColumns({name: F.nanvl(name, F.lit(None)) for name in MEASURES})
 
 
 def list_rejected_lines(
-    spark: SparkSession, export_path: str, prepared_path: str, quarantine_dir: str
+    spark: SparkSession,
+    export_path: str,
+    prepared_path: str,
+    quarantine_dir: str,
+    input_format: str = "text",
 ) -> DataFrame:
     """Write the lines of both deliveries that cannot be loaded to a new folder; return them."""
-    export = parse_lines(read_lines(spark, export_path).where(F.col("line_no") > 1), EXPORT_SCHEMA)
-    prepared = parse_lines(read_lines(spark, prepared_path), PREPARED_SCHEMA)
+    export, prepared = (
+        store_numbered(parse_lines(lines, schema).select("place", "rejection"))
+        for lines, schema in [
+            (read_lines(spark, export_path, input_format), EXPORT_SCHEMA),
+            (read_lines(spark, prepared_path, input_format), PREPARED_SCHEMA),
+        ]
+    )
     rejected = (
-        export.select(F.lit("export").alias("source"), "rejection.*")
-        .unionByName(prepared.select(F.lit("prepared").alias("source"), "rejection.*"))
-        .where(F.col("reason").isNotNull())
+        export.where(F.col("line_no") > 1)
+        .withColumn("source", F.lit("export"))
+        .unionByName(prepared.withColumn("source", F.lit("prepared")))
+        .dropna(subset="rejection")
+        .select("source", "file_name", "line_no", "rejection.*")
     )
     rejected.write.parquet(quarantine_dir)
     return spark.read.schema(rejected.schema).parquet(quarantine_dir)
@@ -214,7 +260,7 @@ def list_rejected_lines(
 def scan_raw_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the export into typed rows, keeping missing values and geometry."""
     quarantine_dir = new_work_dir(spark, "rejected-export")
-    return load_export(spark, f"{data_dir}/export_lines.parquet", quarantine_dir)
+    return load_export(spark, f"{data_dir}/export_lines.parquet", quarantine_dir, "parquet")
 
 
 def scan_clean_csv(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
@@ -222,9 +268,9 @@ def scan_clean_csv(spark: SparkSession, data_dir: str, *, strict: bool = False)
 
     Unusable lines are set aside. With ``strict``, any such line fails the load.
     """
-    lines = read_lines(spark, f"{data_dir}/prepared_lines.parquet")
-    quarantine_dir = new_work_dir(spark, "rejected-prepared")
-    return set_rejected_aside(parse_lines(lines, PREPARED_SCHEMA), quarantine_dir, strict)
+    lines = read_lines(spark, f"{data_dir}/prepared_lines.parquet", "parquet")
+    parsed = store_numbered(parse_lines(lines, PREPARED_SCHEMA))
+    return set_rejected_aside(parsed, new_work_dir(spark, "rejected-prepared"), strict)
 
 
 def validate_input_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -234,16 +280,17 @@ def validate_input_lines(spark: SparkSession, data_dir: str) -> DataFrame:
         f"{data_dir}/export_lines.parquet",
         f"{data_dir}/prepared_lines.parquet",
         new_work_dir(spark, "rejected-lines"),
+        "parquet",
     )
 
 
-def infer_export_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+def infer_types(spark: SparkSession, export_path: str, input_format: str = "text") -> DataFrame:
     """Infer each export column's type from all its values, and count what spoils it.
 
     ``n_text`` shows stray words in numeric columns, and ``n_zero_led`` the codes that a numeric
     type would damage. Whole numbers with gaps are inferred as double, as pandas would load them.
     """
-    lines = read_lines(spark, f"{data_dir}/export_lines.parquet")
+    lines = store_numbered(read_lines(spark, export_path, input_format))
     names = EXPORT_SCHEMA.fieldNames()
     line, text = F.col("line_text"), F.col("text")
     values = (
@@ -284,3 +331,8 @@ def infer_export_schema(spark: SparkSession, data_dir: str) -> DataFrame:
         *[f"n_{name}" for name in kinds],
         "n_zero_led",
     )
+
+
+def infer_export_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Infer the type of each column of the export, and show which ones stray text spoils."""
+    return infer_types(spark, f"{data_dir}/export_lines.parquet", "parquet")

@@ -5,10 +5,12 @@ any executor. Stored tables are never changed in place. Each change is written t
 folder, which counts only once Spark has put its ``_SUCCESS`` marker there.
 """
 
+import posixpath
 import re
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -59,6 +61,16 @@ def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [match.getPath().toString() for match in _glob(spark, pattern)]
 
 
+def folder_depth(spark: SparkSession, pattern: str) -> int:
+    """Count the levels of the deepest folder that holds every file that a path or a glob names."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    path = files.makeQualified(path)
+    while path.depth() > 0 and not files.isDirectory(path):
+        path = path.getParent()
+    return path.depth()
+
+
 def finished_versions(spark: SparkSession, table_dir: str, name: str = "version") -> list[int]:
     """Return every N, ascending, for which ``table_dir/name=N`` was written completely."""
     if not spark._jsc.hadoopConfiguration().getBoolean(MARKERS_ENABLED, True):
@@ -70,7 +82,7 @@ def finished_versions(spark: SparkSession, table_dir: str, name: str = "version"
 def check_replaceable(spark: SparkSession, input_path: str, output_dirs: list[str]) -> None:
     """Refuse an output folder that holds the input, or anything but an earlier run's part files.
 
-    Overwriting empties a folder, so a mistyped path could otherwise destroy other data.
+    A mistyped path could otherwise push other data out of its place.
     """
     for output_dir in output_dirs:
         literal = re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", output_dir)
@@ -81,3 +93,35 @@ def check_replaceable(spark: SparkSession, input_path: str, output_dirs: list[st
             written_by_spark = _glob(spark, f"{literal}/{{part-*,_SUCCESS,_temporary,.*.crc}}")
             if match.isFile() or len(_glob(spark, f"{literal}/*")) > len(written_by_spark):
                 raise ValueError(f"The output {output_dir} would replace files that no job wrote.")
+
+
+@contextmanager
+def published_together(
+    spark: SparkSession, input_path: str, output_dirs: list[str]
+) -> Iterator[list[str]]:
+    """Give a job a staging folder for each of its outputs, and move them all in once it succeeds.
+
+    The earlier outputs first move to ``_replaced``, beside them, where they stay. Only then do
+    the new ones move in, so a reader never finds an empty folder or the results of two runs side
+    by side. If a move fails, those before it are undone.
+    """
+    check_replaceable(spark, input_path, output_dirs)
+    run = uuid.uuid4().hex
+    places = [posixpath.split(output_dir.rstrip("/")) for output_dir in output_dirs]
+    staged, replaced = (
+        [posixpath.join(parent, area, run, name) for parent, name in places]
+        for area in ("_staging", "_replaced")
+    )
+    yield staged
+
+    as_path = spark._jvm.org.apache.hadoop.fs.Path
+    files = as_path(output_dirs[0]).getFileSystem(spark._jsc.hadoopConfiguration())
+    moves = [move for move in zip(output_dirs, replaced) if files.exists(as_path(move[0]))]
+    moves += zip(staged, output_dirs)
+    with ExitStack() as undo:
+        for source, target in moves:
+            files.mkdirs(as_path(target).getParent())
+            if not files.rename(as_path(source), as_path(target)):
+                raise OSError(f"Cannot move {source} to {target}.")
+            undo.callback(files.rename, as_path(target), as_path(source))
+        undo.pop_all()

@@ -1,6 +1,6 @@
 """Clean export files and keep the sector standings current, as the files arrive.
 
-The input is a folder of text files or a ``*.parquet`` table of lines. By default a stream takes in
+The input is a folder of text files or a Parquet table of lines. By default a stream takes in
 what has arrived and stops; with ``interval``, such as ``"5 minutes"``, it keeps running. Started
 again on the same output folder, it goes on where it was. A batch that is run again after a failure
 writes to the same ``batch=N`` folders, so nothing is lost or counted twice.
@@ -12,7 +12,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wattlas.operators.sectors import sector_standings, with_dominant_sector
 from wattlas.schema import EXPORT_SCHEMA, FIELDS, GEO_COLUMNS, LINE_SCHEMA, PREPARED_SCHEMA
-from wattlas.sources.delimited import CSV_OPTIONS, parse_lines, place_lines, set_rejected_aside
+from wattlas.sources.delimited import (
+    CSV_OPTIONS,
+    parse_lines,
+    place_lines,
+    set_rejected_aside,
+    store_numbered,
+)
 from wattlas.sources.storage import finished_versions, new_work_dir
 
 # A backlog is worked off in batches of this size, which is also the most that a failure costs.
@@ -28,20 +34,25 @@ LEDGER_FIGURES = [
 
 
 def start_preparation(
-    spark: SparkSession, export_path: str, output_dir: str, interval: str | None = None
+    spark: SparkSession,
+    export_path: str,
+    output_dir: str,
+    interval: str | None = None,
+    input_format: str = "text",
 ) -> StreamingQuery:
     """Append arriving export lines to ``clean`` or ``rejected``, and count them in ``ledger``."""
     source = spark.readStream.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
-    is_table = export_path.endswith(".parquet")
+    is_table = input_format == "parquet"
     if is_table:
-        arrivals = source.schema(LINE_SCHEMA).parquet(export_path)
+        table = source.schema(LINE_SCHEMA).parquet(export_path)
+        arrivals = table.select(F.struct("file_name", "line_no").alias("place"), "line_text")
     else:
         arrivals = source.text(export_path, recursiveFileLookup=True).select("value", "_metadata")
 
     def clean_batch(batch: DataFrame, batch_id: int) -> None:
-        lines = batch if is_table else place_lines(batch)
+        lines = batch if is_table else place_lines(batch, export_path)
         # Headers are parsed too, so that a file without data still gets its entry in the ledger.
-        parsed = parse_lines(lines, EXPORT_SCHEMA).drop(*GEO_COLUMNS).persist()
+        parsed = store_numbered(parse_lines(lines, EXPORT_SCHEMA).drop(*GEO_COLUMNS))
         is_data, is_rejected = F.col("line_no") > 1, F.col("rejection").isNotNull()
         quarantine_dir = f"{output_dir}/rejected/batch={batch_id}"
         clean = set_rejected_aside(parsed.where(is_data), quarantine_dir).dropna(subset=FIELDS)
@@ -68,7 +79,6 @@ def start_preparation(
             .write.mode("overwrite")
             .parquet(f"{output_dir}/ledger/batch={batch_id}")
         )
-        parsed.unpersist()
 
     return (
         arrivals.writeStream.foreachBatch(clean_batch)
@@ -79,7 +89,11 @@ def start_preparation(
 
 
 def start_sector_standings(
-    spark: SparkSession, input_path: str, output_dir: str, interval: str | None = None
+    spark: SparkSession,
+    input_path: str,
+    output_dir: str,
+    interval: str | None = None,
+    input_format: str = "text",
 ) -> StreamingQuery:
     """Count arriving prepared lines into ``standings``, and append unusable ones to ``rejected``.
 
@@ -87,19 +101,20 @@ def start_sector_standings(
     highest ``batch=N`` is current, and a line of an old year counts however late it comes.
     """
     source = spark.readStream.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
-    is_table = input_path.endswith(".parquet")
+    is_table = input_format == "parquet"
     if is_table:
-        arrivals = source.schema(LINE_SCHEMA).parquet(input_path)
+        table = source.schema(LINE_SCHEMA).parquet(input_path)
+        arrivals = table.select(F.struct("file_name", "line_no").alias("place"), "line_text")
     else:
         arrivals = source.text(input_path, recursiveFileLookup=True).select("value", "_metadata")
 
     def count_batch(batch: DataFrame, batch_id: int) -> None:
-        lines = batch if is_table else place_lines(batch, numbered=False)
+        lines = batch if is_table else place_lines(batch, input_path)
         labelled = with_dominant_sector(parse_lines(lines, PREPARED_SCHEMA))
-        labelled = labelled.select("rejection", "department", "sector_ord").persist()
+        labelled = store_numbered(labelled.select("place", "rejection", "department", "sector_ord"))
         accepted = set_rejected_aside(labelled, f"{output_dir}/rejected/batch={batch_id}")
 
-        counts = accepted.withColumn("n", F.lit(1))
+        counts = accepted.select("department", "sector_ord", F.lit(1).alias("n"))
         if batch_id > 0:
             so_far = spark.read.parquet(f"{output_dir}/standings/batch={batch_id - 1}")
             counts = counts.union(so_far.select("department", F.posexplode("counts")))
@@ -111,7 +126,6 @@ def start_sector_standings(
             .write.mode("overwrite")
             .parquet(f"{output_dir}/standings/batch={batch_id}")
         )
-        labelled.unpersist()
 
     return (
         arrivals.writeStream.foreachBatch(count_batch)
@@ -125,7 +139,8 @@ def stream_prepare_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the export as a stream, and account for every line of every file."""
     output_dir = new_work_dir(spark, "stream-preparation")
     # As a glob, the path can be streamed whether the table is a folder or a single file.
-    start_preparation(spark, f"{data_dir}/{{export_lines}}.parquet", output_dir).awaitTermination()
+    export_path = f"{data_dir}/{{export_lines}}.parquet"
+    start_preparation(spark, export_path, output_dir, input_format="parquet").awaitTermination()
     ledger = spark.read.parquet(f"{output_dir}/ledger")
     return ledger.groupBy("file_name").agg(*[F.sum(name).alias(name) for name in LEDGER_FIGURES])
 
@@ -134,7 +149,7 @@ def stream_sector_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the prepared lines, and give each department's winning sector and the leaders."""
     output_dir = new_work_dir(spark, "stream-standings")
     input_path = f"{data_dir}/{{prepared_lines}}.parquet"
-    start_sector_standings(spark, input_path, output_dir).awaitTermination()
+    start_sector_standings(spark, input_path, output_dir, input_format="parquet").awaitTermination()
     last_batch = finished_versions(spark, f"{output_dir}/standings", "batch")[-1]
     standings = spark.read.parquet(f"{output_dir}/standings/batch={last_batch}")
     return standings.select("department", "n_rows", "sector", "n", "is_leader")

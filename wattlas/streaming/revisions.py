@@ -4,14 +4,15 @@ By default a stream takes in what has arrived and stops; with ``interval``, such
 ``"5 minutes"``, it keeps running. Started again on the same store, it goes on where it was.
 
 Revisions can be weeks late and can come twice, and all of them must count exactly once. So no
-stream has a watermark. Their state holds only narrow keys; on a cluster it belongs in RocksDB
-(``spark.sql.streaming.stateStore.providerClass``).
+stream has a watermark, and none keeps state in the executors. The revisions seen so far lie on
+shared storage by week of publication, and a batch reads and writes only its own weeks.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wattlas.functions.skew import join_hot_keys
 from wattlas.operators.bands import (
     METRIC_BANDS,
     band_of,
@@ -21,9 +22,14 @@ from wattlas.operators.bands import (
     summarise_communes,
     summary_from_totals,
 )
-from wattlas.plans.stored_tables import KEY, base_rows
+from wattlas.plans.stored_tables import KEY, REVISION_COLUMNS, base_rows, rows_of_communes
 from wattlas.schema import FIELDS, REVISION_SCHEMA, is_complete
-from wattlas.sources.storage import finished_versions, glob_paths, new_work_dir
+from wattlas.sources.storage import (
+    ensure_checkpoint_dir,
+    finished_versions,
+    glob_paths,
+    new_work_dir,
+)
 
 # A backlog is worked off in batches of this size, which is also the most that a failure costs.
 MAX_BATCH_BYTES = 64 * 1024**3
@@ -31,9 +37,13 @@ MAX_BATCH_BYTES = 64 * 1024**3
 # The export is stored as the batch before the first one of the stream.
 BASE_BATCH = -1
 SNAPSHOT_EVERY = 100
-SALTS = 1024
 LATE_AFTER_HOURS = 24
 
+# Weeks are numbered from the first Monday of 1970 in UTC. A null time gets a number of its own.
+FIRST_MONDAY_SECONDS = 4 * 24 * 3600
+WEEK_SECONDS = 7 * 24 * 3600
+NO_WEEK = -(2**31)
+
 
 def since_snapshot(log_dir: str, batch_id: int) -> list[str]:
     """List the folders that make up a log as of a batch: its last snapshot and the later ones."""
@@ -49,7 +59,8 @@ def start_commune_summary(
     Two logs grow by one ``batch=N`` folder per batch. ``years`` holds the features of each commune
     and year, so that a commune can fall back on an earlier year. ``summary`` holds a new row for
     each commune that the batch touched, or an empty one if it is gone. What a batch writes is thus
-    in proportion to the batch. Every hundredth batch writes a snapshot, which keeps reads short.
+    in proportion to the batch. The years are sorted by commune, so a small batch reads only the
+    pages of its own communes. Every hundredth batch writes a snapshot, which keeps the logs short.
     """
     spark = export.sparkSession
     years_dir, summary_dir = f"{store_dir}/years", f"{store_dir}/summary"
@@ -59,6 +70,7 @@ def start_commune_summary(
     base = extract_features(base_rows(export).dropna(subset=FIELDS), carry=precedence)
     years_log = spark.read.schema(base.schema)
     if not finished_versions(spark, summary_dir, "batch"):
+        base = base.sortWithinPartitions(*KEY)
         base.write.mode("overwrite").parquet(f"{years_dir}/batch={BASE_BATCH}")
         totals = commune_totals(years_log.parquet(f"{years_dir}/batch={BASE_BATCH}"))
         summary = summary_from_totals(totals)
@@ -78,6 +90,7 @@ def start_commune_summary(
             versions.withColumn("rank", F.row_number().over(newest_first))
             .where(F.col("rank") == 1)
             .drop("rank")
+            .sortWithinPartitions(*KEY)
             .write.mode("overwrite")
             .parquet(f"{years_dir}/batch={batch_id}")
         )
@@ -85,7 +98,7 @@ def start_commune_summary(
         logged = years_log.parquet(f"{years_dir}/batch={batch_id}")
         touched = logged.select("commune_code").distinct()
         current = (
-            years_log.parquet(*since_snapshot(years_dir, batch_id))
+            rows_of_communes(years_log.parquet(*since_snapshot(years_dir, batch_id)), touched)
             .join(touched, "commune_code", "left_semi")
             .withColumn("rank", F.row_number().over(newest_first))
             .where((F.col("rank") == 1) & F.col("conso").isNotNull())
@@ -121,6 +134,37 @@ def read_commune_summary(spark: SparkSession, store_dir: str) -> DataFrame:
     )
 
 
+def first_deliveries(batch: DataFrame, batch_id: int, seen_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Record a batch's new revisions; return them and the earlier ones of the same weeks.
+
+    All deliveries of a revision have the same ``published_at``, however late they come. So they
+    fall into one ``week``, and only that week's folder has to be searched for an earlier one. A
+    batch that is run again ignores and replaces what it had recorded.
+    """
+    spark = batch.sparkSession
+    ensure_checkpoint_dir(spark)
+    week = F.floor((F.unix_seconds("published_at") - FIRST_MONDAY_SECONDS) / WEEK_SECONDS)
+    arrived = batch.withColumn("week", F.coalesce(week, F.lit(NO_WEEK))).distinct().checkpoint()
+
+    own_weeks = {f"week={week}" for (week,) in arrived.select("week").distinct().collect()}
+    folders = [p for p in glob_paths(spark, f"{seen_dir}/*") if p.rpartition("/")[2] in own_weeks]
+    earlier = arrived.limit(0)
+    if folders:
+        recorded = spark.read.schema(arrived.schema).option("basePath", seen_dir).parquet(*folders)
+        earlier = recorded.where(F.col("batch") < batch_id)
+
+    new = arrived.join(earlier, "revision_id", "left_anti").checkpoint()
+    (
+        new.withColumn("batch", F.lit(batch_id))
+        .hint("rebalance", "week")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("week", "batch")
+        .parquet(seen_dir)
+    )
+    return new, earlier
+
+
 def start_band_alerts(
     export: DataFrame, feed_path: str, store_dir: str, interval: str | None = None
 ) -> StreamingQuery:
@@ -132,7 +176,7 @@ def start_band_alerts(
     cuts_dir, communes_dir = f"{store_dir}/cuts", f"{store_dir}/communes"
     if not glob_paths(spark, f"{cuts_dir}/_SUCCESS"):
         summary = summarise_communes(export.dropna(subset=FIELDS)).select("commune_code", "conso")
-        summary.write.mode("overwrite").parquet(communes_dir)
+        summary.sortWithinPartitions("commune_code").write.mode("overwrite").parquet(communes_dir)
         quartiles = rank_cuts(spark.read.parquet(communes_dir), {"conso": METRIC_BANDS["conso"]})
         quartiles.write.mode("overwrite").parquet(cuts_dir)
 
@@ -143,19 +187,16 @@ def start_band_alerts(
     )
 
     def append_alerts(batch: DataFrame, batch_id: int) -> None:
-        # A stateful stream runs without adaptive execution, so a hot commune is split by a salt.
-        salted_key = ["commune_code", "salt"]
-        revisions = batch.withColumn("salt", F.pmod(F.hash("revision_id"), SALTS)).persist()
-        bands = revisions.select(*salted_key).distinct().join(stored_bands, "commune_code")
+        new, _ = first_deliveries(batch, batch_id, f"{store_dir}/seen")
+        bands = rows_of_communes(stored_bands, new)
         (
-            revisions.join(bands, salted_key, "left")
+            join_hot_keys(new, bands, ["commune_code"], ["revision_id"], "left")
             .select("revision_id", *KEY, "published_at", "res_avg_mwh", "stored_ord")
             .withColumn("new_ord", band_of(F.col("res_avg_mwh"), cuts))
             .where(~F.equal_null("stored_ord", "new_ord"))
             .write.mode("overwrite")
             .parquet(f"{store_dir}/alerts/batch={batch_id}")
         )
-        revisions.unpersist()
 
     return (
         spark.readStream.schema(REVISION_SCHEMA)
@@ -164,7 +205,6 @@ def start_band_alerts(
         .dropna(subset=["commune_code", "res_sites", "res_avg_mwh"])
         .where(~F.col("withdrawn") & (F.col("res_sites") != 0))
         .select("revision_id", *KEY, "published_at", "res_avg_mwh")
-        .dropDuplicates(["revision_id"])
         .writeStream.foreachBatch(append_alerts)
         .option("checkpointLocation", f"{store_dir}/checkpoint")
         .trigger(processingTime=interval, availableNow=None if interval else True)
@@ -175,51 +215,61 @@ def start_band_alerts(
 def start_revision_activity(
     spark: SparkSession, feed_path: str, store_dir: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Count revisions per week of publication and department; see the highest ``weekly/batch=N``.
+    """Count revisions per week of publication and department; see ``read_revision_activity``.
 
-    A streaming aggregate cannot count distinct values, and a set per group would be unbounded.
-    Instead, a second branch lets each commune through once per group, and those rows are counted.
+    A batch writes to ``weekly`` only what it adds to its own weeks. A commune adds to a week and
+    department the first time that it is seen there, so the distinct counts add up as well.
     """
-    # Windows count from the epoch, a Thursday in UTC, whatever the session's time zone.
-    week = F.window("published_at", "7 days", startTime="4 days")
-    feed = (
-        spark.readStream.schema(REVISION_SCHEMA)
-        .option("maxBytesPerTrigger", MAX_BATCH_BYTES)
-        .parquet(feed_path)
-        .withColumn("week_start", week["start"])
-    )
-
-    group = ["week_start", "department"]
     delay = F.unix_micros("received_at") - F.unix_micros("published_at")
-    is_late = delay > LATE_AFTER_HOURS * 3600 * 10**6
-    revisions = feed.select(
-        *group, "revision_id", "withdrawn", "received_at", is_late.alias("is_late")
-    ).dropDuplicates(["revision_id"])
-    first_sightings = feed.select(*group, "commune_code").distinct()
-    weekly = (
-        revisions.unionByName(first_sightings, allowMissingColumns=True)
-        .groupBy(*group)
-        .agg(
-            F.count("revision_id").alias("revisions"),
-            F.count_if("withdrawn").alias("withdrawals"),
-            F.count_if("is_late").alias("late_revisions"),
-            F.count("commune_code").alias("communes"),
-            F.max("received_at").alias("last_received_at"),
-        )
-    )
+    # As a struct, the key also matches where the department is null.
+    sighting = F.struct("week", "department", "commune_code").alias("sighting")
 
-    def store_counts(counts: DataFrame, batch_id: int) -> None:
-        counts.write.mode("overwrite").parquet(f"{store_dir}/weekly/batch={batch_id}")
+    def count_batch(batch: DataFrame, batch_id: int) -> None:
+        new, earlier = first_deliveries(batch, batch_id, f"{store_dir}/seen")
+        sighted, sighted_before = (rows.select(sighting).distinct() for rows in (new, earlier))
+        first_sightings = sighted.join(sighted_before, "sighting", "left_anti")
+        (
+            new.drop("commune_code")
+            .unionByName(first_sightings.select("sighting.*"), allowMissingColumns=True)
+            .groupBy("week", "department")
+            .agg(
+                F.count("revision_id").alias("revisions"),
+                F.count_if("withdrawn").alias("withdrawals"),
+                F.count_if(delay > LATE_AFTER_HOURS * 3600 * 10**6).alias("late_revisions"),
+                F.count("commune_code").alias("communes"),
+                F.max("received_at").alias("last_received_at"),
+            )
+            .write.mode("overwrite")
+            .parquet(f"{store_dir}/weekly/batch={batch_id}")
+        )
 
     return (
-        weekly.writeStream.outputMode("complete")
-        .foreachBatch(store_counts)
+        spark.readStream.schema(REVISION_SCHEMA)
+        .option("maxBytesPerTrigger", MAX_BATCH_BYTES)
+        .parquet(feed_path)
+        .select(*REVISION_COLUMNS, "received_at", "department", "commune_code")
+        .writeStream.foreachBatch(count_batch)
         .option("checkpointLocation", f"{store_dir}/checkpoint")
         .trigger(processingTime=interval, availableNow=None if interval else True)
         .start()
     )
 
 
+def read_revision_activity(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Add up what all batches so far have counted, per week and department."""
+    week = F.nullif("week", F.lit(NO_WEEK))
+    week_start = F.timestamp_seconds(FIRST_MONDAY_SECONDS + week * WEEK_SECONDS)
+    counts = ["revisions", "withdrawals", "late_revisions", "communes"]
+    return (
+        spark.read.parquet(f"{store_dir}/weekly")
+        .groupBy(week_start.alias("week_start"), "department")
+        .agg(
+            *[F.sum(name).alias(name) for name in counts],
+            F.max("last_received_at").alias("last_received_at"),
+        )
+    )
+
+
 def stream_commune_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all revisions into the summary of the export, and return the final summary."""
     export = spark.read.parquet(f"{data_dir}/commune_year.parquet")
@@ -244,5 +294,4 @@ def stream_revision_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     feed_path = f"{data_dir}/{{commune_revisions}}.parquet"
     store_dir = new_work_dir(spark, "stream-activity")
     start_revision_activity(spark, feed_path, store_dir).awaitTermination()
-    last_batch = finished_versions(spark, f"{store_dir}/weekly", "batch")[-1]
-    return spark.read.parquet(f"{store_dir}/weekly/batch={last_batch}")
+    return read_revision_activity(spark, store_dir)
