@@ -1,5 +1,6 @@
 """Rules of the batch analyses on which the obvious Spark function would give another answer."""
 
+import itertools
 import math
 import random
 
@@ -104,6 +105,15 @@ def test_the_mean_consumption_is_exact_and_survives_an_absurd_figure(spark, tmp_
     assert dict(summary.select("commune_code", "conso").collect()) == {"A": 0.3 / 4, "B": 5e39}
 
 
+def test_the_mean_of_huge_figures_ignores_their_order(spark, tmp_path):
+    orders = enumerate(itertools.permutations([1e18, 1e35, -1e35]))
+    rows = [commune_row(str(i), res_avg_mwh=value) for i, values in orders for value in values]
+
+    summary = bands.commune_summary(spark, write_tables(tmp_path, commune_year=rows))
+
+    assert [row.conso for row in summary.collect()] == [1e18 / 3] * 6
+
+
 def test_share_totals_round_halves_to_even(spark, tmp_path):
     data_dir = communes_with(tmp_path, "built_pre1919_pct", [0.5, 98.5, 99.5, -0.5])
 
@@ -167,6 +177,16 @@ def test_many_communes_on_one_outline_are_counted_exactly(spark, tmp_path):
     assert_same_rows(result, run_definition("neighbour_consumption_gap", data_dir))
 
 
+@pytest.mark.parametrize("n", [2, 8, 9])
+def test_an_extreme_commune_does_not_spoil_the_mean_of_its_neighbours(spark, tmp_path, n):
+    rows = [commune_row(str(i), geo_shape=square(0, 0)) for i in range(n)]
+    rows[0]["res_avg_mwh"] = 1e17
+
+    result = geography.neighbour_consumption_gap(spark, write_tables(tmp_path, commune_year=rows))
+
+    assert min(result.collect()) == ("0", 1e17, n - 1, 5.0, 2e16)
+
+
 def test_a_long_winding_path_is_one_zone(spark, tmp_path):
     codes = [f"{i:05}" for i in random.Random(6).sample(range(400), 400)]
     rows = [commune_row(code, geo_shape=square(i + i // 300, 0)) for i, code in enumerate(codes)]

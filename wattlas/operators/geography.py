@@ -1,6 +1,6 @@
 """Communes as a graph: which ones border each other, and which ones were merged into which.
 
-The iterative jobs write each round to the work folder instead of checkpointing it. A checkpoint
+The merger chains write each round to the work folder instead of checkpointing it. A checkpoint
 inherits the size estimate of the join that made it, and these estimates square with every round.
 A written table has a real size, from which Spark can also tell whether to broadcast it.
 """
@@ -10,7 +10,9 @@ import itertools
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattlas.functions.ranking import MAX_BROADCAST_ROWS
+from wattlas.functions.exact_sums import as_double, exact_parts, exact_sum, limbs_needed
+from wattlas.functions.graph import connected_components
+from wattlas.functions.skew import join_hot_keys
 from wattlas.operators.bands import band_communes, summarise_communes
 from wattlas.schema import FIELDS
 from wattlas.sources.storage import ensure_checkpoint_dir, new_work_dir
@@ -19,8 +21,8 @@ SIDE = ["x1", "y1", "x2", "y2"]
 SHAPES_TYPE = "array<struct<type: string, coordinates: array<array<array<double>>>>>"
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# A real side has two communes. Above this many, its communes are counted without being paired.
-MAX_PAIRED_COMMUNES = 8
+# Means are added with this many decimals, which is more than a double of their size has.
+MEAN_DECIMALS = 18
 
 
 def outline_sides(rows: DataFrame, communes: DataFrame) -> DataFrame:
@@ -50,181 +52,111 @@ def outline_sides(rows: DataFrame, communes: DataFrame) -> DataFrame:
     )
 
 
+def shared_borders(sides: DataFrame) -> DataFrame:
+    """List the communes of each ``border``: all the sides that exactly the same communes share.
+
+    A border is its number of communes and two order-independent 64-bit hashes of their codes,
+    which identify the set without collecting it.
+    """
+    sides = sides.distinct().checkpoint()
+    border = F.struct(
+        F.count("*").alias("size"),
+        F.bit_xor(F.xxhash64(F.lit(1), "commune_code")).alias("first"),
+        F.bit_xor(F.xxhash64(F.lit(2), "commune_code")).alias("second"),
+    )
+    borders = sides.groupBy(*SIDE).agg(border.alias("border")).where(F.col("border.size") > 1)
+    return join_hot_keys(sides, borders, SIDE, ["commune_code"]).drop(*SIDE).distinct()
+
+
 def neighbour_consumption_gap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each commune's consumption with the mean of those that share a side with it."""
+    """Compare each commune's consumption with the mean of those that share a side with it.
+
+    If a million communes carry one placeholder outline, their pairs cannot be listed. So each
+    border is totalled once, and a commune takes the totals of its borders less its own figure.
+    The sums are exact, so that this subtraction loses nothing.
+
+    Two communes that meet on several borders count only on the largest. For that, a border is
+    totalled per set of ``larger`` borders that its communes also lie on. Only these sets are
+    paired, and real borders, which have two communes, never enter one.
+    """
     ensure_checkpoint_dir(spark)
     rows = spark.read.parquet(f"{data_dir}/commune_year.parquet")
     communes = summarise_communes(rows.dropna(subset=FIELDS)).select("commune_code", "conso")
     communes = communes.checkpoint()
-    sides = outline_sides(rows, communes).withColumn("salt", F.spark_partition_id()).checkpoint()
+    members = shared_borders(outline_sides(rows, communes)).checkpoint()
 
-    # A crowded side is marked once for each input partition that has it, which splits its rows.
     crowded = (
-        sides.groupBy(*SIDE)
-        .agg(F.count("*").alias("sharers"), F.collect_set("salt").alias("salts"))
-        .where(F.col("sharers") > MAX_PAIRED_COMMUNES)
-        .select(*SIDE, F.explode("salts").alias("salt"))
-        .withColumn("is_crowded", F.lit(True))
+        members.where(F.col("border.size") > 2)
+        .groupBy("commune_code")
+        .agg(F.sort_array(F.collect_list("border")).alias("crowded"))
         .checkpoint()
     )
-    n_marks = crowded.count()
-    marks = F.broadcast(crowded) if n_marks <= MAX_BROADCAST_ROWS else crowded
-    sides = sides.join(marks, [*SIDE, "salt"], "left")
-
-    sharer = F.struct(F.col("commune_code").alias("other_code"), F.col("conso").alias("conso_sum"))
-    neighbours = (
-        sides.where(F.col("is_crowded").isNull())
-        .groupBy(*SIDE)
-        .agg(F.collect_list(sharer).alias("sharers"))
-        .select(F.explode("sharers.other_code").alias("commune_code"), "sharers")
-        .select("commune_code", F.inline("sharers"))
-        .where(F.col("commune_code") != F.col("other_code"))
-        .distinct()
-        .withColumn("neighbours", F.lit(1))
-    )
-    if not crowded.isEmpty():
-        crowded_sides = sides.where(F.col("is_crowded")).select("commune_code", "conso", *SIDE)
-        neighbours = add_crowded_neighbours(neighbours, crowded_sides)
-
-    around = neighbours.groupBy("commune_code").agg(
-        F.sum("neighbours").alias("neighbours"),
-        (F.sum("conso_sum") / F.sum("neighbours")).alias("neighbour_conso"),
-    )
-    return (
-        communes.join(around, "commune_code", "left")
-        .fillna({"neighbours": 0})
-        .withColumn("conso_ratio", F.try_divide("conso", "neighbour_conso"))
-    )
-
-
-def add_crowded_neighbours(pairs: DataFrame, crowded_sides: DataFrame) -> DataFrame:
-    """Add the neighbours across crowded sides to ``pairs``, exactly but as one total per commune.
-
-    If a million communes carry one placeholder outline, their pairs cannot be listed. Communes
-    with the same set of crowded sides form a *crowd* and have the same neighbours there, so the
-    count and the sum are worked out once per crowd.
-    """
-    crowded_sides = crowded_sides.distinct().checkpoint()
-    # Two order-independent 64-bit hashes identify a set of sides without collecting it.
-    side_set = F.struct(
-        F.bit_xor(F.xxhash64(F.lit(1), *SIDE)).alias("first"),
-        F.bit_xor(F.xxhash64(F.lit(2), *SIDE)).alias("second"),
-    )
-    members = crowded_sides.groupBy("commune_code", "conso").agg(side_set.alias("crowd"))
-    members = members.checkpoint()
-    crowds = members.groupBy(F.col("crowd").alias("other_crowd")).agg(
-        F.count("*").alias("size"), F.sum("conso").alias("total")
+    larger = F.filter(F.coalesce("crowded", F.array()), lambda other: other > F.col("border"))
+    members = (
+        join_hot_keys(members, crowded, ["commune_code"], ["border"], "left", crowded.count())
+        .select("commune_code", "conso", "border", larger.alias("larger"))
+        .checkpoint()
     )
 
-    crowd_sides = crowded_sides.join(members, "commune_code").select("crowd", *SIDE).distinct()
-    touching = (
-        crowd_sides.join(crowd_sides.withColumnRenamed("crowd", "other_crowd"), SIDE)
-        .select("crowd", "other_crowd")
-        .distinct()
-        .checkpoint()
+    n_limbs = limbs_needed(communes, "conso")
+    own, minus_own = (exact_parts(s * F.col("conso"), n_limbs, MEAN_DECIMALS) for s in (1, -1))
+    count_and_total = F.sum("n").alias("n"), exact_sum(F.col("total"), n_limbs).alias("total")
+    parts = (
+        members.withColumns({"n": F.lit(1), "total": own})
+        .groupBy("border", "larger")
+        .agg(*count_and_total)
     )
     reach = (
-        touching.join(crowds, "other_crowd")
-        .groupBy("crowd")
-        .agg(F.sum("size").alias("size"), F.sum("total").alias("total"))
-        .checkpoint()
-    )
-    # A crowd touches itself, but a commune is not its own neighbour.
-    across_crowded = members.join(reach, "crowd").select(
+        parts.select("border", "larger")
+        .join(parts.withColumnRenamed("larger", "their_larger"), "border")
+        .where(~F.arrays_overlap("larger", "their_larger"))
+        .groupBy("border", "larger")
+        .agg(*count_and_total)
+    )
+    themselves = members.where(F.size("larger") == 0).select("commune_code", F.lit(-1), minus_own)
+    around = (
+        join_hot_keys(members, reach, ["border", "larger"], ["commune_code"])
+        .select("commune_code", "n", "total")
+        .union(themselves)
+        .groupBy("commune_code")
+        .agg(*count_and_total)
+    )
+
+    neighbour_conso = as_double(F.col("total"), MEAN_DECIMALS) / F.col("n")
+    return communes.join(around, "commune_code", "left").select(
         "commune_code",
-        (F.col("size") - 1).alias("neighbours"),
-        (F.col("total") - F.col("conso")).alias("conso_sum"),
-    )
-
-    crowd_of = members.select("commune_code", "crowd")
-    counted_twice = (
-        pairs.join(crowd_of, "commune_code")
-        .join(crowd_of.toDF("other_code", "other_crowd"), "other_code")
-        .join(touching, ["crowd", "other_crowd"], "left_semi")
+        "conso",
+        F.coalesce("n", F.lit(0)).alias("neighbours"),
+        neighbour_conso.alias("neighbour_conso"),
+        F.try_divide("conso", neighbour_conso).alias("conso_ratio"),
     )
-    across_others = pairs.join(counted_twice, ["commune_code", "other_code"], "left_anti")
-    return across_others.drop("other_code").unionByName(across_crowded)
-
-
-def connected_components(edges: DataFrame, work_dir: str) -> DataFrame:
-    """Give every ``node`` of an undirected graph (``a``, ``b``) the ``label`` of its component.
-
-    This is randomised contraction (Bögeholz, Brand and Todor, ICDE 2020). In each round every
-    node takes the name of the neighbour, or itself, with the lowest hash, and nodes with one name
-    merge. The graph shrinks by a constant factor per round, however long its paths are.
-    """
-    spark = edges.sparkSession
-    renamings = []
-    for round_no in itertools.count():
-        edges.where(F.col("a") != F.col("b")).distinct().write.parquet(f"{work_dir}/{round_no}")
-        edges = spark.read.schema(edges.schema).parquet(f"{work_dir}/{round_no}")
-        if edges.isEmpty():
-            break
-
-        own_lot, other_lot = (
-            F.struct(F.xxhash64(F.lit(round_no), end).alias("hash"), F.col(end).alias("name"))
-            for end in ("a", "b")
-        )
-        # The checkpoint also leaves adaptive execution free to split a hub in the joins below.
-        renaming = (
-            edges.union(edges.select("b", "a"))
-            .groupBy("a")
-            .agg(F.min(F.least(own_lot, other_lot))["name"])
-            .toDF("node", "label")
-            .checkpoint()
-        )
-        renamings.append(renaming)
-        edges = (
-            edges.join(renaming.toDF("a", "new_a"), "a")
-            .join(renaming.toDF("b", "new_b"), "b")
-            .select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))
-        )
-
-    # Going back from the last round, each join is only as large as that round's graph.
-    labels = edges.toDF("node", "label")
-    for renaming in reversed(renamings):
-        labels = renaming.join(labels.toDF("label", "later"), "label", "left").select(
-            "node", F.coalesce("later", "label").alias("label")
-        )
-    return labels
 
 
 def consumption_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join bordering communes of one consumption band into zones, named by their first commune.
 
-    One side or one zone may hold a third of all communes. So what is known about it is joined
-    back with a salt, the partition of the row, and repeated for each partition that needs it.
+    One side or one zone may hold a third of all communes, so both are joined back as hot keys.
     """
     rows = spark.read.parquet(f"{data_dir}/commune_year.parquet")
     communes = band_communes(rows.dropna(subset=FIELDS)).select("commune_code", "conso_ord")
-    sides = outline_sides(rows, communes).withColumn("salt", F.spark_partition_id()).checkpoint()
-    first_and_size = [
-        F.min("commune_code").alias("first_code"),
-        F.count("*").alias("size"),
-        F.collect_set("salt").alias("salts"),
-    ]
-    salted = ["first_code", "size", F.explode("salts").alias("salt")]
+    sides = outline_sides(rows, communes).checkpoint()
+    first_and_size = F.min("commune_code").alias("zone_code"), F.count("*").alias("zone_size")
 
     # Linking a side's communes to the first of them connects them all without listing their pairs.
     border = [*SIDE, "conso_ord"]
-    hubs = sides.groupBy(*border).agg(*first_and_size).where(F.col("size") > 1)
-    edges = sides.join(hubs.select(*border, *salted), [*border, "salt"]).select(
-        F.col("first_code").alias("a"), F.col("commune_code").alias("b")
+    hubs = sides.groupBy(*border).agg(*first_and_size).where(F.col("zone_size") > 1)
+    edges = join_hot_keys(sides, hubs, border, ["commune_code"]).select(
+        F.col("zone_code").alias("a"), F.col("commune_code").alias("b")
     )
-    labels = connected_components(edges, new_work_dir(spark, "zones"))
+    labels = connected_components(edges).withColumnRenamed("node", "commune_code")
 
     labelled = (
-        communes.join(labels.toDF("commune_code", "label"), "commune_code", "left")
-        .withColumns({"label": F.coalesce("label", "commune_code"), "salt": F.spark_partition_id()})
+        communes.join(labels, "commune_code", "left")
+        .withColumn("label", F.coalesce("label", "commune_code"))
         .checkpoint()
     )
-    zones = labelled.groupBy("label").agg(*first_and_size).select("label", *salted)
-    return labelled.join(zones, ["label", "salt"]).select(
-        "commune_code",
-        "conso_ord",
-        F.col("first_code").alias("zone_code"),
-        F.col("size").alias("zone_size"),
-    )
+    zones = labelled.groupBy("label").agg(*first_and_size)
+    return join_hot_keys(labelled, zones, ["label"], ["commune_code"]).drop("label")
 
 
 def follow_mergers(mergers: DataFrame, work_dir: str) -> DataFrame:
@@ -255,7 +187,7 @@ def follow_mergers(mergers: DataFrame, work_dir: str) -> DataFrame:
         open_before = open_now
 
         onward = chains.toDF("reached", "next_code", "next_hops", "next_ended")
-        extended = still_open.join(onward, "reached", "left").select(
+        extended = join_hot_keys(still_open, onward, ["reached"], ["old_code"], "left").select(
             "old_code",
             F.coalesce("next_code", "reached").alias("reached"),
             (F.col("hops") + F.coalesce("next_hops", F.lit(0))).alias("hops"),

@@ -7,6 +7,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattlas.functions.ranking import MAX_BROADCAST_ROWS
 from wattlas.operators.profiling import share_total
 from wattlas.schema import (
     BUILT_SHARES,
@@ -106,10 +107,12 @@ def repeated_commune_years(spark: SparkSession, data_dir: str) -> DataFrame:
     key = ["commune_code", "year"]
     rows = spark.read.parquet(f"{data_dir}/commune_year.parquet").dropna(subset=key)
 
-    # Few keys are repeated, and two columns are enough to find them. Adaptive execution splits a
-    # hot key only if no aggregation shares the join's partitioning, hence the two checkpoints.
+    # Few keys are repeated, and two columns are enough to find them. Equal rows are reduced before
+    # the shuffle, and the different versions of a hot key spread evenly.
     repeated = rows.groupBy(*key).count().where(F.col("count") > 1).select(*key).checkpoint()
-    repeats = rows.select(*FIELDS).join(repeated, key, "left_semi").checkpoint()
+    repeats = rows.select(*FIELDS)
+    if repeated.count() <= MAX_BROADCAST_ROWS:
+        repeats = repeats.join(F.broadcast(repeated), key, "left_semi")
     versions = repeats.replace(float("nan"), None).groupBy(*FIELDS).count()
 
     n_versions = F.count("*")
@@ -118,10 +121,14 @@ def repeated_commune_years(spark: SparkSession, data_dir: str) -> DataFrame:
         for name in FIELDS
         if name not in key
     ]
-    return versions.groupBy(*key).agg(
-        F.sum("count").alias("n_rows"),
-        n_versions.alias("n_versions"),
-        F.concat_ws(",", *differing).alias("differing_columns"),
+    return (
+        versions.groupBy(*key)
+        .agg(
+            F.sum("count").alias("n_rows"),
+            n_versions.alias("n_versions"),
+            F.concat_ws(",", *differing).alias("differing_columns"),
+        )
+        .where(F.col("n_rows") > 1)
     )
 
 

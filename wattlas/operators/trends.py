@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wattlas.schema import FIELDS
+from wattlas.schema import FIELDS, MAX_YEARS
 from wattlas.sources.storage import ensure_checkpoint_dir
 
 # How much a year may weigh in a forecast relative to the year after it. A backtest picks one.
@@ -28,6 +28,14 @@ def yearly_consumption(rows: DataFrame) -> DataFrame:
     )
 
 
+def observed_years(yearly: DataFrame) -> list[int]:
+    """List the distinct years in ascending order, and refuse more than a calendar can have."""
+    years = sorted(year for (year,) in yearly.select("year").distinct().take(MAX_YEARS + 1))
+    if len(years) > MAX_YEARS:
+        raise ValueError(f"The rows have more than {MAX_YEARS} different years.")
+    return years
+
+
 def fill_missing_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Close the gaps in each commune's series by linear interpolation; nothing is extrapolated.
 
@@ -37,7 +45,7 @@ def fill_missing_years(spark: SparkSession, data_dir: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
     observed = yearly_consumption(spark.read.parquet(f"{data_dir}/commune_year.parquet"))
     observed = observed.checkpoint()
-    calendar = observed.agg(F.collect_set("year")).scalar()
+    calendar = F.lit(observed_years(observed)).cast("array<int>")
 
     by_year = Window.partitionBy("commune_code").orderBy("year")
     steps = observed.select(
@@ -161,7 +169,7 @@ def forecast_commune_consumption(spark: SparkSession, data_dir: str) -> DataFram
     ensure_checkpoint_dir(spark)
     yearly = yearly_consumption(spark.read.parquet(f"{data_dir}/commune_year.parquet")).checkpoint()
     year, conso = F.col("year"), F.col("conso")
-    held_out_year = yearly.agg(F.max(year)).first()[0]
+    held_out_year = max(observed_years(yearly), default=None)
     history = yearly.where(year < held_out_year)
 
     by_year = Window.partitionBy("commune_code").orderBy("year")
