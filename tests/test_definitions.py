@@ -4,6 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from tests.event_log import recorded_work
 from tests.tables import assert_same_rows, run_definition
 from wattlas.__main__ import table_jobs
 from wattlas.definitions import SQL_FILES
@@ -13,25 +14,36 @@ DEFINED = [name for name in JOBS if name in SQL_FILES]
 
 
 @pytest.fixture(scope="module")
-def results(spark, request, sample_dir, awkward_dir, empty_dir):
-    """Run the jobs of all selected tests several at a time, since each leaves most cores idle."""
+def runs(spark, request, tmp_path_factory, sample_dir, awkward_dir, empty_dir):
+    """Run the jobs of all selected tests several at a time, since each leaves most cores idle.
+
+    Return their results and a record of all the work done for those on the sample tables.
+    """
     folders = {"sample": sample_dir, "awkward": awkward_dir, "empty": empty_dir}
 
     def run(tables, name):
-        result = JOBS[name](spark, folders[tables])
-        return result, result.toArrow(), folders[tables]
+        return JOBS[name](spark, folders[tables]).toArrow(), folders[tables]
 
     selected = [i.callspec.params for i in request.session.items if "results" in i.fixturenames]
     cases = dict.fromkeys((params["tables"], params["name"]) for params in selected)
+    log_dir = tmp_path_factory.mktemp("jobs") / "log"
+    with recorded_work(spark, log_dir) as work, ThreadPoolExecutor(max_workers=6) as pool:
+        results = {case: pool.submit(run, *case) for case in cases if case[0] == "sample"}
     pool = ThreadPoolExecutor(max_workers=6)
-    yield {case: pool.submit(run, *case) for case in cases}
+    results |= {case: pool.submit(run, *case) for case in cases if case not in results}
+    yield results, work
     pool.shutdown(cancel_futures=True)
 
 
+@pytest.fixture
+def results(runs):
+    return runs[0]
+
+
 @pytest.mark.parametrize("name", DEFINED)
 @pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
 def test_job_matches_its_definition(results, tables, name):
-    _, rows, data_dir = results[tables, name].result()
+    rows, data_dir = results[tables, name].result()
 
     assert_same_rows(rows, run_definition(name, data_dir))
 
@@ -39,22 +51,25 @@ def test_job_matches_its_definition(results, tables, name):
 @pytest.mark.parametrize("name", [name for name in JOBS if name not in DEFINED])
 @pytest.mark.parametrize("tables", ["empty"])
 def test_estimates_and_models_give_no_rows_without_input(results, tables, name):
-    _, rows, _ = results[tables, name].result()
+    rows, _ = results[tables, name].result()
 
     assert rows.num_rows == 0
 
 
 @pytest.mark.parametrize("name", JOBS)
 @pytest.mark.parametrize("tables", ["sample"])
-def test_no_result_needs_a_cross_join_or_row_wise_python(results, capsys, tables, name):
-    result, _, _ = results[tables, name].result()
+def test_every_job_has_something_to_report(results, tables, name):
+    rows, _ = results[tables, name].result()
 
-    result.explain()
+    assert rows.num_rows > 0
 
-    plan = capsys.readouterr().out
-    assert "Physical Plan" in plan
+
+def test_no_step_of_any_job_needs_a_cross_join_or_row_wise_python(runs):
+    results, work = runs
+
+    assert len(work.plans) >= sum(tables == "sample" for tables, _ in results)
     for operator in "CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython":
-        assert operator not in plan
+        assert [plan for plan in work.plans if operator in plan] == []
 
 
 @pytest.mark.parametrize("name", ["top_sector_per_department", "commune_summary"])
