@@ -8,6 +8,7 @@ import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.tables import commune_row, run_definition, write_tables
 from wattlas.operators import models, similarity, trends
@@ -126,7 +127,9 @@ def assert_true_nearest(spark, data_dir):
         assert ranking == sorted(ranking)
 
 
-def test_similar_communes_are_the_true_nearest(spark, data_dir):
+@pytest.mark.parametrize("max_broadcast", [200, 200_000])
+def test_similar_communes_are_the_true_nearest(spark, data_dir, monkeypatch, max_broadcast):
+    monkeypatch.setattr(similarity, "MAX_BROADCAST_LOOKUP_ROWS", max_broadcast)
     assert_true_nearest(spark, data_dir)
 
 
@@ -304,3 +307,40 @@ def test_every_commune_and_year_gets_a_score(spark, data_dir):
     assert np.isfinite(scores.score).all()
     audited = run_definition("consistency_audit", data_dir).to_pandas().set_index(key)
     assert set(scores[scores.breaks_rule].set_index(key).index) == set(audited.index)
+
+
+def test_a_wrong_restatement_and_a_negative_total_stand_out(spark, sample_dir, tmp_path):
+    rows = run_definition("filter_served_rows", sample_dir).to_pylist()
+    rows = [row | {"main_residence_pct": None} for row in rows]
+    # Both errors are made on purpose.
+    restated, negative = [row for row in rows if row["ter_total_mwh"] > row["ter_sites"] > 0][:2]
+    rows.append(restated | {"population": restated["population"] / 100})
+    negative["ter_total_mwh"] = -0.01
+
+    result = similarity.unusual_row_scores(spark, write_tables(tmp_path, commune_year=rows))
+
+    scores = result.toPandas().set_index(["commune_code", "year"]).score
+    assert np.isfinite(scores).all()
+    for row in restated, negative:
+        assert scores.rank(pct=True)[row["commune_code"], row["year"]] > 0.99
+
+
+def test_a_fit_that_does_not_settle_is_an_error(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(models, "MAX_FIT_ITERATIONS", 2)
+    monkeypatch.setattr(similarity, "MAX_K_MEANS_ROUNDS", 2)
+
+    for job in models.predict_consumption_band, similarity.commune_typology:
+        with pytest.raises(RuntimeError, match="after 2"):
+            job(spark, sample_dir)
+
+
+def test_no_two_places_share_an_effect(spark):
+    place = F.col("id") % 2000
+    table = spark.range(6000).select(
+        "id", place.alias("department"), F.lit("R1").alias("region_code"), F.lit(1.0).alias("size")
+    )
+
+    examples = models.with_feature_vector(table, F.when(F.col("id") >= 2000, place), ["size"])
+
+    held_out = examples.where(F.col("id") < 2000).orderBy("id").collect()
+    assert np.diff([row.department_effect for row in held_out]) == pytest.approx(2 / 5, abs=1e-3)

@@ -9,7 +9,6 @@ import math
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +16,7 @@ from pyspark.sql import functions as F
 
 from wattlas.functions.moments import Moments, column_moments, standard_scores
 from wattlas.functions.ranking import with_running_count
+from wattlas.functions.skew import join_hot_keys
 from wattlas.operators.bands import band_communes, summarise_communes
 from wattlas.schema import BUILT_SHARES, CENSUS_MEASURES, FIELDS, SURFACE_SHARES
 from wattlas.sources.storage import ensure_checkpoint_dir
@@ -33,8 +33,9 @@ TERMS = [term for terms in FACTOR_TERMS.values() for term in terms]
 
 COMPONENTS = 3
 HELD_OUT_ENDINGS = ["0", "5"]
-# Places are hashed into this many indicators, so misspelt codes cannot make a model grow.
-PLACE_FEATURES = 512
+# The effect of a place is shrunk as if it had this many further rows without any.
+PLACE_SMOOTHING = 3
+MAX_FIT_ITERATIONS = 1000
 
 EXPLANATION_SCHEMA = (
     "commune_code string, column_name string, value double, contribution double, "
@@ -211,22 +212,49 @@ def housing_stock_components(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def with_feature_vector(table: DataFrame, learning: DataFrame, numeric: list[str]) -> DataFrame:
-    """Add ``features``: numbers scaled as in the learning rows, then indicators of the place."""
-    scores = array_to_vector(F.array(*standard_scores(learning, numeric).values()))
-    hasher = FeatureHasher(
-        inputCols=["department", "region_code"], outputCol="place", numFeatures=PLACE_FEATURES
-    )
-    assembler = VectorAssembler(inputCols=["scores", "place"], outputCol="features")
-    return assembler.transform(hasher.transform(table.withColumn("scores", scores)))
+def with_feature_vector(table: DataFrame, target: Column, numeric: list[str]) -> DataFrame:
+    """Add ``features``: the numbers and the effects of region and department, all scaled.
+
+    The learning rows are those with a ``target``. The effect of a place is the mean of what a
+    linear fit leaves unexplained in its learning rows. A row's own residual is left out of its
+    effects, or the model would trust them too much. Effects are joined to the rows, so every
+    place has its own and a model does not grow with their number.
+    """
+    table = table.withColumn("target", target.cast("double"))
+    learning = table.dropna(subset="target")
+    scores = standard_scores(learning, numeric)
+    moments = column_moments(learning.withColumns(scores), [*numeric, "target"])
+    ridge = np.eye(len(numeric)) / moments.n
+    slopes = np.linalg.solve(moments.covariance[:-1, :-1] + ridge, moments.covariance[:-1, -1])
+    fitted = sum(score * slope for score, slope in zip(scores.values(), slopes.tolist()))
+    table = table.withColumn("residual", F.col("target") - float(moments.mean[-1]) - fitted)
+
+    residual = F.col("residual")
+    for place in "region_code", "department":
+        totals = (
+            table.groupBy(place)
+            .agg(F.coalesce(F.sum(residual), F.lit(0.0)).alias("sum"), F.count(residual).alias("n"))
+            .checkpoint()
+        )
+        n_others = F.col("n") - residual.isNotNull().cast("int")
+        effect = (F.col("sum") - F.coalesce(residual, F.lit(0.0))) / (n_others + PLACE_SMOOTHING)
+        table = (
+            join_hot_keys(table, totals, [place], table.columns, lookup_rows=totals.count())
+            .withColumns({f"{place}_effect": effect, "residual": residual - effect})
+            .drop("sum", "n")
+        )
+
+    effects = ["region_code_effect", "department_effect"]
+    scores |= standard_scores(table.dropna(subset="target"), effects)
+    return table.withColumn("features", array_to_vector(F.array(*scores.values()))).checkpoint()
 
 
 def predict_consumption_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell the consumption band of held-out communes from their census figures and place.
 
     Communes whose code ends in 0 or 5 are held out. A multinomial logistic regression learns
-    from the others. Its penalty fades as they grow in number, and keeps small departments from
-    getting extreme effects.
+    from the others. Its penalty fades as they grow in number. A fit that does not converge is an
+    error.
     """
     rows = spark.read.parquet(f"{data_dir}/commune_year.parquet").dropna(subset=FIELDS)
     labels = band_communes(rows).select("commune_code", "conso_ord")
@@ -250,14 +278,16 @@ def predict_consumption_band(spark: SparkSession, data_dir: str) -> DataFrame:
             [], "commune_code string, conso_ord int, predicted_ord int, probability double"
         )
 
-    examples = with_feature_vector(communes, communes.where(~held_out), CENSUS_MEASURES)
+    examples = with_feature_vector(communes, F.when(~held_out, F.col("conso_ord")), CENSUS_MEASURES)
     model = LogisticRegression(
         labelCol="conso_ord",
         family="multinomial",
         regParam=1 / n_learning,
         standardization=False,
-        maxIter=30,
+        maxIter=MAX_FIT_ITERATIONS,
     ).fit(examples.where(~held_out))
+    if model.summary.totalIterations >= MAX_FIT_ITERATIONS:
+        raise RuntimeError(f"The fit has not converged after {MAX_FIT_ITERATIONS} iterations.")
     return model.transform(examples.where(held_out)).select(
         "commune_code",
         "conso_ord",
@@ -300,7 +330,7 @@ def impute_heating_rate(spark: SparkSession, data_dir: str) -> DataFrame:
         nothing = F.lit(None).cast("double")
         return rows.select("commune_code", "year", "actual", nothing.alias("estimate"))
 
-    examples = with_feature_vector(rows, rows.where(is_known), numeric)
+    examples = with_feature_vector(rows, F.col("known"), numeric)
     model = LinearRegression(
         labelCol="known", regParam=0.01, standardization=False, solver="normal"
     ).fit(examples.where(is_known))

@@ -1,11 +1,15 @@
 """Communes as points in space: their nearest neighbours, their types, and rows that fit nowhere."""
 
+import math
+from itertools import accumulate
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattlas.functions.moments import Moments, column_moments, standard_scores
+from wattlas.functions.skew import MAX_BROADCAST_LOOKUP_ROWS, join_hot_keys
 from wattlas.operators.bands import summarise_communes
 from wattlas.operators.quality import audit_rules
 from wattlas.schema import (
@@ -41,6 +45,8 @@ SETTLED_FRACTION = 0.02
 # Counts and MWh span orders of magnitude, and are compared on a logarithmic scale.
 LOG_SCALED = [*SECTOR_MEASURES, "population"]
 OWN_COMPARISONS = [f"{prefix}_vs_own_median" for prefix in SECTORS]
+# A negative total has no logarithm. It counts as a thousandth of the commune's median.
+NEGATIVE_TOTAL_GAP = math.log(0.001)
 # Groups of measures that are all 0 when they do not apply.
 OPTIONAL_GROUPS = [
     *[[f"{p}_sites", f"{p}_total_mwh", f"{p}_avg_mwh"] for p in PUBLISHED_AVERAGES],
@@ -95,7 +101,10 @@ def nearest_residents(points: DataFrame) -> DataFrame:
 
     Grid g has cells of width 2^g. A point searches the finest grid whose cells are as wide as its
     ball. So it meets at most eight cells, and about as many points in a dense area as in a sparse
-    one. Only outliers use the coarse grids, whose full cells adaptive execution splits.
+    one.
+
+    Most grids are used by a few outliers only. Their searches are broadcast, so the points are
+    not shuffled for them. In the busy grids, a full cell is split as a hot key.
     """
     radius, width = F.col("radius"), F.pow(F.lit(2.0), "grid")
     points = points.withColumn("grid", F.ceil(F.log2(2 * radius))).checkpoint()
@@ -106,19 +115,32 @@ def nearest_residents(points: DataFrame) -> DataFrame:
         first, last = (F.floor((F.col(axis) + side * radius) / width) for side in (-1, 1))
         searches = searches.withColumn(name, F.explode(F.sequence(first, last)))
 
-    grids_in_use = points.agg(F.collect_set("grid")).scalar()
-    occupants = points.withColumn("grid", F.explode(grids_in_use)).select(
-        "grid",
-        *[F.floor(F.col(axis) / width).alias(name) for axis, name in zip(AXES, cell)],
-        F.struct(*AXES).alias("other"),
-        "residents",
-    )
+    def occupants(grids: list[int]) -> DataFrame:
+        return points.withColumn("grid", F.explode(F.lit(grids).cast("array<long>"))).select(
+            "grid",
+            *[F.floor(F.col(axis) / width).alias(name) for axis, name in zip(AXES, cell)],
+            F.struct(*AXES).alias("other"),
+            "residents",
+        )
+
+    # Radii lie between a billionth and the diameter, which makes some fifty grids at most.
+    in_use = sorted(points.groupBy("grid").count().collect(), key=lambda grid: grid["count"])
+    cells_so_far = accumulate(2 ** len(AXES) * grid["count"] for grid in in_use)
+    n_quiet = sum(n_cells <= MAX_BROADCAST_LOOKUP_ROWS for n_cells in cells_so_far)
+    quiet, busy = ([row.grid for row in part] for part in (in_use[:n_quiet], in_use[n_quiet:]))
+
+    is_quiet, place = F.col("grid").isin(quiet), ["grid", *cell]
+    candidates = occupants(quiet).join(F.broadcast(searches.where(is_quiet)), place)
+    if busy:
+        # Spark's size estimates ignore explode, so without the hint it might broadcast a side.
+        busy_searches = searches.where(~is_quiet).hint("merge")
+        candidates = candidates.unionByName(
+            join_hot_keys(occupants(busy), busy_searches, place, ["other"])
+        )
 
-    # Spark's size estimates ignore explode, so without the hint it might broadcast a large side.
     nearest_first = Window.partitionBy(*AXES).orderBy("distance", "commune_code")
     return (
-        searches.join(occupants.hint("merge"), ["grid", *cell])
-        .withColumn("distance", distance_to(F.col("other")))
+        candidates.withColumn("distance", distance_to(F.col("other")))
         .where(F.col("distance") <= radius)
         .select(*AXES, "distance", F.inline("residents"))
         .withColumn("rank", F.row_number().over(nearest_first))
@@ -153,13 +175,12 @@ def similar_communes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     # No standard score among n values exceeds the square root of n.
     diameter = 2 * (len(AXES) * summary.count()) ** 0.5
-    # The checkpoint leaves adaptive execution free to split a hot point in the join below.
-    nearest = nearest_residents(with_search_radius(points, diameter)).checkpoint()
+    nearest = nearest_residents(with_search_radius(points, diameter))
 
     others = F.filter("nearest", lambda other: other["commune_code"] != F.col("commune_code"))
     chosen = F.slice(F.sort_array(others), 1, NEIGHBOURS)
     return (
-        communes.join(nearest, AXES)
+        join_hot_keys(communes, nearest, AXES, ["commune_code"])
         .select("commune_code", "conso", F.posexplode(chosen).alias("index", "similar"))
         .select(
             "commune_code",
@@ -221,6 +242,8 @@ def k_means(points: DataFrame, axes: list[str], k: int) -> DataFrame:
         if seeding:
             _, centres[centres.index(None)] = max(bids)
         literals = {"centres": F.lit(centres), "last_centres": literals["centres"]}
+    else:
+        raise RuntimeError(f"The groups have not settled after {MAX_K_MEANS_ROUNDS} rounds.")
 
     ascending = F.sort_array(F.array_compact("centres"))
     type_ord = F.array_position(ascending, F.col("centres")[last_group]) - 1
@@ -284,29 +307,38 @@ def mahalanobis(columns: list[str], usual: Moments) -> Column:
     return compare(F.struct(*columns))
 
 
-def comparable_years(rows: DataFrame) -> DataFrame:
-    """Reduce rows to one per commune and year, with measures on scales that suit a Gaussian.
+def comparable_versions(rows: DataFrame) -> DataFrame:
+    """List the distinct versions of each commune and year, on scales that suit a Gaussian.
 
     Each ``<sector>_vs_own_median`` compares the sector's MWh per site with the commune's median
     over its years. Without it, a total that is off tenfold would pass for a large factory.
     """
     key = ["commune_code", "year"]
     breaks_rule = is_complete() & F.exists(F.array(*audit_rules().values()), lambda broken: broken)
-    yearly = (
+    versions = (
         rows.dropna(subset=key)
-        .withColumn("breaks_rule", breaks_rule)
-        .groupBy(*key)
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.bool_or("breaks_rule").alias("breaks_rule"),
-            *[F.avg(F.nanvl(name, F.lit(None))).alias(name) for name in MEASURES],
-        )
+        .replace(float("nan"), None)
+        .groupBy(*key, *MEASURES)
+        .agg(F.count("*").alias("n_rows"), F.bool_or(breaks_rule).alias("breaks_rule"))
+        .checkpoint()
     )
 
-    own_years = Window.partitionBy("commune_code")
-    per_site = [F.log(F.try_divide(f"{prefix}_total_mwh", f"{prefix}_sites")) for prefix in SECTORS]
-    gaps = [value - F.median(value).over(own_years) for value in per_site]
-    compared = yearly.withColumns(dict(zip(OWN_COMPARISONS, gaps))).fillna(0, OWN_COMPARISONS)
+    per_site = {
+        name: F.try_divide(f"{prefix}_total_mwh", f"{prefix}_sites")
+        for name, prefix in zip(OWN_COMPARISONS, SECTORS)
+    }
+    medians = (
+        versions.groupBy(*key)
+        .agg(*[F.avg(F.log(value)).alias(name) for name, value in per_site.items()])
+        .groupBy("commune_code")
+        .agg(*[F.median(name).alias(name) for name in per_site])
+    )
+    gaps = {
+        name: F.when(value < 0, NEGATIVE_TOTAL_GAP).otherwise(F.log(value) - F.col(name))
+        for name, value in per_site.items()
+    }
+    compared = join_hot_keys(versions, medians, ["commune_code"], ["year", *MEASURES])
+    compared = compared.withColumns(gaps).fillna(0, OWN_COMPARISONS)
 
     scaled = {name: F.asinh(name) if name in LOG_SCALED else F.col(name) for name in MEASURES}
     for names in OPTIONAL_GROUPS:
@@ -321,13 +353,21 @@ def unusual_row_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     This finds errors that the audit misses (``breaks_rule`` is false), such as a population that
     does not fit the number of homes. The score is the Mahalanobis distance per measure: about 1
     for a usual row. The model is fitted twice, the second time without the oddest rows, so that
-    errors do not hide each other. Each score names the figure that most needs checking.
+    errors do not hide each other. Each score names the figure that most needs checking. A
+    restated year is scored in each of its versions and reported with the worst.
     """
     ensure_checkpoint_dir(spark)
-    yearly = comparable_years(spark.read.parquet(f"{data_dir}/commune_year.parquet")).checkpoint()
+    rows = spark.read.parquet(f"{data_dir}/commune_year.parquet")
+    versions = comparable_versions(rows).checkpoint()
+
+    # The model needs rows with all its columns, so the emptiest are left out until there are some.
     columns = MEASURES + OWN_COMPARISONS
+    filled = versions.agg(*[F.count(name).alias(name) for name in columns]).first().asDict()
+    columns = [name for name in columns if filled[name] or name in OWN_COMPARISONS]
+    while any(filled.values()) and versions.dropna(subset=columns).isEmpty():
+        columns.remove(min(columns, key=filled.get))
 
-    full = yearly.dropna()
+    full = versions.dropna(subset=columns)
     first_score = mahalanobis(columns, column_moments(full, columns))["score"]
     full = full.withColumn("score", first_score).checkpoint()
     limit = full.agg(F.percentile_approx("score", USUAL_FRACTION)).first()[0]
@@ -342,15 +382,21 @@ def unusual_row_scores(spark: SparkSession, data_dir: str) -> DataFrame:
             .otherwise(value)
         )
 
-    # Without a single full row there is nothing to compare with, and all verdicts are null.
-    verdict = F.when(F.lit(usual.n > 0), mahalanobis(columns, usual))
-    return yearly.withColumn("verdict", verdict).select(
-        "commune_code",
-        "year",
-        "n_rows",
-        "verdict.score",
-        suspect.alias("suspect_column"),
-        in_own_unit(F.array(*columns)[F.col("verdict.suspect")]).alias("observed"),
-        in_own_unit(F.col("verdict.expected")).alias("expected"),
-        "breaks_rule",
+    findings = versions.withColumn("verdict", mahalanobis(columns, usual)).withColumn(
+        "finding",
+        F.struct(
+            "verdict.score",
+            suspect.alias("suspect_column"),
+            in_own_unit(F.array(*columns)[F.col("verdict.suspect")]).alias("observed"),
+            in_own_unit(F.col("verdict.expected")).alias("expected"),
+        ),
+    )
+    return (
+        findings.groupBy("commune_code", "year")
+        .agg(
+            F.sum("n_rows").alias("n_rows"),
+            F.max("finding").alias("worst"),
+            F.bool_or("breaks_rule").alias("breaks_rule"),
+        )
+        .select("commune_code", "year", "n_rows", "worst.*", "breaks_rule")
     )
