@@ -9,6 +9,7 @@ each distinct one its cost. The second pass adds up the costs per document. Text
 only to meet their labels in the first pass, and only if there are too many labels to broadcast.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -215,16 +216,17 @@ def judge_quality(
     A document is trusted if all its ``labels`` (``doc_id``, ``quality``, ``toxic``) that are not
     null say quality 1 and not toxic. The model learns from four fifths of all trusted texts. The
     others are held out to set the limits: ``tolerance`` times the ``quantile`` of their
-    perplexities, per language. A null language, or one with fewer than ``min_held_out`` such
-    documents, takes the limit of all languages together. Without any, there is no limit. On top,
-    each document may cost ``grace`` nats more, about two unknown words, which would otherwise
-    condemn a short text.
+    perplexities, per language. A language with fewer than ``min_held_out`` such documents takes
+    the limit of all languages together. If it has that many documents at all, the limit is at
+    least ``tolerance`` times their median, so that a language is not rejected just for being new
+    to the model. Without any held-out document there is no limit. On top, each document may cost
+    ``grace`` nats more, about two unknown words, which would otherwise condemn a short text.
 
     Every row of ``docs`` (``doc_id``, ``text``, ``lang``; other columns are ignored) gives one
     row: ``doc_id``, ``lang``, ``doc_key`` (the id and a hash of the text), ``perplexity``,
     ``max_perplexity`` and ``kept``. A perplexity equal to the limit is kept. A null or blank text
-    has no perplexity and is rejected. A null id is not trusted, repeated rows get equal results,
-    and an empty table gives no rows.
+    has no perplexity and is rejected. A null id is not trusted, a null language takes the common
+    limit, repeated rows get equal results, and an empty table gives no rows.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     trusted = (
@@ -256,14 +258,14 @@ def judge_quality(
     )
 
     # An exact percentile holds each distinct value once. Rounding leaves some ten thousand at most.
-    limit = tolerance * F.exp(F.percentile(F.round(F.log(perplexity), 3), quantile))
-    held_out = scored.where(F.col("held_out"))
-    overall_limit = F.lit(held_out.agg(limit).first()[0]).cast("double")
-    limits = (
-        held_out.groupBy("lang")
-        .agg(F.when(F.count("*") >= min_held_out, limit).alias("own_limit"))
-        .checkpoint()
+    rounded, held_out = F.round(F.log(perplexity), 3), F.col("held_out")
+    trusted_limit = tolerance * F.exp(F.percentile(F.when(held_out, rounded), quantile))
+    overall_limit = F.lit(scored.agg(trusted_limit).first()[0] or math.inf)
+    usual_limit = F.greatest(overall_limit, tolerance * F.exp(F.median(rounded)))
+    own_limit = F.when(F.count_if(held_out) >= min_held_out, trusted_limit).when(
+        F.count(perplexity) >= min_held_out, usual_limit
     )
+    limits = scored.groupBy("lang").agg(own_limit.alias("own_limit")).checkpoint()
     max_perplexity = F.coalesce("own_limit", overall_limit) * F.exp(grace / F.col("length"))
     return join_hot_keys(scored, limits, ["lang"], ["doc_key"], "left", limits.count()).select(
         "doc_id",
@@ -277,10 +279,11 @@ def judge_quality(
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Return the rows of ``docs`` that ``judge_quality`` keeps, with all their columns."""
-    rejected = judge_quality(docs, labels).where(~F.col("kept")).select("doc_key").checkpoint()
-    doc_key = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
-    keyed = docs.select(doc_key.alias("doc_key"), F.struct("*").alias("row"))
-    kept = join_hot_keys(keyed, rejected, ["doc_key"], ["doc_key"], "left_anti", rejected.count())
+    rejected = judge_quality(docs, labels).where(~F.col("kept"))
+    rejected = rejected.select(F.struct("doc_key.*", "lang").alias("key")).distinct().checkpoint()
+    key = F.struct("doc_id", F.xxhash64("text").alias("text_hash"), "lang")
+    keyed = docs.select(key.alias("key"), F.struct("*").alias("row"))
+    kept = join_hot_keys(keyed, rejected, ["key"], ["key"], "left_anti", rejected.count())
     return kept.select("row.*")
 
 
