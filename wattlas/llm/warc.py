@@ -8,18 +8,19 @@ Tasks stream the archives through PyArrow's file systems, so no file is ever hel
 """
 
 import gzip
+import hashlib
 import io
 import re
 import uuid
 import zlib
 from collections.abc import Iterator
 from datetime import datetime, timezone
+from functools import partial
 from itertools import chain
 from string import punctuation
 from typing import BinaryIO
 from urllib.parse import quote
 
-import pandas as pd
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
@@ -42,8 +43,9 @@ HEADER_FIELDS = {
     "segment_number": "WARC-Segment-Number",
     "total_length": "WARC-Segment-Total-Length",
 }
+PAYLOAD_FIELDS = {"payload": pa.binary(), "payload_bytes": pa.int64(), "payload_digest": pa.utf8()}
 RECORD_SCHEMA = pa.schema(
-    dict.fromkeys([*HEADER_FIELDS, "archive"], pa.string()) | {"block": pa.binary()}
+    dict.fromkeys([*HEADER_FIELDS, "archive"], pa.utf8()) | {"block": pa.binary()} | PAYLOAD_FIELDS
 )
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -65,9 +67,9 @@ def chunked_response(payload: bytes) -> bytes:
     return HTTP_HEAD + b"".join(b"%x\r\n%b\r\n" % (len(chunk), chunk) for chunk in [*chunks, b""])
 
 
-def response_payload(response: bytes | None) -> bytes | None:
+def response_payload(response: bytes) -> bytes | None:
     """Return the body of an HTTP response without its chunk framing, or None if that is broken."""
-    head, blank_line, body = (response or b"").partition(b"\r\n\r\n")
+    head, blank_line, body = response.partition(b"\r\n\r\n")
     if not blank_line:
         return None
     if not IS_CHUNKED.search(head):
@@ -85,6 +87,17 @@ def response_payload(response: bytes | None) -> bytes | None:
     return None
 
 
+def payload_fields(response: bytes, with_payloads: bool) -> dict:
+    """Decode a whole HTTP response into the ``PAYLOAD_FIELDS``, which are null if it is broken."""
+    if (payload := response_payload(response)) is None:
+        return dict.fromkeys(PAYLOAD_FIELDS)
+    return {
+        "payload": payload if with_payloads else None,
+        "payload_bytes": len(payload),
+        "payload_digest": hashlib.sha256(payload).hexdigest(),
+    }
+
+
 def page_records(page: dict, date: str, segment_bytes: int) -> Iterator[bytes]:
     """Yield a page's revisit record, or its response and the continuations that this needs."""
 
@@ -206,16 +219,25 @@ def parse_records(archive: BinaryIO) -> Iterator[dict]:
         yield {"record_type": "damaged", "block": b""}
 
 
-def scan_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Stream the records of the archives at ``path``, a few megabytes at a time."""
+def scan_archives(
+    batches: Iterator[pa.RecordBatch], with_payloads: bool
+) -> Iterator[pa.RecordBatch]:
+    """Stream the records of the archives at ``path``, a few megabytes at a time.
+
+    A response in one piece is decoded on the spot. Only segments keep their ``block``.
+    """
     for uri in chain.from_iterable(batch["path"].to_pylist() for batch in batches):
         files, path = FileSystem.from_uri(quote(uri, safe="/:@"))
         records, n_bytes = [], 0
         with files.open_input_stream(path, compression=None, buffer_size=1 << 20) as stream:
             archive = gzip.open(stream) if path.endswith(".gz") else io.BufferedReader(stream)
             for record in parse_records(archive):
+                n_bytes += len(block := record.pop("block"))
+                if record.get("segment_number"):
+                    record["block"] = block
+                elif record["record_type"] == "response":
+                    record |= payload_fields(block, with_payloads)
                 records.append(record | {"archive": uri})
-                n_bytes += len(record["block"])
                 if n_bytes > BATCH_BYTES or len(records) == 10_000:
                     yield pa.RecordBatch.from_pylist(records, RECORD_SCHEMA)
                     records, n_bytes = [], 0
@@ -251,7 +273,7 @@ def reassemble_segments(records: DataFrame) -> DataFrame:
     )
 
 
-def read_archives(spark: SparkSession, archive_dir: str) -> DataFrame:
+def read_archives(spark: SparkSession, archive_dir: str, with_payloads: bool = True) -> DataFrame:
     """Read the ``.warc`` and ``.warc.gz`` files of a folder, one row per response or revisit.
 
     A row has ``page_id``, ``url``, ``record_type``, ``archive``, the full ``payload`` with its
@@ -261,42 +283,45 @@ def read_archives(spark: SparkSession, archive_dir: str) -> DataFrame:
     ``wrong_digest`` or ``original_missing``. Continuations without a first segment get a row of
     their own, and a file that breaks off gets one with ``damaged_archive``. A segment that
     is stored twice counts once, and records of other types are skipped.
+
+    Spark cannot prune the columns of a Python scan. So a caller that only indexes or verifies
+    archives turns ``with_payloads`` off: all is decoded and checked alike, but ``payload`` is null.
     """
     work_dir = new_work_dir(spark, "warc-records")
     paths = spark.read.load(
         archive_dir, "binaryFile", pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True
     ).select("path")
     numbers = {"page_id": "long", "segment_number": "int", "total_length": "long"}
-    records = paths.mapInArrow(scan_archives, from_arrow_schema(RECORD_SCHEMA)).withColumns(
+    scan = partial(scan_archives, with_payloads=with_payloads)
+    records = paths.mapInArrow(scan, from_arrow_schema(RECORD_SCHEMA)).withColumns(
         {name: F.col(name).try_cast(kind) for name, kind in numbers.items()}
     )
     # The archives are parsed once. Each branch below then reads only the columns that it needs.
     records.write.option("parquet.block.size", 16 << 20).parquet(work_dir, compression="zstd")
     records = spark.read.schema(records.schema).parquet(work_dir)
 
-    @F.pandas_udf("binary")
-    def decode(responses: pd.Series) -> pd.Series:
-        return responses.map(response_payload)
+    @F.arrow_udf(from_arrow_schema(pa.schema(PAYLOAD_FIELDS)))
+    def decode(responses: pa.Array) -> pa.Array:
+        decoded = [payload_fields(response.as_py(), with_payloads) for response in responses]
+        return pa.array(decoded, pa.struct(PAYLOAD_FIELDS))
 
+    identity = ["record_id", "page_id", "stated_digest"]
+    reassembled = reassemble_segments(records).withColumn("decoded", decode("block"))
     record_type, stated_digest = F.col("record_type"), F.lower("stated_digest")
     unsegmented = records.where((record_type == "response") & F.col("segment_number").isNull())
     is_other_digest = stated_digest.rlike("^sha256:[0-9a-f]{64}$") & ~stated_digest.endswith(
         F.col("payload_digest")
     )
-    payload_fault = F.when(F.col("payload").isNull(), "bad_framing").when(
+    payload_fault = F.when(F.col("payload_digest").isNull(), "bad_framing").when(
         is_other_digest, "wrong_digest"
     )
     responses = (
-        unsegmented.select("record_id", "page_id", "stated_digest", "block")
-        .unionByName(reassemble_segments(records), allowMissingColumns=True)
-        .withColumn("payload", decode("block"))
-        .withColumn("payload_digest", F.sha2("payload", 256))
+        unsegmented.select(*identity, *PAYLOAD_FIELDS)
+        .unionByName(reassembled.select(*identity, "decoded.*", "fault"), allowMissingColumns=True)
         .select(
             F.col("record_id").alias("source_id"),
             F.col("page_id").alias("source_page_id"),
-            "payload",
-            F.length("payload").cast("long").alias("payload_bytes"),
-            "payload_digest",
+            *PAYLOAD_FIELDS,
             F.coalesce("fault", payload_fault).alias("fault"),
         )
         .dropDuplicates(["source_id"])
@@ -325,10 +350,7 @@ def read_archives(spark: SparkSession, archive_dir: str) -> DataFrame:
         "url",
         record_type,
         "archive",
-        *[
-            F.when(fault.isNull(), F.col(name)).alias(name)
-            for name in ("payload", "payload_bytes", "payload_digest")
-        ],
+        *[F.when(fault.isNull(), F.col(name)).alias(name) for name in PAYLOAD_FIELDS],
         F.when(is_revisit, F.col("source_page_id")).alias("refers_to"),
         fault.alias("fault"),
     )
@@ -338,6 +360,6 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages, read the archives back, and give the size and digest of each payload."""
     archive_dir = new_work_dir(spark, "warc")
     write_archives(spark.read.parquet(f"{data_dir}/pages.parquet"), archive_dir)
-    return read_archives(spark, archive_dir).select(
+    return read_archives(spark, archive_dir, with_payloads=False).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "fault"
     )
