@@ -16,7 +16,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattlas.functions.graph import connected_components, smallest_connected
@@ -285,7 +285,8 @@ def descend_forest(
 
     A tree node splits at a hyperplane through the origin, and a vector within ``spill`` of it
     goes down both sides. Node k has the children 2k and 2k + 1, and its number picks its
-    direction, so every task derives the same forest and none has to be stored.
+    direction, so every task derives the same forest and none has to be stored. The top bits of a
+    leaf's number are the length of its vectors.
     """
     for batch in batches:
         lengths = pc.list_value_length(batch["embedding"]).to_numpy()
@@ -302,27 +303,64 @@ def descend_forest(
                     vector = np.concatenate([vector[left], vector[right]])
                     place = np.concatenate([2 * place[left], 2 * place[right] + 1])
                 bounds = np.append(0, np.cumsum(np.bincount(vector)))
-                leaves = pa.ListArray.from_arrays(bounds, place[np.lexsort((place, vector))])
-                yield vectors.append_column("leaves", leaves)
+                leaves = int(length) << 46 | place[np.lexsort((place, vector))]
+                yield vectors.append_column("leaves", pa.ListArray.from_arrays(bounds, leaves))
+
+
+def tight_cliques(placed: DataFrame, pivots: DataFrame, min_cosine: float) -> DataFrame:
+    """Give the nodes that lie very near the ``pivot`` of one of their leaves that as ``clique``.
+
+    Vectors within half the greatest linking angle of one pivot are all linked with each other, by
+    the triangle inequality. So a huge group of near copies needs one comparison per member.
+    """
+
+    def dot(left: str, right: str) -> Column:
+        products = F.zip_with(left, right, lambda x, y: x.cast("double") * y)
+        return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+
+    def norm(name: str) -> Column:
+        # Squares that overflow or vanish would make the cosine meaningless.
+        return F.sqrt(F.when(dot(name, name).between(1e-200, 1e200), dot(name, name)))
+
+    centres = placed.select(F.col("node").alias("pivot"), F.col("embedding").alias("centre"))
+    members = placed.select("node", "embedding", F.explode("leaves").alias("leaf"))
+    candidates = join_hot_keys(members, pivots, ["leaf"], ["node"], lookup_rows=pivots.count())
+    candidates = candidates.drop("leaf").distinct().checkpoint()
+    cosine = dot("embedding", "centre") / (norm("embedding") * norm("centre"))
+    return (
+        join_hot_keys(candidates, centres, ["pivot"], ["node"])
+        .where(cosine >= math.sqrt((1 + min_cosine) / 2) + 1e-9)
+        .groupBy("node")
+        .agg(F.min_by("pivot", F.xxhash64("pivot")).alias("clique"))
+    )
 
 
 def compare_tiles(key: tuple, members: pa.Table, min_cosine: float) -> pa.Table:
     """Compare two tiles of a leaf, or one with itself; give each linked node a count and a root.
 
     A pair usually meets in many leaves. It counts only in the first one that both vectors reach,
-    so the counts of all leaves add up without the pairs ever being listed.
+    so the counts of all leaves add up without the pairs ever being listed. Pairs within a clique
+    are counted elsewhere.
     """
-    _, leaf, low_tile, high_tile = (part.as_py() for part in key)
-    tile, nodes, copies = (members[name].to_numpy() for name in ("tile", "node", "copies"))
+    leaf, low_tile, high_tile = (part.as_py() for part in key)
+    tile, nodes, copies, clique = (
+        members[name].to_numpy() for name in ("tile", "node", "copies", "clique")
+    )
     low, high = np.flatnonzero(tile == low_tile), np.flatnonzero(tile == high_tile)
     matrix = as_matrix(members["embedding"])
     norms = np.linalg.norm(matrix, axis=1)
+
+    # Single precision, with a wide margin, rules out nearly all vectors. The others are verified.
+    unit = (matrix / norms[:, None]).astype(np.float32)
+    near = unit[low] @ unit[high].T >= min_cosine - 0.001
+    if low_tile == high_tile:
+        np.fill_diagonal(near, False)
+    low, high = low[near.any(axis=1)], high[near.any(axis=0)]
     linked = matrix[low] @ matrix[high].T / np.outer(norms[low], norms[high]) >= min_cosine
+    linked &= clique[low, None] != clique[high]
     if low_tile == high_tile:
-        linked = np.triu(linked, 1)
+        linked &= low[:, None] < high
 
-    has_link = linked.any(axis=1), linked.any(axis=0)
-    low, high, linked = low[has_link[0]], high[has_link[1]], linked[np.ix_(*has_link)]
     leaves = members["leaves"].combine_chunks().take(np.concatenate([low, high]))
     visitor, visited = leaves.value_parent_indices().to_numpy(), leaves.flatten().to_numpy()
     earlier_leaves, column = np.unique(visited[visited < leaf], return_inverse=True)
@@ -338,6 +376,67 @@ def compare_tiles(key: tuple, members: pa.Table, min_cosine: float) -> pa.Table:
     return found.filter(n_links > 0)
 
 
+def links_in_leaves(placed: DataFrame, min_cosine: float, tile_size: int) -> DataFrame:
+    """Compare the vectors of each leaf; return rows of a ``node``, a ``root`` and some ``n_links``.
+
+    A crowded leaf is cut into tiles, and each pair of tiles is a group of its own. The leaf's
+    *core*, the clique around its pivot, gets separate tiles, which need not meet each other. The
+    pivot is the member with the lowest hash, so a group of near copies has the same in all trees.
+    """
+    leaves = F.explode("leaves").alias("leaf")
+    pivots = (
+        placed.select("node", leaves)
+        .groupBy("leaf")
+        .agg(F.when(F.count("*") > tile_size, F.min_by("node", F.xxhash64("node"))).alias("pivot"))
+        .dropna()
+        .checkpoint()
+    )
+    cliques = tight_cliques(placed, pivots, min_cosine).checkpoint()
+    # A node outside all cliques gets a negative number that it shares with no other.
+    placed = (
+        join_hot_keys(placed, cliques, ["node"], ["node"], "left", cliques.count())
+        .withColumn("clique", F.coalesce("clique", -1 - F.col("node")))
+        .checkpoint()
+    )
+    members, n_crowded = placed.select("*", leaves), pivots.count()
+
+    in_core = F.col("clique").eqNullSafe(F.col("pivot"))
+    core_tiles, other_tiles = F.col("core_tiles"), F.col("other_tiles")
+    crowded = (
+        join_hot_keys(members, pivots, ["leaf"], ["node"], lookup_rows=n_crowded)
+        .groupBy("leaf", "pivot")
+        .agg(
+            F.ceil(F.count_if(in_core) / tile_size).alias("core_tiles"),
+            (F.floor(F.count_if(~in_core) / tile_size) + 1).alias("other_tiles"),
+        )
+    )
+    core_tile, other_tile = (F.pmod(F.xxhash64("node"), n) for n in (core_tiles, other_tiles))
+    tile = F.when(in_core, other_tiles + core_tile).otherwise(other_tile)
+    n_partners = other_tiles + F.when(in_core, 0).otherwise(core_tiles)
+    compared = (
+        join_hot_keys(members, crowded, ["leaf"], ["node"], "left", n_crowded)
+        .fillna({"core_tiles": 0, "other_tiles": 1})
+        .withColumn("tile", tile)
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
+        .select(
+            F.least("tile", "partner").alias("low_tile"),
+            F.greatest("tile", "partner").alias("high_tile"),
+            "tile",
+            *members.columns,
+        )
+        .groupBy("leaf", "low_tile", "high_tile")
+        .applyInArrow(
+            lambda key, tiles: compare_tiles(key, tiles, min_cosine),
+            "node long, root long, n_links long",
+        )
+    )
+
+    in_cliques = placed.where(F.col("clique") >= 0)
+    sizes = in_cliques.groupBy("clique").agg(F.sum("copies").alias("size"))
+    implied = join_hot_keys(in_cliques, sizes, ["clique"], ["node"], lookup_rows=n_crowded)
+    return compared.union(implied.select("node", "clique", F.col("size") - F.col("copies")))
+
+
 def embedding_classes(
     vectors: DataFrame,
     min_cosine: float = 0.9,
@@ -349,8 +448,8 @@ def embedding_classes(
     """Link vectors whose cosine reaches ``min_cosine``, with a forest of random-projection trees.
 
     The forest is sized so that a pair right at the threshold is found with probability
-    ``recall``, and closer pairs more surely. Every link is verified in double precision. A leaf
-    with more than twice ``leaf_size`` vectors is cut into tiles, which are all compared.
+    ``recall``, and closer pairs more surely. Every link is verified in double precision. Leaves
+    hold about ``leaf_size`` vectors, and a larger one is split without losing a pair.
 
     Every row of ``vectors`` (``vec_id``, ``embedding``; other columns are ignored) gives one row:
     ``vec_id``, ``n_links``, the number of other rows linked directly, ``component_id``, the
@@ -377,36 +476,11 @@ def embedding_classes(
 
     n_trees, depth = forest_shape(nodes.count(), min_cosine, recall, leaf_size, spill)
     distinct = nodes.select("node", "copies", "embedding")
-    members = distinct.mapInArrow(
+    placed = distinct.mapInArrow(
         partial(descend_forest, n_trees=n_trees, depth=depth, spill=spill, seed=seed),
         f"{distinct.schema.toDDL()}, leaves array<long>",
-    ).withColumn("leaf", F.explode("leaves"))
-
-    crowded = (
-        members.groupBy("leaf")
-        .agg(F.ceil(F.count("*") / (2 * leaf_size)).alias("n_tiles"))
-        .where(F.col("n_tiles") > 1)
-        .checkpoint()
-    )
-    found = (
-        join_hot_keys(members, crowded, ["leaf"], ["node"], "left", crowded.count())
-        .fillna({"n_tiles": 1})
-        .withColumn("tile", F.pmod(F.xxhash64("node"), "n_tiles"))
-        .withColumn("other_tile", F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)))
-        .select(
-            F.size("embedding").alias("length"),
-            F.least("tile", "other_tile").alias("low_tile"),
-            F.greatest("tile", "other_tile").alias("high_tile"),
-            "tile",
-            *members.columns,
-        )
-        .groupBy("length", "leaf", "low_tile", "high_tile")
-        .applyInArrow(
-            lambda key, tiles: compare_tiles(key, tiles, min_cosine),
-            "node long, root long, n_links long",
-        )
-        .checkpoint()
-    )
+    ).checkpoint()
+    found = links_in_leaves(placed, min_cosine, tile_size=2 * leaf_size).checkpoint()
 
     links = found.select(F.col("root").alias("a"), F.col("node").alias("b"))
     counts = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
