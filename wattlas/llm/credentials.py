@@ -49,6 +49,9 @@ DICTIONARY = """
 """.split()
 DICTIONARY_WORD = re.compile("|".join(sorted(DICTIONARY, key=len, reverse=True)), re.IGNORECASE)
 
+# How the keys of well-known services begin.
+KEY_PREFIXES = tuple("AIza AKIA ASIA ghp_ github_pat_ glpat- hf_ npm_ sk- sk_live_ xoxb-".split())
+
 # Groups of words that tell something about a candidate next to them, or in a file of that path.
 SECRET_WORDS = set("auth bearer credential key pass passwd password pwd secret token".split())
 PUBLIC_WORDS = set("checksum commit digest etag hash id integrity md public sha uuid".split())
@@ -57,6 +60,7 @@ SETTINGS_WORDS = set("conf config credentials deploy env ini properties settings
 NEIGHBOURHOOD_CHARS = 60
 
 CHARACTER_CLASSES = {"Nd": "digit", "Lu": "upper", "Ll": "lower"}
+HEX_DIGITS = "0123456789abcdef"
 REDACTION = "<secret>"
 
 # The surroundings in which the starter findings show secrets, and harmless values that look alike.
@@ -125,6 +129,8 @@ def candidate_features(value: str, before: str, after: str, path: str) -> list[f
         sum(n for (a, b), n in moves.items() if a != b and "digit" in (a, b)) / length,
         moves["lower", "upper"] / length,
         sum(0 <= ord(b) - ord(a) <= 1 for a, b in pairwise(value)) / length,
+        len(re.findall("[b-df-hj-np-tv-z](?=[b-df-hj-np-tv-z])", value.lower())) / length,
+        value.startswith(KEY_PREFIXES),
         sum(map(len, DICTIONARY_WORD.findall(value))) / length,
         *[len(group.intersection(plain_words(path))) for group in (EXAMPLE_WORDS, SETTINGS_WORDS)],
         *[
@@ -140,7 +146,7 @@ def candidate_features(value: str, before: str, after: str, path: str) -> list[f
 def starter_findings(spark: SparkSession, n_findings: int = 4000) -> DataFrame:
     """Return labelled findings to train on until a team has triaged its own. All are made up."""
     draw = random.Random(0)
-    base62 = string.ascii_letters + string.digits
+    base32, base62 = string.ascii_uppercase + "234567", string.ascii_letters + string.digits
 
     def chars(alphabet: str, *lengths: int) -> str:
         return "".join(draw.choices(alphabet, k=draw.choice(lengths)))
@@ -152,16 +158,18 @@ def starter_findings(spark: SparkSession, n_findings: int = 4000) -> DataFrame:
     for _ in range(n_findings):
         words = draw.sample(DICTIONARY, draw.randrange(2, 6))
         digest = draw.choice(
-            [chars("0123456789abcdef", 32, 40, 64), str(uuid.UUID(int=draw.getrandbits(128)))]
+            [chars(HEX_DIGITS, 16, 20, 32, 40, 64), str(uuid.UUID(int=draw.getrandbits(128)))]
         )
         key = draw.choice(
             [
                 chars(base62, 24, 32, 48),
                 chars(base62 + "+/", 40, 43, 86),
-                chars(string.ascii_uppercase + string.digits, 20, 32),
+                chars(base32, 20, 32),
                 f"{chars(string.ascii_lowercase, 2, 3, 4)}_{chars(base62, 24, 36)}",
             ]
         )
+        prefix = draw.choice(KEY_PREFIXES)
+        service_key = prefix + (chars(base32, 16) if prefix.isupper() else chars(base62, 24, 36))
         placeholders = [
             draw.choice("-_.").join(words),
             "_".join(words).upper(),
@@ -170,6 +178,7 @@ def starter_findings(spark: SparkSession, n_findings: int = 4000) -> DataFrame:
             f"<{'-'.join(words[1:])}>",
             draw.choice("x0*") * draw.randrange(8, 41),
             base62[: draw.randrange(8, 41)],
+            prefix + draw.choice(["X" * 16, "x" * 36, "_".join(words), "".join(words).upper()]),
         ]
         plain_runs = [
             chars(string.ascii_lowercase, 20, 24, 30).title(),
@@ -181,6 +190,8 @@ def starter_findings(spark: SparkSession, n_findings: int = 4000) -> DataFrame:
             [
                 (True, SECRET_SLOTS, digest),
                 (True, [*SECRET_SLOTS, "{}", "{}", "{}"], key),
+                (True, SECRET_SLOTS, service_key),
+                (True, ["{}"], service_key),
                 (True, SECRET_SLOTS, chars(base62 + "!#%&*", 8, 10, 12, 16)),
                 (True, ["-----BEGIN PRIVATE KEY-----\n{}"], chars(base62 + "+/", 64, 200, 1600)),
                 (False, [*PUBLIC_SLOTS, "{}"], digest),
@@ -217,7 +228,11 @@ def train_forest(findings: DataFrame, n_trees: int = 40, max_depth: int = 10) ->
 
     features = array_to_vector(describe(F.struct(*texts))).alias("features")
     classifier = RandomForestClassifier(
-        labelCol="is_secret", numTrees=n_trees, maxDepth=max_depth, seed=0
+        labelCol="is_secret",
+        numTrees=n_trees,
+        maxDepth=max_depth,
+        featureSubsetStrategy="onethird",
+        seed=0,
     )
     work_dir = new_work_dir(findings.sparkSession, "secret-forest")
     classifier.fit(labelled.select("is_secret", features).checkpoint()).save(work_dir)
