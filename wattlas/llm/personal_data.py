@@ -7,11 +7,9 @@ of neighbouring words, which learns whatever kinds a small labelled table shows
 """
 
 import re
-from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
-from itertools import chain, groupby, pairwise
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from wattlas.llm.batches import bounded_batches, concatenated_ranges
+from wattlas.llm.batches import bounded_batches, concatenated_ranges, text_bytes
 
 # The kinds with a fixed form, in the order that breaks a tie of starts. The second branch for
 # e-mail and the look-behind for IP only skip starts that cannot match, which keeps scans linear.
@@ -34,7 +32,6 @@ MAY_MATCH = re.compile(r"[0-9@]")
 
 # A token is a word or one other character, with the white space after it.
 TOKEN = re.compile(r"\w+\s*|\S\s*|\s+")
-N_FEATURES = 4
 
 # A token is judged by its own features and by those of the tokens at these distances.
 WINDOW = [-2, -1, 0, 1, 2]
@@ -51,8 +48,7 @@ class Tagger:
     """A conditional random field. Label 0 is outside; 2k + 1 begins kind k and 2k + 2 goes on."""
 
     kinds: list[str]
-    # Feature 0 is any that training did not see, and feature 1 marks a place beyond the line.
-    feature_ids: dict[str, int]
+    features: pa.Array
     # Per place in the window, feature and label.
     emission: np.ndarray
     # Per label and next label.
@@ -88,16 +84,39 @@ def pattern_spans(text: str) -> list[tuple[str, int, int]]:
     ]
 
 
-def token_features(token: str) -> tuple[str, ...]:
-    """Describe a token by its shape, the outline of that, the word itself and the gap after it."""
-    word = token.rstrip()
-    shape = "".join(
-        "9" if char.isdigit() else "X" if char.isupper() else "x" if char.isalpha() else char
-        for char in word
-    )
-    outline = "".join(char for char, _ in groupby(shape))
-    gap = "none" if word == token else "space"
-    return f"shape {shape}", f"outline {outline}", f"word {word.lower()}", f"gap {outline} {gap}"
+def token_features(tokens: pa.Array) -> list[pa.Array]:
+    """Name each token's shape, the outline of that, the gap after it and the word itself.
+
+    ``McKay7`` has the shape ``XxXxx9`` and the outline ``XxXx9``. Tokens are many but their shapes
+    are few, so all characters are mapped as one array and only distinct shapes reach Python.
+    """
+    data, _ = text_bytes(tokens)
+    codes = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), "<u4")
+    shape_of = np.arange(codes.max() + 1, dtype="<u4")
+    for code in np.flatnonzero(np.bincount(codes)):
+        if (char := chr(code)).isalnum():
+            shape_of[code] = ord("9" if char.isdigit() else "X" if char.isupper() else "x")
+    bounds = 4 * np.append(0, np.cumsum(pc.utf8_length(tokens)))
+    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(shape_of[codes])]
+    shapes = pa.Array.from_buffers(pa.large_binary(), len(tokens), buffers).dictionary_encode()
+
+    described = []
+    for spaced in (shape.decode("utf-32-le") for shape in shapes.dictionary.to_pylist()):
+        shape = spaced.rstrip()
+        outline = "".join(char for char, _ in groupby(shape))
+        gap = "tight" if shape == spaced else "spaced"
+        described.append((f"shape {shape}", f"outline {outline}", f"{gap} {outline}"))
+    words = pc.utf8_lower(pc.utf8_rtrim_whitespace(tokens))
+    return [*(pa.array(names).take(shapes.indices) for names in zip(*described)), words]
+
+
+def feature_ids(features: list[pa.Array], known: pa.Array) -> np.ndarray:
+    """Number the features of tokens, and add a last row that stands for a place beyond the line.
+
+    0 is any feature that training did not see, 1 marks that last row, and ``known`` ones follow.
+    """
+    ids = [pc.index_in(names, known).fill_null(-2).to_numpy() + 2 for names in features]
+    return np.vstack([np.column_stack(ids), np.ones(len(ids), np.int64)])
 
 
 def split_lines(texts: list[str]) -> tuple[pa.DictionaryArray, np.ndarray]:
@@ -135,7 +154,6 @@ def in_lock_step(
 
 def emission_scores(tagger: Tagger, features: np.ndarray, windows: np.ndarray) -> np.ndarray:
     """Score every label for every token, given the feature ids of each distinct token."""
-    features = np.vstack([features, np.ones(N_FEATURES, np.int64)])
     # Most words are unknown and differ only in shape, so there are few distinct rows to add up.
     keys = np.ravel_multi_index(features.T, features.max(axis=0) + 1)
     _, first, profile = np.unique(keys, return_index=True, return_inverse=True)
@@ -222,11 +240,10 @@ def train_tagger(
         truth[np.setdiff1d(np.arange(first + 1, last), line_bounds)] += 1
 
     # A feature that is seen only a few times would just memorise its examples.
-    described = [token_features(token) for token in tokens.dictionary.to_pylist()]
-    seen = Counter(chain.from_iterable(described[code] for code in tokens.indices.to_numpy()))
-    common = [name for name, times in seen.items() if times >= 5]
-    feature_ids = {name: number for number, name in enumerate(common, 2)}
-    features = np.array([[feature_ids.get(name, 0) for name in names] for names in described])
+    described = token_features(tokens.dictionary)
+    seen = pa.concat_arrays([names.take(tokens.indices) for names in described]).value_counts()
+    known = seen.field("values").filter(pc.greater_equal(seen.field("counts"), 5))
+    features = feature_ids(described, known)
 
     places, windows, steps = in_lock_step(tokens, line_bounds)
     true_labels = np.eye(n_labels)[truth[places]]
@@ -234,20 +251,20 @@ def train_tagger(
         true_labels[before][: now.stop - now.start].T @ true_labels[now]
         for before, now in pairwise(steps)
     )
-    window_features = np.vstack([features, np.ones(N_FEATURES, np.int64)])[windows]
+    window_features = features[windows]
 
-    n_features = len(feature_ids) + 2
+    n_features = len(known) + 2
     emission = np.zeros((len(WINDOW), n_features, n_labels), np.float32)
     transition = np.zeros((n_labels, n_labels), np.float32)
     for inside in range(2, n_labels, 2):
         transition[: inside - 1, inside] = transition[inside + 1 :, inside] = IMPOSSIBLE
-    tagger = Tagger(kinds, feature_ids, emission, transition)
+    tagger = Tagger(kinds, known, emission, transition)
     parameters = [emission, transition]
     last_steps = [np.full_like(weights, 0.1) for weights in parameters]
     for _ in range(epochs):
         scores = emission_scores(tagger, features, windows)
         marginals, moves = expected_counts(scores, transition, steps)
-        errors = np.repeat((marginals - true_labels).T, N_FEATURES, axis=1)
+        errors = np.repeat((marginals - true_labels).T, len(described), axis=1)
         by_feature = [
             [np.bincount(ids.ravel(), of_label, n_features) for of_label in errors]
             for ids in window_features
@@ -261,15 +278,12 @@ def train_tagger(
     return tagger
 
 
-def tagged_spans(
-    texts: list[str], tagger: Tagger, feature_ids_of: Callable[[str], tuple[int, ...]]
-) -> list[list[tuple[str, int, int]]]:
+def tagged_spans(texts: list[str], tagger: Tagger) -> list[list[tuple[str, int, int]]]:
     """Decode all lines of some texts at once, and return each text's spans in code points."""
     tokens, line_bounds = split_lines(texts)
-    distinct = tokens.dictionary.to_numpy(zero_copy_only=False)
-    features = np.fromiter(chain.from_iterable(map(feature_ids_of, distinct)), np.int64)
+    features = feature_ids(token_features(tokens.dictionary), tagger.features)
     places, windows, steps = in_lock_step(tokens, line_bounds)
-    scores = emission_scores(tagger, features.reshape(-1, N_FEATURES), windows)
+    scores = emission_scores(tagger, features, windows)
     labels = np.empty(len(tokens), np.intp)
     labels[places] = viterbi(scores, tagger.transition, steps)
 
@@ -277,15 +291,14 @@ def tagged_spans(
     firsts = np.flatnonzero((labels > 0) & ~goes_on[:-1])
     lasts = np.flatnonzero((labels > 0) & ~goes_on[1:])
 
-    codes = tokens.indices.to_numpy()
-    lengths = pc.utf8_length(tokens.dictionary).to_numpy()[codes]
+    lengths = pc.utf8_length(tokens.dictionary).take(tokens.indices).to_numpy()
     token_starts = np.cumsum(lengths) - lengths
     text_starts = np.cumsum([0, *(len(text) + 1 for text in texts)])
     spans = [[] for _ in texts]
     for first, last in zip(firsts, lasts):
         row = np.searchsorted(text_starts, token_starts[first], side="right") - 1
         start, last_start = (token_starts[[first, last]] - text_starts[row]).tolist()
-        if (end := last_start + len(distinct[codes[last]].rstrip())) > start:
+        if (end := last_start + len(tokens[last].as_py().rstrip())) > start:
             spans[row].append((tagger.kinds[labels[first] // 2], start, end))
     return spans
 
@@ -304,13 +317,9 @@ def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        @lru_cache(maxsize=200_000)
-        def feature_ids_of(token: str) -> tuple[int, ...]:
-            return tuple(tagger.feature_ids.get(name, 0) for name in token_features(token))
-
-        for batch in bounded_batches(batches, max_bytes=1 << 20):
+        for batch in bounded_batches(batches):
             texts = batch["text"].to_pylist()
-            tagged = tagged_spans([text or "" for text in texts], tagger, feature_ids_of)
+            tagged = tagged_spans([text or "" for text in texts], tagger)
             rows = []
             for doc_id, text, proposed in zip(batch["doc_id"].to_pylist(), texts, tagged):
                 spans = [(*span, True) for span in pattern_spans(text or "")]
