@@ -48,6 +48,8 @@ class Tagger:
     """A conditional random field. Label 0 is outside; 2k + 1 begins kind k and 2k + 2 goes on."""
 
     kinds: list[str]
+    # Per kind, the characters of its longest labelled span.
+    longest: list[int]
     features: pa.Array
     # Per place in the window, feature and label.
     emission: np.ndarray
@@ -228,6 +230,7 @@ def train_tagger(
         if None not in tuple(span)
     ]
     kinds = sorted({kind for kind, _, _ in spans})
+    longest = [max(end - start for of, start, end in spans if of == kind) for kind in kinds]
     n_labels = 2 * len(kinds) + 1
 
     tokens, line_bounds = split_lines(texts)
@@ -258,7 +261,7 @@ def train_tagger(
     transition = np.zeros((n_labels, n_labels), np.float32)
     for inside in range(2, n_labels, 2):
         transition[: inside - 1, inside] = transition[inside + 1 :, inside] = IMPOSSIBLE
-    tagger = Tagger(kinds, known, emission, transition)
+    tagger = Tagger(kinds, longest, known, emission, transition)
     parameters = [emission, transition]
     last_steps = [np.full_like(weights, 0.1) for weights in parameters]
     for _ in range(epochs):
@@ -279,7 +282,11 @@ def train_tagger(
 
 
 def tagged_spans(texts: list[str], tagger: Tagger) -> list[list[tuple[str, int, int]]]:
-    """Decode all lines of some texts at once, and return each text's spans in code points."""
+    """Decode all lines of some texts at once, and return each text's spans in code points.
+
+    A chain has no notion of length, and may take a long run of capitalised words for one name. So
+    a span counts only if it is at most twice as long as the longest labelled one of its kind.
+    """
     tokens, line_bounds = split_lines(texts)
     features = feature_ids(token_features(tokens.dictionary), tagger.features)
     places, windows, steps = in_lock_step(tokens, line_bounds)
@@ -298,8 +305,9 @@ def tagged_spans(texts: list[str], tagger: Tagger) -> list[list[tuple[str, int,
     for first, last in zip(firsts, lasts):
         row = np.searchsorted(text_starts, token_starts[first], side="right") - 1
         start, last_start = (token_starts[[first, last]] - text_starts[row]).tolist()
-        if (end := last_start + len(tokens[last].as_py().rstrip())) > start:
-            spans[row].append((tagger.kinds[labels[first] // 2], start, end))
+        end, kind = last_start + len(tokens[last].as_py().rstrip()), labels[first] // 2
+        if 0 < end - start <= 2 * tagger.longest[kind]:
+            spans[row].append((tagger.kinds[kind], start, end))
     return spans
 
 
