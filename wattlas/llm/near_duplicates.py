@@ -7,6 +7,7 @@ the links it found, never the pairs, and connected components turn these into cl
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import repeat
 from statistics import NormalDist
@@ -16,12 +17,13 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
 from wattlas.functions.graph import connected_components, smallest_connected
 from wattlas.functions.skew import join_hot_keys
-from wattlas.llm.batches import bounded_batches, concatenated_ranges
+from wattlas.llm.batches import bounded_batches, concatenated_ranges, text_bytes
 from wattlas.sources.storage import ensure_checkpoint_dir
 
 SHINGLE_SEED = 42
@@ -271,71 +273,96 @@ def forest_shape(
     return math.ceil(math.log(1 - recall, missed_by_tree)), depth
 
 
-def as_matrix(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """Stack vectors of one length as doubles, scaled by powers of two so as not to overflow."""
-    matrix = pc.list_flatten(embeddings).to_numpy().astype(np.float64).reshape(len(embeddings), -1)
+def as_matrix(vectors: pa.Array, component_type: str) -> np.ndarray:
+    """Stack packed vectors of one length as doubles, scaled by powers of two against overflow."""
+    data, _ = text_bytes(vectors)
+    matrix = data.view(component_type).astype(np.float64).reshape(len(vectors), -1)
     _, exponents = np.frexp(np.abs(matrix).max(axis=1, keepdims=True))
     return np.ldexp(matrix, -exponents)
 
 
-def descend_forest(
-    batches: Iterator[pa.RecordBatch], n_trees: int, depth: int, spill: float, seed: int
-) -> Iterator[pa.RecordBatch]:
-    """Add to each vector the ``leaves`` that it reaches in all trees.
+@dataclass
+class Forest:
+    """Random-projection trees for vectors that are packed as NumPy's ``component_type``.
 
     A tree node splits at a hyperplane through the origin, and a vector within ``spill`` of it
     goes down both sides. Node k has the children 2k and 2k + 1, and its number picks its
-    direction, so every task derives the same forest and none has to be stored. The top bits of a
-    leaf's number are the length of its vectors.
+    direction, so every task derives the same forest and none has to be stored.
     """
-    for batch in batches:
-        lengths = pc.list_value_length(batch["embedding"]).to_numpy()
-        for length in np.unique(lengths):
-            directions = np.random.default_rng(seed).standard_normal((length, DIRECTIONS))
-            for vectors in pa.table(batch.filter(lengths == length)).to_batches(2048):
-                matrix = as_matrix(vectors["embedding"])
-                projections = matrix / np.linalg.norm(matrix, axis=1, keepdims=True) @ directions
-                vector = np.repeat(np.arange(len(matrix)), n_trees)
-                place = np.tile(np.arange(n_trees, 2 * n_trees), len(matrix))
-                for _ in range(depth):
-                    side = projections[vector, pd.util.hash_array(place) % DIRECTIONS]
-                    left, right = side <= spill, side > -spill
-                    vector = np.concatenate([vector[left], vector[right]])
-                    place = np.concatenate([2 * place[left], 2 * place[right] + 1])
-                bounds = np.append(0, np.cumsum(np.bincount(vector)))
-                leaves = int(length) << 46 | place[np.lexsort((place, vector))]
-                yield vectors.append_column("leaves", pa.ListArray.from_arrays(bounds, leaves))
-
-
-def tight_cliques(placed: DataFrame, pivots: DataFrame, min_cosine: float) -> DataFrame:
+
+    component_type: str
+    n_trees: int
+    depth: int
+    spill: float
+    seed: int
+
+    def descend(self, matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Pair each row with every leaf that it reaches. A leaf's top bits are the vector length.
+
+        Both factors are rounded to whole numbers. Their products then add up exactly, so a vector
+        takes the same way whatever batch it is in.
+        """
+        length = matrix.shape[1]
+        directions = np.random.default_rng(self.seed).standard_normal((length, DIRECTIONS))
+        unit = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+        projections = np.rint(unit * 2**20) @ np.rint(directions * 2**10) / 2**30
+
+        row = np.repeat(np.arange(len(matrix)), self.n_trees)
+        place = np.tile(np.arange(self.n_trees, 2 * self.n_trees), len(matrix))
+        for _ in range(self.depth):
+            side = projections[row, pd.util.hash_array(place) % DIRECTIONS]
+            left, right = side <= self.spill, side > -self.spill
+            row = np.concatenate([row[left], row[right]])
+            place = np.concatenate([2 * place[left], 2 * place[right] + 1])
+        return row, length << 46 | place
+
+    def add_leaves(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Add to each ``vector`` the ``leaves`` that it reaches in all trees."""
+        for batch in batches:
+            sizes = pc.binary_length(batch["vector"]).to_numpy()
+            for size in np.unique(sizes):
+                for rows in pa.table(batch.filter(sizes == size)).to_batches(512):
+                    row, leaf = self.descend(as_matrix(rows["vector"], self.component_type))
+                    bounds = np.append(0, np.cumsum(np.bincount(row)))
+                    leaves = pa.ListArray.from_arrays(bounds, leaf[np.argsort(row)])
+                    yield rows.append_column("leaves", leaves)
+
+
+def tight_cliques(
+    placed: DataFrame, pivots: DataFrame, forest: Forest, min_cosine: float
+) -> DataFrame:
     """Give the nodes that lie very near the ``pivot`` of one of their leaves that as ``clique``.
 
     Vectors within half the greatest linking angle of one pivot are all linked with each other, by
     the triangle inequality. So a huge group of near copies needs one comparison per member.
     """
 
-    def dot(left: str, right: str) -> Column:
-        products = F.zip_with(left, right, lambda x, y: x.cast("double") * y)
-        return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
-
-    def norm(name: str) -> Column:
-        # Squares that overflow or vanish would make the cosine meaningless.
-        return F.sqrt(F.when(dot(name, name).between(1e-200, 1e200), dot(name, name)))
-
-    centres = placed.select(F.col("node").alias("pivot"), F.col("embedding").alias("centre"))
-    members = placed.select("node", "embedding", F.explode("leaves").alias("leaf"))
-    candidates = join_hot_keys(members, pivots, ["leaf"], ["node"], lookup_rows=pivots.count())
-    candidates = candidates.drop("leaf").distinct().checkpoint()
-    cosine = dot("embedding", "centre") / (norm("embedding") * norm("centre"))
+    @F.arrow_udf("double")
+    def cosine(vectors: pa.Array, centres: pa.Array) -> pa.Array:
+        sizes, cosines = pc.binary_length(vectors).to_numpy(), np.empty(len(vectors))
+        for alike in (sizes == size for size in np.unique(sizes)):
+            a, b = (as_matrix(v.filter(alike), forest.component_type) for v in (vectors, centres))
+            cosines[alike] = np.vecdot(a, b) / np.sqrt(np.vecdot(a, a) * np.vecdot(b, b))
+        return pa.array(cosines)
+
+    members = placed.select("node", F.explode("leaves").alias("leaf"))
+    candidates = (
+        join_hot_keys(members, pivots, ["leaf"], ["node"], lookup_rows=pivots.count())
+        .select("node", "pivot")
+        .distinct()
+        .join(placed.select("node", "vector"), "node")
+        .checkpoint()
+    )
+    centres = placed.select(F.col("node").alias("pivot"), F.col("vector").alias("centre"))
     return (
         join_hot_keys(candidates, centres, ["pivot"], ["node"])
-        .where(cosine >= math.sqrt((1 + min_cosine) / 2) + 1e-9)
+        .where(cosine("vector", "centre") >= math.sqrt((1 + min_cosine) / 2) + 1e-9)
         .groupBy("node")
         .agg(F.min_by("pivot", F.xxhash64("pivot")).alias("clique"))
     )
 
 
-def compare_tiles(key: tuple, members: pa.Table, min_cosine: float) -> pa.Table:
+def compare_tiles(key: tuple, members: pa.Table, forest: Forest, min_cosine: float) -> pa.Table:
     """Compare two tiles of a leaf, or one with itself; give each linked node a count and a root.
 
     A pair usually meets in many leaves. It counts only in the first one that both vectors reach,
@@ -347,7 +374,7 @@ def compare_tiles(key: tuple, members: pa.Table, min_cosine: float) -> pa.Table:
         members[name].to_numpy() for name in ("tile", "node", "copies", "clique")
     )
     low, high = np.flatnonzero(tile == low_tile), np.flatnonzero(tile == high_tile)
-    matrix = as_matrix(members["embedding"])
+    matrix = as_matrix(members["vector"].combine_chunks(), forest.component_type)
     norms = np.linalg.norm(matrix, axis=1)
 
     # Single precision, with a wide margin, rules out nearly all vectors. The others are verified.
@@ -361,14 +388,15 @@ def compare_tiles(key: tuple, members: pa.Table, min_cosine: float) -> pa.Table:
     if low_tile == high_tile:
         linked &= low[:, None] < high
 
-    leaves = members["leaves"].combine_chunks().take(np.concatenate([low, high]))
-    visitor, visited = leaves.value_parent_indices().to_numpy(), leaves.flatten().to_numpy()
-    earlier_leaves, column = np.unique(visited[visited < leaf], return_inverse=True)
-    visits = np.zeros((len(leaves), len(earlier_leaves)), bool)
-    visits[visitor[visited < leaf], column] = True
-    visits = visits[:, visits.sum(axis=0) > 1].astype(np.float32)
-    row, col = np.nonzero(linked & (visits[: len(low)] @ visits[len(low) :].T == 0))
+    if linked.any():
+        visitor, visited = forest.descend(matrix[np.concatenate([low, high])])
+        earlier_leaves, column = np.unique(visited[visited < leaf], return_inverse=True)
+        visits = np.zeros((len(low) + len(high), len(earlier_leaves)), bool)
+        visits[visitor[visited < leaf], column] = True
+        visits = visits[:, visits.sum(axis=0) > 1].astype(np.float32)
+        linked &= visits[: len(low)] @ visits[len(low) :].T == 0
 
+    row, col = np.nonzero(linked)
     a, b = low[row], high[col]
     n_links = np.bincount(a, copies[b], len(nodes)) + np.bincount(b, copies[a], len(nodes))
     roots = nodes[smallest_connected(len(nodes), a, b)]
@@ -376,7 +404,9 @@ def compare_tiles(key: tuple, members: pa.Table, min_cosine: float) -> pa.Table:
     return found.filter(n_links > 0)
 
 
-def links_in_leaves(placed: DataFrame, min_cosine: float, tile_size: int) -> DataFrame:
+def links_in_leaves(
+    placed: DataFrame, forest: Forest, min_cosine: float, tile_size: int
+) -> DataFrame:
     """Compare the vectors of each leaf; return rows of a ``node``, a ``root`` and some ``n_links``.
 
     A crowded leaf is cut into tiles, and each pair of tiles is a group of its own. The leaf's
@@ -391,14 +421,11 @@ def links_in_leaves(placed: DataFrame, min_cosine: float, tile_size: int) -> Dat
         .dropna()
         .checkpoint()
     )
-    cliques = tight_cliques(placed, pivots, min_cosine).checkpoint()
+    cliques = tight_cliques(placed, pivots, forest, min_cosine).checkpoint()
     # A node outside all cliques gets a negative number that it shares with no other.
-    placed = (
-        join_hot_keys(placed, cliques, ["node"], ["node"], "left", cliques.count())
-        .withColumn("clique", F.coalesce("clique", -1 - F.col("node")))
-        .checkpoint()
-    )
-    members, n_crowded = placed.select("*", leaves), pivots.count()
+    placed = join_hot_keys(placed, cliques, ["node"], ["node"], "left", cliques.count())
+    placed = placed.withColumn("clique", F.coalesce("clique", -1 - F.col("node"))).checkpoint()
+    members, n_crowded = placed.select("node", "copies", "clique", "vector", leaves), pivots.count()
 
     in_core = F.col("clique").eqNullSafe(F.col("pivot"))
     core_tiles, other_tiles = F.col("core_tiles"), F.col("other_tiles")
@@ -426,7 +453,7 @@ def links_in_leaves(placed: DataFrame, min_cosine: float, tile_size: int) -> Dat
         )
         .groupBy("leaf", "low_tile", "high_tile")
         .applyInArrow(
-            lambda key, tiles: compare_tiles(key, tiles, min_cosine),
+            lambda key, tiles: compare_tiles(key, tiles, forest, min_cosine),
             "node long, root long, n_links long",
         )
     )
@@ -459,28 +486,33 @@ def embedding_classes(
     kept, and an empty table gives no rows.
     """
     ensure_checkpoint_dir(vectors.sparkSession)
-    all_finite = F.forall("embedding", lambda x: F.abs(x) < math.inf)
-    usable = all_finite & F.exists("embedding", lambda x: x != 0)
-    # Two 64-bit hashes stand for a vector, so the rows of exact copies are joined without it.
-    digest = F.struct(*[F.xxhash64(F.lit(half), "embedding").alias(half) for half in "ab"])
-    rows = vectors.select(
-        F.col("vec_id").cast("long"), "embedding", F.when(usable, digest).alias("digest")
-    )
+    is_single = vectors.schema["embedding"].dataType.elementType == FloatType()
+    component_type = "<f4" if is_single else "<f8"
+
+    # Each vector is sent to many leaves, and Spark moves bytes far faster than arrays.
+    @F.pandas_udf("binary")
+    def pack_usable(embeddings: pd.Series) -> pd.Series:
+        arrays = (np.asarray([] if row is None else row, component_type) for row in embeddings)
+        return pd.Series(v.tobytes() if v.any() and np.isfinite(v).all() else None for v in arrays)
+
+    vec_id, vector = F.col("vec_id").cast("long"), pack_usable("embedding").alias("vector")
+    rows = vectors.select(vec_id, vector).withColumn("digest", F.sha2("vector", 256)).checkpoint()
     nodes = (
         rows.dropna(subset="digest")
-        .groupBy("digest", "embedding")
+        .groupBy("digest", "vector")
         .agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"))
         .withColumn("node", F.monotonically_increasing_id())
         .checkpoint()
     )
 
     n_trees, depth = forest_shape(nodes.count(), min_cosine, recall, leaf_size, spill)
-    distinct = nodes.select("node", "copies", "embedding")
-    placed = distinct.mapInArrow(
-        partial(descend_forest, n_trees=n_trees, depth=depth, spill=spill, seed=seed),
-        f"{distinct.schema.toDDL()}, leaves array<long>",
-    ).checkpoint()
-    found = links_in_leaves(placed, min_cosine, tile_size=2 * leaf_size).checkpoint()
+    forest = Forest(component_type, n_trees, depth, spill, seed)
+    placed = (
+        nodes.select("node", "copies", "vector")
+        .mapInArrow(forest.add_leaves, "node long, copies long, vector binary, leaves array<long>")
+        .checkpoint()
+    )
+    found = links_in_leaves(placed, forest, min_cosine, tile_size=2 * leaf_size).checkpoint()
 
     links = found.select(F.col("root").alias("a"), F.col("node").alias("b"))
     counts = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
