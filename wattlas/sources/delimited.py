@@ -194,13 +194,16 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     return checked.select("place", rejection, F.inline(F.array(record)))
 
 
-def set_rejected_aside(parsed: DataFrame, quarantine_dir: str, strict: bool = False) -> DataFrame:
+def set_rejected_aside(
+    parsed: DataFrame, quarantine_dir: str, strict: bool = False, mode: str = "errorifexists"
+) -> DataFrame:
     """Write the rejections among numbered lines to a quarantine folder; return the other rows.
 
-    With ``strict``, any rejection is an error, raised after the quarantine has been written.
+    With ``strict``, any rejection is an error, raised after the quarantine has been written. The
+    folder must be new, unless a stream that repeats a batch passes another write ``mode``.
     """
     rejected = parsed.dropna(subset="rejection").select("file_name", "line_no", "rejection.*")
-    rejected.write.mode("overwrite").parquet(quarantine_dir)
+    rejected.write.mode(mode).parquet(quarantine_dir)
     if strict and (line := parsed.sparkSession.read.parquet(quarantine_dir).first()):
         raise RejectedLineError(
             f"{line.file_name} has a line rejected as {line.reason}; see {quarantine_dir} for all."

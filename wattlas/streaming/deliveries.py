@@ -55,7 +55,8 @@ def start_preparation(
         parsed = store_numbered(parse_lines(lines, EXPORT_SCHEMA).drop(*GEO_COLUMNS))
         is_data, is_rejected = F.col("line_no") > 1, F.col("rejection").isNotNull()
         quarantine_dir = f"{output_dir}/rejected/batch={batch_id}"
-        clean = set_rejected_aside(parsed.where(is_data), quarantine_dir).dropna(subset=FIELDS)
+        accepted = set_rejected_aside(parsed.where(is_data), quarantine_dir, mode="overwrite")
+        clean = accepted.dropna(subset=FIELDS)
         (
             clean.select(*FIELDS)
             .write.mode("overwrite")
@@ -112,7 +113,8 @@ def start_sector_standings(
         lines = batch if is_table else place_lines(batch, input_path)
         labelled = with_dominant_sector(parse_lines(lines, PREPARED_SCHEMA))
         labelled = store_numbered(labelled.select("place", "rejection", "department", "sector_ord"))
-        accepted = set_rejected_aside(labelled, f"{output_dir}/rejected/batch={batch_id}")
+        quarantine_dir = f"{output_dir}/rejected/batch={batch_id}"
+        accepted = set_rejected_aside(labelled, quarantine_dir, mode="overwrite")
 
         counts = accepted.select("department", "sector_ord", F.lit(1).alias("n"))
         if batch_id > 0:
