@@ -53,11 +53,12 @@ def values_at_positions(
         .select(
             "*",
             F.sum(size).over(group).alias("n"),
+            F.sum(size * F.col("bin_mean")).over(group).alias("total"),
             F.min(low).over(group).alias("min_value"),
             F.max(high).over(group).alias("max_value"),
             (F.sum(size).over(group.orderBy(low)) - size).alias("before"),
         )
-        .withColumn("mean_value", F.sum(size * F.col("bin_mean")).over(group) / F.col("n"))
+        .withColumn("mean_value", F.col("total") / F.col("n"))
         .withColumn("std_value", F.sqrt(F.try_divide(F.sum(squares).over(group), F.col("n") - 1)))
         .select("*", F.posexplode(positions).alias("slot", "position"))
         .where(holds_position)
