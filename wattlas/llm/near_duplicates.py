@@ -227,20 +227,26 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = 3, radius: int = 3) -
 
     Of rows that repeat both id and text, one stays. All texts without a word form one class.
     """
-    kept = (
+    # Only the documents that go, and those that stay but are repeated, need to be looked up.
+    affected = (
         simhash_classes(docs, shingle_words, radius)
-        .where(F.col("kept"))
-        .select(F.struct("doc_id", "text_hash").alias("key"))
+        .groupBy(F.struct("doc_id", "text_hash").alias("key"), "kept")
+        .count()
+        .where(~F.col("kept") | (F.col("count") > 1))
+        .checkpoint()
     )
+    n_affected, n_repeated = affected.agg(F.count("*"), F.count_if("kept")).first()
+
     key = F.struct(
         F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash")
     )
-    return (
-        docs.select(key.alias("key"), F.struct("*").alias("row"))
-        .join(kept, "key", "left_semi")
-        .dropDuplicates(["key"])
-        .select("row.*")
-    )
+    keyed = docs.select(key.alias("key"), F.struct("*").alias("row"))
+    kept = join_hot_keys(keyed, affected, ["key"], ["key"], "left_anti", n_affected)
+    if n_repeated:
+        repeated = affected.where(F.col("kept"))
+        repeats = join_hot_keys(keyed, repeated, ["key"], ["key"], "left_semi", n_repeated)
+        kept = kept.union(repeats.dropDuplicates(["key"]))
+    return kept.select("row.*")
 
 
 def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
