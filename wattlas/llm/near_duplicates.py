@@ -351,14 +351,9 @@ def tight_cliques(
             cosines[alike] = np.vecdot(a, b) / np.sqrt(np.vecdot(a, a) * np.vecdot(b, b))
         return pa.array(cosines)
 
-    members = placed.select("node", F.explode("leaves").alias("leaf"))
-    candidates = (
-        join_hot_keys(members, pivots, ["leaf"], ["node"], lookup_rows=pivots.count())
-        .select("node", "pivot")
-        .distinct()
-        .join(placed.select("node", "vector"), "node")
-        .checkpoint()
-    )
+    members = placed.select("node", "vector", F.explode("leaves").alias("leaf"))
+    candidates = join_hot_keys(members, pivots, ["leaf"], ["node"], lookup_rows=pivots.count())
+    candidates = candidates.drop("leaf").distinct().checkpoint()
     centres = placed.select(F.col("node").alias("pivot"), F.col("vector").alias("centre"))
     return (
         join_hot_keys(candidates, centres, ["pivot"], ["node"])
