@@ -1,5 +1,6 @@
 """Cut the Arrow batches of a task down to a size that NumPy can work on in little memory."""
 
+import gc
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
@@ -15,8 +16,16 @@ def bounded_batches(
 
     The arrays that a job derives from a text are many times as large as the text. Rows keep their
     order and are never cut, so a task needs memory for one slice and its longest document.
+
+    Spark reuses a Python worker, and its allocators keep what earlier jobs have freed. That memory
+    is handed back before each batch, so that the needs of successive jobs do not add up.
     """
-    for batch in batches:
+    for batch_no, batch in enumerate(batches):
+        if batch_no == 0:
+            gc.collect()
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
         slice_of_row = (np.cumsum(sizes) - sizes) // max_bytes
         starts = np.flatnonzero(np.diff(slice_of_row, prepend=-1))

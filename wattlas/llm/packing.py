@@ -81,14 +81,21 @@ class TextEncoder:
     """Turn texts into the ids of a ``tokenizers`` definition, by tiktoken where both agree."""
 
     def __init__(self, definition: str, ranks: dict[bytes, int] | None):
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
+        self.definition, self.loaded = definition, None
         self.shortcut = ranks and tiktoken.Encoding(
             "byte-level", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={}
         )
-        added = self.tokenizer.get_added_tokens_decoder().values()
-        self.unusual = "|".join([UNUSUAL_TEXT, *(re.escape(token.content) for token in added)])
+        added = [re.escape(token["content"]) for token in json.loads(definition)["added_tokens"]]
+        self.unusual = "|".join([UNUSUAL_TEXT, *added])
+
+    @property
+    def tokenizer(self) -> Tokenizer:
+        """Load the tokenizer, which is large, only once a text needs it."""
+        if self.loaded is None:
+            self.loaded = Tokenizer.from_str(self.definition)
+            self.loaded.no_truncation()
+            self.loaded.no_padding()
+        return self.loaded
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         texts = texts.fill_null("")
