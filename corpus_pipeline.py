@@ -17,12 +17,17 @@ from pyspark.sql import DataFrame, SparkSession
 from wattlas.llm import credentials, decontamination, near_duplicates, packing, perplexity
 from wattlas.sources.storage import new_work_dir
 
+# Every stage sends texts to Python. An executor holds several copies of each task's batch outside
+# its heap, which at Spark's default size come to hundreds of megabytes.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+
 
 def keep_fluent(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop null and blank texts, and those whose perplexity is above their language's limit.
 
     Repeated rows stay or go together. A null id or language is no reason to go.
     """
+    spark.conf.set(BATCH_SETTING, BATCH_BYTES)
     return perplexity.drop_low_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
 
 
@@ -31,17 +36,20 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     Fingerprints of three-word shingles link at up to three bits. Null and empty texts are a group.
     """
+    spark.conf.set(BATCH_SETTING, BATCH_BYTES)
     return near_duplicates.drop_near_copies(docs, shingle_words=3, radius=3)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every row whose text contains a benchmark item. Null and empty texts stay."""
+    spark.conf.set(BATCH_SETTING, BATCH_BYTES)
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
     return decontamination.drop_contaminated(docs, benchmark)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each secret by a tag. No row goes, and one without a secret does not change."""
+    spark.conf.set(BATCH_SETTING, BATCH_BYTES)
     forest = credentials.train_forest(credentials.starter_findings(spark))
     return credentials.redact_secrets(docs, forest)
 
@@ -51,6 +59,7 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null or empty text is the separator alone, and repeated rows are packed repeatedly.
     """
+    spark.conf.set(BATCH_SETTING, BATCH_BYTES)
     tokenizer_path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     return packing.list_pieces(packing.pack_sequences(docs, tokenizer_path))
 
