@@ -126,8 +126,8 @@ def block_max_wand(
         reachable += segment.block_max.take(terms, axis=0)
     live_blocks = np.argwhere(reachable >= threshold).astype(np.int32)
 
-    for first in range(0, len(live_blocks), 8192):
-        query, block = live_blocks[first : first + 8192].T
+    for first in range(0, len(live_blocks), 2048):
+        query, block = live_blocks[first : first + 2048].T
         frontier = block * BLOCK_ENTRIES
         while len(query):
             list_starts = queries[query] * SEGMENT_ENTRIES
@@ -170,7 +170,7 @@ def search_documents(
     min_score: float,
 ) -> Iterator[pa.RecordBatch]:
     """Query the index with every passage, and measure each hit's overlap with its surroundings."""
-    for batch in bounded_batches(batches, max_bytes=4 << 20):
+    for batch in bounded_batches(batches):
         distinct, codes, bounds = split_words(batch["text"])
         words = pc.index_in(distinct, vocabulary).fill_null(len(vocabulary)).to_numpy()[codes]
 
