@@ -66,7 +66,12 @@ def count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.Re
     for batch in bounded_batches(batches):
         grams, lengths = text_grams(batch["text"], order)
         learned = np.repeat(batch["learned"].to_numpy(zero_copy_only=False), lengths)
-        marked, counts = np.unique(grams << 1 | learned, return_counts=True)
+        # Sorting in place spares two copies of the largest array of the job.
+        grams <<= 1
+        grams |= learned
+        grams.sort()
+        firsts = np.flatnonzero(np.append(True, grams[1:] != grams[:-1]))
+        marked, counts = grams[firsts], np.diff(firsts, append=len(grams))
         yield pa.record_batch(
             {"gram": marked >> 1, "in_corpus": counts, "count": counts * (marked & 1)}
         )
@@ -168,7 +173,7 @@ def document_perplexities(docs: DataFrame, costs: DataFrame, order: int) -> Data
 
     def split_costs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hot_grams, hot_costs = pd.Index(hot_table.value[0]), np.append(hot_table.value[1], 0.0)
-        for batch in bounded_batches(batches):
+        for batch in bounded_batches(batches, max_bytes=1 << 19):
             found, lengths = text_grams(batch["text"], order)
             places = hot_grams.get_indexer(found)
             rare, bounds = np.flatnonzero(places < 0), np.append(0, np.cumsum(lengths))
