@@ -8,15 +8,21 @@ where the sector dominates most often, and a sector that wins nowhere has no lea
 Rows are counted before they are shuffled, so a department of any size costs six counters per task.
 """
 
+import math
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattlas.schema import FIELDS, PREPARED_SCHEMA, PUBLISHED_AVERAGES, SECTOR_LABELS, SECTORS
 from wattlas.sources.delimited import parse_lines, read_lines, set_rejected_aside, store_numbered
-from wattlas.sources.storage import new_work_dir, published_together
+from wattlas.sources.storage import ensure_checkpoint_dir, new_work_dir, published_together
 
 AVERAGE_COLUMNS = [f"{prefix}_avg_mwh" for prefix in SECTORS]
 
+# The chance that a Poisson weight of mean 1 is at most 0, 1, 2 and so on. Under 1e-12 is left over.
+POISSON_CDF = list(accumulate(math.exp(-1) / math.factorial(k) for k in range(15)))
+
 
 def with_sector_averages(rows: DataFrame) -> DataFrame:
     """Add MWh per site for the four sectors that publish only sites and a total.
@@ -230,3 +236,59 @@ def dominant_sector_spells(spark: SparkSession, data_dir: str) -> DataFrame:
             F.min_by("previous_sector", "year").alias("previous_sector"),
         )
     )
+
+
+def sector_leader_stability(
+    spark: SparkSession, data_dir: str, *, redraws: int = 1000, seed: int = 0
+) -> DataFrame:
+    """Estimate the chance that each winner and each leader holds when communes are resampled.
+
+    This is a Poisson bootstrap: in each redraw, all rows of a commune count as often as the
+    commune's weight says, in whichever departments they lie. ``win_chance`` is the share of
+    redraws in which the sector wins the department, and ``lead_chance`` the share in which the
+    department also leads the sector. A department whose weights are all zero is won by none.
+
+    Weights come from a hash of the code and the redraw, so neither the order of the rows nor a
+    repeated task changes them. The standard error is at most ``0.5 / sqrt(redraws)``.
+    """
+    if redraws < 1:
+        raise ValueError("At least one redraw is needed.")
+    ensure_checkpoint_dir(spark)
+    rows = spark.read.parquet(f"{data_dir}/commune_year.parquet").dropna(subset=FIELDS)
+    # Each vote is about to be redrawn many times, so their partitions must not be merged.
+    n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    votes = (
+        with_dominant_sector(rows)
+        .groupBy("commune_code", "department", "sector_ord")
+        .count()
+        .repartition(n_partitions, "commune_code", "department")
+        .checkpoint()
+    )
+
+    # The redrawn votes are added up in the task that makes them, and are never shuffled.
+    lot = F.shiftrightunsigned(F.xxhash64("commune_hash", "redraw"), 11) / 2**53
+    weight = sum((F.col("lot") >= bound).cast("int") for bound in POISSON_CDF)
+    redrawn = (
+        votes.withColumn("commune_hash", F.xxhash64("commune_code", F.lit(seed)))
+        .withColumn("redraw", F.explode(F.sequence(F.lit(1), F.lit(redraws))))
+        .withColumn("lot", lot)
+        .withColumn("weighted", F.col("count") * weight)
+    )
+    best_first = Window.partitionBy("redraw", "sector").orderBy(F.desc("n"), "department")
+    chances = (
+        sector_standings(redrawn, ["redraw", "department"], "weighted")
+        .where(F.col("n") > 0)
+        .withColumn("leads", F.row_number().over(best_first) == 1)
+        .groupBy("department", "sector")
+        .agg(
+            (F.count("*") / redraws).alias("win_chance"),
+            (F.count_if("leads") / redraws).alias("lead_chance"),
+        )
+    )
+    return (
+        sector_standings(votes, ["department"], "count")
+        .select("department", F.posexplode("counts").alias("sector_ord", "n"))
+        .select("department", F.lit(SECTOR_LABELS)[F.col("sector_ord")].alias("sector"), "n")
+        .join(chances, ["department", "sector"], "left")
+        .fillna(0.0, ["win_chance", "lead_chance"])
+    )

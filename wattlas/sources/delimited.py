@@ -13,10 +13,13 @@ The input is read once: a job parses it, stores the columns that it needs, and n
 from the stored table.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wattlas.functions.skew import join_hot_keys
 from wattlas.schema import (
     EXPORT_SCHEMA,
     FIELDS,
@@ -70,6 +73,10 @@ class RejectedLineError(ValueError):
     """A strict load met a line that it cannot use."""
 
 
+class HeaderMismatchError(ValueError):
+    """A strict check met a file whose header is not the expected one."""
+
+
 def read_lines(spark: SparkSession, path: str, input_format: str = "text") -> DataFrame:
     """Read a folder of files or a table of lines as each line's ``place`` and ``line_text``."""
     if input_format not in INPUT_FORMATS:
@@ -180,8 +187,8 @@ def line_fault(schema: StructType) -> Column:
     )
 
 
-def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
-    """Give each line's place and either its typed fields or its ``rejection``.
+def parse_lines(lines: DataFrame, schema: StructType, keep: Sequence[str] = ()) -> DataFrame:
+    """Give each line's place, the columns to ``keep``, and its typed fields or its ``rejection``.
 
     A rejection is a struct of the reason, the column at fault and the unchanged text.
     """
@@ -191,7 +198,7 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     record = F.from_csv(F.when(is_accepted, F.col("line_text")), schema.simpleString(), CSV_OPTIONS)
     # Generators keep Catalyst from copying the check and the parser into later filters.
     checked = lines.select("*", F.inline(F.array(line_fault(schema))))
-    return checked.select("place", rejection, F.inline(F.array(record)))
+    return checked.select("place", *keep, rejection, F.inline(F.array(record)))
 
 
 def set_rejected_aside(
@@ -287,6 +294,16 @@ def validate_input_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def value_kind(text: Column) -> Column:
+    """Class the text of a field as ``missing``, ``integer``, ``decimal`` or ``text``."""
+    return (
+        F.when(text.isin(MISSING_TEXTS), "missing")
+        .when(text.rlike(INTEGER), "integer")
+        .when(is_number(text), "decimal")
+        .otherwise("text")
+    )
+
+
 def infer_types(spark: SparkSession, export_path: str, input_format: str = "text") -> DataFrame:
     """Infer each export column's type from all its values, and count what spoils it.
 
@@ -303,18 +320,12 @@ def infer_types(spark: SparkSession, export_path: str, input_format: str = "text
         .select(F.posexplode("fields").alias("position", "text"))
     )
 
-    kind = (
-        F.when(text.isin(MISSING_TEXTS), "missing")
-        .when(text.rlike(INTEGER), "integer")
-        .when(is_number(text), "decimal")
-        .otherwise("text")
-    )
     zero_led = (F.col("kind") == "integer") & text.rlike(r"\A *[+-]?0\d")
     kinds = ["missing", "integer", "decimal", "text"]
     # One valueless row per position keeps all 43 in the result, even without a usable line.
     positions = spark.range(len(names)).select(F.col("id").cast("int").alias("position"))
     counts = (
-        values.withColumn("kind", kind)
+        values.withColumn("kind", value_kind(text))
         .unionByName(positions, allowMissingColumns=True)
         .groupBy("position")
         .agg(
@@ -339,3 +350,93 @@ def infer_types(spark: SparkSession, export_path: str, input_format: str = "text
 def infer_export_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer the type of each column of the export, and show which ones stray text spoils."""
     return infer_types(spark, f"{data_dir}/export_lines.parquet", "parquet")
+
+
+def compare_headers(
+    spark: SparkSession, export_path: str, input_format: str = "text", strict: bool = False
+) -> DataFrame:
+    """Hold each export file's header against the one that most files have, column by column.
+
+    Of equally common headers, that of the first file name is expected. A column's ``status`` is
+    ``same``, ``absent`` if the header ends before it, ``moved`` if its name is expected elsewhere,
+    or ``unknown``. Names are compared exactly, and a header with unclosed quotes has none.
+
+    ``inferred_type`` and ``n_text`` are those of ``infer_types``, but over the lines of one file
+    that fit its own header. With ``strict``, a column that is not the same is an error.
+    """
+    lines = store_numbered(read_lines(spark, export_path, input_format))
+    line = F.col("line_text")
+    header = F.regexp_replace(line, r"\A\uFEFF", "")
+    names = F.when(header.rlike(CLOSED_QUOTES), split_fields(header)).otherwise(F.array())
+    headers = (
+        lines.where(F.col("line_no") == 1)
+        .groupBy("file_name")
+        .agg(F.min(names).alias("names"))
+        .checkpoint()
+    )
+    most_common = (
+        headers.groupBy("names")
+        .agg(F.count("*").alias("n_files"), F.min("file_name").alias("first_file"))
+        .orderBy(F.desc("n_files"), "first_file")
+        .first()
+    )
+    expected = F.lit(most_common.names if most_common else []).cast("array<string>")
+
+    header_name = F.col("header_name")
+    status = (
+        F.when(header_name == F.col("expected_name"), "same")
+        .when(header_name.isNull(), "absent")
+        .when(F.array_contains(expected, header_name), "moved")
+        .otherwise("unknown")
+    )
+    side_by_side = F.arrays_zip(F.col("names").alias("found"), expected.alias("expected"))
+    columns = (
+        headers.select("file_name", F.posexplode(side_by_side).alias("position", "pair"))
+        .select("file_name", "position", "pair.*")
+        .toDF("file_name", "position", "header_name", "expected_name")
+        .withColumn("status", status)
+    )
+    mismatches = columns.where(F.col("status") != "same").orderBy("file_name", "position")
+    if strict and (first := mismatches.first()):
+        raise HeaderMismatchError(
+            f"Column {first.position} of {first.file_name} is {first.status}: "
+            f"found {first.header_name!r}, expected {first.expected_name!r}."
+        )
+
+    # A digest stands for the first name, so that a file's layout has a fixed size.
+    layouts = headers.select(
+        "file_name",
+        F.size("names").alias("n_names"),
+        F.sha2(F.get("names", 0), 256).alias("first_name"),
+    )
+    data_lines = lines.where(F.col("line_no") > 1)
+    repeats_header = F.sha2(F.get("fields", 0), 256) == F.col("first_name")
+    counts = (
+        join_hot_keys(data_lines, layouts, ["file_name"], ["line_no"], lookup_rows=headers.count())
+        .where(line.rlike(CLOSED_QUOTES))
+        .withColumn("fields", F.explode(F.array(split_fields(line))))
+        .where((F.size("fields") == F.col("n_names")) & ~repeats_header)
+        .select("file_name", F.posexplode("fields").alias("position", "text"))
+        .withColumn("kind", value_kind(F.col("text")))
+        .groupBy("file_name", "position")
+        .agg(
+            F.count_if(F.col("kind") == "text").alias("n_text"),
+            F.bool_and(F.col("kind") == "integer").alias("only_integers"),
+        )
+    )
+
+    inferred_type = (
+        F.when(F.col("n_text") > 0, "string")
+        .when(F.col("only_integers"), "bigint")
+        .otherwise("double")
+    )
+    return columns.join(counts, ["file_name", "position"], "left").select(
+        *columns.columns,
+        F.when(header_name.isNotNull(), inferred_type).alias("inferred_type"),
+        F.when(header_name.isNotNull(), F.coalesce("n_text", F.lit(0))).alias("n_text"),
+    )
+
+
+def check_export_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the swapped, renamed and missing columns of each export file, with their types."""
+    return compare_headers(spark, f"{data_dir}/export_lines.parquet", "parquet")
