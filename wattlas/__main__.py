@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 import wattlas
 from wattlas import operators, plans, sources, streaming
 from wattlas.operators import bands, profiling, sectors
-from wattlas.plans import reports, stored_tables
+from wattlas.plans import curation, reports, stored_tables
 from wattlas.sources import delimited
 from wattlas.streaming import deliveries, revisions
 
@@ -19,11 +19,13 @@ from wattlas.streaming import deliveries, revisions
 COMMANDS = {
     "all": ("clean export files and write both reports", "export output"),
     "prepare": ("turn export files into the clean folder", "export output"),
+    "curate": ("repair export files and keep one sound row per key", "export register output"),
     "explore": ("profile, clean and audit export files", "export output"),
     "sectors": ("report each sector's leading department", "prepared output"),
     "consumption": ("report each consumption band's typical commune", "prepared output"),
     "validate": ("list the lines that cannot be loaded", "export prepared quarantine"),
     "infer-types": ("infer the type of each column of export files", "export findings"),
+    "check-headers": ("compare the headers and types of export files", "export findings"),
     "merge": ("merge revisions into the stored current rows", "table feed store"),
     "history": ("add revisions to the stored history", "feed store"),
     "refresh-counts": ("update the stored sector counts with revisions", "table feed store"),
@@ -39,6 +41,7 @@ PATHS = {
     "export": "folder of export files with headers, or a Parquet table of their lines",
     "prepared": "folder of headerless prepared files, or a Parquet table of their lines",
     "table": "the typed commune_year table, as Parquet",
+    "register": "the register of departments, as Parquet",
     "feed": "the revisions, as Parquet",
     "output": "where the results go; they replace those of an earlier run",
     "store": "folder of the stored tables, which each run extends",
@@ -74,6 +77,8 @@ def parse_arguments(argv: list[str] | None) -> argparse.Namespace:
             command.add_argument("--fresh", action="store_true", help="do not resume a stopped run")
         if name in ("sectors", "consumption"):
             command.add_argument("--strict", action="store_true", help="fail on a rejected line")
+        if name == "check-headers":
+            command.add_argument("--strict", action="store_true", help="fail on a differing column")
         if name.startswith("stream-"):
             command.add_argument("--interval", help="keep running, with batches this far apart")
 
@@ -107,6 +112,10 @@ def main(argv: list[str] | None = None) -> None:
                 print(entry.heading, entry.report, sep="\t")
         case "prepare":
             reports.run_preparation(spark, args.export, args.output, args.format, args.same_header)
+        case "curate":
+            paths = args.export, args.register, args.output
+            ledger = curation.run_curation(spark, *paths, args.format)
+            ledger.groupBy("outcome", "repaired").count().orderBy("outcome", "repaired").show()
         case "explore":
             overview = profiling.run_exploration(spark, args.export, args.output, args.format)
             overview.orderBy("section", "item").show(200, truncate=False)
@@ -127,6 +136,10 @@ def main(argv: list[str] | None = None) -> None:
         case "infer-types":
             delimited.infer_types(spark, args.export, args.format).write.parquet(args.findings)
             spark.read.parquet(args.findings).orderBy("position").show(50, truncate=False)
+        case "check-headers":
+            columns = delimited.compare_headers(spark, args.export, args.format, args.strict)
+            columns.write.parquet(args.findings)
+            spark.read.parquet(args.findings).groupBy("status").count().orderBy("status").show()
         case "merge":
             table, feed = spark.read.parquet(args.table), spark.read.parquet(args.feed)
             stored_tables.load_revisions(table, feed, args.store)

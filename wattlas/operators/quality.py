@@ -132,6 +132,11 @@ def repeated_commune_years(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def tidy_department(code: Column) -> Column:
+    """Spell a department code as the register does: trimmed, in upper case and zero-padded."""
+    return F.regexp_replace(F.upper(F.trim(code)), r"\A(\d)\z", "0$1")
+
+
 def reconcile_departments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check department codes, names and regions against the register.
 
@@ -151,12 +156,11 @@ def reconcile_departments(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
     department, matched = F.col("department"), F.col("matched_department")
-    tidy_code = F.regexp_replace(F.upper(F.trim(department)), r"\A(\d)\z", "0$1")
     # The register is the country's fixed list of about a hundred departments.
     spellings = (
         rows.groupBy("department", "department_name", "region_code")
         .count()
-        .join(F.broadcast(register), tidy_code == matched, "left")
+        .join(F.broadcast(register), tidy_department(department) == matched, "left")
         .withColumn("same_name", comparable("department_name") == comparable("register_name"))
     )
 

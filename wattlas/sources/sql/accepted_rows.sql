@@ -1,6 +1,7 @@
 -- The typed fields of the lines that are not rejected.
 SELECT
     source,
+    line_id,
     file_name,
     TRY_CAST(fields[1] AS INTEGER) AS year,
     nullif(fields[2], '') AS commune_name,

@@ -1,3 +1,3 @@
-SELECT * EXCLUDE (source, geo_shape, geo_point)
+SELECT * EXCLUDE (source, line_id, geo_shape, geo_point)
 FROM accepted_rows
 WHERE source = 'prepared'

@@ -1,3 +1,3 @@
-SELECT * EXCLUDE (source)
+SELECT * EXCLUDE (source, line_id)
 FROM accepted_rows
 WHERE source = 'export'
