@@ -11,7 +11,8 @@ from tests.tables import write_awkward_tables, write_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = (
-        SparkSession.builder.master("local[*]")
+        # A failed task is tried a second time, as it would be on a cluster.
+        SparkSession.builder.master("local[*, 2]")
         .appName("wattlas-tests")
         .config("spark.driver.memory", "3g")
         .config("spark.sql.shuffle.partitions", "8")
