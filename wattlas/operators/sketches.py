@@ -1,7 +1,8 @@
 """Estimates from mergeable summaries: one pass over the data and a shuffle of bounded size.
 
 ``percentile_approx`` returns a real value whose rank is off by at most ``n / accuracy``. Distinct
-counts use HyperLogLog sketches of 2^14 registers, whose standard error is under 1%.
+counts use HyperLogLog sketches of 2^14 registers, whose standard error is under 1%. Quantiles that
+are rolled up use KLL sketches, which thin out their values at random and can be merged.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -14,6 +15,7 @@ from wattlas.schema import FIELDS, MEASURES, SECTOR_LABELS, SECTORS
 from wattlas.sources.storage import new_work_dir
 
 LOG_REGISTERS = 14
+KLL_SIZE = 2000
 TAIL_PERCENTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 SKETCH_SCHEMA = "department string, sector string, n_rows bigint, sketch binary, year int"
 
@@ -76,33 +78,45 @@ def approx_describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_consumption_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the spread and upper tail of each sector's MWh per site, to 0.1% in rank.
+    """Estimate the spread and upper tail of each sector's MWh per site, to about 0.15% in rank.
 
     Gives a row per department and year, per department, per year and overall; null means all.
+    Each value enters one sketch, that of its department and year, and the wider rows merge those.
     """
     rows = spark.read.parquet(f"{data_dir}/commune_year.parquet").dropna(subset=FIELDS)
-    ratios, estimates = {}, []
+    ratios, summaries = {}, []
     for prefix, label in SECTORS.items():
         sites = F.col(f"{prefix}_sites")
         ratios[prefix] = F.when(sites > 0, F.col(f"{prefix}_total_mwh") / sites)
-        percentiles = F.percentile_approx(prefix, list(TAIL_PERCENTILES.values()), 1_000)
-        estimates.append(
+        summaries.append(
             F.struct(
                 F.lit(label).alias("sector"),
                 F.count(prefix).alias("n"),
                 F.max(prefix).alias("max_value"),
-                *[percentiles[i].alias(name) for i, name in enumerate(TAIL_PERCENTILES)],
+                F.kll_sketch_agg_double(prefix, KLL_SIZE).alias("sketch"),
             )
         )
-    return (
+    sketched = (
         rows.withColumns(ratios)
-        .cube("department", "year")
-        .agg(F.array(*estimates).alias("sectors"))
+        .groupBy("department", "year")
+        .agg(F.array(*summaries).alias("sectors"))
         .select("department", "year", F.inline("sectors"))
         .where(F.col("n") > 0)
-        .select("sector", "department", "year", "n", "max_value", *TAIL_PERCENTILES)
     )
 
+    keys = ["sector", "department", "year"]
+    areas = [keys, ["sector", "department"], ["sector", "year"], ["sector"]]
+    merged = sketched.groupingSets(areas, *keys).agg(
+        F.sum("n").alias("n"),
+        F.max("max_value").alias("max_value"),
+        F.kll_merge_agg_double("sketch", KLL_SIZE).alias("sketch"),
+    )
+    percentiles = [
+        F.kll_sketch_get_quantile_double("sketch", F.lit(fraction)).alias(name)
+        for name, fraction in TAIL_PERCENTILES.items()
+    ]
+    return merged.select(*keys, "n", "max_value", *percentiles)
+
 
 def store_commune_sketches(rows: DataFrame, sketch_dir: str) -> None:
     """Store a sketch of the communes per department, dominant sector and year.
