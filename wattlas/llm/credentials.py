@@ -28,11 +28,19 @@ from pyspark.sql import functions as F
 
 from wattlas.sources.storage import new_work_dir
 
+ASSIGNMENT = r"""(?i:pass(?:word|wd)?|pwd|secret|token|key|auth)["']?[ \t]*(?::=|=>|[:=])[ \t]*"""
+
+# What precedes the body of a private key. In JSON and source code, its line breaks are escaped.
+KEY_HEADER = r"[A-Z][A-Za-z-]*: [^\n\\]{0,200}(?:\n|\\[nr])"
+KEY_ARMOUR = rf"-----BEGIN [A-Z ]*PRIVATE KEY(?: BLOCK)?-----(?:\s|\\[nr]|{KEY_HEADER})*"
+
 # The forms of a candidate. In each, the only group is the secret part.
 CANDIDATE_FORMS = [
-    r"-----BEGIN [A-Z ]*PRIVATE KEY-----\s*([A-Za-z0-9+/=][A-Za-z0-9+/=\s]*)",
-    r"://[^\s/:@]+:([^\s/@]+)@",
-    r"""(?i:pass(?:word|wd)?|pwd|secret|token|key|auth)["']?[ \t]*[:=][ \t]*["']?([^\s"',;]{6,})""",
+    rf"""(?:{ASSIGNMENT}["']?)?{KEY_ARMOUR}([A-Za-z0-9+/=][A-Za-z0-9+/=\s\\]*)""",
+    r"://[^\s/:@]*:([^\s/@]+)@",
+    rf'{ASSIGNMENT}"([^\s"]{{6,}})"',
+    rf"{ASSIGNMENT}'([^\s']{{6,}})'",
+    rf"""{ASSIGNMENT}["']?([^\s"',;]{{6,}})""",
     r"([A-Za-z0-9+/_-]{20,}={0,2})",
 ]
 CANDIDATE = re.compile("|".join(CANDIDATE_FORMS))
@@ -138,7 +146,7 @@ def candidate_features(value: str, before: str, after: str, path: str) -> list[f
             for words in neighbours
             for group in (SECRET_WORDS, PUBLIC_WORDS, EXAMPLE_WORDS)
         ],
-        before.rstrip("\"' ").endswith(("=", ":")),
+        before.rstrip("\"' ").endswith(("=", ":", "=>")),
         after.startswith("@"),
     ]
 
