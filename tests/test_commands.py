@@ -30,6 +30,7 @@ def paths(spark, tmp_path):
         "prepared": write_files(tmp_path / "prepared", {"a.csv": [*map(as_line, rows), ""]}),
         "data_dir": tables,
         "table": f"{tables}/commune_year.parquet",
+        "register": f"{tables}/departments.parquet",
         "feed": f"{tables}/commune_revisions.*",
         **dict.fromkeys(["output", "store", "quarantine", "findings"], f"{tmp_path}/out/"),
     }
