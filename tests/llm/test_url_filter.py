@@ -4,6 +4,8 @@ import itertools
 import random
 from collections import Counter
 
+import pytest
+
 from tests.llm.corpus import with_clashing_columns
 from wattlas.llm import url_filter
 
@@ -49,6 +51,59 @@ def test_mined_rules_equal_brute_force_and_judge_unseen_urls(spark):
     assert [(row.url, row.verdict == "block") for row in sorted(judged.collect())] == unseen
 
 
+@pytest.mark.parametrize("n_template_words", [12, 40])
+def test_words_that_are_harmless_alone_form_a_rule_amid_a_long_template(spark, n_template_words):
+    template = ["t" * (n + 1) for n in range(n_template_words)]
+    rows = []
+    for n in range(300):
+        offer = ["free-pills", "free-pills", "free", "pills", "maps"][n % 5]
+        # Some URLs lack a word, so that no two words of the template always occur together.
+        query = "&".join(word for place, word in enumerate(template) if place != n // 5)
+        rows.append((f"https://shop.example/{offer}/{n}?{query}", offer == "free-pills"))
+        rows += [(f"https://news.example/{word}/{n}", False) for word in ("free", "pills")]
+    pages = spark.createDataFrame(list(enumerate(url for url, _ in rows)), PAGE_SCHEMA)
+
+    rules = url_filter.mine_rules(spark.createDataFrame(rows, LABELLED_SCHEMA))
+    judged = url_filter.filter_urls(pages, spark.createDataFrame([], SITE_RULE_SCHEMA), rules)
+
+    assert [(r.tokens, r.confidence) for r in rules.collect()] == [(["path:free", "path:pills"], 1)]
+    assert [(row.url, row.verdict == "block") for row in sorted(judged.collect())] == rows
+
+
+def test_rules_of_long_urls_with_noisy_labels_equal_brute_force(spark):
+    draw = random.Random(0)
+    rows, seen, blocked = [], Counter(), Counter()
+    for n in range(200):
+        words = sorted(draw.sample("abcdefghijklmno", 12))
+        is_blocked = {"a", "b"}.issubset(words) != (draw.random() < 0.08)
+        rows.append((f"https://192.0.2.1/{'/'.join(words)}/{n}", is_blocked))
+        for size in range(1, 13):
+            subsets = list(itertools.combinations([f"path:{word}" for word in words], size))
+            seen.update(subsets)
+            blocked.update(subsets if is_blocked else [])
+
+    rules = url_filter.mine_rules(spark.createDataFrame(rows, LABELLED_SCHEMA))
+
+    shortest = {}
+    for subset in sorted(blocked, key=len):
+        confidence = blocked[subset] / seen[subset]
+        is_strong = blocked[subset] >= 3 and confidence >= 0.9
+        if is_strong and not any(set(other) < set(subset) for other in shortest):
+            shortest[subset] = (confidence, blocked[subset] / len(rows))
+    assert ("path:a", "path:b") in shortest
+    assert {tuple(r.tokens): (r.confidence, r.support) for r in rules.collect()} == shortest
+
+
+def test_a_rule_may_need_many_tokens(spark):
+    words = "abcdefghijkl"
+    rows = [(f"https://shop.example/{'/'.join(words)}/{n}", True) for n in range(3)]
+    rows += [(f"https://shop.example/{'/'.join(words.replace(w, ''))}", False) for w in words]
+
+    rules = url_filter.mine_rules(spark.createDataFrame(rows, LABELLED_SCHEMA))
+
+    assert [rule.tokens for rule in rules.collect()] == [[f"path:{word}" for word in words]]
+
+
 def test_the_longest_site_rule_wins(spark):
     site_rules = [("org", "/", "allow"), ("example.org", "/es/", "block"), (None, "/", "block")]
     site_rules += [("com", "/de/", "block"), ("com", "/de/", "allow")]

@@ -5,9 +5,11 @@ FP-growth mines from labelled URLs: combinations of tokens that nearly always go
 """
 
 import math
+from collections import Counter, defaultdict
+from collections.abc import Iterator, Sequence
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.ml.fpm import FPGrowth
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,8 +18,9 @@ from wattlas.sources.storage import ensure_checkpoint_dir
 
 HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 QUERY = r"^[^?#]*\?([^#]*)"
-BLOCKED = "label:block"
-RULE_SCHEMA = "tokens array<string>, index_token string, confidence double, support double"
+
+# Tokens, with the numbers of blocked and of allowed URLs that have them.
+Pattern = tuple[Sequence[str], int, int]
 
 
 def split_url(url: Column) -> tuple[Column, Column]:
@@ -39,27 +42,74 @@ def url_tokens(url: Column) -> Column:
     return F.array_distinct(F.concat(*parts))
 
 
+def grow_rules(
+    tokens: list[str], base: list[Pattern], min_blocked: int, min_confidence: float
+) -> Iterator[Pattern]:
+    """Extend ``tokens``, which are no rule yet, by FP-growth. No shortest rule is missed.
+
+    ``base`` is their conditional pattern base: the further tokens of the URLs that have them all.
+    Spark ML's FP-growth would list every frequent combination, which is exponential in the words
+    of a URL template. Here a branch ends as soon as it cannot lead to a shortest rule.
+    """
+    blocked, allowed = Counter(), Counter()
+    for path, n_blocked, n_allowed in base:
+        for token in path:
+            blocked[token] += n_blocked
+            allowed[token] += n_allowed
+    all_allowed = sum(n_allowed for _, _, n_allowed in base)
+
+    rank = {}
+    for token in sorted(blocked, key=lambda token: (allowed[token], token)):
+        # If a token excludes no allowed URL, any rule is at least as sure without it.
+        if blocked[token] < min_blocked or allowed[token] == all_allowed:
+            continue
+        if blocked[token] / (blocked[token] + allowed[token]) >= min_confidence:
+            yield sorted([*tokens, token]), blocked[token], allowed[token]
+        else:
+            rank[token] = len(rank)
+    if len(rank) < 2:
+        return
+
+    # The conditional FP-tree of the remaining tokens, held as its paths from leaf to root.
+    tree = defaultdict(lambda: [0, 0])
+    for path, n_blocked, n_allowed in base:
+        counts = tree[tuple(sorted((token for token in path if token in rank), key=rank.get))]
+        counts[0] += n_blocked
+        counts[1] += n_allowed
+
+    # No rule is surer than the surest path, and none excludes a URL that has all these tokens.
+    surest_path = max(counts[0] / sum(counts) for counts in tree.values())
+    most_blocked = max(blocked[token] for token in rank)
+    _, fewest_allowed = tree.get(tuple(rank), (0, 0))
+    if min(surest_path, most_blocked / (most_blocked + fewest_allowed)) < min_confidence:
+        return
+
+    paths_of_token = defaultdict(list)
+    for path in tree:
+        for token in path:
+            paths_of_token[token].append(path)
+    for token, paths in paths_of_token.items():
+        token_base = [(path[path.index(token) + 1 :], *tree[path]) for path in paths]
+        yield from grow_rules([*tokens, token], token_base, min_blocked, min_confidence)
+
+
 def mine_rules(
     labelled: DataFrame,
     min_support: float = 0.001,
     min_urls: int = 3,
     min_confidence: float = 0.9,
-    max_tokens: int = 8,
     max_labelled: int = 1_000_000,
 ) -> DataFrame:
     """Mine block rules (``tokens``, ``confidence``, ``support``) from ``url`` and ``blocked``.
 
     A rule must hold for ``min_support`` of the labelled URLs and for ``min_urls`` of them, with
-    ``min_confidence``. One that only adds a token to another rule is pruned. Each is filed under
+    ``min_confidence``. One that only adds tokens to another rule is pruned. Each is filed under
     its rarest token, ``index_token``. Rows with a null are not used, and repeated rows count once.
 
-    The miner learns from up to about ``max_labelled`` URLs, picked by hash. A URL has exponentially
-    many combinations, so it enters with those ``max_tokens`` of its frequent tokens that are
-    blocked most often. That bounds the rules by ``2 ** max_tokens / min_support``. Their
-    confidence and support are then measured again on all tokens.
+    The miner learns from up to about ``max_labelled`` URLs, picked by hash, and from all their
+    tokens. The rules of each index token are grown apart from the others, and so in parallel.
     """
-    spark = labelled.sparkSession
-    ensure_checkpoint_dir(spark)
+    ensure_checkpoint_dir(labelled.sparkSession)
     examples = labelled.select("url", F.col("blocked").cast("boolean")).dropna().distinct()
     lot = F.xxhash64("url") / 2.0**64 + 0.5
     examples = examples.where(lot <= max_labelled / max(examples.count(), 1))
@@ -67,55 +117,65 @@ def mine_rules(
     n_examples = examples.count()
     min_blocked = max(math.ceil(min_support * n_examples), min_urls)
 
-    postings = examples.withColumn("token", F.explode("url_tokens"))
+    n_urls = F.col("n_blocked") + F.col("n_allowed")
+    confidence = F.col("n_blocked") / n_urls
+    label_counts = [
+        F.count_if(F.col("blocked")).alias("n_blocked"),
+        F.count_if(~F.col("blocked")).alias("n_allowed"),
+    ]
+    postings = examples.select("url", "blocked", F.explode("url_tokens").alias("token"))
     frequent = (
         postings.groupBy("token")
-        .agg(F.count("*").alias("n_urls"), F.count_if("blocked").alias("n_blocked"))
+        .agg(*label_counts)
         .where(F.col("n_blocked") >= min_blocked)
         .checkpoint()
     )
-    n_frequent = frequent.count()
-    block_rate = F.col("n_blocked") / F.col("n_urls")
-    most_telling = F.sort_array(F.collect_list(F.struct(-block_rate, "token")))
-    label = F.array_compact(F.array(F.when(F.col("blocked"), BLOCKED)))
-    transactions = (
-        join_hot_keys(postings, frequent, ["token"], ["url"], lookup_rows=n_frequent)
-        .groupBy("url", "blocked")
-        .agg(F.concat(F.slice(most_telling["token"], 1, max_tokens), label).alias("items"))
-        .checkpoint()
+    single_rules = frequent.where(confidence >= min_confidence).select(
+        F.array("token").alias("tokens"), "n_blocked", "n_allowed", "token"
     )
-    n_transactions = transactions.count()
-    if not n_transactions:
-        return spark.createDataFrame([], RULE_SCHEMA)
-
-    miner = FPGrowth(minSupport=(min_blocked - 0.5) / n_transactions, minConfidence=min_confidence)
-    mined = (
-        miner.fit(transactions)
-        .associationRules.where(F.array_contains("consequent", BLOCKED))
-        .select(F.sort_array("antecedent").alias("tokens"))
-        .withColumn("token", F.explode("tokens"))
+
+    # A token that is a rule alone is part of no longer one. The others form paths, rarest first.
+    harmless_alone = frequent.where(confidence < min_confidence)
+    paths = (
+        join_hot_keys(postings, harmless_alone, ["token"], ["url"], lookup_rows=frequent.count())
+        .groupBy("url", "blocked")
+        .agg(F.sort_array(F.collect_list(F.struct(n_urls, "token")))["token"].alias("path"))
     )
-    index = (
-        join_hot_keys(mined, frequent, ["token"], ["tokens"], lookup_rows=n_frequent)
-        .groupBy("tokens")
-        .agg(F.min(F.struct("n_urls", "token"))["token"].alias("token"))
-        .checkpoint()
+    pattern_bases = (
+        paths.select("blocked", "path", F.posexplode("path").alias("place", "token"))
+        .withColumn("path", F.slice("path", F.col("place") + 2, F.size("path")))
+        .groupBy("token", "path")
+        .agg(*label_counts)
     )
+
+    def grow(key: tuple[str], rows: pd.DataFrame) -> pd.DataFrame:
+        base = list(zip(rows["path"], rows["n_blocked"], rows["n_allowed"]))
+        grown = grow_rules(list(key), base, min_blocked, min_confidence)
+        return pd.DataFrame(grown, columns=["tokens", "n_blocked", "n_allowed"]).assign(
+            token=key[0]
+        )
+
     rules = (
-        join_hot_keys(postings, index, ["token"], ["url"], lookup_rows=index.count())
-        .where(F.size(F.array_except("tokens", "url_tokens")) == 0)
-        .groupBy("tokens", F.col("token").alias("index_token"))
-        .agg(
-            (F.count_if("blocked") / F.count("*")).alias("confidence"),
-            (F.count_if("blocked") / n_examples).alias("support"),
+        pattern_bases.groupBy("token")
+        .applyInPandas(grow, "tokens array<string>, n_blocked long, n_allowed long, token string")
+        .unionByName(single_rules)
+        .select(
+            "tokens",
+            F.col("token").alias("index_token"),
+            confidence.alias("confidence"),
+            (F.col("n_blocked") / n_examples).alias("support"),
         )
-        .where(F.col("confidence") >= min_confidence)
         .checkpoint()
     )
+
+    # A rule can still contain a shorter one that grew on another branch.
+    rule_tokens = rules.select("tokens", F.explode("tokens").alias("index_token"))
+    shorter = rules.select("index_token", F.col("tokens").alias("shorter"))
     redundant = (
-        rules.select("tokens", F.explode("tokens").alias("token"))
-        .select("tokens", F.array_remove("tokens", F.col("token")).alias("shorter"))
-        .join(rules.select(F.col("tokens").alias("shorter")), "shorter", "left_semi")
+        join_hot_keys(rule_tokens, shorter, ["index_token"], ["tokens"], lookup_rows=rules.count())
+        .where(F.size("shorter") < F.size("tokens"))
+        .where(F.size(F.array_except("shorter", "tokens")) == 0)
+        .select("tokens")
     )
     return rules.join(redundant, "tokens", "left_anti")
 
