@@ -82,6 +82,18 @@ def test_edited_and_odd_leaks(spark, monkeypatch, max_shard_words):
     assert [overlaps[i] for i in (200, 201, 202)] == [(1, 1), (29 / 30, 1), (1, 0)]
 
 
+def test_a_quoted_part_of_a_long_item_is_a_leak(spark):
+    words = prose(3, 300, "fr").split()
+    benchmark = spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")
+    quotes = [words[:170], words[65:235], words[130:], words[120:180]]
+    harmless = [words[:35], sorted(words[:60])]
+    texts = [f"{prose(1)} {' '.join(part)} {prose(2)}" for part in quotes + harmless]
+
+    kept = decontamination.drop_contaminated(documents(spark, list(enumerate(texts))), benchmark)
+
+    assert sorted(row.doc_id for row in kept.collect()) == [4, 5]
+
+
 def test_an_empty_benchmark_drops_nothing(spark):
     docs = documents(spark, [(1, prose(1)), (2, None)])
     benchmark = spark.createDataFrame([], "item_id long, text string")

@@ -2,8 +2,9 @@
 
 The items go into a BM25 inverted index, and every passage of every document is a query against
 it. Block-max WAND (Ding and Suel, SIGIR 2011) retrieves all items above a threshold while scoring
-almost none of the others. Each hit is then verified by the overlap of its question and its answer
-with the text around the passage. The index travels to the documents, so no text is shuffled.
+almost none of the others. Each hit is then verified by the overlap of its question, its answer and
+the retrieved part with the text around the passage. The index travels to the documents, so no text
+is shuffled.
 """
 
 import math
@@ -40,7 +41,7 @@ RUN_WORDS = 3
 
 HIT_SCHEMA = """
     doc_id long, text_hash long, item_id long,
-    score double, question_overlap double, answer_overlap double
+    score double, question_overlap double, answer_overlap double, entry_overlap double
 """
 
 
@@ -50,6 +51,8 @@ class Segment:
 
     term_of_word: np.ndarray
     item_of_entry: np.ndarray
+    # Per entry, where it starts and ends among the words of its item.
+    entry_spans: np.ndarray
     # All posting lists end to end, as ascending term * SEGMENT_ENTRIES + entry, and a sentinel.
     postings: np.ndarray
     impacts: np.ndarray
@@ -82,13 +85,13 @@ def build_index(
 ) -> list[Segment]:
     """Index items, given as codes of ``words``. Long ones are cut into entries of equal length."""
     entries = [
-        (item, *np.unique(part, return_counts=True))
+        (item, (places[0], places[-1] + 1), *np.unique(codes[places], return_counts=True))
         for item, codes in enumerate(np.split(words, item_bounds[1:-1]))
-        for part in np.array_split(codes, math.ceil(len(codes) / ENTRY_WORDS))
+        for places in np.array_split(np.arange(len(codes)), math.ceil(len(codes) / ENTRY_WORDS))
     ]
     segments = []
     for first in range(0, len(entries), SEGMENT_ENTRIES):
-        items, distinct, frequencies = zip(*entries[first : first + SEGMENT_ENTRIES])
+        items, spans, distinct, frequencies = zip(*entries[first : first + SEGMENT_ENTRIES])
         entry = np.repeat(np.arange(len(items)), [len(codes) for codes in distinct])
         word, frequency = np.concatenate(distinct), np.concatenate(frequencies)
         relative_length = np.bincount(entry, frequency)[entry] / mean_length
@@ -104,8 +107,9 @@ def build_index(
         postings = term_of_word[word] * SEGMENT_ENTRIES + entry
         order = np.argsort(postings)
         postings = np.append(postings[order], np.iinfo(np.int32).max).astype(np.int32)
+        impacts = np.append(impact[order], 0)
         segments.append(
-            Segment(term_of_word, np.array(items), postings, np.append(impact[order], 0), block_max)
+            Segment(term_of_word, np.array(items), np.array(spans), postings, impacts, block_max)
         )
     return segments
 
@@ -153,7 +157,7 @@ def block_max_wand(
 
 
 def overlap(part: list[int], text: list[int]) -> float | None:
-    """Return the share of a question's or an answer's words in runs that ``text`` has too."""
+    """Return the share of the words of a part of an item in runs that ``text`` has too."""
     if not part:
         return None
     width = min(RUN_WORDS, len(part))
@@ -200,10 +204,11 @@ def search_documents(
                 around = words[start:end].tolist()
                 question = overlap(item_words[:n_question], around)
                 answer = overlap(item_words[n_question:], around)
-                hits.append((row, item, min(score / FULL_SCORE, 1.0), question, answer))
+                quoted = overlap(item_words[slice(*segment.entry_spans[entry])], around)
+                hits.append((row, item, min(score / FULL_SCORE, 1.0), question, answer, quoted))
 
         if hits:
-            rows, hit_items, scores, questions, answers = map(list, zip(*hits))
+            rows, hit_items, scores, questions, answers, quotes = map(list, zip(*hits))
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"].take(rows),
@@ -212,6 +217,7 @@ def search_documents(
                     "score": scores,
                     "question_overlap": pa.array(questions, pa.float64()),
                     "answer_overlap": pa.array(answers, pa.float64()),
+                    "entry_overlap": pa.array(quotes, pa.float64()),
                 }
             )
 
@@ -234,14 +240,16 @@ def find_leaks(
     min_overlap: float = 0.5,
     min_question_alone: float = 0.8,
     min_words: int = 5,
+    min_entry_alone: float = 0.8,
 ) -> DataFrame:
     """List each document (``doc_id``, ``text``) with the items (``item_id``, ``text``) it contains.
 
     An item's text is its question. Without an answer in ``answer_column`` it is a completion
     task, whose last quarter is the answer. An item is retrieved if a passage reaches ``min_score``
     of the BM25 score that the item has against itself. It has leaked if ``min_overlap`` of both
-    question and answer are found there, or ``min_question_alone`` of the question. Case,
-    punctuation and white space do not matter.
+    question and answer are found there, or ``min_question_alone`` of the question. A long item is
+    retrieved by any of its entries of up to ``ENTRY_WORDS`` words, and ``min_entry_alone`` of that
+    entry is a leak too, however long the rest is. Case, punctuation and white space do not matter.
 
     The result has ``doc_id``, ``text_hash``, ``item_id`` and, of the passage with the greatest
     overlap, ``answer_overlap``, ``question_overlap`` and ``score``. Clean documents, null and
@@ -280,8 +288,10 @@ def find_leaks(
 
     texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
     question_overlap, answer_overlap = F.col("question_overlap"), F.col("answer_overlap")
-    leaked = (F.least(question_overlap, answer_overlap) >= min_overlap) | (
-        question_overlap >= min_question_alone
+    leaked = (
+        (F.least(question_overlap, answer_overlap) >= min_overlap)
+        | (question_overlap >= min_question_alone)
+        | (F.col("entry_overlap") >= min_entry_alone)
     )
     n_shards = math.ceil((total_words or 0) / MAX_SHARD_WORDS)
     hit_dirs = []
