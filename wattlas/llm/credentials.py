@@ -35,15 +35,20 @@ KEY_HEADER = r"[A-Z][A-Za-z-]*: [^\n\\]{0,200}(?:\n|\\[nr])"
 KEY_ARMOUR = rf"-----BEGIN [A-Z ]*PRIVATE KEY(?: BLOCK)?-----(?:\s|\\[nr]|{KEY_HEADER})*"
 
 # The forms of a candidate. In each, the only group is the secret part.
-CANDIDATE_FORMS = [
-    rf"""(?:{ASSIGNMENT}["']?)?{KEY_ARMOUR}([A-Za-z0-9+/=][A-Za-z0-9+/=\s\\]*)""",
+DELIMITED_FORMS = [
+    rf"{KEY_ARMOUR}([A-Za-z0-9+/=][A-Za-z0-9+/=\s\\]*)",
     r"://[^\s/:@]*:([^\s/@]+)@",
+]
+ASSIGNED_FORMS = [
     rf'{ASSIGNMENT}"([^\s"]{{6,}})"',
     rf"{ASSIGNMENT}'([^\s']{{6,}})'",
     rf"""{ASSIGNMENT}["']?([^\s"',;]{{6,}})""",
-    r"([A-Za-z0-9+/_-]{20,}={0,2})",
 ]
-CANDIDATE = re.compile("|".join(CANDIDATE_FORMS))
+GENERIC_FORMS = [r"([A-Za-z0-9+/_-]{20,}={0,2})"]
+CANDIDATE_PATTERNS = [
+    re.compile("|".join(forms)) for forms in (DELIMITED_FORMS, ASSIGNED_FORMS, GENERIC_FORMS)
+]
+ANY_CANDIDATE = "|".join(pattern.pattern for pattern in CANDIDATE_PATTERNS)
 
 # Words of which identifiers and placeholders are made, and random secrets are not.
 DICTIONARY = """
@@ -120,6 +125,22 @@ def plain_words(text: str) -> list[str]:
     return [word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])", text)]
 
 
+def candidate_spans(text: str) -> list[tuple[int, int]]:
+    """Return the start and end of each candidate, in order and without overlaps.
+
+    The more specific patterns go first, and each later one searches only between the candidates
+    found so far. Otherwise a long variable name would match as a generic run and hide its value.
+    """
+    spans = []
+    for pattern in CANDIDATE_PATTERNS:
+        cuts = [0, *(cut for span in spans for cut in span), len(text)]
+        for start, end in batched(cuts, 2):
+            spans += [match.span(match.lastindex) for match in pattern.finditer(text, start, end)]
+        spans.sort()
+    # An assigned private key is found by its body, and the start of its armour is no value.
+    return [(start, end) for start, end in spans if text[start:end] != "-----BEGIN"]
+
+
 def candidate_features(value: str, before: str, after: str, path: str) -> list[float]:
     """Describe a candidate, the text before and after it on its line, and its document's path."""
     before = before[-NEIGHBOURHOOD_CHARS:].rstrip("\r\n").rpartition("\n")[2]
@@ -278,7 +299,7 @@ def secret_scanner(forest: Forest, min_probability: float = 0.5) -> Callable[...
     """
 
     def scan_text(text: str, path: str) -> tuple[int, list[dict], str]:
-        spans = [match.span(match.lastindex) for match in CANDIDATE.finditer(text)]
+        spans = candidate_spans(text)
         secrets = []
         for some in batched(spans, 1000):
             features = [
@@ -303,7 +324,7 @@ def secret_scanner(forest: Forest, min_probability: float = 0.5) -> Callable[...
     @F.pandas_udf(f"n_candidates long, secrets {secrets_type}, redacted string")
     def scan(texts: pd.Series, paths: pd.Series) -> pd.DataFrame:
         # Arrow's regex engine rules out the many texts without a candidate much faster.
-        suspect = pc.match_substring_regex(pa.array(texts, pa.string()), CANDIDATE.pattern)
+        suspect = pc.match_substring_regex(pa.array(texts, pa.string()), ANY_CANDIDATE)
         rows = [
             scan_text(text, path or "") if is_suspect else (0, [], text)
             for text, path, is_suspect in zip(texts, paths, suspect.to_pylist())
