@@ -101,6 +101,20 @@ def test_each_language_has_its_limit_and_odd_rows_are_judged(spark):
     assert limits[None] == limits["xx"] < limits["es"]
 
 
+@pytest.mark.parametrize("n_docs", [19, 20])
+def test_languages_without_trusted_text_are_judged_alike_at_every_size(spark, n_docs):
+    rows = [(i, prose(i), "en") for i in range(120)]
+    rows += [(200 + i, prose(i, lang="es"), "es") for i in range(n_docs)]
+    # The junk is made up: shouting amid symbols.
+    rows += [(300 + i, prose(i).upper().replace(" ", "$$$ "), "und") for i in range(n_docs)]
+    labels = [(i, 1, 0) for i in range(120)]
+    labels = spark.createDataFrame(labels, "doc_id long, quality int, toxic int")
+
+    kept = perplexity.drop_low_quality(documents(spark, rows), labels).collect()
+
+    assert Counter(row.lang for row in kept) == {"en": 120, "es": n_docs}
+
+
 def test_without_trusted_text_only_blank_documents_go(spark):
     docs = documents(spark, [(1, "$$$"), (2, None)])
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")

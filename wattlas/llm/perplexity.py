@@ -35,6 +35,9 @@ FALLBACK_DISCOUNTS = [0.5, 1.0, 1.5]
 # An n-gram is hot if at least one in this many of the corpus is it, so at most this many are hot.
 MAX_HOT_GRAMS = 4_000_000
 
+# Values of ``lang`` that name no language: ISO 639's "undetermined" and "no linguistic content".
+NO_LANGUAGE = ["", "und", "zxx"]
+
 
 def text_grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     """Return the n-gram that ends at each byte and end of the texts, and their number per text.
@@ -222,10 +225,11 @@ def judge_quality(
     null say quality 1 and not toxic. The model learns from four fifths of all trusted texts. The
     others are held out to set the limits: ``tolerance`` times the ``quantile`` of their
     perplexities, per language. A language with fewer than ``min_held_out`` such documents takes
-    the limit of all languages together. If it has that many documents at all, the limit is at
-    least ``tolerance`` times their median, so that a language is not rejected just for being new
-    to the model. Without any held-out document there is no limit. On top, each document may cost
-    ``grace`` nats more, about two unknown words, which would otherwise condemn a short text.
+    the limit of all languages together or, if higher, ``tolerance`` times the median of its own
+    documents, however few or many. So no language is rejected just for being new to the model.
+    Documents marked with one of ``NO_LANGUAGE`` are often junk, and always take the common limit.
+    Without any held-out document there is no limit. On top, each document may cost ``grace`` nats
+    more, about two unknown words, which would otherwise condemn a short text.
 
     Every row of ``docs`` (``doc_id``, ``text``, ``lang``; other columns are ignored) gives one
     row: ``doc_id``, ``lang``, ``doc_key`` (the id and a hash of the text), ``perplexity``,
@@ -267,10 +271,13 @@ def judge_quality(
     trusted_limit = tolerance * F.exp(F.percentile(F.when(held_out, rounded), quantile))
     overall_limit = F.lit(scored.agg(trusted_limit).first()[0] or math.inf)
     usual_limit = F.greatest(overall_limit, tolerance * F.exp(F.median(rounded)))
-    own_limit = F.when(F.count_if(held_out) >= min_held_out, trusted_limit).when(
-        F.count(perplexity) >= min_held_out, usual_limit
+    own_limit = F.when(F.count_if(held_out) >= min_held_out, trusted_limit).otherwise(usual_limit)
+    limits = (
+        scored.where(~F.lower("lang").isin(NO_LANGUAGE))
+        .groupBy("lang")
+        .agg(own_limit.alias("own_limit"))
+        .checkpoint()
     )
-    limits = scored.groupBy("lang").agg(own_limit.alias("own_limit")).checkpoint()
     max_perplexity = F.coalesce("own_limit", overall_limit) * F.exp(grace / F.col("length"))
     return join_hot_keys(scored, limits, ["lang"], ["doc_key"], "left", limits.count()).select(
         "doc_id",
