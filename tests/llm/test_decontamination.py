@@ -94,6 +94,26 @@ def test_a_quoted_part_of_a_long_item_is_a_leak(spark):
     assert sorted(row.doc_id for row in kept.collect()) == [4, 5]
 
 
+@pytest.mark.parametrize("max_shard_words", [500_000, 5000])
+def test_a_large_benchmark_takes_one_pass_over_the_documents(spark, monkeypatch, max_shard_words):
+    monkeypatch.setattr(decontamination, "MAX_SHARD_WORDS", max_shard_words)
+    # With three entries each, some item of the one large shard lies in two segments.
+    items = [(i, prose(i, 150, "fr")) for i in range(360)]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    docs = documents(spark, items)
+    found = decontamination.find_leaks(docs.mapInArrow(count_rows, docs.schema), benchmark)
+
+    assert sorted(found.drop("text_hash").collect()) == [(i, i, 1, 1, 1) for i, _ in items]
+    assert rows_read.value == len(items)
+
+
 def test_an_empty_benchmark_drops_nothing(spark):
     docs = documents(spark, [(1, prose(1)), (2, None)])
     benchmark = spark.createDataFrame([], "item_id long, text string")

@@ -3,20 +3,24 @@
 The items go into a BM25 inverted index, and every passage of every document is a query against
 it. Block-max WAND (Ding and Suel, SIGIR 2011) retrieves all items above a threshold while scoring
 almost none of the others. Each hit is then verified by the overlap of its question, its answer and
-the retrieved part with the text around the passage. The index travels to the documents, so no text
-is shuffled.
+the retrieved part with the text around the passage. Tasks build the index on shared storage, and
+the search reads it where the documents are, so no document is shuffled.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from wattlas.functions.skew import join_hot_keys
 from wattlas.llm.batches import bounded_batches, concatenated_ranges
@@ -33,12 +37,27 @@ SEGMENT_ENTRIES = 1024
 # BM25 weights are stored as whole numbers, scaled so that an entry scores this much against itself.
 FULL_SCORE = 4096
 
-# The index of this many words takes at most 150 MB, and about 20 MB for ordinary prose.
+# One task indexes about this many words, into at most 150 MB, or some 20 MB for ordinary prose.
 MAX_SHARD_WORDS = 500_000
 
 # Words overlap if they are part of a run of this many that both texts have.
 RUN_WORDS = 3
 
+SEGMENT_SCHEMA = pa.schema(
+    {
+        "vocabulary": pa.list_(pa.string()),
+        "item_ids": pa.list_(pa.int64()),
+        "item_words": pa.list_(pa.list_(pa.int64())),
+        "question_words": pa.list_(pa.int32()),
+        "term_of_word": pa.list_(pa.int32()),
+        "item_of_entry": pa.list_(pa.int64()),
+        "entry_spans": pa.list_(pa.int64()),
+        "postings": pa.list_(pa.int32()),
+        "impacts": pa.list_(pa.int64()),
+        "block_max": pa.binary(),
+    }
+)
+
 HIT_SCHEMA = """
     doc_id long, text_hash long, item_id long,
     score double, question_overlap double, answer_overlap double, entry_overlap double
@@ -166,18 +185,61 @@ def overlap(part: list[int], text: list[int]) -> float | None:
     return np.count_nonzero(np.convolve(shared, np.ones(width))) / len(part)
 
 
+def index_shard(items: pa.Table, weights: pa.Table, mean_length: float) -> pa.Table:
+    """Index a shard of items, given the ``idf`` of each ``word``, as one row per segment.
+
+    A row has its own vocabulary and the words of its items, so it can be searched on its own.
+    """
+    vocabulary, item_words = weights["word"].combine_chunks(), items["words"].combine_chunks()
+    codes = pc.index_in(item_words.flatten(), vocabulary).to_numpy()
+    bounds = np.append(0, np.cumsum(item_words.value_lengths()))
+    rows = []
+    for segment in build_index(codes, bounds, weights["idf"].to_numpy(), mean_length):
+        first, end = segment.item_of_entry[0], segment.item_of_entry[-1] + 1
+        used, words = np.unique(codes[bounds[first] : bounds[end]], return_inverse=True)
+        rows.append(
+            {
+                "vocabulary": vocabulary.take(used).to_pylist(),
+                "item_ids": items["item_id"][first:end].to_pylist(),
+                "item_words": np.split(words, bounds[first + 1 : end] - bounds[first]),
+                "question_words": items["question_words"][first:end].to_numpy(),
+                "term_of_word": np.pad(segment.term_of_word[used], (0, 1)),
+                "item_of_entry": segment.item_of_entry - first,
+                "entry_spans": segment.entry_spans.ravel(),
+                "postings": segment.postings,
+                "impacts": segment.impacts,
+                "block_max": segment.block_max.tobytes(),
+            }
+        )
+    return pa.Table.from_pylist(rows, SEGMENT_SCHEMA)
+
+
+def read_segments(uris: list[str]) -> Iterator[tuple[Segment, dict[str, pa.Array]]]:
+    """Read the stored segments one at a time, each with its vocabulary and items."""
+    for uri in uris:
+        # Spark escapes only the ASCII characters of a URI, and PyArrow needs all of them escaped.
+        files, path = FileSystem.from_uri(quote(uri, safe="/:@%"))
+        with pq.ParquetFile(path, filesystem=files) as file:
+            row = file.read(use_threads=False)
+        stored = {name: row[name][0].values for name in row.column_names if name != "block_max"}
+        n_blocks = math.ceil(len(stored["item_of_entry"]) / BLOCK_ENTRIES)
+        segment = Segment(
+            stored["term_of_word"].to_numpy(),
+            stored["item_of_entry"].to_numpy(),
+            stored["entry_spans"].to_numpy().reshape(-1, 2),
+            stored["postings"].to_numpy(),
+            stored["impacts"].to_numpy(),
+            np.frombuffer(row["block_max"][0].as_buffer(), np.uint16).reshape(-1, n_blocks),
+        )
+        yield segment, stored
+
+
 def search_documents(
-    batches: Iterator[pa.RecordBatch],
-    items: pa.RecordBatch,
-    vocabulary: pa.Array,
-    index: list[Segment],
-    min_score: float,
+    batches: Iterator[pa.RecordBatch], segment_uris: list[str], min_score: float
 ) -> Iterator[pa.RecordBatch]:
     """Query the index with every passage, and measure each hit's overlap with its surroundings."""
     for batch in bounded_batches(batches):
         distinct, codes, bounds = split_words(batch["text"])
-        words = pc.index_in(distinct, vocabulary).fill_null(len(vocabulary)).to_numpy()[codes]
-
         lengths = np.diff(bounds)
         n_passages = np.maximum((lengths - 1) // ENTRY_WORDS, lengths > 0)
         doc = np.repeat(np.arange(len(batch)), n_passages)
@@ -185,7 +247,9 @@ def search_documents(
         beyond_doc = np.arange(2 * ENTRY_WORDS) >= (bounds[doc + 1] - starts)[:, None]
 
         hits = []
-        for segment in index:
+        for segment, stored in read_segments(segment_uris):
+            vocabulary = stored["vocabulary"]
+            words = pc.index_in(distinct, vocabulary).fill_null(len(vocabulary)).to_numpy()[codes]
             terms = np.pad(segment.term_of_word[words], (0, 2 * ENTRY_WORDS))
             queries = np.lib.stride_tricks.sliding_window_view(terms, 2 * ENTRY_WORDS)[starts]
             queries[beyond_doc] = 0
@@ -197,15 +261,16 @@ def search_documents(
             threshold = math.ceil(min_score * FULL_SCORE)
             for passage, entry, score in block_max_wand(segment, queries, threshold):
                 row, item = doc[passage], segment.item_of_entry[entry]
-                item_words = items["words"][item].values.to_numpy().tolist()
-                n_question = items["question_words"][item].as_py()
+                item_id = stored["item_ids"][item].as_py()
+                item_words = stored["item_words"][item].values.to_numpy().tolist()
+                n_question = stored["question_words"][item].as_py()
                 start = max(starts[passage] - len(item_words), bounds[row])
                 end = min(starts[passage] + 2 * ENTRY_WORDS + len(item_words), bounds[row + 1])
                 around = words[start:end].tolist()
                 question = overlap(item_words[:n_question], around)
                 answer = overlap(item_words[n_question:], around)
                 quoted = overlap(item_words[slice(*segment.entry_spans[entry])], around)
-                hits.append((row, item, min(score / FULL_SCORE, 1.0), question, answer, quoted))
+                hits.append((row, item_id, min(score / FULL_SCORE, 1.0), question, answer, quoted))
 
         if hits:
             rows, hit_items, scores, questions, answers, quotes = map(list, zip(*hits))
@@ -213,7 +278,7 @@ def search_documents(
                 {
                     "doc_id": batch["doc_id"].take(rows),
                     "text_hash": batch["text_hash"].take(rows),
-                    "item_id": items["item_id"].take(hit_items),
+                    "item_id": pa.array(hit_items, pa.int64()),
                     "score": scores,
                     "question_overlap": pa.array(questions, pa.float64()),
                     "answer_overlap": pa.array(answers, pa.float64()),
@@ -257,11 +322,12 @@ def find_leaks(
     as they are, items with equal texts are all reported, and other columns are ignored. An item of
     fewer than ``min_words`` words would be met by chance and matches nothing.
 
-    A benchmark too large to be sent to every task is cut into shards of ``MAX_SHARD_WORDS``, with
-    one pass over the documents for each. All shards use the statistics of the whole benchmark.
+    The benchmark is indexed in parallel, in shards of ``MAX_SHARD_WORDS`` that all use the
+    statistics of the whole. The documents are read once. Their tasks hold one segment of the index
+    at a time, which they read from the checkpoint folder with PyArrow.
     """
     spark = docs.sparkSession
-    work_dir = new_work_dir(spark, "benchmark-hits")
+    work_dir = new_work_dir(spark, "benchmark-search")
     answer = (F.col(answer_column) if answer_column else F.lit(None)).cast("string")
     n_words = F.size("words")
     completed_from = n_words - F.ceil(n_words / 4)
@@ -286,6 +352,26 @@ def find_leaks(
         .agg(F.log((n_items + 1) / (F.count("*") + 0.5)).alias("idf"))
     )
 
+    n_shards = math.ceil((total_words or 1) / MAX_SHARD_WORDS)
+    shard = F.pmod(F.xxhash64("item_id", "words"), F.lit(n_shards))
+    weights = (
+        items.select(shard.alias("shard"), F.explode("words").alias("word"))
+        .distinct()
+        .join(idf, "word")
+    )
+    segments = (
+        items.withColumn("shard", shard)
+        .groupBy("shard")
+        .cogroup(weights.groupBy("shard"))
+        .applyInArrow(
+            lambda left, right: index_shard(left, right, total_words / n_entries),
+            from_arrow_schema(SEGMENT_SCHEMA),
+        )
+    )
+    segments.write.option("maxRecordsPerFile", 1).parquet(f"{work_dir}/index")
+    segments = spark.read.schema(segments.schema).parquet(f"{work_dir}/index")
+    segment_uris = [row.file_path for row in segments.select("_metadata.file_path").collect()]
+
     texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
     question_overlap, answer_overlap = F.col("question_overlap"), F.col("answer_overlap")
     leaked = (
@@ -293,31 +379,12 @@ def find_leaks(
         | (question_overlap >= min_question_alone)
         | (F.col("entry_overlap") >= min_entry_alone)
     )
-    n_shards = math.ceil((total_words or 0) / MAX_SHARD_WORDS)
-    hit_dirs = []
-    for shard_no in range(n_shards):
-        shard = items.where(F.pmod(F.xxhash64("item_id", "words"), F.lit(n_shards)) == shard_no)
-        shard_words = shard.select(F.explode("words").alias("word")).distinct()
-        weights = idf.join(shard_words, "word").toArrow()
-        if not weights.num_rows:
-            continue
-        vocabulary = weights["word"].combine_chunks()
-        (entries,) = shard.toArrow().combine_chunks().to_batches()
-        codes = pc.index_in(entries["words"].flatten(), vocabulary).to_numpy()
-        bounds = entries["words"].offsets.to_numpy()
-        search = partial(
-            search_documents,
-            items=entries.set_column(1, "words", pa.ListArray.from_arrays(bounds, codes)),
-            vocabulary=vocabulary,
-            index=build_index(codes, bounds, weights["idf"].to_numpy(), total_words / n_entries),
-            min_score=min_score,
-        )
-        hit_dirs.append(f"{work_dir}/{shard_no}")
-        texts.mapInArrow(search, HIT_SCHEMA).where(leaked).write.parquet(hit_dirs[-1])
+    search = partial(search_documents, segment_uris=segment_uris, min_score=min_score)
+    texts.mapInArrow(search, HIT_SCHEMA).where(leaked).write.parquet(f"{work_dir}/hits")
 
     return (
         spark.read.schema(HIT_SCHEMA)
-        .parquet(*hit_dirs)
+        .parquet(f"{work_dir}/hits")
         .groupBy("doc_id", "text_hash", "item_id")
         .agg(F.max(F.struct(answer_overlap, question_overlap, "score")).alias("best"))
         .select("doc_id", "text_hash", "item_id", "best.*")
