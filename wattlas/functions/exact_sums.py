@@ -1,45 +1,46 @@
 """Sums of doubles of any size that do not depend on the order of the rows.
 
 A sum is a struct of two parts. ``low`` adds the remainders modulo 2^32 as decimals. ``high`` has
-one counter for each further 32 bits of the values. Real figures need none of these, and a corrupt
-one only makes the array longer.
+one counter, a *limb*, for each further 32 bits that a double can have. Real figures need none of
+these and leave it null. So nothing has to be known about the values beforehand, one pass adds them
+up, and a group's state has a fixed size however many of its figures are corrupt.
 """
 
-import math
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 LIMB = 2.0**32
+# Doubles stay below 2^1024, and the 53 bits of one touch three limbs at most.
+N_LIMBS = 31
+LIMBS_PER_VALUE = 3
 
 
-def limbs_needed(table: DataFrame, name: str) -> int:
-    """Count the limbs of a column's largest value. Parquet's statistics make this scan trivial."""
-    value = F.col(name)
-    oversize = table.where((value >= LIMB) | (value <= -LIMB))
-    largest = oversize.select(F.abs(value).alias(name)).orderBy(value.desc()).first()
-    return (math.frexp(largest[0])[1] - 1) // 32 if largest else 0
-
-
-def exact_parts(value: Column, n_limbs: int, decimals: int) -> Column:
+def exact_parts(value: Column, decimals: int) -> Column:
     """Write a finite double, rounded to some decimals, as a sum of that one value."""
-    limbs = [(value / LIMB ** (limb + 1) % LIMB).cast("long") for limb in range(n_limbs)]
+    # One spare bit keeps the rounding of the logarithm from missing the top limb.
+    top_limb = ((F.log2(F.abs(value)) + 1) / 32).cast("int")
+    skipped = F.greatest(top_limb - LIMBS_PER_VALUE, F.lit(0))
+    limbs = [
+        (value / F.pow(LIMB, skipped + limb + 1) % LIMB).cast("long")
+        for limb in range(LIMBS_PER_VALUE)
+    ]
+    high = F.concat(F.array_repeat(F.lit(0).cast("long"), skipped), F.array(*limbs))
     return F.struct(
         (value % LIMB).cast(f"decimal(28,{decimals})").alias("low"),
-        F.array(*limbs).cast("array<long>").alias("high"),
+        F.when(F.abs(value) >= LIMB, high).alias("high"),
     )
 
 
-def exact_sum(parts: Column, n_limbs: int) -> Column:
-    """Aggregate sums into one."""
-    limbs = [F.sum(F.coalesce(F.get(parts["high"], limb), F.lit(0))) for limb in range(n_limbs)]
-    return F.struct(
-        F.sum(parts["low"]).alias("low"), F.array(*limbs).cast("array<long>").alias("high")
-    )
+def exact_sum(parts: str) -> Column:
+    """Aggregate the sums in the column ``parts`` into one."""
+    limbs = ", ".join(f"sum(get({parts}.high, {limb}))" for limb in range(N_LIMBS))
+    high = F.when(F.count(f"{parts}.high") > 0, F.expr(f"array({limbs})"))
+    return F.struct(F.sum(f"{parts}.low").alias("low"), high.alias("high"))
 
 
 def as_double(total: Column, decimals: int) -> Column:
     """Round a sum to a double. Its parts cancel exactly before anything is rounded."""
-    high = F.aggregate(F.reverse(total["high"]), F.lit(0.0), lambda top, limb: (top + limb) * LIMB)
+    limbs = F.reverse(F.array_compact(total["high"]))
+    high = F.nvl(F.aggregate(limbs, F.lit(0.0), lambda top, limb: (top + limb) * LIMB), F.lit(0.0))
     as_decimal = high.try_cast("decimal(18,0)") + total["low"].try_cast(f"decimal(37,{decimals})")
     return F.coalesce(as_decimal.cast("double"), high + total["low"].cast("double"))

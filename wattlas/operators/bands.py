@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wattlas.functions.exact_sums import as_double, exact_parts, exact_sum, limbs_needed
+from wattlas.functions.exact_sums import as_double, exact_parts, exact_sum
 from wattlas.functions.ranking import values_at_positions
 from wattlas.schema import BUILT_SHARES, FIELDS, PREPARED_SCHEMA, SURFACE_SHARES
 from wattlas.sources.delimited import parse_lines, read_lines, set_rejected_aside, store_numbered
@@ -94,12 +94,12 @@ def commune_totals(features: DataFrame, within: Sequence[str] = ()) -> DataFrame
 
     The means are later compared with cuts taken from the same means, so their last digit must
     not depend on the order of the rows. Consumption is therefore added exactly, however large
-    a corrupt figure may be.
+    a corrupt figure may be. The rows are read once, and only when the result is.
     """
-    n_limbs = limbs_needed(features, "conso")
-    return features.groupBy(*within, "commune_code").agg(
+    rows = features.withColumn("conso_parts", exact_parts(F.col("conso"), CONSO_DECIMALS))
+    return rows.groupBy(*within, "commune_code").agg(
         F.count("*").alias("n_rows"),
-        exact_sum(exact_parts(F.col("conso"), n_limbs, CONSO_DECIMALS), n_limbs).alias("conso_sum"),
+        exact_sum("conso_parts").alias("conso_sum"),
         F.max(F.struct("year", *ATTRIBUTES)).alias("latest"),
     )
 

@@ -10,7 +10,7 @@ import itertools
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattlas.functions.exact_sums import as_double, exact_parts, exact_sum, limbs_needed
+from wattlas.functions.exact_sums import as_double, exact_parts, exact_sum
 from wattlas.functions.graph import connected_components
 from wattlas.functions.skew import join_hot_keys
 from wattlas.operators.bands import band_communes, summarise_communes
@@ -98,9 +98,8 @@ def neighbour_consumption_gap(spark: SparkSession, data_dir: str) -> DataFrame:
         .checkpoint()
     )
 
-    n_limbs = limbs_needed(communes, "conso")
-    own, minus_own = (exact_parts(s * F.col("conso"), n_limbs, MEAN_DECIMALS) for s in (1, -1))
-    count_and_total = F.sum("n").alias("n"), exact_sum(F.col("total"), n_limbs).alias("total")
+    own, minus_own = (exact_parts(sign * F.col("conso"), MEAN_DECIMALS) for sign in (1, -1))
+    count_and_total = F.sum("n").alias("n"), exact_sum("total").alias("total")
     parts = (
         members.withColumns({"n": F.lit(1), "total": own})
         .groupBy("border", "larger")

@@ -372,12 +372,11 @@ def load_years(rows: DataFrame, store_dir: str) -> DataFrame:
         summary_so_far = [f"{totals_dir}/loaded_year={last}" for last in loaded[-1:]]
         reader = spark.read.schema(yearly.drop("year").schema)
         totals = reader.parquet(*summary_so_far, f"{staging_dir}/year={year}")
-        n_limbs = totals.agg(F.max(F.size("conso_sum.high"))).first()[0]
         (
             totals.groupBy("commune_code")
             .agg(
                 F.sum("n_rows").alias("n_rows"),
-                exact_sum(F.col("conso_sum"), n_limbs).alias("conso_sum"),
+                exact_sum("conso_sum").alias("conso_sum"),
                 F.max("latest").alias("latest"),
             )
             .write.mode("overwrite")
