@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.tables import commune_row, run_definition, write_tables
+from wattlas.functions.moments import pairwise_moments
 from wattlas.operators import models, similarity, trends
 from wattlas.schema import BUILT_SHARES, FIELDS, SURFACE_SHARES
 
@@ -325,6 +326,38 @@ def test_a_wrong_restatement_and_a_negative_total_stand_out(spark, sample_dir, t
         assert scores.rank(pct=True)[row["commune_code"], row["year"]] > 0.99
 
 
+def test_measures_count_although_no_row_has_them_all(spark, sample_dir, tmp_path):
+    rows = run_definition("filter_served_rows", sample_dir).to_pylist()
+    gaps = ["population", "main_residence_pct", "electric_heating_pct"]
+    rows = [row | {gaps[i % 3]: None} for i, row in enumerate(rows)]
+    # One error is made on purpose in each of the measures that have gaps.
+    errors = {"population": rows[1], "main_residence_pct": rows[2], "electric_heating_pct": rows[3]}
+    for name, row in errors.items():
+        row[name] = 1000 * row[name] + 1000
+
+    result = similarity.unusual_row_scores(spark, write_tables(tmp_path, commune_year=rows))
+
+    scores = result.toPandas().set_index(["commune_code", "year"])
+    for name, row in errors.items():
+        assert scores.score.rank(pct=True)[row["commune_code"], row["year"]] > 0.98
+        assert scores.suspect_column[row["commune_code"], row["year"]] == name
+
+
+def test_pairwise_moments_equal_those_of_pandas(spark):
+    draw = np.random.default_rng(0)
+    values = 1e6 + draw.standard_normal((600, 3)) @ [[1, 0.5, 0], [0, 2, 1], [0, 0, 3]]
+    values[np.arange(600), np.arange(600) % 3] = np.nan
+    table = pd.DataFrame(values, columns=["a", "b", "c"]).assign(constant=0.1, empty=np.nan)
+
+    stored = spark.createDataFrame(table).replace(float("nan"), None)
+    n, mean, covariance = pairwise_moments(stored, list(table))
+
+    deviation = table.std(ddof=0).round(12).fillna(0)
+    assert n == 600
+    assert mean == pytest.approx(table.mean().fillna(0))
+    assert covariance == pytest.approx(table.corr().fillna(0) * np.outer(deviation, deviation))
+
+
 def test_a_fit_that_does_not_settle_is_an_error(spark, sample_dir, monkeypatch):
     monkeypatch.setattr(models, "MAX_FIT_ITERATIONS", 2)
     monkeypatch.setattr(similarity, "MAX_K_MEANS_ROUNDS", 2)

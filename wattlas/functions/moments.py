@@ -1,8 +1,10 @@
 """Means and covariances of a few columns: all that linear models need to know about a table."""
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,6 +40,49 @@ def column_moments(table: DataFrame, columns: list[str]) -> Moments:
     return Moments(int(counts[0]), np.array(origin) + means, mean_products - np.outer(means, means))
 
 
+def pairwise_moments(table: DataFrame, columns: list[str]) -> Moments:
+    """Measure the moments of columns with nulls, in a scan or a checkpoint; no row need be whole.
+
+    Each mean and variance comes from all values of its column, and each correlation from the rows
+    that have both values. Where there are none, or one column is constant in them, it is 0. Such
+    correlations can contradict each other, which shows as negative eigenvalues. These are mirrored,
+    so that a direction in which the estimates disagree gets as much slack as they disagree by.
+    """
+    spreads = [F.struct(F.avg(c), F.stddev_pop(c), F.min(c) < F.max(c)) for c in columns]
+    n, *measured = table.agg(F.count("*"), *spreads).first()
+    mean = np.array([average or 0.0 for average, _, _ in measured])
+    deviation = np.array([spread if varies else 0.0 for _, spread, varies in measured])
+    varying = np.flatnonzero(deviation)
+    if not len(varying):
+        return Moments(n, mean, np.zeros((len(columns), len(columns))))
+
+    def add_products(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums = np.zeros((4, len(varying), len(varying)))
+        for batch in batches:
+            scores = (batch.to_numpy(dtype=float) - mean[varying]) / deviation[varying]
+            present, scores = (~np.isnan(scores)).astype(float), np.nan_to_num(scores)
+            sums[:3] += np.stack([present, scores, scores**2]).transpose(0, 2, 1) @ present
+            sums[3] += scores.T @ scores
+        yield pd.DataFrame({"cell": np.arange(sums.size), "total": sums.ravel()})
+
+    totals = (
+        table.select(*[columns[i] for i in varying])
+        .mapInPandas(add_products, "cell long, total double")
+        .groupBy("cell")
+        .agg(F.sum("total"))
+        .collect()
+    )
+    counts, *sums = np.array(sorted(totals))[:, 1].reshape(4, len(varying), len(varying))
+    means, squares, products = np.array(sums) / np.maximum(counts, 1)
+    scale = np.sqrt(np.maximum(squares - means**2, 0) * np.maximum(squares - means**2, 0).T)
+    correlation = np.divide(products - means * means.T, scale, 0 * scale, where=scale > 1e-6)
+
+    eigenvalues, axes = np.linalg.eigh(correlation)
+    covariance = np.zeros((len(columns), len(columns)))
+    covariance[np.ix_(varying, varying)] = axes * np.abs(eigenvalues) @ axes.T
+    return Moments(n, mean, covariance * np.outer(deviation, deviation))
+
+
 def standard_scores(table: DataFrame, columns: list[str]) -> dict[str, Column]:
     """Measure columns and return the expressions that give each mean 0 and deviation 1.
 

@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wattlas.functions.moments import Moments, column_moments, standard_scores
+from wattlas.functions.moments import Moments, pairwise_moments, standard_scores
 from wattlas.functions.skew import MAX_BROADCAST_LOOKUP_ROWS, join_hot_keys
 from wattlas.operators.bands import summarise_communes
 from wattlas.operators.quality import audit_rules
@@ -354,24 +354,18 @@ def unusual_row_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     does not fit the number of homes. The score is the Mahalanobis distance per measure: about 1
     for a usual row. The model is fitted twice, the second time without the oddest rows, so that
     errors do not hide each other. Each score names the figure that most needs checking. A
-    restated year is scored in each of its versions and reported with the worst.
+    restated year is scored in each of its versions and reported with the worst. Every measure
+    that a row has takes part, even if no row of the table has them all.
     """
     ensure_checkpoint_dir(spark)
     rows = spark.read.parquet(f"{data_dir}/commune_year.parquet")
     versions = comparable_versions(rows).checkpoint()
 
-    # The model needs rows with all its columns, so the emptiest are left out until there are some.
     columns = MEASURES + OWN_COMPARISONS
-    filled = versions.agg(*[F.count(name).alias(name) for name in columns]).first().asDict()
-    columns = [name for name in columns if filled[name] or name in OWN_COMPARISONS]
-    while any(filled.values()) and versions.dropna(subset=columns).isEmpty():
-        columns.remove(min(columns, key=filled.get))
-
-    full = versions.dropna(subset=columns)
-    first_score = mahalanobis(columns, column_moments(full, columns))["score"]
-    full = full.withColumn("score", first_score).checkpoint()
-    limit = full.agg(F.percentile_approx("score", USUAL_FRACTION)).first()[0]
-    usual = column_moments(full.where(F.col("score") <= limit), columns)
+    first_score = mahalanobis(columns, pairwise_moments(versions, columns))["score"]
+    scored = versions.withColumn("score", first_score).checkpoint()
+    limit = scored.agg(F.percentile_approx("score", USUAL_FRACTION)).first()[0]
+    usual = pairwise_moments(scored.where(F.col("score") <= limit), columns)
 
     suspect = F.lit(columns)[F.col("verdict.suspect")]
 
