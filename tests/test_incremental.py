@@ -20,7 +20,7 @@ from wattlas.functions import skew
 from wattlas.operators import bands
 from wattlas.plans import stored_tables
 from wattlas.schema import FIELDS, PREPARED_SCHEMA
-from wattlas.sources import delimited
+from wattlas.sources import buckets, delimited
 from wattlas.sources.storage import finished_versions
 from wattlas.streaming import deliveries, revisions
 
@@ -211,6 +211,7 @@ def test_the_streamed_summary_ignores_arrival_order(
     spark, awkward_dir, export, tmp_path, stop_after_writing, monkeypatch
 ):
     monkeypatch.setattr(revisions, "SNAPSHOT_EVERY", 2)
+    monkeypatch.setattr(buckets, "ROWS_PER_BUCKET", 60)
     feed, store = tmp_path / "feed", str(tmp_path / "store")
     for batch in arrivals(awkward_dir, "commune_revisions", feed):
         stop_after_writing(f"{'years' if batch % 2 else 'summary'}/batch={batch}")

@@ -24,6 +24,7 @@ from wattlas.operators.bands import (
 )
 from wattlas.plans.stored_tables import KEY, REVISION_COLUMNS, base_rows, rows_of_communes
 from wattlas.schema import FIELDS, REVISION_SCHEMA, is_complete
+from wattlas.sources.buckets import read_buckets, write_buckets
 from wattlas.sources.storage import (
     ensure_checkpoint_dir,
     finished_versions,
@@ -59,8 +60,9 @@ def start_commune_summary(
     Two logs grow by one ``batch=N`` folder per batch. ``years`` holds the features of each commune
     and year, so that a commune can fall back on an earlier year. ``summary`` holds a new row for
     each commune that the batch touched, or an empty one if it is gone. What a batch writes is thus
-    in proportion to the batch. The years are sorted by commune, so a small batch reads only the
-    pages of its own communes. Every hundredth batch writes a snapshot, which keeps the logs short.
+    in proportion to the batch. The years are stored in buckets of communes, so a batch reads only
+    the buckets that it touches, and a small one only some pages of these. Every hundredth batch
+    writes a snapshot, which keeps the logs short.
     """
     spark = export.sparkSession
     years_dir, summary_dir = f"{store_dir}/years", f"{store_dir}/summary"
@@ -70,8 +72,7 @@ def start_commune_summary(
     base = extract_features(base_rows(export).dropna(subset=FIELDS), carry=precedence)
     years_log = spark.read.schema(base.schema)
     if not finished_versions(spark, summary_dir, "batch"):
-        base = base.sortWithinPartitions(*KEY)
-        base.write.mode("overwrite").parquet(f"{years_dir}/batch={BASE_BATCH}")
+        write_buckets(base, f"{years_dir}/batch={BASE_BATCH}")
         totals = commune_totals(years_log.parquet(f"{years_dir}/batch={BASE_BATCH}"))
         summary = summary_from_totals(totals)
         summary.write.mode("overwrite").parquet(f"{summary_dir}/batch={BASE_BATCH}")
@@ -86,19 +87,14 @@ def start_commune_summary(
         if (batch_id - BASE_BATCH) % SNAPSHOT_EVERY == 0:
             earlier = years_log.parquet(*since_snapshot(years_dir, batch_id - 1))
             versions = versions.unionByName(earlier)
-        (
-            versions.withColumn("rank", F.row_number().over(newest_first))
-            .where(F.col("rank") == 1)
-            .drop("rank")
-            .sortWithinPartitions(*KEY)
-            .write.mode("overwrite")
-            .parquet(f"{years_dir}/batch={batch_id}")
-        )
+        ranked = versions.withColumn("rank", F.row_number().over(newest_first))
+        write_buckets(ranked.where(F.col("rank") == 1).drop("rank"), f"{years_dir}/batch={batch_id}")
 
         logged = years_log.parquet(f"{years_dir}/batch={batch_id}")
         touched = logged.select("commune_code").distinct()
+        stored = read_buckets(since_snapshot(years_dir, batch_id), base.schema, logged)
         current = (
-            rows_of_communes(years_log.parquet(*since_snapshot(years_dir, batch_id)), touched)
+            rows_of_communes(stored, touched)
             .join(touched, "commune_code", "left_semi")
             .withColumn("rank", F.row_number().over(newest_first))
             .where((F.col("rank") == 1) & F.col("conso").isNotNull())
@@ -170,25 +166,25 @@ def start_band_alerts(
 ) -> StreamingQuery:
     """Append to ``alerts`` each revision whose consumption is outside its commune's stored band.
 
-    The cuts and the communes are taken from the export at the first start and never change.
+    The cuts and the communes are taken from the export at the first start and never change. The
+    communes are stored in buckets, of which a batch reads only those that it touches.
     """
     spark = export.sparkSession
     cuts_dir, communes_dir = f"{store_dir}/cuts", f"{store_dir}/communes"
     if not glob_paths(spark, f"{cuts_dir}/_SUCCESS"):
         summary = summarise_communes(export.dropna(subset=FIELDS)).select("commune_code", "conso")
-        summary.sortWithinPartitions("commune_code").write.mode("overwrite").parquet(communes_dir)
+        write_buckets(summary, communes_dir)
         quartiles = rank_cuts(spark.read.parquet(communes_dir), {"conso": METRIC_BANDS["conso"]})
         quartiles.write.mode("overwrite").parquet(cuts_dir)
 
     published = spark.read.parquet(cuts_dir).first()
     cuts = published.cuts if published else []
-    stored_bands = spark.read.parquet(communes_dir).select(
-        "commune_code", band_of(F.col("conso"), cuts).alias("stored_ord")
-    )
+    communes_schema = spark.read.parquet(communes_dir).schema
 
     def append_alerts(batch: DataFrame, batch_id: int) -> None:
         new, _ = first_deliveries(batch, batch_id, f"{store_dir}/seen")
-        bands = rows_of_communes(stored_bands, new)
+        communes = rows_of_communes(read_buckets([communes_dir], communes_schema, new), new)
+        bands = communes.select("commune_code", band_of(F.col("conso"), cuts).alias("stored_ord"))
         (
             join_hot_keys(new, bands, ["commune_code"], ["revision_id"], "left")
             .select("revision_id", *KEY, "published_at", "res_avg_mwh", "stored_ord")
