@@ -12,10 +12,11 @@ from pyspark.sql import SparkSession
 
 @dataclass
 class Work:
-    """The executed plans, the rows read from files, and per stage those shuffled to each task."""
+    """The executed plans, what files gave and took, and per stage the rows sent to each task."""
 
     plans: list[str] = field(default_factory=list)
     rows_read: int = 0
+    bytes_written: int = 0
     rows_shuffled: dict[int, list[int]] = field(default_factory=lambda: defaultdict(list))
 
 
@@ -49,5 +50,6 @@ def recorded_work(spark: SparkSession, folder: Path) -> Iterator[Work]:
                 work.plans.append(event["physicalPlanDescription"])
             elif metrics := event.get("Task Metrics"):
                 work.rows_read += metrics["Input Metrics"]["Records Read"]
+                work.bytes_written += metrics["Output Metrics"]["Bytes Written"]
                 shuffled = metrics["Shuffle Read Metrics"]["Total Records Read"]
                 work.rows_shuffled[event["Stage ID"]].append(shuffled)

@@ -18,6 +18,7 @@ from wattlas.schema import (
     EXPORT_SCHEMA,
     FIELDS,
     GEO_COLUMNS,
+    HEADER_NAMES,
     LINE_SCHEMA,
     MEASURES,
     REVISION_SCHEMA,
@@ -38,7 +39,7 @@ TABLE_SCHEMAS = {
     ),
 }
 
-HEADER = ";".join(["Année", *FIELDS[1:], "Geo Shape", "Geo Point 2D"])
+HEADER = ";".join(HEADER_NAMES)
 MONDAY = datetime(2020, 1, 6, tzinfo=timezone.utc)
 
 

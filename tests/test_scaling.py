@@ -1,6 +1,8 @@
 """Work stays even and in proportion, measured in a session without any help against skew."""
 
+import math
 import random
+import sys
 from fractions import Fraction
 
 import pytest
@@ -17,8 +19,9 @@ from tests.tables import (
     write_tables,
 )
 from wattlas.functions import exact_sums, graph, skew
-from wattlas.operators import geography, profiling, quality, similarity
-from wattlas.plans import reports, stored_tables
+from wattlas.operators import bands, geography, profiling, quality, similarity, steps
+from wattlas.plans import harmonisation, reports, stored_tables
+from wattlas.sources import buckets
 from wattlas.streaming import revisions
 
 N_ROWS = 6000
@@ -135,14 +138,58 @@ def test_exact_sums_equal_those_of_fractions(spark):
     rows = [(group, value) for group, values in groups.items() for value in values]
     table = spark.createDataFrame(rng.sample(rows, len(rows)), "name int, value double")
 
-    n_limbs = exact_sums.limbs_needed(table, "value")
-    total = exact_sums.exact_sum(exact_sums.exact_parts(F.col("value"), n_limbs, 9), n_limbs)
-    found = dict(table.groupBy("name").agg(exact_sums.as_double(total, 9)).collect())
+    table = table.withColumn("parts", exact_sums.exact_parts(F.col("value"), 9))
+    total = exact_sums.as_double(exact_sums.exact_sum("parts"), 9)
+    found = dict(table.groupBy("name").agg(total).collect())
 
     expected = {group: float(sum(map(Fraction, values))) for group, values in groups.items()}
     assert found == pytest.approx(expected, rel=1e-14)
 
 
+def test_no_bit_is_lost_at_the_edge_of_a_limb(spark):
+    edges = [2.0**bits for limb in range(1, 32) for bits in (32 * limb - 1, 32 * limb, 32 * limb + 1)]
+    values = [math.nextafter(edge, towards) for edge in edges for towards in (0, edge, math.inf)]
+    values += [sys.float_info.max, -sys.float_info.max]
+    table = spark.createDataFrame([(value,) for value in values], "value double")
+
+    rows = table.select("value", exact_sums.exact_parts(F.col("value"), 9)["high"]).collect()
+
+    for value, limbs in rows:
+        high = sum(limb << 32 * place for place, limb in enumerate(limbs or [], 1))
+        assert high == Fraction(value) - Fraction(math.fmod(value, 2**32))
+
+
+@pytest.mark.parametrize("job", [bands.commune_summary, steps.commune_mean_consumption])
+def test_the_summary_reads_a_table_with_nan_and_corrupt_figures_once(spark, tmp_path, job):
+    figures = [("A", 1e300), ("A", 3.0), ("A", -1e300), ("B", math.nan), ("B", 2.0**70)]
+    figures += [(str(i), 0.1) for i in range(500)]
+    rows = [commune_row(code, res_avg_mwh=conso) for code, conso in figures]
+    # Spark leaves out the statistics of a column that holds NaN, so no scan can be skipped.
+    table = spark.read.parquet(f"{write_tables(tmp_path, commune_year=rows)}/commune_year.parquet")
+    table.write.parquet(f"{tmp_path}/rewritten/commune_year.parquet")
+
+    with recorded_work(spark, tmp_path / "log") as work:
+        summary = {row.commune_code: row.conso for row in job(spark, f"{tmp_path}/rewritten").collect()}
+
+    assert work.rows_read == len(rows)
+    assert (summary["A"], summary["B"], summary["0"]) == (1, 2.0**70, 0.1)
+
+
+@pytest.mark.parametrize("job", [reports.run_preparation, harmonisation.run_harmonisation])
+def test_the_bytes_written_do_not_grow_with_the_outlines(spark, tmp_path, job):
+    rng, written = random.Random(3), []
+    for outline_bytes in 10, 5000:
+        shapes = [rng.randbytes(outline_bytes).hex() for _ in range(200)]
+        rows = [commune_row(str(i), geo_shape=shape, geo_point=shape) for i, shape in enumerate(shapes)]
+        folder = tmp_path / f"{outline_bytes:05}"
+        export = write_files(folder / "export", {"a.csv": [HEADER, *map(export_line, rows)]})
+        with recorded_work(spark, folder / "log") as work:
+            assert job(spark, export, str(folder / "out")).count() == len(rows)
+        written.append(work.bytes_written)
+
+    assert 0 < written[1] < 1.05 * written[0]
+
+
 def test_the_export_text_is_read_once(spark, tmp_path):
     export = write_files(tmp_path / "export", {"a.csv": [HEADER, export_line(commune_row()), ""]})
 
@@ -175,3 +222,32 @@ def test_a_small_batch_reads_little_of_a_large_store(spark, tmp_path):
 
     assert 0 < work.rows_read < 3_000
     assert revisions.read_commune_summary(spark, store).where(F.col("conso") == 9).count() == 2
+
+
+@pytest.mark.parametrize("start", [revisions.start_commune_summary, revisions.start_band_alerts])
+def test_a_batch_of_a_thousand_communes_reads_only_its_buckets(spark, tmp_path, monkeypatch, start):
+    monkeypatch.setattr(buckets, "ROWS_PER_BUCKET", 2000)
+    one_row = write_tables(tmp_path / "row", commune_year=[commune_row()])
+    export = (
+        spark.read.parquet(f"{one_row}/commune_year.parquet")
+        .withColumn("number", F.explode(F.sequence(F.lit(0), F.lit(99_999))))
+        .withColumn("commune_code", F.format_string("%05d", "number"))
+    )
+    feed, store = f"{tmp_path}/load*/commune_revisions.parquet", str(tmp_path / "store")
+    # The second load is for the two ends of the store and for a commune that it does not have.
+    loads = [["50000"], [*(f"{i:05}" for i in [*range(500), *range(99_501, 100_000)]), "new"]]
+
+    for number, codes in enumerate(loads):
+        rows = [commune_row(code, res_avg_mwh=1) for code in codes]
+        changed = [revision(10 * number + i, 0, row) for i, row in enumerate(rows)]
+        write_tables(tmp_path / f"load{number}", commune_revisions=changed)
+        with recorded_work(spark, tmp_path / f"log{number}") as work:
+            start(export, feed, store).awaitTermination()
+
+    assert 0 < work.rows_read < 20_000
+    if start is revisions.start_band_alerts:
+        alerts = spark.read.parquet(f"{store}/alerts")
+        assert dict(alerts.groupBy("stored_ord").count().collect()) == {3: 1000, None: 1}
+    else:
+        summary = revisions.read_commune_summary(spark, store)
+        assert dict(summary.groupBy("conso").count().collect()) == {1: 1001, 5: 99_000}

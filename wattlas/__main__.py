@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 import wattlas
 from wattlas import operators, plans, sources, streaming
 from wattlas.operators import bands, profiling, sectors
-from wattlas.plans import curation, reports, stored_tables
+from wattlas.plans import curation, harmonisation, reports, stored_tables
 from wattlas.sources import delimited
 from wattlas.streaming import deliveries, revisions
 
@@ -19,6 +19,7 @@ from wattlas.streaming import deliveries, revisions
 COMMANDS = {
     "all": ("clean export files and write both reports", "export output"),
     "prepare": ("turn export files into the clean folder", "export output"),
+    "harmonise": ("load export files of any layouts by header name", "export output"),
     "curate": ("repair export files and keep one sound row per key", "export register output"),
     "explore": ("profile, clean and audit export files", "export output"),
     "sectors": ("report each sector's leading department", "prepared output"),
@@ -112,6 +113,9 @@ def main(argv: list[str] | None = None) -> None:
                 print(entry.heading, entry.report, sep="\t")
         case "prepare":
             reports.run_preparation(spark, args.export, args.output, args.format, args.same_header)
+        case "harmonise":
+            ledger = harmonisation.run_harmonisation(spark, args.export, args.output, args.format)
+            ledger.groupBy("outcome").count().orderBy("outcome").show()
         case "curate":
             paths = args.export, args.register, args.output
             ledger = curation.run_curation(spark, *paths, args.format)

@@ -109,11 +109,7 @@ def run_curation(
     outputs = [f"{output_dir}/curated", f"{output_dir}/quarantine"]
     check_replaceable(spark, register_path, outputs)
     with published_together(spark, export_path, outputs) as (curated_dir, quarantine_dir):
-        if input_format == "parquet":
-            table = spark.read.parquet(export_path)
-            lines = table.withColumn("place", F.struct("file_name", "line_no"))
-        else:
-            lines = read_lines(spark, export_path, input_format)
+        lines = read_lines(spark, export_path, input_format, with_line_id=True)
         line_id = ["line_id"] if "line_id" in lines.columns else []
         place = ["file_name", "line_no", *line_id]
         parsed = (

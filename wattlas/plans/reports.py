@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wattlas.operators.bands import run_consumption_analysis
 from wattlas.operators.sectors import run_sector_analysis
-from wattlas.schema import GEO_COLUMNS, PREPARED_SCHEMA
+from wattlas.schema import FIELDS, PREPARED_SCHEMA
 from wattlas.sources.delimited import CSV_OPTIONS, load_export
 from wattlas.sources.storage import finished_versions, new_work_dir, published_together
 
@@ -25,13 +25,14 @@ def run_preparation(
 ) -> DataFrame:
     """Turn export files into the headerless folder ``clean``, and return it as read back.
 
-    Geometry is dropped before the incomplete rows, so a missing outline costs no row. Lines that
-    cannot be read go to ``rejected``. With ``same_header``, files whose headers differ are refused.
+    Geometry is dropped as each line is parsed, so it is never stored, and a missing outline costs
+    no row. Lines that cannot be read go to ``rejected``. With ``same_header``, files whose headers
+    differ are refused; ``harmonisation.run_harmonisation`` loads those by name.
     """
     outputs = [f"{output_dir}/clean", f"{output_dir}/rejected"]
     with published_together(spark, export_path, outputs) as (clean_dir, quarantine_dir):
-        raw = load_export(spark, export_path, quarantine_dir, input_format, same_header)
-        raw.drop("file_name", *GEO_COLUMNS).dropna().write.options(**CSV_OPTIONS).csv(clean_dir)
+        raw = load_export(spark, export_path, quarantine_dir, input_format, same_header, FIELDS)
+        raw.drop("file_name").dropna().write.options(**CSV_OPTIONS).csv(clean_dir)
     return spark.read.schema(PREPARED_SCHEMA).options(**CSV_OPTIONS).csv(f"{output_dir}/clean")
 
 

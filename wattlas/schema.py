@@ -81,6 +81,53 @@ MEASURES = [*SECTOR_MEASURES, *CENSUS_MEASURES]
 FIELDS = ["year", *TEXT_FIELDS, *MEASURES]
 GEO_COLUMNS = ["geo_shape", "geo_point"]
 
+# What the usual header of an export file calls the fields and the geometry, in their order.
+HEADER_NAMES = [
+    "Année",
+    "Commune",
+    "Code de la commune",
+    "Groupement",
+    "Code du groupement",
+    "Type du groupement",
+    "Libellé du département",
+    "Département",
+    "Libellé de la région",
+    "Région",
+    "Nb sites Résidentiel",
+    "Conso totale Résidentiel (MWh)",
+    "Conso moyenne Résidentiel (MWh)",
+    "Nb sites Professionnel",
+    "Conso totale Professionnel (MWh)",
+    "Conso moyenne Professionnel (MWh)",
+    "Nb sites Agriculture",
+    "Conso totale Agriculture (MWh)",
+    "Nb sites Industrie",
+    "Conso totale Industrie (MWh)",
+    "Nb sites Tertiaire",
+    "Conso totale Tertiaire (MWh)",
+    "Nb sites Secteur non affecté",
+    "Conso totale Secteur non affecté (MWh)",
+    "Habitants",
+    "Logements collectifs (%)",
+    "Résidences principales (%)",
+    "Superficie des logements < 30 m2",
+    "Superficie des logements 30 à 45 m2",
+    "Superficie des logements 45 à 60 m2",
+    "Superficie des logements 60 à 80 m2",
+    "Superficie des logements 80 à 100 m2",
+    "Superficie des logements > 100 m2",
+    "Résidences principales avant 1919",
+    "Résidences principales de 1919 à 1945",
+    "Résidences principales de 1946 à 1970",
+    "Résidences principales de 1971 à 1990",
+    "Résidences principales de 1991 à 2005",
+    "Résidences principales de 2006 à 2010",
+    "Résidences principales après 2011",
+    "Chauffage électrique (%)",
+    "Geo Shape",
+    "Geo Point 2D",
+]
+
 PREPARED_SCHEMA = StructType(
     [
         StructField("year", IntegerType()),

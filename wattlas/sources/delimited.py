@@ -77,13 +77,19 @@ class HeaderMismatchError(ValueError):
     """A strict check met a file whose header is not the expected one."""
 
 
-def read_lines(spark: SparkSession, path: str, input_format: str = "text") -> DataFrame:
-    """Read a folder of files or a table of lines as each line's ``place`` and ``line_text``."""
+def read_lines(
+    spark: SparkSession, path: str, input_format: str = "text", with_line_id: bool = False
+) -> DataFrame:
+    """Read a folder of files or a table of lines as each line's ``place`` and ``line_text``.
+
+    ``with_line_id`` also keeps the ``line_id`` of a table that has one.
+    """
     if input_format not in INPUT_FORMATS:
         raise ValueError(f"The input format must be one of {INPUT_FORMATS}, not {input_format!r}.")
     if input_format == "parquet":
-        lines = spark.read.schema(LINE_SCHEMA).parquet(path)
-        return lines.select(F.struct("file_name", "line_no").alias("place"), "line_text")
+        lines = (spark.read if with_line_id else spark.read.schema(LINE_SCHEMA)).parquet(path)
+        line_id = ["line_id"] if "line_id" in lines.columns else []
+        return lines.select(F.struct("file_name", "line_no").alias("place"), *line_id, "line_text")
     text = spark.read.text(path, recursiveFileLookup=True).select("value", "_metadata")
     return place_lines(text, path)
 
@@ -138,16 +144,26 @@ def store_numbered(lines: DataFrame) -> DataFrame:
     return stored.join(shifts, split).select("file_name", line_no, *columns)
 
 
+def quoted_fields(line: Column) -> Column:
+    """Split a line whose quotes are closed into an array of its fields as they are written."""
+    return F.regexp_extract_all(F.concat(line, F.lit(";")), F.lit(rf"\G({FIELD});"), 1)
+
+
 def split_fields(line: Column) -> Column:
     """Split a line whose quotes are closed into an array of its unquoted fields."""
-    fields = F.regexp_extract_all(F.concat(line, F.lit(";")), F.lit(rf"\G({FIELD});"), 1)
 
     def unquote(field: Column) -> Column:
         inside = F.substring(field, 2, F.length(field) - 2)
         undoubled = F.replace(inside, F.lit('""'), F.lit('"'))
         return F.when(field.startswith('"'), undoubled).otherwise(field)
 
-    return F.transform(fields, unquote)
+    return F.transform(quoted_fields(line), unquote)
+
+
+def header_names(line: Column) -> Column:
+    """Split a header, less its byte order mark, into names. With unclosed quotes it has none."""
+    header = F.regexp_replace(line, r"\A\uFEFF", "")
+    return F.when(header.rlike(CLOSED_QUOTES), split_fields(header)).otherwise(F.array())
 
 
 def is_number(text: Column) -> Column:
@@ -224,13 +240,16 @@ def load_export(
     quarantine_dir: str,
     input_format: str = "text",
     same_header: bool = False,
+    columns: Sequence[str] = tuple(EXPORT_SCHEMA.names),
 ) -> DataFrame:
     """Return the typed rows of export files, NaN as null, and write the rejected lines aside.
 
     Fields are taken by position. With ``same_header``, files whose headers differ are an error.
+    Every field is checked, but only ``columns`` are stored and returned. Outlines are most of an
+    export's bytes, so a job that does not need them should leave them out here.
     """
     lines = read_lines(spark, export_path, input_format)
-    parsed = store_numbered(parse_lines(lines, EXPORT_SCHEMA))
+    parsed = store_numbered(parse_lines(lines, EXPORT_SCHEMA).select("place", "rejection", *columns))
     if same_header:
         # A header is no valid line, so its text is kept in its rejection.
         header = F.ltrim("rejection.line_text", F.lit("\ufeff"))
@@ -238,7 +257,8 @@ def load_export(
         if len(names := sorted(name for _, name in variants.take(2))) > 1:
             raise ValueError(f"The headers of {names[0]} and {names[1]} differ.")
     rows = set_rejected_aside(parsed.where(F.col("line_no") > 1), quarantine_dir)
-    return rows.withColumns({name: F.nanvl(name, F.lit(None)) for name in MEASURES})
+    measures = [name for name in columns if name in MEASURES]
+    return rows.withColumns({name: F.nanvl(name, F.lit(None)) for name in measures})
 
 
 def list_rejected_lines(
@@ -366,12 +386,10 @@ def compare_headers(
     """
     lines = store_numbered(read_lines(spark, export_path, input_format))
     line = F.col("line_text")
-    header = F.regexp_replace(line, r"\A\uFEFF", "")
-    names = F.when(header.rlike(CLOSED_QUOTES), split_fields(header)).otherwise(F.array())
     headers = (
         lines.where(F.col("line_no") == 1)
         .groupBy("file_name")
-        .agg(F.min(names).alias("names"))
+        .agg(F.min(header_names(line)).alias("names"))
         .checkpoint()
     )
     most_common = (

@@ -1,28 +1,11 @@
-WITH first_lines AS (
-    SELECT file_name, regexp_replace(line_text, '^\x{FEFF}', '') || ';' AS line
-    FROM export_lines
-    WHERE line_no = 1
-),
-headers AS (
-    SELECT
-        file_name,
-        min(if(
-            regexp_full_match(line, '(("([^"]|"")*"|[^";][^;]*|);)*'),
-            list_transform(
-                regexp_extract_all(line, '("(?:[^"]|"")*"|[^";][^;]*|);', 1),
-                lambda field: if(starts_with(field, '"'), replace(field[2:-2], '""', '"'), field)
-            ),
-            []
-        )) AS names
-    FROM first_lines
-    GROUP BY file_name
-),
-compared AS (
+WITH compared AS (
     SELECT
         *,
-        (SELECT names FROM headers GROUP BY names ORDER BY count(*) DESC, min(file_name) LIMIT 1)
-            AS expected
-    FROM headers
+        (
+            SELECT names FROM export_headers
+            GROUP BY names ORDER BY count(*) DESC, min(file_name) LIMIT 1
+        ) AS expected
+    FROM export_headers
 ),
 positions AS (
     SELECT *, CAST(unnest(range(greatest(len(names), len(expected)))) AS INTEGER) AS position
@@ -39,7 +22,7 @@ counts AS (
         bool_and(regexp_full_match(content, ' *[+-]?[0-9]+ *')) AS only_integers
     FROM line_fields
     JOIN split_lines USING (source, line_id)
-    JOIN headers USING (file_name)
+    JOIN export_headers USING (file_name)
     WHERE source = 'export' AND quotes_closed AND len(fields) = len(names) AND fields[1] <> names[1]
     GROUP BY ALL
 )
