@@ -10,9 +10,9 @@ import pyarrow.compute as pc
 
 
 def bounded_batches(
-    batches: Iterable[pa.RecordBatch], max_bytes: int = 2 << 20
+    batches: Iterable[pa.RecordBatch], max_bytes: int = 2 << 20, column: str = "text"
 ) -> Iterator[pa.RecordBatch]:
-    """Slice batches so that each holds at most ``max_bytes`` of ``text`` before its last row.
+    """Slice batches so that each holds at most ``max_bytes`` of ``column`` before its last row.
 
     The arrays that a job derives from a text are many times as large as the text. Rows keep their
     order and are never cut, so a task needs memory for one slice and its longest document.
@@ -26,7 +26,7 @@ def bounded_batches(
         pa.default_memory_pool().release_unused()
         pa.system_memory_pool().release_unused()
 
-        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
+        sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
         slice_of_row = (np.cumsum(sizes) - sizes) // max_bytes
         starts = np.flatnonzero(np.diff(slice_of_row, prepend=-1))
         for start, end in pairwise([*starts, len(batch)]):
