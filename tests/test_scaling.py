@@ -147,7 +147,7 @@ def test_exact_sums_equal_those_of_fractions(spark):
 
 
 def test_no_bit_is_lost_at_the_edge_of_a_limb(spark):
-    edges = [2.0**bits for limb in range(1, 32) for bits in (32 * limb - 1, 32 * limb, 32 * limb + 1)]
+    edges = [2.0 ** (32 * limb + offset) for limb in range(1, 32) for offset in (-1, 0, 1)]
     values = [math.nextafter(edge, towards) for edge in edges for towards in (0, edge, math.inf)]
     values += [sys.float_info.max, -sys.float_info.max]
     table = spark.createDataFrame([(value,) for value in values], "value double")
@@ -169,8 +169,9 @@ def test_the_summary_reads_a_table_with_nan_and_corrupt_figures_once(spark, tmp_
     table.write.parquet(f"{tmp_path}/rewritten/commune_year.parquet")
 
     with recorded_work(spark, tmp_path / "log") as work:
-        summary = {row.commune_code: row.conso for row in job(spark, f"{tmp_path}/rewritten").collect()}
+        found = job(spark, f"{tmp_path}/rewritten").collect()
 
+    summary = {row.commune_code: row.conso for row in found}
     assert work.rows_read == len(rows)
     assert (summary["A"], summary["B"], summary["0"]) == (1, 2.0**70, 0.1)
 
@@ -180,7 +181,7 @@ def test_the_bytes_written_do_not_grow_with_the_outlines(spark, tmp_path, job):
     rng, written = random.Random(3), []
     for outline_bytes in 10, 5000:
         shapes = [rng.randbytes(outline_bytes).hex() for _ in range(200)]
-        rows = [commune_row(str(i), geo_shape=shape, geo_point=shape) for i, shape in enumerate(shapes)]
+        rows = [commune_row(str(i), geo_shape=x, geo_point=x) for i, x in enumerate(shapes)]
         folder = tmp_path / f"{outline_bytes:05}"
         export = write_files(folder / "export", {"a.csv": [HEADER, *map(export_line, rows)]})
         with recorded_work(spark, folder / "log") as work:

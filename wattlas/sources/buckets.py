@@ -38,13 +38,14 @@ def write_buckets(rows: DataFrame, folder: str) -> None:
             spark.read.schema(rows.schema)
             .parquet(folder)
             .groupBy("_metadata.file_name")
-            .agg(F.min("commune_code").alias("first_code"), F.max("commune_code").alias("last_code"))
+            .agg(F.min("commune_code"), F.max("commune_code"))
+            .toDF("file_name", "first_code", "last_code")
             .write.parquet(f"{folder}/_index/ranges")
         )
 
 
 def touched_files(folder: str, load: DataFrame) -> list[str]:
-    """List the buckets whose range holds a commune of ``load``, or the folder if it has no index."""
+    """List the buckets whose range holds a commune of ``load``; without an index, the folder."""
     spark = load.sparkSession
     if not glob_paths(spark, f"{folder}/_index/ranges/_SUCCESS"):
         return [folder]

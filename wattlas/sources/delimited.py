@@ -249,7 +249,8 @@ def load_export(
     export's bytes, so a job that does not need them should leave them out here.
     """
     lines = read_lines(spark, export_path, input_format)
-    parsed = store_numbered(parse_lines(lines, EXPORT_SCHEMA).select("place", "rejection", *columns))
+    needed = parse_lines(lines, EXPORT_SCHEMA).select("place", "rejection", *columns)
+    parsed = store_numbered(needed)
     if same_header:
         # A header is no valid line, so its text is kept in its rejection.
         header = F.ltrim("rejection.line_text", F.lit("\ufeff"))

@@ -88,7 +88,8 @@ def start_commune_summary(
             earlier = years_log.parquet(*since_snapshot(years_dir, batch_id - 1))
             versions = versions.unionByName(earlier)
         ranked = versions.withColumn("rank", F.row_number().over(newest_first))
-        write_buckets(ranked.where(F.col("rank") == 1).drop("rank"), f"{years_dir}/batch={batch_id}")
+        newest = ranked.where(F.col("rank") == 1).drop("rank")
+        write_buckets(newest, f"{years_dir}/batch={batch_id}")
 
         logged = years_log.parquet(f"{years_dir}/batch={batch_id}")
         touched = logged.select("commune_code").distinct()
