@@ -2,17 +2,20 @@
 
 import itertools
 import os
+import random
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import documents, prose, with_clashing_columns
-from wattlas.llm import token_files
+from wattlas.llm import packing, token_files
 
 
 @pytest.fixture(scope="module")
@@ -75,6 +78,21 @@ def test_any_range_of_ids_decodes_from_its_checkpoints(monkeypatch, n_symbols, m
     assert stored.ids(50 * 96, 51 * 96).tolist() == ids[50 * 96 : 51 * 96].tolist()
 
 
+def test_tokenising_each_word_once_changes_no_id(tokenizer_path, ids_of):
+    definition = Path(tokenizer_path).read_text(encoding="utf-8")
+    ranks = packing.merge_ranks(definition)
+    encoder = packing.TextEncoder(definition, ranks)
+    sizes = token_files.token_sizes(definition, ranks)
+    draw = random.Random(0)
+    bits = [*"   \n\n\ta'sé×7.<语😀\u00a0\u2003\u0085\U000e0080", " the", "'ll", "<|endoftext|>"]
+    texts = ["".join(draw.choices(bits, k=draw.randrange(12))) for _ in range(4000)]
+
+    for batch in [texts, ["a" * 600 + " b", None, " "], [None], ["", "a"]]:
+        found = token_files.encode_by_word(encoder, sizes, pa.array(batch, pa.string()))
+
+        assert [ids.tobytes() + bytes(4) for ids in found] == list(map(ids_of, batch))
+
+
 def test_all_documents_survive_the_round_trip(spark, sample_dir, ids_of):
     docs = pq.read_table(f"{sample_dir}/documents.parquet").sort_by("doc_id").to_pylist()
 

@@ -15,14 +15,17 @@ manifest is written last, and readers open no other files. A file holds, in litt
 5. the bit stream, highest bit first.
 """
 
+import json
 import math
 import os
+import re
 import struct
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -49,6 +52,9 @@ LONGEST_CODE = 25
 # This many ids are coded or decoded at a time, which bounds the temporary arrays.
 CHUNK_TOKENS = 1 << 20
 
+# The bytes that begin a Latin letter or a larger character, and never white space.
+STARTS_WORD = np.isin(range(256), [*ascii_letters.encode(), *range(0xC3, 0xE1), *range(0xE4, 0xF5)])
+
 FILE_SCHEMA = pa.schema(
     {
         "file_name": pa.string(),
@@ -183,18 +189,59 @@ class TokenFile:
         return ids[skipped : skipped + end - start]
 
 
+def token_sizes(definition: str, ranks: dict[bytes, int] | None) -> np.ndarray | None:
+    """Give each id its length in bytes, if the tokenizer starts afresh at a space before a word."""
+    added = json.loads(definition)["added_tokens"]
+    if not ranks or any(t["rstrip"] or not re.fullmatch(r"<\S+>", t["content"]) for t in added):
+        return None
+    ids = ranks | {token["content"].encode(): token["id"] for token in added}
+    return np.bincount(list(ids.values()), list(map(len, ids))).astype(np.int64)
+
+
+def encode_by_word(encoder: TextEncoder, sizes: np.ndarray, texts: pa.Array) -> list[np.ndarray]:
+    """Give each text its ids, but tokenise each different word of all the texts only once."""
+
+    def cut_at(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+        buffers = pa.py_buffer(offsets), pa.py_buffer(data)
+        return pa.LargeStringArray.from_buffers(len(offsets) - 1, *buffers)
+
+    data, bounds = text_bytes(texts)
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[: max(len(data) - 1, 0)] = (data[:-1] == ord(" ")) & STARTS_WORD[data[1:]]
+    is_cut[np.maximum(bounds - 1, 0)] = False
+    is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    words = cut_at(data, cuts).dictionary_encode()
+
+    # Distinct words are strung together wherever they could be cut again, to spare calls.
+    data, offsets = text_bytes(words.dictionary)
+    starts, padded = offsets[:-1], np.append(data, 0)
+    can_follow = (padded[starts] == ord(" ")) & STARTS_WORD[padded[starts + 1]]
+    can_follow &= (np.diff(offsets) > 1) & (np.arange(len(starts)) % 256 > 0)
+    strings = cut_at(data, np.append(starts[~can_follow], len(data)))
+    ids = np.concatenate([np.zeros(0, np.uint32), *encoder.encode(strings)])
+
+    id_offsets = np.searchsorted(np.cumsum(sizes[ids]), offsets, "right")
+    ids = pa.LargeListArray.from_arrays(id_offsets, ids).take(words.indices)
+    text_starts = ids.offsets.to_numpy()[np.searchsorted(cuts, bounds[1:-1])]
+    return np.split(ids.flatten().to_numpy(), text_starts)
+
+
 def tokenise(docs: DataFrame, tokenizer_path: str, end_id: int) -> tuple[DataFrame, np.dtype]:
     """Store each document's ids, packed in the narrowest type that fits; return rows and type."""
     spark = docs.sparkSession
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    vocabulary = spark.sparkContext.broadcast((definition, merge_ranks(definition)))
+    ranks = merge_ranks(definition)
+    vocabulary = spark.sparkContext.broadcast((definition, ranks))
+    sizes = token_sizes(definition, ranks)
     id_type = np.min_scalar_type(max(end_id, *Tokenizer.from_str(definition).get_vocab().values()))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, ending = None, id_type.type(end_id).tobytes()
-        for batch in bounded_batches(batches):
-            encoder = encoder or TextEncoder(*vocabulary.value)
-            ids = [ids.astype(id_type).tobytes() + ending for ids in encoder.encode(batch["text"])]
+        for batch in bounded_batches(batches, max_bytes=6 << 20):
+            encoder, text = encoder or TextEncoder(*vocabulary.value), batch["text"]
+            found = encoder.encode(text) if sizes is None else encode_by_word(encoder, sizes, text)
+            ids = [of_text.astype(id_type).tobytes() + ending for of_text in found]
             yield batch.drop_columns("text").append_column("ids", pa.array(ids, pa.binary()))
 
     work_dir = new_work_dir(spark, "token-ids")
