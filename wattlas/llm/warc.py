@@ -4,13 +4,15 @@ A record that is too large is split into a first segment and continuation record
 in other files. A repeated payload is stored once, and revisit records refer to it. Reading undoes
 both with Spark's grouping and joins, and takes HTTP's chunked framing off the payloads.
 
-Tasks stream the archives through PyArrow's file systems, so no file is ever held in memory.
+Tasks stream the archives, so no file is ever held in memory. After a damaged record they go on
+with the next one.
 """
 
 import gzip
 import hashlib
 import io
 import re
+import sys
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -22,13 +24,13 @@ from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from wattlas.functions.skew import join_hot_keys
+from wattlas.llm.files import new_file, open_file, reachable_folder
 from wattlas.sources.storage import create_folder, ensure_checkpoint_dir, new_work_dir
 
 # The header fields that are read, by the name of their column. The page id is an extension field.
@@ -57,6 +59,12 @@ HTTP_HEAD = (
 IS_CHUNKED = re.compile(rb"\r\ntransfer-encoding:[^\r]*chunked", re.IGNORECASE)
 CHUNK_START = re.compile(rb"([0-9A-Fa-f]+)[ \t]*(?:;[^\r\n]*)?\r\n")
 
+RECORD_START = re.compile(rb"WARC/\d+\.\d+\r?\n")
+HEADER_END = re.compile(rb"\n\r?\n")
+GZIP_START = b"\x1f\x8b\x08"
+DAMAGED = {"record_type": "damaged", "block": b""}
+
+READ_BYTES = 1 << 14
 CHUNK_BYTES = 4096
 BATCH_BYTES = 8 << 20
 
@@ -149,11 +157,13 @@ def write_archives(
     A null html is an empty payload. A null id comes last among equal payloads, and a hash breaks
     a tie of ids. Null ids and urls are left out of the header, and characters that no URI may
     hold are percent-encoded. Repeated rows give repeated records, other columns are ignored, and
-    an empty table gives an empty folder.
+    an empty table gives an empty folder. A task holds a few copies of its longest page. A folder
+    on a file system that tasks cannot open is refused before any page is read.
     """
     spark = pages.sparkSession
     ensure_checkpoint_dir(spark)
-    archive_uri = create_folder(spark, archive_dir)
+    folder = reachable_folder(spark, archive_dir)
+    create_folder(spark, folder)
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     payload = F.coalesce("html", F.lit("")).cast("binary")
@@ -176,47 +186,107 @@ def write_archives(
         rows = (row.as_py() for batch in batches for row in batch.to_struct_array())
         if (first_row := next(rows, None)) is None:
             return
-        files, folder = FileSystem.from_uri(archive_uri)
-        # A file gets its name only once it is whole, and a repeated task replaces it.
-        draft = f"{folder}/_draft-{uuid.uuid4().hex}"
-        with files.open_output_stream(draft, buffer_size=1 << 20) as archive:
+        name = f"part-{TaskContext.get().partitionId():05d}.warc.gz"
+        with new_file(folder, name) as archive:
             for page in chain([first_row], rows):
                 for record in page_records(page, date, segment_bytes):
                     archive.write(gzip.compress(record, compresslevel=1, mtime=0))
-        path = f"{folder}/part-{TaskContext.get().partitionId():05d}.warc.gz"
-        files.move(draft, path)
-        yield pa.record_batch({"path": [path]})
+        yield pa.record_batch({"path": [name]})
 
     planned = join_hot_keys(captures, originals, ["digest"], ["capture"], "left", originals.count())
     return planned.mapInArrow(write_partition, "path string").count()
 
 
-def parse_records(archive: BinaryIO) -> Iterator[dict]:
-    """Yield the header fields and ``block`` of each record, or at last one of type damaged."""
-    try:
-        while line := archive.readline():
-            if line.isspace():
-                continue
-            if not line.startswith(b"WARC/"):
-                raise ValueError("A record does not start with its version.")
-            fields, name = {}, ""
-            while (line := archive.readline().decode(errors="replace")).strip():
-                if line[0] in " \t":
-                    fields[name] = f"{fields[name]} {line.strip()}".strip()
-                else:
-                    name, value = line.split(":", 1)
-                    fields[name := name.lower()] = value.strip()
-
-            # A damaged length must not be taken as an order to allocate that much.
-            block, length = bytearray(), int(fields["content-length"])
-            while len(block) < length and (part := archive.read(min(length - len(block), 1 << 20))):
-                block += part
-            if len(block) != length or archive.read(4) != b"\r\n\r\n":
-                raise ValueError("A record does not end where its length says.")
+def header_fields(header: bytes) -> dict[str, str]:
+    """Parse the lines between a record's version and its block; names become lower case."""
+    fields, name = {}, ""
+    for line in header.decode(errors="replace").split("\n"):
+        if line.startswith((" ", "\t")):
+            fields[name] = f"{fields[name]} {line.strip()}".strip()
+        else:
+            name, value = line.split(":", 1)
+            if name.lower() in fields and name.lower() in ("warc-type", "warc-record-id"):
+                raise ValueError("A header that was cut off runs into the next record.")
+            fields[name := name.lower()] = value.strip()
+    return fields
+
+
+def parse_records(chunks: Iterator[bytes], most_bytes: int) -> Iterator[dict]:
+    """Yield the header fields and ``block`` of each record in a stream, or else ``DAMAGED``.
+
+    A record stays in the buffer until it has proved sound. If it is not, the search for the next
+    one starts right after its version line, so a wrong length swallows no neighbour.
+    """
+    buffer = bytearray()
+
+    def fill(size: int) -> bool:
+        while len(buffer) < size and (chunk := next(chunks, None)) is not None:
+            buffer.extend(chunk)
+        return len(buffer) >= size
+
+    while fill(1):
+        if not (start := RECORD_START.search(buffer)):
+            # The last bytes may be the beginning of a version line.
+            unread = buffer[:-16]
+            del buffer[:-16]
+            has_more = fill(len(buffer) + 1)
+            if (unread if has_more else unread + buffer).strip():
+                yield DAMAGED
+            if not has_more:
+                return
+            continue
+        if buffer[: start.start()].strip():
+            yield DAMAGED
+        del buffer[: start.end()]
+
+        while not (end := HEADER_END.search(buffer)) and fill(len(buffer) + 1):
+            pass
+        try:
+            fields = header_fields(buffer[: end.start()] if end else b"")
+            length = int(fields["content-length"])
+        except (ValueError, KeyError):
+            yield DAMAGED
+            continue
+        last = end.end() + length
+        if 0 <= length <= most_bytes and fill(last + 4) and buffer[last : last + 4] == b"\r\n\r\n":
             record = {column: fields.get(name.lower()) for column, name in HEADER_FIELDS.items()}
-            yield record | {"block": bytes(block)}
-    except (ValueError, KeyError, EOFError, gzip.BadGzipFile, zlib.error):
-        yield {"record_type": "damaged", "block": b""}
+            yield record | {"block": bytes(buffer[end.end() : last])}
+            del buffer[: last + 4]
+        else:
+            yield DAMAGED
+
+
+def inflate_member(file: BinaryIO) -> Iterator[bytes]:
+    """Decompress one gzip member and leave the file at its end. A broken one raises zlib.error."""
+    inflater, held_back = zlib.decompressobj(wbits=31), b""
+    while not inflater.eof:
+        if not (data := file.read(READ_BYTES)):
+            yield held_back
+            raise zlib.error("The file ends within a member.")
+        # The end of a member is given out only once its checksum has held.
+        if inflated := inflater.decompress(data):
+            yield held_back
+            held_back = inflated
+    file.seek(-len(inflater.unused_data), io.SEEK_CUR)
+    yield held_back
+
+
+def archive_records(file: BinaryIO, is_compressed: bool) -> Iterator[dict]:
+    """Yield the records of a file. After a broken gzip member, look for the next one."""
+    size = file.seek(0, io.SEEK_END)
+    file.seek(0)
+    if not is_compressed:
+        yield from parse_records(iter(partial(file.read, READ_BYTES), b""), size)
+    while is_compressed and (start := file.tell()) < size:
+        try:
+            yield from parse_records(inflate_member(file), sys.maxsize)
+        except zlib.error:
+            yield DAMAGED
+            for position in range(start + 1, size + READ_BYTES, READ_BYTES):
+                file.seek(min(position, size))
+                if (found := file.read(READ_BYTES + 2).find(GZIP_START)) >= 0:
+                    file.seek(position + found)
+                    break
 
 
 def scan_archives(
@@ -227,11 +297,13 @@ def scan_archives(
     A response in one piece is decoded on the spot. Only segments keep their ``block``.
     """
     for uri in chain.from_iterable(batch["path"].to_pylist() for batch in batches):
-        files, path = FileSystem.from_uri(quote(uri, safe="/:@"))
-        records, n_bytes = [], 0
-        with files.open_input_stream(path, compression=None, buffer_size=1 << 20) as stream:
-            archive = gzip.open(stream) if path.endswith(".gz") else io.BufferedReader(stream)
-            for record in parse_records(archive):
+        records, n_bytes, was_damaged = [], 0, False
+        with io.BufferedReader(open_file(uri), 1 << 20) as file:
+            for record in map(dict, archive_records(file, is_compressed=uri.endswith(".gz"))):
+                # One damaged stretch gives one row, however many false starts lie in it.
+                is_repeat, was_damaged = was_damaged and record == DAMAGED, record == DAMAGED
+                if is_repeat:
+                    continue
                 n_bytes += len(block := record.pop("block"))
                 if record.get("segment_number"):
                     record["block"] = block
@@ -281,13 +353,15 @@ def read_archives(spark: SparkSession, archive_dir: str, with_payloads: bool = T
     ``refers_to``. Where a payload cannot be had, these are null and ``fault`` says why:
     ``segment_gap``, ``last_segment_missing``, ``wrong_total_length``, ``bad_framing``,
     ``wrong_digest`` or ``original_missing``. Continuations without a first segment get a row of
-    their own, and a file that breaks off gets one with ``damaged_archive``. A segment that
-    is stored twice counts once, and records of other types are skipped.
+    their own. So does each damaged stretch of a file, with ``damaged_archive``, and reading
+    resumes at the next gzip member or version line. A segment that is stored twice counts once,
+    and records of other types are skipped.
 
     Spark cannot prune the columns of a Python scan. So a caller that only indexes or verifies
     archives turns ``with_payloads`` off: all is decoded and checked alike, but ``payload`` is null.
     """
     work_dir = new_work_dir(spark, "warc-records")
+    reachable_folder(spark, archive_dir)
     paths = spark.read.load(
         archive_dir, "binaryFile", pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True
     ).select("path")
