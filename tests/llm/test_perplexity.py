@@ -1,8 +1,12 @@
 """The distributed language model equals the textbook one, and its limits tell junk from prose."""
 
+import itertools
 import math
+import random
+import string
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,7 +16,12 @@ from wattlas.llm import perplexity
 
 def grams_by_hand(text: str, order: int) -> list[bytes]:
     words = text.encode().split()
-    marked = [b"\xfe" if words[max(i - 2, 0) : i] == [w, w] else w for i, w in enumerate(words)]
+    marked, seen_at = words[:1], defaultdict(list)
+    for place, pair in enumerate(itertools.pairwise(words)):
+        seen_at[pair].append(place)
+        places = seen_at[pair][-3:]
+        is_loop = len(places) == 3 and places[2] - places[1] == places[1] - places[0]
+        marked.append(b"\xfe" if is_loop else pair[1])
     padded = b"\xff" * (order - 1) + b" ".join(marked) + b"\xff"
     return [padded[i : i + order] for i in range(len(padded) - order + 1)]
 
@@ -52,7 +61,7 @@ class KneserNeyByHand:
 def test_perplexities_equal_the_textbook_model(spark, monkeypatch, order, max_hot_grams):
     monkeypatch.setattr(perplexity, "MAX_HOT_GRAMS", max_hot_grams)
     texts = [prose(seed, 40, "fr" if seed % 3 else "en") for seed in range(40)]
-    texts += ["", "a", "x x", "x  x\nx x y", "语言 \0 $$$", " er "]
+    texts += ["", "a", "x x", "x  x\nx x y", "语言 \0 $$$", " er ", "a b c " * 4, "a b " * 5]
     docs = documents(spark, list(enumerate(texts))).withColumns(
         {"doc_key": F.col("doc_id"), "learned": F.col("doc_id") % 2 == 1}
     )
@@ -91,14 +100,86 @@ def test_each_language_has_its_limit_and_odd_rows_are_judged(spark):
     labels += [(0, 1, 0), (None, 1, 0), (200, 1, 0), (200, 0, 0), (201, None, 0), (202, 1, 1)]
     labels = spark.createDataFrame(labels, "doc_id long, quality int, toxic int")
 
-    judged = perplexity.judge_quality(docs, labels, grace=0, min_held_out=5).collect()
+    judged = perplexity.judge_quality(docs, labels).collect()
 
     kept = Counter(row.doc_id for row in judged if row.kept)
     assert len(judged) == docs.count()
     assert kept == Counter(row[0] for row in rows + clean)
-    limits = {row.lang: row.max_perplexity for row in judged}
-    assert limits["en"] != limits["de"]
-    assert limits[None] == limits["xx"] < limits["es"]
+    limits = {row.doc_id: row.max_perplexity for row in judged}
+    assert len({limits[0], limits[1], limits[300]} - {None}) == 3
+    assert {row.lang for row in judged if not row.judged} == {"xx", "es"}
+
+
+def test_limits_and_verdicts_equal_those_worked_out_by_hand(spark):
+    draw = random.Random(0)
+    languages = ["en"] * 6 + ["de", "de", "fr", "und", None]
+    rows = []
+    for i in range(500):
+        lang = draw.choice(languages)
+        text = prose(i, draw.choice([1, 3, 10, 40, 150]), lang if lang in ("de", "fr") else "en")
+        # Every tenth text is spoilt on purpose.
+        rows.append((i, text.upper() if i % 10 == 0 else text, lang))
+    trusted = {i for i, _, lang in rows if i % 10 and i % 3 and lang != "fr"}
+    docs = documents(spark, rows)
+    labels = [(i, 1, 0) for i in trusted]
+    labels = spark.createDataFrame(labels, "doc_id long, quality int, toxic int")
+
+    found = sorted(perplexity.judge_quality(docs, labels).collect())
+
+    held_out = {row.doc_id for row in found if row.doc_key.text_hash % 5 == 0} & trusted
+    model = KneserNeyByHand([text for i, text, _ in rows if i in trusted - held_out], 5)
+
+    def score(text: str) -> tuple[int, float]:
+        costs = [-math.log(model.probability(gram)) for gram in grams_by_hand(text, 5)]
+        return min(len(costs).bit_length() - 1, 9), sum(costs) / len(costs)
+
+    levels = defaultdict(list)
+    for _, text, lang in (rows[i] for i in held_out):
+        half = text[len(text) // 2 :]
+        excerpts = [half[: 2**power] for power in range(9) if 2**power < len(half)]
+        for sample in filter(str.strip, [text, *excerpts]):
+            length_class, level = score(sample)
+            levels["all", length_class].append(round(level, 3))
+            levels[lang, length_class].append(round(level, 3))
+    for (_, text, lang), row in zip(rows, found, strict=True):
+        length_class, level = score(text)
+        own = levels[lang, length_class] if lang in ("en", "de") else []
+        total = len(own) * np.quantile(own or [0], 0.95)
+        total += 5 * np.quantile(levels["all", length_class], 0.95)
+        limit = None if lang == "fr" else 2 * math.exp(total / (len(own) + 5))
+        assert (row.perplexity, row.max_perplexity) == pytest.approx((math.exp(level), limit))
+        assert (row.judged, row.kept) == (bool(limit), not limit or math.exp(level) <= limit)
+
+
+def test_a_perplexity_equal_to_its_limit_is_kept(spark, monkeypatch):
+    def at_the_limit(scored, *_):
+        return scored.withColumn("max_perplexity", F.col("perplexity"))
+
+    monkeypatch.setattr(perplexity, "with_limits", at_the_limit)
+    labels = spark.createDataFrame([(1, 1, 0)], "doc_id long, quality int, toxic int")
+
+    assert perplexity.judge_quality(documents(spark, [(1, "$$$")]), labels, order=1).first().kept
+
+
+def test_short_junk_phrase_loops_and_symbols_in_a_new_language_are_rejected(spark, sample_dir):
+    # All of this junk is made up.
+    draw, docs = random.Random(0), spark.read.parquet(f"{sample_dir}/documents.parquet")
+    labels = spark.read.parquet(f"{sample_dir}/labels.parquet")
+    good = docs.join(labels, "doc_id").where("quality = 1 AND lang = 'en' AND n_chars > 900")
+    words = good.orderBy("doc_id").first().text.split()
+    junk = [("".join(draw.choices(string.punctuation, k=5)), "en") for _ in range(20)]
+    junk += [(" ".join(words[i : i + n] * 200), "en") for i in range(40) for n in (2, 7)]
+    for symbols in [string.punctuation, string.printable[:94]] * 20:
+        junk.append(("".join(draw.choices(symbols, k=600)), "it"))
+    clean = [(" ".join(words[i : i + 2]), "en") for i in range(40)]
+    clean += [("Привет, как дела? " + prose(i, 9, "pt"), "it") for i in range(5)]
+    added = [(-1 - i, *row) for i, row in enumerate(junk + clean)]
+
+    judged = perplexity.judge_quality(docs.union(documents(spark, added)), labels).collect()
+
+    kept = [row.kept for row in sorted(judged, reverse=True) if row.doc_id < 0]
+    assert not any(kept[: len(junk)])
+    assert np.mean(kept[len(junk) :]) >= 0.95
 
 
 @pytest.mark.parametrize("n_docs", [19, 20])
@@ -120,3 +201,12 @@ def test_without_trusted_text_only_blank_documents_go(spark):
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
 
     assert [row.doc_id for row in perplexity.drop_low_quality(docs, labels).collect()] == [1]
+
+
+def test_the_job_gives_every_document_a_verdict(spark, sample_dir):
+    judged = perplexity.perplexity_quality(spark, sample_dir)
+
+    rows = judged.collect()
+    assert judged.columns == ["doc_id", "lang", "perplexity", "max_perplexity", "judged", "kept"]
+    assert len(rows) == spark.read.parquet(f"{sample_dir}/documents.parquet").count()
+    assert all(row.judged and row.kept == (row.perplexity <= row.max_perplexity) for row in rows)

@@ -4,9 +4,9 @@ The model is an interpolated modified Kneser-Ney n-gram model (Chen and Goodman,
 bytes of UTF-8, so it needs neither a vocabulary nor a word splitter for each script. An n-gram is
 one long whose lowest byte is the latest. Its context is then a shift and its suffix a mask.
 
-The corpus is read twice. The first pass counts its n-grams, and joins of the count tables give
-each distinct one its cost. The second pass adds up the costs per document. Texts are shuffled
-only to meet their labels in the first pass, and only if there are too many labels to broadcast.
+The corpus is scored in two passes. The first counts its n-grams, and joins of the count tables give
+each distinct one its cost. The second adds up the costs per document. Texts are shuffled only to
+meet their labels in the first pass, and only if there are too many labels to broadcast.
 """
 
 import math
@@ -24,10 +24,17 @@ from wattlas.functions.skew import join_hot_keys
 from wattlas.llm.batches import bounded_batches, text_bytes
 from wattlas.sources.storage import ensure_checkpoint_dir, new_work_dir
 
-# Two bytes that UTF-8 never uses. One pads and ends a text. The other replaces a word that repeats
-# both words before it: n-grams are too short to notice such stuttering, and would find it fluent.
+# Two bytes that UTF-8 never uses. One pads and ends a text. The other replaces a word in a loop:
+# n-grams of bytes are too short to notice that a phrase goes round, and would find it fluent.
 BOUNDARY = 0xFF
-STUTTER = 0xFE
+LOOP = 0xFE
+
+# The bytes that are noise in any script: ASCII symbols, digits and controls, and loops.
+IS_NOISE = np.array([byte < 128 and not chr(byte).isalpha() for byte in range(256)])
+IS_NOISE[[ord(" "), LOOP]] = False, True
+
+# Perplexity varies more the shorter a text, so lengths are classed by powers of two, up to this.
+LONGEST_CLASS = 9
 
 # The discounts for counts of 1, 2 and more when there are too few n-grams to estimate them.
 FALLBACK_DISCOUNTS = [0.5, 1.0, 1.5]
@@ -39,6 +46,18 @@ MAX_HOT_GRAMS = 4_000_000
 NO_LANGUAGE = ["", "und", "zxx"]
 
 
+def in_loops(words: pa.Array, text_of_word: np.ndarray) -> np.ndarray:
+    """Mark each word that, with the one before, comes a third time at the same distance."""
+    codes = words.dictionary_encode().indices.to_numpy().astype(np.int64)
+    pairs = codes[:-1] << 31 | codes[1:]
+    places = np.argsort(pairs, kind="stable")
+    first, second, third = places[:-2], places[1:-1], places[2:]
+    goes_round = (third - second == second - first) & (pairs[first] == pairs[third])
+    marked = np.zeros(len(words), bool)
+    marked[third[goes_round & (text_of_word[first] == text_of_word[third + 1])] + 1] = True
+    return marked
+
+
 def text_grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     """Return the n-gram that ends at each byte and end of the texts, and their number per text.
 
@@ -46,10 +65,7 @@ def text_grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     """
     split = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(texts.fill_null("")))
     words, text_of_word = split.flatten().cast(pa.binary()), split.value_parent_indices().to_numpy()
-    repeats = pc.equal(words[1:], words[:-1]).to_numpy(zero_copy_only=False)
-    stutters = np.zeros(len(words), bool)
-    stutters[2:] = repeats[1:] & repeats[:-1] & (text_of_word[2:] == text_of_word[:-2])
-    words = pc.if_else(stutters, bytes([STUTTER]), words)
+    words = pc.if_else(in_loops(words, text_of_word), bytes([LOOP]), words)
     data, bounds = text_bytes(pc.binary_join(pa.ListArray.from_arrays(split.offsets, words), b" "))
 
     symbols = np.pad(np.insert(data, bounds[1:], BOUNDARY), (7, 0))
@@ -145,13 +161,13 @@ def train_model(docs: DataFrame, order: int) -> DataFrame:
     spark = docs.sparkSession
     work_dir = new_work_dir(spark, "language-model")
 
-    ends_in_stutter = F.col("gram").bitwiseAND(255) == STUTTER
+    ends_in_loop = F.col("gram").bitwiseAND(255) == LOOP
     grams = (
         docs.select("text", "learned")
         .mapInArrow(partial(count_grams, order=order), "gram long, in_corpus long, count long")
         .groupBy("gram")
         .agg(F.sum("in_corpus").alias("in_corpus"), F.sum("count").alias("count"))
-        .withColumn("count", F.when(ends_in_stutter, 0).otherwise(F.col("count")))
+        .withColumn("count", F.when(ends_in_loop, 0).otherwise(F.col("count")))
     )
     grams.write.parquet(f"{work_dir}/counts")
     grams = spark.read.schema(grams.schema).parquet(f"{work_dir}/counts")
@@ -162,7 +178,7 @@ def train_model(docs: DataFrame, order: int) -> DataFrame:
 
 
 def document_perplexities(docs: DataFrame, costs: DataFrame, order: int) -> DataFrame:
-    """Give each distinct ``doc_key`` the ``length`` of its text and the ``perplexity`` per byte.
+    """Replace each row's ``text`` by its ``length``, ``perplexity`` and share of ``noise``.
 
     Hot n-grams would swamp single tasks of a join, so their costs are broadcast and added where
     the text is read. All others are joined with the sharded table of costs.
@@ -180,34 +196,70 @@ def document_perplexities(docs: DataFrame, costs: DataFrame, order: int) -> Data
             found, lengths = text_grams(batch["text"], order)
             places = hot_grams.get_indexer(found)
             rare, bounds = np.flatnonzero(places < 0), np.append(0, np.cumsum(lengths))
-            yield pa.record_batch(
-                {
-                    "doc_key": batch["doc_key"],
-                    "length": lengths,
-                    "hot_cost": np.add.reduceat(hot_costs[places], bounds[:-1]),
-                    "rare": pa.ListArray.from_arrays(np.searchsorted(rare, bounds), found[rare]),
-                }
-            )
-
-    key_field = docs.select("doc_key").schema.toDDL()
-    partly_scored = (
-        docs.select("doc_key", "text")
-        .mapInArrow(split_costs, f"{key_field}, length long, hot_cost double, rare array<long>")
-        .dropDuplicates(["doc_key"])
-    )
+            measured = {
+                "length": lengths,
+                "noise": np.add.reduceat(IS_NOISE[found & 255], bounds[:-1], dtype=int) / lengths,
+                "hot_cost": np.add.reduceat(hot_costs[places], bounds[:-1]),
+                "rare": pa.ListArray.from_arrays(np.searchsorted(rare, bounds), found[rare]),
+            }
+            yield pa.record_batch({name: batch[name] for name in carried} | measured)
+
+    # Stored with an id of its own, a row that is repeated very often is no hot key either.
+    carried = docs.drop("text").columns
+    measures = "length long, noise double, hot_cost double, rare array<long>"
+    partly_scored = docs.mapInArrow(split_costs, f"{docs.drop('text').schema.toDDL()}, {measures}")
+    partly_scored = partly_scored.withColumn("row_id", F.monotonically_increasing_id())
     partly_scored.write.parquet(work_dir)
     partly_scored = spark.read.schema(partly_scored.schema).parquet(work_dir)
 
     rare_costs = (
-        partly_scored.select("doc_key", F.explode("rare").alias("gram"))
+        partly_scored.select("row_id", F.explode("rare").alias("gram"))
         .join(costs.where(~is_hot), "gram")
-        .groupBy("doc_key")
+        .groupBy("row_id")
         .agg(F.sum("cost").alias("rare_cost"))
     )
     cost = F.col("hot_cost") + F.coalesce("rare_cost", F.lit(0.0))
-    return partly_scored.join(rare_costs, "doc_key", "left").select(
-        "doc_key", "length", F.exp(cost / F.col("length")).alias("perplexity")
+    return partly_scored.join(rare_costs, "row_id", "left").select(
+        *carried, "length", "noise", F.exp(cost / F.col("length")).alias("perplexity")
+    )
+
+
+def with_limits(
+    scored: DataFrame, quantile: float, tolerance: float, prior_docs: float
+) -> DataFrame:
+    """Add each row's ``max_perplexity``, from the rows that are ``held_out``; null if it has none.
+
+    On a logarithmic scale, the quantile of a language and length class is shrunk towards that of
+    the class in all languages, which weighs as much as ``prior_docs`` texts. A class without any
+    held-out text borrows from the nearest one, the shorter on a tie.
+    """
+    length_class = F.least(F.length(F.bin("length")) - 1, F.lit(LONGEST_CLASS))
+    scored = scored.withColumn("length_class", length_class)
+    held_out = scored.where(F.col("held_out") & F.col("perplexity").isNotNull())
+    # An exact percentile holds each distinct value once. Rounding leaves some ten thousand at most.
+    level = F.percentile(F.round(F.log("perplexity"), 3), quantile).alias("level")
+    by_class = dict(held_out.groupBy("length_class").agg(level).collect())
+    if not by_class:
+        return scored.withColumn("max_perplexity", F.lit(math.inf))
+    nearest = [min(by_class, key=lambda c: (abs(c - own), c)) for own in range(LONGEST_CLASS + 1)]
+    common = F.lit([by_class[other] for other in nearest])[F.col("length_class")]
+
+    by_language = (
+        held_out.dropna(subset="lang")
+        .groupBy("lang", "length_class")
+        .agg(F.struct(F.count("*").alias("n"), level).alias("own"))
+        .groupBy("lang")
+        .agg(F.map_from_entries(F.collect_list(F.struct("length_class", "own"))).alias("classes"))
+        .checkpoint()
     )
+    names_language = ~F.lower(F.coalesce("lang", F.lit(""))).isin(NO_LANGUAGE)
+    own = F.when(names_language, F.try_element_at("classes", "length_class"))
+    shrunk = (own["n"] * own["level"] + prior_docs * common) / (own["n"] + prior_docs)
+    has_limit = ~names_language | F.col("classes").isNotNull()
+    limit = F.when(has_limit, tolerance * F.exp(F.coalesce(shrunk, common)))
+    spread_by = [F.spark_partition_id()]
+    joined = join_hot_keys(scored, by_language, ["lang"], spread_by, "left", by_language.count())
+    return joined.withColumn("max_perplexity", limit)
 
 
 def judge_quality(
@@ -216,26 +268,29 @@ def judge_quality(
     order: int = 5,
     quantile: float = 0.95,
     tolerance: float = 2.0,
-    grace: float = 60.0,
-    min_held_out: int = 20,
+    prior_docs: float = 5,
+    max_noise: float = 0.25,
 ) -> DataFrame:
-    """Keep the documents whose perplexity is usual for trusted text of their language.
+    """Keep the documents whose perplexity is usual for trusted text of their language and length.
 
     A document is trusted if all its ``labels`` (``doc_id``, ``quality``, ``toxic``) that are not
     null say quality 1 and not toxic. The model learns from four fifths of all trusted texts. The
     others are held out to set the limits: ``tolerance`` times the ``quantile`` of their
-    perplexities, per language. A language with fewer than ``min_held_out`` such documents takes
-    the limit of all languages together or, if higher, ``tolerance`` times the median of its own
-    documents, however few or many. So no language is rejected just for being new to the model.
-    Documents marked with one of ``NO_LANGUAGE`` are often junk, and always take the common limit.
-    Without any held-out document there is no limit. On top, each document may cost ``grace`` nats
-    more, about two unknown words, which would otherwise condemn a short text.
+    perplexities, per language and length class (see ``with_limits``). Few trusted texts are short,
+    so each held-out one also lends excerpts from its middle to the shorter classes. Documents
+    themselves are always scored whole, and untrusted ones have no say in any limit.
+
+    A language without held-out text is new to the model, whose surprise then says nothing. Its
+    documents are not ``judged``, and go only if more than ``max_noise`` of their bytes are symbols,
+    digits or loops. Documents marked with one of ``NO_LANGUAGE`` take the limit of all languages.
+    Without any held-out document, none is judged and only blank ones go.
 
     Every row of ``docs`` (``doc_id``, ``text``, ``lang``; other columns are ignored) gives one
     row: ``doc_id``, ``lang``, ``doc_key`` (the id and a hash of the text), ``perplexity``,
-    ``max_perplexity`` and ``kept``. A perplexity equal to the limit is kept. A null or blank text
-    has no perplexity and is rejected. A null id is not trusted, a null language takes the common
-    limit, repeated rows get equal results, and an empty table gives no rows.
+    ``max_perplexity``, ``judged`` and ``kept``. A perplexity equal to the limit is kept. A null or
+    blank text has no perplexity and is rejected. A null id is not trusted, a null language is no
+    language, repeated rows get equal results, and an empty table gives no rows. A very long text
+    needs about 60 bytes of memory for each of its own.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     trusted = (
@@ -244,48 +299,58 @@ def judge_quality(
         .where(F.col("trusted"))
         .checkpoint()
     )
+    n_trusted = trusted.count()
+
+    def with_trust(rows: DataFrame) -> DataFrame:
+        rows = join_hot_keys(rows, trusted, ["doc_id"], [F.spark_partition_id()], "left", n_trusted)
+        return rows.withColumn("trusted", F.col("trusted").isNotNull() & F.col("has_text"))
+
     keyed = docs.select(
         "doc_id",
         "lang",
         "text",
         F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("doc_key"),
         F.col("text").rlike(r"\S").eqNullSafe(True).alias("has_text"),
+        F.lit(False).alias("is_excerpt"),
     )
     # The text decides the fold, so that no held-out document has a copy among the learned ones.
     in_held_out_fold = F.pmod("doc_key.text_hash", F.lit(5)) == 0
-    is_trusted = F.col("trusted").isNotNull() & F.col("has_text")
-    marked = join_hot_keys(keyed, trusted, ["doc_id"], ["doc_key"], "left", trusted.count())
-    costs = train_model(marked.withColumn("learned", is_trusted & ~in_held_out_fold), order)
-
-    perplexity = F.col("perplexity")
-    scored = (
-        marked.join(document_perplexities(keyed, costs, order), "doc_key")
-        .withColumn("perplexity", F.when(F.col("has_text"), perplexity))
-        .withColumn("held_out", is_trusted & in_held_out_fold)
-        .select("doc_id", "lang", "doc_key", "length", "perplexity", "held_out")
+    middle = F.substr("text", F.shiftright(F.length("text"), 1) + 1, F.lit(2**LONGEST_CLASS))
+    excerpts = (
+        with_trust(keyed.where(in_held_out_fold).withColumn("text", middle))
+        .where(F.col("trusted"))
+        .withColumn("n_chars", F.explode(F.lit([2**power for power in range(LONGEST_CLASS)])))
+        .where(F.col("n_chars") < F.length("text"))
+        .withColumns({"text": F.left("text", "n_chars"), "is_excerpt": F.lit(True)})
+        .where(F.col("text").rlike(r"\S"))
+        .select(*keyed.columns)
         .checkpoint()
     )
 
-    # An exact percentile holds each distinct value once. Rounding leaves some ten thousand at most.
-    rounded, held_out = F.round(F.log(perplexity), 3), F.col("held_out")
-    trusted_limit = tolerance * F.exp(F.percentile(F.when(held_out, rounded), quantile))
-    overall_limit = F.lit(scored.agg(trusted_limit).first()[0] or math.inf)
-    usual_limit = F.greatest(overall_limit, tolerance * F.exp(F.median(rounded)))
-    own_limit = F.when(F.count_if(held_out) >= min_held_out, trusted_limit).otherwise(usual_limit)
-    limits = (
-        scored.where(~F.lower("lang").isin(NO_LANGUAGE))
-        .groupBy("lang")
-        .agg(own_limit.alias("own_limit"))
+    learned = with_trust(keyed).withColumn("learned", F.col("trusted") & ~in_held_out_fold)
+    unlearned = excerpts.select("text", F.lit(False))
+    costs = train_model(learned.select("text", "learned").union(unlearned), order)
+    perplexity, limit = F.col("perplexity"), F.col("max_perplexity")
+    scored = (
+        document_perplexities(keyed.union(excerpts), costs, order)
+        .withColumn("perplexity", F.when(F.col("has_text"), perplexity))
         .checkpoint()
     )
-    max_perplexity = F.coalesce("own_limit", overall_limit) * F.exp(grace / F.col("length"))
-    return join_hot_keys(scored, limits, ["lang"], ["doc_key"], "left", limits.count()).select(
-        "doc_id",
-        "lang",
-        "doc_key",
-        "perplexity",
-        max_perplexity.alias("max_perplexity"),
-        F.coalesce(perplexity <= max_perplexity, perplexity.isNotNull()).alias("kept"),
+    scored = with_trust(scored).withColumn("held_out", F.col("trusted") & in_held_out_fold)
+
+    passes = F.coalesce(perplexity <= limit, F.col("noise") <= max_noise)
+    return (
+        with_limits(scored, quantile, tolerance, prior_docs)
+        .where(~F.col("is_excerpt"))
+        .select(
+            "doc_id",
+            "lang",
+            "doc_key",
+            "perplexity",
+            "max_perplexity",
+            (limit < math.inf).eqNullSafe(True).alias("judged"),
+            (F.col("has_text") & passes).alias("kept"),
+        )
     )
 
 
@@ -295,7 +360,8 @@ def drop_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     rejected = rejected.select(F.struct("doc_key.*", "lang").alias("key")).distinct().checkpoint()
     key = F.struct("doc_id", F.xxhash64("text").alias("text_hash"), "lang")
     keyed = docs.select(key.alias("key"), F.struct("*").alias("row"))
-    kept = join_hot_keys(keyed, rejected, ["key"], ["key"], "left_anti", rejected.count())
+    spread_by = [F.spark_partition_id()]
+    kept = join_hot_keys(keyed, rejected, ["key"], spread_by, "left_anti", rejected.count())
     return kept.select("row.*")
 
 
