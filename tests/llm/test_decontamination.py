@@ -1,6 +1,7 @@
 """Retrieval loses nothing to its pruning, and only real leaks pass verification."""
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -9,7 +10,8 @@ from wattlas.llm import decontamination
 
 
 @pytest.mark.parametrize("threshold", [800, 2048, 3500])
-def test_block_max_wand_equals_scoring_every_item(threshold):
+def test_block_max_wand_equals_scoring_every_item(monkeypatch, threshold):
+    monkeypatch.setattr(decontamination, "POSTINGS_AT_A_TIME", 20_000)
     draw = np.random.default_rng(0)
     items = [draw.zipf(1.3, draw.integers(5, 60)) % 500 for _ in range(1100)]
     frequency = np.array([np.bincount(item, minlength=500) for item in items])
@@ -22,18 +24,33 @@ def test_block_max_wand_equals_scoring_every_item(threshold):
     scores = np.array([impacts[:, passage].sum(axis=1) for passage in passages])
 
     bounds = np.append(0, np.cumsum(length))
-    index = decontamination.build_index(np.concatenate(items), bounds, idf, length.mean())
-    found = []
-    for segment in index:
-        queries = np.array([np.pad(segment.term_of_word[p], (128 - len(p), 0)) for p in passages])
-        hits = decontamination.block_max_wand(segment, queries, threshold)
-        found += [(query, segment.item_of_entry[entry], score) for query, entry, score in hits]
-
-    assert len(index) == 2
+    terms, term_idf = np.concatenate(items) + 1, np.append(0, idf)
+    index = decontamination.build_index(terms, bounds, term_idf, length.mean(), threshold)
+    queries = np.array([np.pad(passage + 1, (128 - len(passage), 0)) for passage in passages])
+    found = list(decontamination.block_max_wand(index, queries, threshold))
+
     assert len(found) > 300
     assert sorted(found) == [(q, i, scores[q, i]) for q, i in np.argwhere(scores >= threshold)]
 
 
+def test_unrelated_items_open_next_to_no_blocks():
+    passages = [prose(seed, 128) for seed in range(500)]
+    items = [prose(seed, 35) for seed in range(1000, 41_000)]
+    passages[0] = f"{prose(0, 90)} {items[0]}"
+    distinct, codes, bounds = decontamination.split_words(pa.array(passages + items))
+    queries = [np.unique(words + 1) for words in np.split(codes, bounds[1:501])[:500]]
+    queries = np.array([np.pad(terms, (0, 128 - len(terms))) for terms in queries])
+
+    for n_items in 1000, 40_000:
+        terms = codes[bounds[500] : bounds[500 + n_items]] + 1
+        idf = np.log((35 * n_items + 1) / (np.bincount(terms, minlength=len(distinct) + 1) + 0.5))
+        index = decontamination.build_index(terms, 35 * np.arange(n_items + 1), idf, 35, 2048)
+        opened = np.vstack(list(decontamination.live_blocks(index, queries, 2048))).tolist()
+
+        assert [0, 0] in opened
+        assert len(opened) < 0.002 * len(queries) * n_items / decontamination.BLOCK_ENTRIES
+
+
 def test_all_verbatim_leaks_are_found_and_nothing_else(spark, sample_dir):
     docs, items = (
         pq.read_table(f"{sample_dir}/{name}.parquet").to_pylist()
@@ -52,8 +69,9 @@ def test_all_verbatim_leaks_are_found_and_nothing_else(spark, sample_dir):
     assert sorted(row[:2] for row in found) == sorted(expected)
 
 
-@pytest.mark.parametrize("max_shard_words", [500_000, 150])
-def test_edited_and_odd_leaks(spark, monkeypatch, max_shard_words):
+@pytest.mark.parametrize(("max_shard_words", "max_bytes"), [(500_000, 1 << 27), (150, 1)])
+def test_edited_and_odd_leaks(spark, monkeypatch, max_shard_words, max_bytes):
+    monkeypatch.setattr(decontamination, "MAX_BROADCAST_BYTES", max_bytes)
     monkeypatch.setattr(decontamination, "MAX_SHARD_WORDS", max_shard_words)
     question, answer, long_item = prose(1, 30, "de"), prose(2, 10, "de"), prose(3, 300, "fr")
     items = [(1, question, answer), (1, question, answer), (2, long_item, None)]
@@ -75,6 +93,8 @@ def test_edited_and_odd_leaks(spark, monkeypatch, max_shard_words):
 
     found = decontamination.find_leaks(with_clashing_columns(docs), items, "reply").collect()
 
+    assert sorted((r.item_id, r.doc_id) for r in found if not r.searched) == [(3, None), (4, None)]
+    found = [row for row in found if row.searched]
     expected = {(doc_id, 1) for doc_id, _ in leaks} | {(300, 2), (301, None)}
     assert {(row.doc_id, row.item_id) for row in found} == expected
     assert len(found) == len(expected)
@@ -97,7 +117,6 @@ def test_a_quoted_part_of_a_long_item_is_a_leak(spark):
 @pytest.mark.parametrize("max_shard_words", [500_000, 5000])
 def test_a_large_benchmark_takes_one_pass_over_the_documents(spark, monkeypatch, max_shard_words):
     monkeypatch.setattr(decontamination, "MAX_SHARD_WORDS", max_shard_words)
-    # With three entries each, some item of the one large shard lies in two segments.
     items = [(i, prose(i, 150, "fr")) for i in range(360)]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     rows_read = spark.sparkContext.accumulator(0)
@@ -110,7 +129,7 @@ def test_a_large_benchmark_takes_one_pass_over_the_documents(spark, monkeypatch,
     docs = documents(spark, items)
     found = decontamination.find_leaks(docs.mapInArrow(count_rows, docs.schema), benchmark)
 
-    assert sorted(found.drop("text_hash").collect()) == [(i, i, 1, 1, 1) for i, _ in items]
+    assert sorted(found.drop("text_hash").collect()) == [(i, i, 1, 1, 1, True) for i, _ in items]
     assert rows_read.value == len(items)
 
 

@@ -3,24 +3,24 @@
 The items go into a BM25 inverted index, and every passage of every document is a query against
 it. Block-max WAND (Ding and Suel, SIGIR 2011) retrieves all items above a threshold while scoring
 almost none of the others. Each hit is then verified by the overlap of its question, its answer and
-the retrieved part with the text around the passage. Tasks build the index on shared storage, and
-the search reads it where the documents are, so no document is shuffled.
+the retrieved part with the text around the passage. Tasks build the index, and Spark broadcasts it
+to where the documents are, so no document is shuffled.
 """
 
+import io
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from urllib.parse import quote
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-import pyarrow.parquet as pq
-from pyarrow.fs import FileSystem
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from wattlas.functions.skew import join_hot_keys
 from wattlas.llm.batches import bounded_batches, concatenated_ranges
@@ -32,32 +32,23 @@ K1, B = 1.2, 0.75
 # every ENTRY_WORDS words, so a copy of an entry always lies wholly inside one of them.
 ENTRY_WORDS = 64
 BLOCK_ENTRIES = 8
-SEGMENT_ENTRIES = 1024
 
 # BM25 weights are stored as whole numbers, scaled so that an entry scores this much against itself.
 FULL_SCORE = 4096
 
-# One task indexes about this many words, into at most 150 MB, or some 20 MB for ordinary prose.
+# An entry's commonest terms count as common while they add up to this share of the threshold.
+COMMON_SHARE = 0.7
+
+# One task indexes about this many words, into some 15 MB.
 MAX_SHARD_WORDS = 500_000
+# Shards are broadcast up to this size, plus one shard. Each further such part takes another pass.
+MAX_BROADCAST_BYTES = 128 << 20
+# A task adds up about this many postings at a time.
+POSTINGS_AT_A_TIME = 1 << 20
 
 # Words overlap if they are part of a run of this many that both texts have.
 RUN_WORDS = 3
 
-SEGMENT_SCHEMA = pa.schema(
-    {
-        "vocabulary": pa.list_(pa.string()),
-        "item_ids": pa.list_(pa.int64()),
-        "item_words": pa.list_(pa.list_(pa.int64())),
-        "question_words": pa.list_(pa.int32()),
-        "term_of_word": pa.list_(pa.int32()),
-        "item_of_entry": pa.list_(pa.int64()),
-        "entry_spans": pa.list_(pa.int64()),
-        "postings": pa.list_(pa.int32()),
-        "impacts": pa.list_(pa.int64()),
-        "block_max": pa.binary(),
-    }
-)
-
 HIT_SCHEMA = """
     doc_id long, text_hash long, item_id long,
     score double, question_overlap double, answer_overlap double, entry_overlap double
@@ -65,25 +56,31 @@ HIT_SCHEMA = """
 
 
 @dataclass
-class Segment:
-    """An inverted index of up to ``SEGMENT_ENTRIES`` entries. Term 0 stands for any other word."""
+class Index:
+    """An inverted index of the entries of some items. Term 0 stands for any other word."""
 
-    term_of_word: np.ndarray
     item_of_entry: np.ndarray
-    # Per entry, where it starts and ends among the words of its item.
-    entry_spans: np.ndarray
-    # All posting lists end to end, as ascending term * SEGMENT_ENTRIES + entry, and a sentinel.
+    # Where each entry starts and ends among the terms of all items.
+    entry_bounds: np.ndarray
+    # All posting lists end to end, as ascending term << 32 | entry, and a sentinel.
     postings: np.ndarray
     impacts: np.ndarray
-    # Per term and block of entries, its highest impact there.
+    # Likewise term << 32 | block of entries, with the term's highest impact there.
+    blocks: np.ndarray
     block_max: np.ndarray
+    # The postings at which a term is one of the entry's rare ones, and each term's bounds in them.
+    rare_postings: np.ndarray
+    rare_bounds: np.ndarray
+    # Per entry, the impact of all its other terms together.
+    common_impact: np.ndarray
 
 
-def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+def split_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Split texts into lower-case runs of letters and digits; a Han or kana character is a word.
 
-    Return the distinct words, the code of each word of the texts, and the texts' bounds in these
-    codes. The costly normalisation runs only once per distinct run between white space.
+    Return the ascending 64-bit hashes of the distinct words, the code of each word of the texts,
+    and the texts' bounds in these codes. The costly normalisation runs only once per distinct run
+    between white space.
     """
     runs = pc.ascii_split_whitespace(texts.fill_null(""))
     coded_runs = runs.flatten().dictionary_encode()
@@ -93,50 +90,81 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     parts = pc.split_pattern_regex(cleaned, r"[^\pL\pM\pN]+")
 
     is_word = pc.not_equal(parts.flatten(), "").to_numpy(zero_copy_only=False)
-    words = parts.flatten().filter(is_word).dictionary_encode()
+    words = parts.flatten().filter(is_word).to_numpy(zero_copy_only=False)
+    hashes = pd.util.hash_array(words, categorize=False).view(np.int64)
+    distinct, code_of_word = np.unique(hashes, return_inverse=True)
     part_bounds = np.append(0, np.cumsum(is_word))[parts.offsets]
-    codes = pa.ListArray.from_arrays(part_bounds, words.indices).take(coded_runs.indices)
-    return words.dictionary, codes.flatten().to_numpy(), codes.offsets.to_numpy()[runs.offsets]
+    codes = pa.ListArray.from_arrays(part_bounds, code_of_word.astype(np.int32))
+    codes = codes.take(coded_runs.indices)
+    return distinct, codes.flatten().to_numpy(), codes.offsets.to_numpy()[runs.offsets]
 
 
 def build_index(
-    words: np.ndarray, item_bounds: np.ndarray, idf: np.ndarray, mean_length: float
-) -> list[Segment]:
-    """Index items, given as codes of ``words``. Long ones are cut into entries of equal length."""
-    entries = [
-        (item, (places[0], places[-1] + 1), *np.unique(codes[places], return_counts=True))
-        for item, codes in enumerate(np.split(words, item_bounds[1:-1]))
-        for places in np.array_split(np.arange(len(codes)), math.ceil(len(codes) / ENTRY_WORDS))
-    ]
-    segments = []
-    for first in range(0, len(entries), SEGMENT_ENTRIES):
-        items, spans, distinct, frequencies = zip(*entries[first : first + SEGMENT_ENTRIES])
-        entry = np.repeat(np.arange(len(items)), [len(codes) for codes in distinct])
-        word, frequency = np.concatenate(distinct), np.concatenate(frequencies)
-        relative_length = np.bincount(entry, frequency)[entry] / mean_length
-        weight = idf[word] * frequency * (K1 + 1) / (frequency + K1 * (1 - B + B * relative_length))
-        impact = np.ceil(FULL_SCORE * weight / np.bincount(entry, weight)[entry]).astype(np.uint16)
-
-        known = np.unique(word)
-        term_of_word = np.zeros(len(idf) + 1, np.int32)
-        term_of_word[known] = np.arange(len(known)) + 1
-        block_max = np.zeros((len(known) + 1, math.ceil(len(items) / BLOCK_ENTRIES)), np.uint16)
-        np.maximum.at(block_max, (term_of_word[word], entry // BLOCK_ENTRIES), impact)
-
-        postings = term_of_word[word] * SEGMENT_ENTRIES + entry
-        order = np.argsort(postings)
-        postings = np.append(postings[order], np.iinfo(np.int32).max).astype(np.int32)
-        impacts = np.append(impact[order], 0)
-        segments.append(
-            Segment(term_of_word, np.array(items), np.array(spans), postings, impacts, block_max)
-        )
-    return segments
+    terms: np.ndarray, item_bounds: np.ndarray, idf: np.ndarray, mean_length: float, threshold: int
+) -> Index:
+    """Index items, given as ``terms`` from 1. Long ones are cut into entries of equal length."""
+    lengths = np.diff(item_bounds)
+    n_parts = -(-lengths // ENTRY_WORDS)
+    item = np.repeat(np.arange(len(lengths)), n_parts)
+    part = concatenated_ranges(0 * n_parts, n_parts)
+    entry_bounds = np.append(item_bounds[item] + lengths[item] * part // n_parts[item], len(terms))
+
+    entry_of_word = np.repeat(np.arange(len(item)), np.diff(entry_bounds))
+    occurrences = terms.astype(np.int64) << 32 | entry_of_word
+    postings, frequency = np.unique(occurrences, return_counts=True)
+    term, entry = np.divmod(postings, 1 << 32)
+    relative_length = np.diff(entry_bounds)[entry] / mean_length
+    weight = idf[term] * frequency * (K1 + 1) / (frequency + K1 * (1 - B + B * relative_length))
+    impacts = np.ceil(FULL_SCORE * weight / np.bincount(entry, weight)[entry]).astype(np.int16)
+    blocks, firsts = np.unique(term << 32 | entry // BLOCK_ENTRIES, return_index=True)
+
+    commonest_first = np.lexsort([idf[term], entry])
+    entry_totals = np.bincount(entry, impacts)
+    so_far = np.empty(len(postings))
+    so_far[commonest_first] = np.cumsum(impacts[commonest_first], dtype=np.int64)
+    is_rare = so_far - (np.cumsum(entry_totals) - entry_totals)[entry] > COMMON_SHARE * threshold
+
+    sentinel = np.iinfo(np.int64).max
+    return Index(
+        item_of_entry=item,
+        entry_bounds=entry_bounds,
+        postings=np.append(postings, sentinel),
+        impacts=np.pad(impacts, (0, 1)),
+        blocks=np.append(blocks, sentinel),
+        block_max=np.pad(np.maximum.reduceat(impacts, firsts), (0, 1)),
+        rare_postings=np.flatnonzero(is_rare).astype(np.int32),
+        rare_bounds=np.searchsorted(term[is_rare], np.arange(len(idf) + 1)).astype(np.int32),
+        common_impact=np.bincount(entry, impacts * ~is_rare).astype(np.int16),
+    )
+
+
+def live_blocks(index: Index, queries: np.ndarray, threshold: int) -> Iterator[np.ndarray]:
+    """Yield rows of a query and a block in which some entry may reach the threshold.
+
+    An entry's common terms fall short of it, so a query has to make up the rest with rare ones.
+    Only their short posting lists are read. Blocks that they do not lead to cost nothing.
+    """
+    n_rare = np.diff(index.rare_bounds)
+    query, place = np.nonzero((n_rare > 0)[queries])
+    terms = queries[query, place]
+    work = np.bincount(query, n_rare[terms]).cumsum() // POSTINGS_AT_A_TIME
+    cuts = np.flatnonzero(np.diff(work[query])) + 1
+    for query, terms in zip(np.split(query, cuts), np.split(terms, cuts)):
+        postings = index.rare_postings[concatenated_ranges(index.rare_bounds[terms], n_rare[terms])]
+        # A query, an entry and an impact are packed into one number, and sorted as such.
+        pairs = np.repeat(query, n_rare[terms]) << 26 | index.postings[postings] & 0xFFFFFFFF
+        packed = np.sort(pairs << 13 | index.impacts[postings])
+        firsts = np.flatnonzero(np.diff(packed >> 13, prepend=-1))
+        query, entry = np.divmod(packed[firsts] >> 13, 1 << 26)
+        live = np.add.reduceat(packed & 0x1FFF, firsts) + index.common_impact[entry] >= threshold
+        found = np.unique(np.column_stack([query[live], entry[live] // BLOCK_ENTRIES]), axis=0)
+        yield from np.split(found, range(2048, len(found), 2048))
 
 
 def block_max_wand(
-    segment: Segment, queries: np.ndarray, threshold: int
+    index: Index, queries: np.ndarray, threshold: int
 ) -> Iterator[tuple[int, int, int]]:
-    """Yield (query, entry, score) for every entry that scores at least ``threshold``.
+    """Yield (query, entry, score) for every entry that scores at least the index's ``threshold``.
 
     Each row of ``queries`` holds distinct terms, padded with 0. A block whose maxima do not add up
     to the threshold is skipped unread. In the others, each term has a cursor on its posting list.
@@ -144,35 +172,32 @@ def block_max_wand(
     nothing before it can. It is scored if no cursor lags behind; else the cursors leap to it.
     Many queries take these steps together, as the rows of one array.
     """
-    reachable = np.zeros((len(queries), segment.block_max.shape[1]), np.uint16)
-    for terms in queries.T:
-        reachable += segment.block_max.take(terms, axis=0)
-    live_blocks = np.argwhere(reachable >= threshold).astype(np.int32)
-
-    for first in range(0, len(live_blocks), 2048):
-        query, block = live_blocks[first : first + 2048].T
-        frontier = block * BLOCK_ENTRIES
-        while len(query):
-            list_starts = queries[query] * SEGMENT_ENTRIES
-            cursors = np.searchsorted(segment.postings, list_starts + frontier[:, None])
-            at_entry = segment.postings[cursors] - list_starts
+    for query, block in (pairs.T for pairs in live_blocks(index, queries, threshold)):
+        list_starts = queries[query].astype(np.int64) << 32
+        places = np.searchsorted(index.blocks, list_starts + block[:, None])
+        maxima = index.block_max[places] * (index.blocks[places] == list_starts + block[:, None])
+
+        frontier, live = block * BLOCK_ENTRIES, maxima.sum(axis=1) >= threshold
+        while live.any():
+            query, block, frontier = query[live], block[live], frontier[live]
+            list_starts, maxima = list_starts[live], maxima[live]
+            cursors = np.searchsorted(index.postings, list_starts + frontier[:, None])
+            at_entry = index.postings[cursors] - list_starts
 
             order = np.argsort(at_entry, axis=1)
             ascending = np.take_along_axis(at_entry, order, axis=1)
-            maxima = np.take_along_axis(segment.block_max[queries[query], block[:, None]], order, 1)
-            pivot_cursor = np.argmax(np.cumsum(maxima, axis=1, dtype=np.int32) >= threshold, axis=1)
-            pivot = ascending[np.arange(len(query)), pivot_cursor]
+            reachable = np.cumsum(np.take_along_axis(maxima, order, axis=1), axis=1)
+            pivot = ascending[np.arange(len(query)), np.argmax(reachable >= threshold, axis=1)]
 
             block_end = (block + 1) * BLOCK_ENTRIES
             aligned = (ascending[:, 0] == pivot) & (pivot < block_end)
             on_pivot = at_entry[aligned] == pivot[aligned, None]
-            scores = (segment.impacts[cursors[aligned]] * on_pivot).sum(axis=1)
+            scores = (index.impacts[cursors[aligned]] * on_pivot).sum(axis=1)
             found = np.column_stack([query[aligned], pivot[aligned], scores])
             yield from map(tuple, found[scores >= threshold].tolist())
 
             frontier = pivot + aligned
-            unfinished = frontier < block_end
-            query, block, frontier = query[unfinished], block[unfinished], frontier[unfinished]
+            live = frontier < block_end
 
 
 def overlap(part: list[int], text: list[int]) -> float | None:
@@ -185,57 +210,30 @@ def overlap(part: list[int], text: list[int]) -> float | None:
     return np.count_nonzero(np.convolve(shared, np.ones(width))) / len(part)
 
 
-def index_shard(items: pa.Table, weights: pa.Table, mean_length: float) -> pa.Table:
-    """Index a shard of items, given the ``idf`` of each ``word``, as one row per segment.
+def index_shard(items: pa.Table, weights: pa.Table, mean_length: float, threshold: int) -> bytes:
+    """Index a shard of items, given the ``idf`` of each ``word``; return the arrays as one value.
 
-    A row has its own vocabulary and the words of its items, so it can be searched on its own.
+    A shard has its own vocabulary and the terms of its items, so it can be searched on its own.
     """
-    vocabulary, item_words = weights["word"].combine_chunks(), items["words"].combine_chunks()
-    codes = pc.index_in(item_words.flatten(), vocabulary).to_numpy()
-    bounds = np.append(0, np.cumsum(item_words.value_lengths()))
-    rows = []
-    for segment in build_index(codes, bounds, weights["idf"].to_numpy(), mean_length):
-        first, end = segment.item_of_entry[0], segment.item_of_entry[-1] + 1
-        used, words = np.unique(codes[bounds[first] : bounds[end]], return_inverse=True)
-        rows.append(
-            {
-                "vocabulary": vocabulary.take(used).to_pylist(),
-                "item_ids": items["item_id"][first:end].to_pylist(),
-                "item_words": np.split(words, bounds[first + 1 : end] - bounds[first]),
-                "question_words": items["question_words"][first:end].to_numpy(),
-                "term_of_word": np.pad(segment.term_of_word[used], (0, 1)),
-                "item_of_entry": segment.item_of_entry - first,
-                "entry_spans": segment.entry_spans.ravel(),
-                "postings": segment.postings,
-                "impacts": segment.impacts,
-                "block_max": segment.block_max.tobytes(),
-            }
-        )
-    return pa.Table.from_pylist(rows, SEGMENT_SCHEMA)
-
-
-def read_segments(uris: list[str]) -> Iterator[tuple[Segment, dict[str, pa.Array]]]:
-    """Read the stored segments one at a time, each with its vocabulary and items."""
-    for uri in uris:
-        # Spark escapes only the ASCII characters of a URI, and PyArrow needs all of them escaped.
-        files, path = FileSystem.from_uri(quote(uri, safe="/:@%"))
-        with pq.ParquetFile(path, filesystem=files) as file:
-            row = file.read(use_threads=False)
-        stored = {name: row[name][0].values for name in row.column_names if name != "block_max"}
-        n_blocks = math.ceil(len(stored["item_of_entry"]) / BLOCK_ENTRIES)
-        segment = Segment(
-            stored["term_of_word"].to_numpy(),
-            stored["item_of_entry"].to_numpy(),
-            stored["entry_spans"].to_numpy().reshape(-1, 2),
-            stored["postings"].to_numpy(),
-            stored["impacts"].to_numpy(),
-            np.frombuffer(row["block_max"][0].as_buffer(), np.uint16).reshape(-1, n_blocks),
-        )
-        yield segment, stored
+    weights, item_words = weights.sort_by("word"), items["words"].combine_chunks()
+    vocabulary, idf = weights["word"].to_numpy(), np.append(0, weights["idf"])
+    terms = (np.searchsorted(vocabulary, item_words.flatten()) + 1).astype(np.int32)
+    item_bounds = np.append(0, np.cumsum(item_words.value_lengths()))
+    np.savez(
+        stored := io.BytesIO(),
+        vocabulary=vocabulary,
+        terms=terms,
+        item_bounds=item_bounds,
+        item_ids=items["item_id"].fill_null(0).to_numpy(),
+        has_id=items["item_id"].is_valid().to_numpy(),
+        question_words=items["question_words"].to_numpy(),
+        **vars(build_index(terms, item_bounds, idf, mean_length, threshold)),
+    )
+    return stored.getvalue()
 
 
 def search_documents(
-    batches: Iterator[pa.RecordBatch], segment_uris: list[str], min_score: float
+    batches: Iterator[pa.RecordBatch], shards: Broadcast, threshold: int
 ) -> Iterator[pa.RecordBatch]:
     """Query the index with every passage, and measure each hit's overlap with its surroundings."""
     for batch in bounded_batches(batches):
@@ -244,32 +242,33 @@ def search_documents(
         n_passages = np.maximum((lengths - 1) // ENTRY_WORDS, lengths > 0)
         doc = np.repeat(np.arange(len(batch)), n_passages)
         starts = bounds[doc] + ENTRY_WORDS * concatenated_ranges(0 * n_passages, n_passages)
-        beyond_doc = np.arange(2 * ENTRY_WORDS) >= (bounds[doc + 1] - starts)[:, None]
+
+        # The distinct words of each passage, padded with -1.
+        padded = np.pad(codes, (0, 2 * ENTRY_WORDS))
+        passages = np.lib.stride_tricks.sliding_window_view(padded, 2 * ENTRY_WORDS)[starts]
+        passages[np.arange(2 * ENTRY_WORDS) >= (bounds[doc + 1] - starts)[:, None]] = -1
+        passages.sort(axis=1)
+        passages[:, 1:][passages[:, 1:] == passages[:, :-1]] = -1
 
         hits = []
-        for segment, stored in read_segments(segment_uris):
-            vocabulary = stored["vocabulary"]
-            words = pc.index_in(distinct, vocabulary).fill_null(len(vocabulary)).to_numpy()[codes]
-            terms = np.pad(segment.term_of_word[words], (0, 2 * ENTRY_WORDS))
-            queries = np.lib.stride_tricks.sliding_window_view(terms, 2 * ENTRY_WORDS)[starts]
-            queries[beyond_doc] = 0
-            queries.sort(axis=1)
-            queries[:, 1:][queries[:, 1:] == queries[:, :-1]] = 0
-            queries.sort(axis=1)
-            queries = queries[:, queries.any(axis=0)]
-
-            threshold = math.ceil(min_score * FULL_SCORE)
-            for passage, entry, score in block_max_wand(segment, queries, threshold):
-                row, item = doc[passage], segment.item_of_entry[entry]
-                item_id = stored["item_ids"][item].as_py()
-                item_words = stored["item_words"][item].values.to_numpy().tolist()
-                n_question = stored["question_words"][item].as_py()
+        for shard in shards.value:
+            index = Index(*(shard[name] for name in Index.__annotations__))
+            places = np.searchsorted(shard["vocabulary"], distinct)
+            is_known = shard["vocabulary"].take(places, mode="clip") == distinct
+            term_of = np.append((places + 1) * is_known, 0).astype(np.int32)
+
+            for passage, entry, score in block_max_wand(index, term_of[passages], threshold):
+                row, item = doc[passage], index.item_of_entry[entry]
+                item_id = shard["item_ids"][item] if shard["has_id"][item] else None
+                item_words = shard["terms"][slice(*shard["item_bounds"][item : item + 2])].tolist()
+                entry_words = shard["terms"][slice(*index.entry_bounds[entry : entry + 2])].tolist()
+                n_question = shard["question_words"][item]
                 start = max(starts[passage] - len(item_words), bounds[row])
                 end = min(starts[passage] + 2 * ENTRY_WORDS + len(item_words), bounds[row + 1])
-                around = words[start:end].tolist()
+                around = term_of[codes[start:end]].tolist()
                 question = overlap(item_words[:n_question], around)
                 answer = overlap(item_words[n_question:], around)
-                quoted = overlap(item_words[slice(*segment.entry_spans[entry])], around)
+                quoted = overlap(entry_words, around)
                 hits.append((row, item_id, min(score / FULL_SCORE, 1.0), question, answer, quoted))
 
         if hits:
@@ -288,12 +287,12 @@ def search_documents(
 
 
 def split_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn an item's ``text`` and ``answer`` into lists of words."""
+    """Turn an item's ``text`` and ``answer`` into lists of the hashes of their words."""
     for batch in bounded_batches(batches):
         columns = {"item_id": batch["item_id"]}
         for name in "text", "answer":
             distinct, codes, bounds = split_words(batch[name])
-            columns[name] = pa.ListArray.from_arrays(bounds, distinct.take(codes))
+            columns[name] = pa.ListArray.from_arrays(bounds, distinct[codes])
         yield pa.record_batch(columns)
 
 
@@ -320,11 +319,12 @@ def find_leaks(
     overlap, ``answer_overlap``, ``question_overlap`` and ``score``. Clean documents, null and
     empty texts and empty tables give no rows, and repeated rows give one. Null ids are reported
     as they are, items with equal texts are all reported, and other columns are ignored. An item of
-    fewer than ``min_words`` words would be met by chance and matches nothing.
+    fewer than ``min_words`` words would be met by chance. It gives one row without a document, the
+    only kind in which ``searched`` is false. A very long text needs about 30 bytes per word.
 
     The benchmark is indexed in parallel, in shards of ``MAX_SHARD_WORDS`` that all use the
-    statistics of the whole. The documents are read once. Their tasks hold one segment of the index
-    at a time, which they read from the checkpoint folder with PyArrow.
+    statistics of the whole. The documents are read once for each ``MAX_BROADCAST_BYTES`` of index,
+    some four million words, which every Python worker loads once.
     """
     spark = docs.sparkSession
     work_dir = new_work_dir(spark, "benchmark-search")
@@ -333,16 +333,17 @@ def find_leaks(
     completed_from = n_words - F.ceil(n_words / 4)
     items = (
         benchmark.select(F.col("item_id").cast("long"), "text", answer.alias("answer"))
-        .mapInArrow(split_items, "item_id long, text array<string>, answer array<string>")
+        .mapInArrow(split_items, "item_id long, text array<long>, answer array<long>")
         .withColumn("words", F.concat("text", "answer"))
         .withColumn(
             "question_words", F.when(F.size("answer") > 0, F.size("text")).otherwise(completed_from)
         )
-        .where(n_words >= max(min_words, 1))
         .select("item_id", "words", "question_words")
         .distinct()
         .checkpoint()
     )
+    is_searched = n_words >= max(min_words, 1)
+    items, too_short = items.where(is_searched), items.where(~is_searched)
     n_items, total_words, n_entries = items.agg(
         F.count("*"), F.sum(n_words), F.sum(F.ceil(n_words / ENTRY_WORDS))
     ).first()
@@ -359,18 +360,24 @@ def find_leaks(
         .distinct()
         .join(idf, "word")
     )
-    segments = (
+    threshold = max(math.ceil(min_score * FULL_SCORE), 1)
+
+    def store_shard(key: tuple, left: pa.Table, right: pa.Table) -> pa.Table:
+        arrays = index_shard(left, right, total_words / n_entries, threshold)
+        return pa.table({"shard": [key[0].as_py()], "n_bytes": [len(arrays)], "arrays": [arrays]})
+
+    shards = (
         items.withColumn("shard", shard)
         .groupBy("shard")
         .cogroup(weights.groupBy("shard"))
-        .applyInArrow(
-            lambda left, right: index_shard(left, right, total_words / n_entries),
-            from_arrow_schema(SEGMENT_SCHEMA),
-        )
+        .applyInArrow(store_shard, "shard long, n_bytes long, arrays binary")
     )
-    segments.write.option("maxRecordsPerFile", 1).parquet(f"{work_dir}/index")
-    segments = spark.read.schema(segments.schema).parquet(f"{work_dir}/index")
-    segment_uris = [row.file_path for row in segments.select("_metadata.file_path").collect()]
+    shards.write.option("maxRecordsPerFile", 1).parquet(f"{work_dir}/index")
+    shards = spark.read.schema(shards.schema).parquet(f"{work_dir}/index")
+    passes, bytes_before = defaultdict(list), 0
+    for number, n_bytes in sorted(shards.select("shard", "n_bytes").collect()):
+        passes[f"{work_dir}/hits-{bytes_before // MAX_BROADCAST_BYTES}"].append(number)
+        bytes_before += n_bytes
 
     texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
     question_overlap, answer_overlap = F.col("question_overlap"), F.col("answer_overlap")
@@ -379,27 +386,34 @@ def find_leaks(
         | (question_overlap >= min_question_alone)
         | (F.col("entry_overlap") >= min_entry_alone)
     )
-    search = partial(search_documents, segment_uris=segment_uris, min_score=min_score)
-    texts.mapInArrow(search, HIT_SCHEMA).where(leaked).write.parquet(f"{work_dir}/hits")
-
+    for hits_dir, numbers in passes.items():
+        stored = shards.where(F.col("shard").isin(numbers)).select("arrays").toLocalIterator()
+        loaded = spark.sparkContext.broadcast([dict(np.load(io.BytesIO(x))) for (x,) in stored])
+        search = partial(search_documents, shards=loaded, threshold=threshold)
+        texts.mapInArrow(search, HIT_SCHEMA).where(leaked).write.parquet(hits_dir)
+        loaded.destroy()
+
+    not_searched = too_short.select("item_id", F.lit(False).alias("searched")).distinct()
     return (
         spark.read.schema(HIT_SCHEMA)
-        .parquet(f"{work_dir}/hits")
+        .parquet(*passes)
         .groupBy("doc_id", "text_hash", "item_id")
         .agg(F.max(F.struct(answer_overlap, question_overlap, "score")).alias("best"))
-        .select("doc_id", "text_hash", "item_id", "best.*")
+        .select("doc_id", "text_hash", "item_id", "best.*", F.lit(True).alias("searched"))
+        .unionByName(not_searched, allowMissingColumns=True)
     )
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Return the rows of ``docs`` in which ``find_leaks`` finds no item, with all their columns."""
-    leaks = find_leaks(docs, benchmark)
+    leaks = find_leaks(docs, benchmark).where(F.col("searched"))
     leaked = leaks.select(F.struct("doc_id", "text_hash").alias("key")).distinct().checkpoint()
     key = F.struct(
         F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash")
     )
     keyed = docs.select(key.alias("key"), F.struct("*").alias("row"))
-    clean = join_hot_keys(keyed, leaked, ["key"], ["key"], "left_anti", leaked.count())
+    spread_by = [F.spark_partition_id()]
+    clean = join_hot_keys(keyed, leaked, ["key"], spread_by, "left_anti", leaked.count())
     return clean.select("row.*")
 
 
