@@ -2,9 +2,11 @@
 
 import itertools
 import random
+import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import with_clashing_columns
 from wattlas.llm import url_filter
@@ -70,40 +72,62 @@ def test_words_that_are_harmless_alone_form_a_rule_amid_a_long_template(spark, n
     assert [(row.url, row.verdict == "block") for row in sorted(judged.collect())] == rows
 
 
-def test_rules_of_long_urls_with_noisy_labels_equal_brute_force(spark):
-    draw = random.Random(0)
-    rows, seen, blocked = [], Counter(), Counter()
-    for n in range(200):
-        words = sorted(draw.sample("abcdefghijklmno", 12))
-        is_blocked = {"a", "b"}.issubset(words) != (draw.random() < 0.08)
-        rows.append((f"https://192.0.2.1/{'/'.join(words)}/{n}", is_blocked))
-        for size in range(1, 13):
-            subsets = list(itertools.combinations([f"path:{word}" for word in words], size))
-            seen.update(subsets)
-            blocked.update(subsets if is_blocked else [])
+@pytest.mark.parametrize(("n_tokens", "n_words"), [(12, 15), (20, 26), (20, 50)])
+def test_noisy_labels_of_long_urls_give_just_the_true_rule(spark, n_tokens, n_words):
+    draw, vocabulary = random.Random(0), ["w" * (n + 1) for n in range(n_words)]
+    rows, hits = [], []
+    for n in range(1000):
+        words = draw.sample(vocabulary, n_tokens)
+        fits = {"w", "ww"}.issubset(words)
+        rows.append((f"https://192.0.2.1/{'/'.join(words)}/{n}", fits != (draw.random() < 0.05)))
+        hits += [rows[-1][1]] * fits
 
     rules = url_filter.mine_rules(spark.createDataFrame(rows, LABELLED_SCHEMA))
 
-    shortest = {}
-    for subset in sorted(blocked, key=len):
-        confidence = blocked[subset] / seen[subset]
-        is_strong = blocked[subset] >= 3 and confidence >= 0.9
-        if is_strong and not any(set(other) < set(subset) for other in shortest):
-            shortest[subset] = (confidence, blocked[subset] / len(rows))
-    assert ("path:a", "path:b") in shortest
-    assert {tuple(r.tokens): (r.confidence, r.support) for r in rules.collect()} == shortest
+    assert rules.drop("index_token").collect() == [
+        (["path:w", "path:ww"], sum(hits) / len(hits), sum(hits) / 1000)
+    ]
+
+
+def test_a_rule_is_found_although_its_words_are_safer_than_average(spark):
+    offers = ["free-pills"] * 2 + ["free", "pills", "maps"] * 4
+    rows = [(f"https://shop.example/{o}/{n}", "-" in o) for n, o in enumerate(offers * 30)]
+    rows += [(f"https://{'abc'[n % 3]}.example/{n}", n % 4 > 0) for n in range(900)]
+    rows += [(f"https://lucky.example/{n}", True) for n in range(3)]
+
+    rules = url_filter.mine_rules(spark.createDataFrame(rows, LABELLED_SCHEMA))
+
+    assert [rule.tokens for rule in rules.collect()] == [["path:free", "path:pills"]]
 
 
 def test_a_rule_may_need_many_tokens(spark):
     words = "abcdefghijkl"
-    rows = [(f"https://shop.example/{'/'.join(words)}/{n}", True) for n in range(3)]
-    rows += [(f"https://shop.example/{'/'.join(words.replace(w, ''))}", False) for w in words]
+    paths = [words] * 3 + [words.replace(word, "") for word in words]
+    rows = [(f"https://a.example/{'/'.join(p)}/{n}", p == words) for n, p in enumerate(paths * 99)]
 
     rules = url_filter.mine_rules(spark.createDataFrame(rows, LABELLED_SCHEMA))
 
     assert [rule.tokens for rule in rules.collect()] == [[f"path:{word}" for word in words]]
 
 
+def test_site_rules_and_a_rule_of_two_tokens_judge_the_sample_pages(spark, sample_dir):
+    pages = spark.read.parquet(f"{sample_dir}/pages.parquet")
+    # The moderator, who blocks English pages under .net, is made up.
+    moderated = pages.where(F.col("page_id") % 2 == 0)
+    moderated = moderated.select("url", F.col("url").contains(".net/en/").alias("blocked"))
+
+    found = sorted(url_filter.judge_pages(pages, moderated).collect())
+
+    verdicts = {host + path: verdict for host, path, verdict in url_filter.SITE_RULES}
+    for page, row in zip(sorted(pages.collect()), found, strict=True):
+        host, path = re.search("://([^/?#]*)([^?#]*)", page.url).groups()
+        fitting = [r for r in verdicts if re.match(rf"([^/]*\.)?{re.escape(r)}", host + path)]
+        rule = max(fitting, key=len, default=None)
+        mined = "block" if ".net/en/" in page.url else "allow"
+        assert row[:5] == (page.page_id, host, path, rule, verdicts.get(rule, mined))
+    assert ["host:net", "path:en"] in [row.tokens for row in found if not row.rule]
+
+
 def test_the_longest_site_rule_wins(spark):
     site_rules = [("org", "/", "allow"), ("example.org", "/es/", "block"), (None, "/", "block")]
     site_rules += [("com", "/de/", "block"), ("com", "/de/", "allow")]

@@ -1,15 +1,14 @@
 """Decide from its URL whether a page is allowed or blocked.
 
-Hand-written site rules come first. All other URLs are judged by association rules, which
+Hand-written site rules come first. All other URLs are judged by association rules, which Spark's
 FP-growth mines from labelled URLs: combinations of tokens that nearly always go with a block.
 """
 
 import math
-from collections import Counter, defaultdict
-from collections.abc import Iterator, Sequence
 from string import ascii_lowercase, ascii_uppercase
 
-import pandas as pd
+import pyarrow as pa
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,8 +18,19 @@ from wattlas.sources.storage import ensure_checkpoint_dir
 HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 QUERY = r"^[^?#]*\?([^#]*)"
 
-# Tokens, with the numbers of blocked and of allowed URLs that have them.
-Pattern = tuple[Sequence[str], int, int]
+# The label as an item of a transaction, and the context that every URL is in. Tokens hold a colon.
+BLOCKED, ANY_URL = "blocked", "any"
+# The normal quantile of a 95% interval.
+Z = 1.96
+
+# The house policy that ``judge_pages`` applies: a host, the start of a path, and the verdict.
+SITE_RULES = [
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+]
 
 
 def split_url(url: Column) -> tuple[Column, Column]:
@@ -42,72 +52,77 @@ def url_tokens(url: Column) -> Column:
     return F.array_distinct(F.concat(*parts))
 
 
-def grow_rules(
-    tokens: list[str], base: list[Pattern], min_blocked: int, min_confidence: float
-) -> Iterator[Pattern]:
-    """Extend ``tokens``, which are no rule yet, by FP-growth. No shortest rule is missed.
+def lower_bound(confidence: Column, n_urls: Column) -> Column:
+    """Give the lower end of Wilson's interval for a share of ``n_urls``."""
+    margin = Z * F.sqrt(confidence * (1 - confidence) / n_urls + (Z / (2 * n_urls)) ** 2)
+    return (confidence + Z**2 / (2 * n_urls) - margin) / (1 + Z**2 / n_urls)
+
+
+def telling_tokens(urls: DataFrame, n_tokens: int) -> DataFrame:
+    """Choose, among the ``tokens`` of URLs that are ``blocked`` or not, those worth combining.
 
-    ``base`` is their conditional pattern base: the further tokens of the URLs that have them all.
-    Spark ML's FP-growth would list every frequent combination, which is exponential in the words
-    of a URL template. Here a branch ends as soon as it cannot lead to a shortest rule.
+    FP-growth lists every frequent combination, and the n words of a URL template alone make 2^n.
+    So a token is mined only if it raises the block rate by more than chance would among
+    ``n_tokens``, either overall or among the URLs that have some other token. And tokens that
+    nearly always occur together are merged into the most telling one, unless they add to it.
     """
-    blocked, allowed = Counter(), Counter()
-    for path, n_blocked, n_allowed in base:
-        for token in path:
-            blocked[token] += n_blocked
-            allowed[token] += n_allowed
-    all_allowed = sum(n_allowed for _, _, n_allowed in base)
-
-    rank = {}
-    for token in sorted(blocked, key=lambda token: (allowed[token], token)):
-        # If a token excludes no allowed URL, any rule is at least as sure without it.
-        if blocked[token] < min_blocked or allowed[token] == all_allowed:
-            continue
-        if blocked[token] / (blocked[token] + allowed[token]) >= min_confidence:
-            yield sorted([*tokens, token]), blocked[token], allowed[token]
-        else:
-            rank[token] = len(rank)
-    if len(rank) < 2:
-        return
-
-    # The conditional FP-tree of the remaining tokens, held as its paths from leaf to root.
-    tree = defaultdict(lambda: [0, 0])
-    for path, n_blocked, n_allowed in base:
-        counts = tree[tuple(sorted((token for token in path if token in rank), key=rank.get))]
-        counts[0] += n_blocked
-        counts[1] += n_allowed
-
-    # No rule is surer than the surest path, and none excludes a URL that has all these tokens.
-    surest_path = max(counts[0] / sum(counts) for counts in tree.values())
-    most_blocked = max(blocked[token] for token in rank)
-    _, fewest_allowed = tree.get(tuple(rank), (0, 0))
-    if min(surest_path, most_blocked / (most_blocked + fewest_allowed)) < min_confidence:
-        return
-
-    paths_of_token = defaultdict(list)
-    for path in tree:
-        for token in path:
-            paths_of_token[token].append(path)
-    for token, paths in paths_of_token.items():
-        token_base = [(path[path.index(token) + 1 :], *tree[path]) for path in paths]
-        yield from grow_rules([*tokens, token], token_base, min_blocked, min_confidence)
+    pairs = (
+        urls.groupBy("tokens", "blocked")
+        .count()
+        .withColumn("tokens", F.array_append("tokens", ANY_URL))
+        .withColumn("token", F.explode("tokens"))
+        .withColumn("context", F.explode("tokens"))
+        .groupBy("token", "context")
+        .agg(F.sum("count").alias("n"), F.sum(F.col("count") * F.col("blocked").cast("int")))
+        .toDF("token", "context", "n", "n_blocked")
+        .checkpoint()
+    )
+    contexts = pairs.where(F.col("token") == F.col("context")).drop("token")
+    contexts = contexts.toDF("context", "context_n", "context_blocked")
+
+    # The two-proportion test between a context's URLs with the token and those without.
+    n, context_n = F.col("n"), F.col("context_n")
+    rate = F.col("context_blocked") / context_n
+    deviation = F.sqrt(n * rate * (1 - rate) * (1 - n / context_n))
+    z_score = F.coalesce(F.try_divide(F.col("n_blocked") - n * rate, deviation), F.lit(0.0))
+    is_significant = F.col("z_score") >= math.sqrt(2 * math.log(100 * max(n_tokens, 1)))
+    tested = join_hot_keys(pairs, contexts, ["context"], ["token"], lookup_rows=n_tokens)
+    tested = tested.withColumn("z_score", z_score).checkpoint()
+
+    overall = F.when(F.col("context") == ANY_URL, F.struct("z_score", "token", "n"))
+    telling = (
+        tested.groupBy("token")
+        .agg(F.max(overall).alias("own"), F.bool_or(is_significant).alias("is_telling"))
+        .where(F.col("is_telling"))
+        .select("token", "own")
+        .checkpoint()
+    )
+    alike = tested.where(~is_significant & (2 * n >= context_n))
+    alike = join_hot_keys(alike, telling, ["token"], ["context"], lookup_rows=n_tokens)
+    others = telling.toDF("context", "other")
+    merged = join_hot_keys(alike, others, ["context"], ["token"], lookup_rows=n_tokens).where(
+        (n >= 0.9 * F.col("own.n")) & (F.col("other") > F.col("own"))
+    )
+    return telling.join(merged.select("token"), "token", "left_anti").select("token")
 
 
 def mine_rules(
     labelled: DataFrame,
     min_support: float = 0.001,
-    min_urls: int = 3,
     min_confidence: float = 0.9,
+    min_lower_bound: float = 0.7,
     max_labelled: int = 1_000_000,
 ) -> DataFrame:
     """Mine block rules (``tokens``, ``confidence``, ``support``) from ``url`` and ``blocked``.
 
-    A rule must hold for ``min_support`` of the labelled URLs and for ``min_urls`` of them, with
-    ``min_confidence``. One that only adds tokens to another rule is pruned. Each is filed under
-    its rarest token, ``index_token``. Rows with a null are not used, and repeated rows count once.
+    A rule must hold for ``min_support`` of the labelled URLs with ``min_confidence``, and its
+    confidence must be ``min_lower_bound`` even at the low end of its 95% interval. By default that
+    takes nine URLs, so a few lucky ones make no rule. One that only adds tokens to another rule is
+    pruned. Each is filed under its rarest token, ``index_token``. Rows with a null are not used,
+    and repeated rows count once.
 
-    The miner learns from up to about ``max_labelled`` URLs, picked by hash, and from all their
-    tokens. The rules of each index token are grown apart from the others, and so in parallel.
+    The miner learns from up to about ``max_labelled`` URLs, picked by hash. Every token may be a
+    rule alone, and all ``telling_tokens`` are combined, into rules of any length.
     """
     ensure_checkpoint_dir(labelled.sparkSession)
     examples = labelled.select("url", F.col("blocked").cast("boolean")).dropna().distinct()
@@ -115,60 +130,61 @@ def mine_rules(
     examples = examples.where(lot <= max_labelled / max(examples.count(), 1))
     examples = examples.withColumn("url_tokens", url_tokens(F.col("url"))).checkpoint()
     n_examples = examples.count()
-    min_blocked = max(math.ceil(min_support * n_examples), min_urls)
-
-    n_urls = F.col("n_blocked") + F.col("n_allowed")
-    confidence = F.col("n_blocked") / n_urls
-    label_counts = [
-        F.count_if(F.col("blocked")).alias("n_blocked"),
-        F.count_if(~F.col("blocked")).alias("n_allowed"),
-    ]
+    fewest_for_bound = Z**2 * min_lower_bound / (1 - min_lower_bound)
+    min_blocked = math.ceil(max(min_support * n_examples, fewest_for_bound, 1))
+
+    n_urls, confidence = F.col("n_urls"), F.col("n_blocked") / F.col("n_urls")
+    is_rule = (confidence >= min_confidence) & (lower_bound(confidence, n_urls) >= min_lower_bound)
     postings = examples.select("url", "blocked", F.explode("url_tokens").alias("token"))
     frequent = (
         postings.groupBy("token")
-        .agg(*label_counts)
+        .agg(F.count("*").alias("n_urls"), F.count_if("blocked").alias("n_blocked"))
         .where(F.col("n_blocked") >= min_blocked)
+        .select("token", n_urls.alias("token_urls"), is_rule.alias("is_rule"))
         .checkpoint()
     )
-    single_rules = frequent.where(confidence >= min_confidence).select(
-        F.array("token").alias("tokens"), "n_blocked", "n_allowed", "token"
-    )
-
-    # A token that is a rule alone is part of no longer one. The others form paths, rarest first.
-    harmless_alone = frequent.where(confidence < min_confidence)
-    paths = (
-        join_hot_keys(postings, harmless_alone, ["token"], ["url"], lookup_rows=frequent.count())
+    n_frequent = frequent.count()
+    postings = join_hot_keys(postings, frequent, ["token"], ["url"], lookup_rows=n_frequent)
+    postings = postings.checkpoint()
+
+    # A token that is a rule alone is part of no longer one, and gets a transaction of its own.
+    alone, others = postings.where(F.col("is_rule")), postings.where(~F.col("is_rule"))
+    tokens = F.sort_array(F.collect_list("token")).alias("tokens")
+    telling = telling_tokens(others.groupBy("url", "blocked").agg(tokens), n_frequent).checkpoint()
+    label = F.when(F.col("blocked"), F.array(F.lit(BLOCKED))).otherwise(F.array())
+    transactions = (
+        join_hot_keys(others, telling, ["token"], ["url"], lookup_rows=n_frequent)
         .groupBy("url", "blocked")
-        .agg(F.sort_array(F.collect_list(F.struct(n_urls, "token")))["token"].alias("path"))
-    )
-    pattern_bases = (
-        paths.select("blocked", "path", F.posexplode("path").alias("place", "token"))
-        .withColumn("path", F.slice("path", F.col("place") + 2, F.size("path")))
-        .groupBy("token", "path")
-        .agg(*label_counts)
+        .agg(tokens)
+        .union(alone.select("url", "blocked", F.array("token")))
+        .select(F.concat("tokens", label).alias("items"))
+        .checkpoint()
     )
-
-    def grow(key: tuple[str], rows: pd.DataFrame) -> pd.DataFrame:
-        base = list(zip(rows["path"], rows["n_blocked"], rows["n_allowed"]))
-        grown = grow_rules(list(key), base, min_blocked, min_confidence)
-        return pd.DataFrame(grown, columns=["tokens", "n_blocked", "n_allowed"]).assign(
-            token=key[0]
+    miner = FPGrowth(minSupport=(min_blocked - 0.5) / max(transactions.count(), min_blocked))
+
+    # A combination that is frequent with the label is frequent without it too.
+    itemsets = (
+        miner.fit(transactions)
+        .freqItemsets.groupBy(F.sort_array(F.array_remove("items", BLOCKED)).alias("tokens"))
+        .agg(
+            F.max("freq").alias("n_urls"),
+            F.max(F.when(F.array_contains("items", BLOCKED), F.col("freq"))).alias("n_blocked"),
         )
-
+        .where(is_rule)
+        .withColumn("token", F.explode("tokens"))
+        .checkpoint()
+    )
     rules = (
-        pattern_bases.groupBy("token")
-        .applyInPandas(grow, "tokens array<string>, n_blocked long, n_allowed long, token string")
-        .unionByName(single_rules)
-        .select(
-            "tokens",
-            F.col("token").alias("index_token"),
-            confidence.alias("confidence"),
-            (F.col("n_blocked") / n_examples).alias("support"),
+        join_hot_keys(itemsets, frequent, ["token"], ["tokens"], lookup_rows=n_frequent)
+        .groupBy("tokens")
+        .agg(
+            F.min(F.struct("token_urls", "token"))["token"].alias("index_token"),
+            F.max(confidence).alias("confidence"),
+            F.max(F.col("n_blocked") / n_examples).alias("support"),
         )
         .checkpoint()
     )
 
-    # A rule can still contain a shorter one that grew on another branch.
     rule_tokens = rules.select("tokens", F.explode("tokens").alias("index_token"))
     shorter = rules.select("index_token", F.col("tokens").alias("shorter"))
     redundant = (
@@ -191,10 +207,12 @@ def filter_urls(pages: DataFrame, site_rules: DataFrame, mined_rules: DataFrame)
     Every row gives one row: ``page_id``, ``url``, ``host``, ``path``, the site ``rule``, the
     ``verdict``, and the ``tokens`` and ``confidence`` of the surest mined rule. A null URL, or one
     without ``://``, has an empty host and path. A URL that no rule fits is allowed. Null ids and
-    repeated rows pass through, other columns are ignored, and an empty table gives no rows.
+    repeated rows pass through, other columns are ignored, and an empty table gives no rows. A very
+    long URL costs in proportion to its length times its number of distinct words.
     """
     ensure_checkpoint_dir(pages.sparkSession)
-    url = F.col("page.url")
+    # Copies of one row differ only in where they lie.
+    url, spread_by = F.col("page.url"), [F.spark_partition_id()]
     urls = pages.select(F.struct("page_id", "url").alias("page")).select("page", *split_url(url))
 
     site_rules = site_rules.select("host", "path", "verdict").dropna()
@@ -209,7 +227,7 @@ def filter_urls(pages: DataFrame, site_rules: DataFrame, mined_rules: DataFrame)
     )
     rule = F.concat("suffix", "prefix").alias("rule")
     by_site = (
-        join_hot_keys(suffixes, site_rules, ["suffix"], ["page"], lookup_rows=n_site_rules)
+        join_hot_keys(suffixes, site_rules, ["suffix"], spread_by, lookup_rows=n_site_rules)
         .where(F.col("path").startswith(F.col("prefix")))
         .groupBy("page")
         .agg(F.max(F.struct(F.length(rule), "depth", "verdict", rule)).alias("site"))
@@ -220,23 +238,27 @@ def filter_urls(pages: DataFrame, site_rules: DataFrame, mined_rules: DataFrame)
         "index_token", F.explode("url_tokens")
     )
     by_tokens = (
-        join_hot_keys(postings, index, ["index_token"], ["page"], lookup_rows=index.count())
+        join_hot_keys(postings, index, ["index_token"], spread_by, lookup_rows=index.count())
         .where(F.size(F.array_except("tokens", "url_tokens")) == 0)
         .groupBy("page")
         .agg(F.max(F.struct("confidence", -F.size("tokens"), "tokens")).alias("mined"))
     )
 
+    found = by_site.join(by_tokens, "page", "full").checkpoint()
     mined_verdict = F.when(F.col("mined").isNull(), "allow").otherwise("block")
-    return (
-        urls.join(by_site, "page", "left")
-        .join(by_tokens, "page", "left")
-        .select(
-            "page.*",
-            "host",
-            "path",
-            "site.rule",
-            F.coalesce("site.verdict", mined_verdict).alias("verdict"),
-            "mined.tokens",
-            "mined.confidence",
-        )
+    return join_hot_keys(urls, found, ["page"], spread_by, "left", found.count()).select(
+        "page.*",
+        "host",
+        "path",
+        "site.rule",
+        F.coalesce("site.verdict", mined_verdict).alias("verdict"),
+        "mined.tokens",
+        "mined.confidence",
     )
+
+
+def judge_pages(pages: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Judge pages by ``SITE_RULES``, and otherwise by the rules mined from labelled URLs."""
+    site_rules = pa.table(list(zip(*SITE_RULES)), ["host", "path", "verdict"])
+    site_rules = pages.sparkSession.createDataFrame(site_rules)
+    return filter_urls(pages, site_rules, mine_rules(labelled)).drop("url")
