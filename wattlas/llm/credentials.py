@@ -6,7 +6,9 @@ coverage, the document's path and the neighbouring words. Spark ML trains it on
 Its trees then travel to the tasks as arrays, so a scan is one pass without a shuffle.
 """
 
+import json
 import math
+import os
 import random
 import re
 import string
@@ -16,6 +18,7 @@ from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import batched, pairwise
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -28,7 +31,23 @@ from pyspark.sql import functions as F
 
 from wattlas.sources.storage import new_work_dir
 
-ASSIGNMENT = r"""(?i:pass(?:word|wd)?|pwd|secret|token|key|auth)["']?[ \t]*(?::=|=>|[:=])[ \t]*"""
+PASSWORD = r"(?i:pass(?:word|wd|phrase|code)?|pwd)"
+KEYWORD = rf"(?:{PASSWORD}|(?i:secret|token|key|auth|credentials?))"
+
+# What leads up to a value: an assignment, an attribute, a command-line flag, a header, or prose.
+LEAD = "|".join(
+    [
+        rf"""{KEYWORD}["']?\]?[ \t]*(?::=|=>|={{1,3}}|:)""",
+        rf"""{KEYWORD}["'][ \t]+value=""",
+        rf"(?<![\w-])--?[\w-]*?{KEYWORD}[ \t](?![ \t]*-)",
+        r"Bearer[ \t]|(?<=: )Basic[ \t]",
+        rf"{PASSWORD} is:?[ \t]",
+    ]
+)
+QUOTED = "|".join(rf"{quote}((?:[^{quote}\\\n]|\\.)++){quote}" for quote in "\"'")
+PHRASE = r"[^\W\d_]++(?: [^\W_]++)++[!?]?"
+# A value without quotes ends at white space, at the next setting, or with what encloses it.
+UNQUOTED = r"""(?:(?![;&,]\w{3,}=|</|["'][>,;)}\]]|["',;]{1,3}(?:\s|$))\S)++"""
 
 # What precedes the body of a private key. In JSON and source code, its line breaks are escaped.
 KEY_HEADER = r"[A-Z][A-Za-z-]*: [^\n\\]{0,200}(?:\n|\\[nr])"
@@ -39,34 +58,47 @@ DELIMITED_FORMS = [
     rf"{KEY_ARMOUR}([A-Za-z0-9+/=][A-Za-z0-9+/=\s\\]*)",
     r"://[^\s/:@]*:([^\s/@]+)@",
 ]
-ASSIGNED_FORMS = [
-    rf'{ASSIGNMENT}"([^\s"]{{6,}})"',
-    rf"{ASSIGNMENT}'([^\s']{{6,}})'",
-    rf"""{ASSIGNMENT}["']?([^\s"',;]{{6,}})""",
+NAMED_FORMS = [
+    # Several plain words count as one passphrase only where a setting has its line to itself.
+    rf"(?m:^[ \t]*+(?:export )?[\w.-]*?{PASSWORD}[ \t]*[:=][ \t]*({PHRASE})[ \t\r]*(?:#|$))",
+    rf"{KEYWORD}>[ \t]*+([^<>\s](?:[^<>\n]*[^<>\s])?)[ \t]*</",
+    rf"""(?:{LEAD})[ \t]*+(?:{QUOTED}|["']?+({UNQUOTED}))""",
 ]
+# Without a name to announce it, only a long unbroken run can be told from a word.
 GENERIC_FORMS = [r"([A-Za-z0-9+/_-]{20,}={0,2})"]
 CANDIDATE_PATTERNS = [
-    re.compile("|".join(forms)) for forms in (DELIMITED_FORMS, ASSIGNED_FORMS, GENERIC_FORMS)
+    re.compile("|".join(forms)) for forms in (DELIMITED_FORMS, NAMED_FORMS, GENERIC_FORMS)
 ]
-ANY_CANDIDATE = "|".join(pattern.pattern for pattern in CANDIDATE_PATTERNS)
-
-# Words of which identifiers and placeholders are made, and random secrets are not.
-DICTIONARY = """
-    access account admin api app auth base build cache change class client code com config content
-    context create data default delete demo dev dummy enter env error event example factory fake
-    false file form get handler here http image index insert item key list load local login main
-    manager message model name new none null object page pass password path placeholder private
-    public query read redacted replace request required response result sample secret server
-    service session set static store string system test text the this time todo token true type
-    update user util value view word write xxx your
+# A text without any of these has no candidate.
+ANY_CANDIDATE = "|".join([KEYWORD, "Bearer|: Basic", DELIMITED_FORMS[1], *GENERIC_FORMS])
+
+# Words of which identifiers and placeholders are made, and passwords are not.
+CODE_WORDS = """
+    access account admin api app args auth base bool build cache change class client code com config
+    content context create data default delete demo dev dummy empty enter env environ error event
+    example factory fake false field file form get handler hash here hidden http image index input
+    insert invalid item key list load local login main manager message model name new nil none null
+    object optional options page params pass password path placeholder private prompt public query
+    read redacted replace request required response result sample secret self server service session
+    set settings static store str string system test text the this time todo token true type
+    undefined update user util value view word write xxx your
+""".split()
+CODE_WORD = re.compile("|".join(sorted(CODE_WORDS, key=len, reverse=True)), re.IGNORECASE)
+
+# Words of which sentences about passwords are made, and passphrases mostly are not.
+SENTENCE_WORDS = """
+    a again and are at be been cannot changed characters contain do does expired for forgot has in
+    incorrect is least long match must not of or please reset see should stored the to too used was
+    will with wrong you your
 """.split()
-DICTIONARY_WORD = re.compile("|".join(sorted(DICTIONARY, key=len, reverse=True)), re.IGNORECASE)
 
 # How the keys of well-known services begin.
 KEY_PREFIXES = tuple("AIza AKIA ASIA ghp_ github_pat_ glpat- hf_ npm_ sk- sk_live_ xoxb-".split())
 
 # Groups of words that tell something about a candidate next to them, or in a file of that path.
-SECRET_WORDS = set("auth bearer credential key pass passwd password pwd secret token".split())
+PASSWORD_WORDS = set("pass passcode passphrase passwd password pwd".split())
+SECRET_WORDS = PASSWORD_WORDS | set("auth basic bearer credential key secret token".split())
+LOOKUP_WORDS = set("cache foreign lookup next page partition primary public row sort".split())
 PUBLIC_WORDS = set("checksum commit digest etag hash id integrity md public sha uuid".split())
 EXAMPLE_WORDS = set("demo docs dummy example examples fake mock readme sample test tests".split())
 SETTINGS_WORDS = set("conf config credentials deploy env ini properties settings yaml yml".split())
@@ -87,6 +119,37 @@ SECRET_SLOTS = [
     "export SECRET_KEY={}",
     "db://admin:{}@host",
     "my key is {}",
+    "run --api-key {}",
+    "<token>{}</token>",
+    "/v1/items?access_token={}&page=2",
+]
+PASSWORD_SLOTS = [
+    'password = "{}"',
+    "DB_PASSWORD={}",
+    '"password": "{}",',
+    "passphrase: '{}'",
+    "password: {}",
+    "passwd={}",
+    "Uid=app;Pwd={};",
+    "login --password {}",
+    "<password>{}</password>",
+    '<property name="password" value="{}"/>',
+    "db://admin:{}@host",
+    'secret = "{}"',
+]
+LOOKUP_SLOTS = [
+    "primary key: {}",
+    'sort_key = "{}"',
+    "key={}",
+    '"key": "{}",',
+    "<key>{}</key>",
+    "cacheKey: '{}'",
+    "the token: {}",
+    "the secret: {}",
+    "auth: {}",
+    "sort --key {}",
+    "Bearer {}",
+    "the password is {}",
 ]
 PUBLIC_SLOTS = [
     "commit {}",
@@ -110,6 +173,8 @@ class Forest:
     left: np.ndarray
     right: np.ndarray
     secret_share: np.ndarray
+    # The words by which the features measure dictionary coverage.
+    dictionary: frozenset[str]
 
     def probabilities(self, features: np.ndarray) -> np.ndarray:
         """Send each row down all trees, and average the share of secrets in the leaves reached."""
@@ -125,6 +190,29 @@ def plain_words(text: str) -> list[str]:
     return [word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])", text)]
 
 
+def read_dictionary(tokenizer_path: str | None = None) -> list[str]:
+    """List the words of four letters or more in a byte-level tokenizer, the commonest first.
+
+    By default this is ``byte_bpe_50k.json`` in the folder TOKENIZER_DIR, with some 18,000 words.
+    """
+    path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    ids = json.loads(Path(path).read_text(encoding="utf-8"))["model"]["vocab"]
+    # Such a file writes the space before a word as U+0120.
+    return [token[1:] for token in sorted(ids, key=ids.get) if re.fullmatch("Ġ[a-z]{4,}", token)]
+
+
+def letters_in_words(value: str, dictionary: frozenset[str]) -> int:
+    """Count the letters that belong to dictionary words, taking the longest at each place."""
+    covered = 0
+    for run in plain_words(value):
+        start = 0
+        while start < len(run) - 3:
+            ends = range(min(len(run), start + 20), start + 3, -1)
+            end = next((end for end in ends if run[start:end] in dictionary), start)
+            covered, start = covered + end - start, max(end, start + 1)
+    return covered
+
+
 def candidate_spans(text: str) -> list[tuple[int, int]]:
     """Return the start and end of each candidate, in order and without overlaps.
 
@@ -138,10 +226,12 @@ def candidate_spans(text: str) -> list[tuple[int, int]]:
             spans += [match.span(match.lastindex) for match in pattern.finditer(text, start, end)]
         spans.sort()
     # An assigned private key is found by its body, and the start of its armour is no value.
-    return [(start, end) for start, end in spans if text[start:end] != "-----BEGIN"]
+    return [(start, end) for start, end in spans if not text.startswith("-----BEGIN", start)]
 
 
-def candidate_features(value: str, before: str, after: str, path: str) -> list[float]:
+def candidate_features(
+    value: str, before: str, after: str, path: str, dictionary: frozenset[str]
+) -> list[float]:
     """Describe a candidate, the text before and after it on its line, and its document's path."""
     before = before[-NEIGHBOURHOOD_CHARS:].rstrip("\r\n").rpartition("\n")[2]
     after = after[:NEIGHBOURHOOD_CHARS].partition("\n")[0]
@@ -150,6 +240,7 @@ def candidate_features(value: str, before: str, after: str, path: str) -> list[f
     length = max(len(value), 1)
     previous, following = plain_words(before), plain_words(after)
     neighbours = [previous[-1:], previous[-3:], following[:3]]
+    words = value.lower().split() or [""]
     return [
         len(value),
         -sum(n / length * math.log2(n / length) for n in Counter(value).values()),
@@ -160,32 +251,40 @@ def candidate_features(value: str, before: str, after: str, path: str) -> list[f
         sum(0 <= ord(b) - ord(a) <= 1 for a, b in pairwise(value)) / length,
         len(re.findall("[b-df-hj-np-tv-z](?=[b-df-hj-np-tv-z])", value.lower())) / length,
         value.startswith(KEY_PREFIXES),
-        sum(map(len, DICTIONARY_WORD.findall(value))) / length,
+        letters_in_words(value, dictionary) / length,
+        sum(map(len, CODE_WORD.findall(value))) / length,
+        len(words),
+        sum(word in SENTENCE_WORDS for word in words) / len(words),
+        len(set(value)) / length,
+        bool(re.fullmatch(r"[$%#]?[{<(\[].*[}>)\]]s?|\$[A-Za-z_]+|%\w*%?s?", value)),
+        bool(re.match(r"[A-Za-z_]{2,}(?:\.[A-Za-z_]{2,})*(?:\.[A-Za-z_]{2,}$|[(\[])", value)),
         *[len(group.intersection(plain_words(path))) for group in (EXAMPLE_WORDS, SETTINGS_WORDS)],
         *[
-            len(group.intersection(words))
-            for words in neighbours
-            for group in (SECRET_WORDS, PUBLIC_WORDS, EXAMPLE_WORDS)
+            len(group.intersection(near))
+            for near in neighbours
+            for group in (PASSWORD_WORDS, SECRET_WORDS, LOOKUP_WORDS, PUBLIC_WORDS, EXAMPLE_WORDS)
         ],
+        before.endswith(("\"", "'")),
+        before.endswith(" is "),
         before.rstrip("\"' ").endswith(("=", ":", "=>")),
         after.startswith("@"),
     ]
 
 
-def starter_findings(spark: SparkSession, n_findings: int = 4000) -> DataFrame:
+def starter_findings(spark: SparkSession, n_findings: int = 8000) -> DataFrame:
     """Return labelled findings to train on until a team has triaged its own. All are made up."""
-    draw = random.Random(0)
+    draw, dictionary = random.Random(0), read_dictionary()
     base32, base62 = string.ascii_uppercase + "234567", string.ascii_letters + string.digits
 
     def chars(alphabet: str, *lengths: int) -> str:
         return "".join(draw.choices(alphabet, k=draw.choice(lengths)))
 
     def prose() -> str:
-        return " ".join(chars(string.ascii_lowercase, 2, 4, 7) for _ in range(draw.randrange(6)))
+        return " ".join(draw.sample(dictionary[:3000], draw.randrange(6)))
 
     findings = []
     for _ in range(n_findings):
-        words = draw.sample(DICTIONARY, draw.randrange(2, 6))
+        words = draw.sample(CODE_WORDS, draw.randrange(2, 6))
         digest = draw.choice(
             [chars(HEX_DIGITS, 16, 20, 32, 40, 64), str(uuid.UUID(int=draw.getrandbits(128)))]
         )
@@ -215,12 +314,39 @@ def starter_findings(spark: SparkSession, n_findings: int = 4000) -> DataFrame:
             chars(string.digits, 20, 24, 32),
             f"{draw.choice('/-').join(words)}/{draw.randrange(3000)}",
         ]
+        plain = draw.sample(dictionary, draw.randrange(3, 6))
+        number, symbol = chars(string.digits, 1, 2, 3, 4), draw.choice("!#$*.?@_")
+        strong_passwords = [
+            chars(base62 + "!#%&*,;$@^+", 4, 5, 6, 8, 10, 12, 16, 24),
+            chars(base62, 6, 8, 10, 12),
+            draw.choice([plain[0], plain[0].title()]) + draw.choice([number, number + symbol]),
+            plain[0].title().translate(str.maketrans("aeios", "@3105")) + number,
+        ]
+        weak_passwords = [
+            plain[0],
+            chars(string.digits, 4, 6, 8),
+            draw.choice(["", "-"]).join(plain),
+            " ".join(plain),
+            f"{' '.join([plain[0], draw.choice(SENTENCE_WORDS), *plain[1:]])} {number}{symbol}",
+        ]
+        code = [
+            words[0],
+            words[0].title(),
+            f"{words[0]}.{words[1]}",
+            f"{words[0]}_{draw.choice([words[1], plain[0]])}",
+            f"{words[0]}{plain[0].title()}({draw.choice(['', words[1]])})",
+            f'{words[0]}.{plain[0]}["{words[1].upper()}"]',
+            draw.choice(["${}", "%{}%", "{{{{ {} }}}}", "[{}]", "<{}>"]).format(plain[0].upper()),
+            draw.choice("x*.?-") * draw.randrange(1, 9),
+            " ".join([*draw.sample(SENTENCE_WORDS, draw.randrange(1, 6)), words[0]]).capitalize(),
+        ]
+        names = [plain[0], plain[0] + plain[1].title(), "_".join(plain[:2]), number[:2], words[0]]
         is_secret, slots, value = draw.choice(
             [
                 (True, SECRET_SLOTS, digest),
                 (True, [*SECRET_SLOTS, "{}", "{}", "{}"], key),
                 (True, SECRET_SLOTS, service_key),
-                (True, ["{}"], service_key),
+                *[(True, ["{}"], service_key)] * 2,
                 (True, SECRET_SLOTS, chars(base62 + "!#%&*", 8, 10, 12, 16)),
                 (True, ["-----BEGIN PRIVATE KEY-----\n{}"], chars(base62 + "+/", 64, 200, 1600)),
                 (False, [*PUBLIC_SLOTS, "{}"], digest),
@@ -229,6 +355,12 @@ def starter_findings(spark: SparkSession, n_findings: int = 4000) -> DataFrame:
                 (False, SECRET_SLOTS, draw.choice(placeholders)),
                 (False, ["{}"], draw.choice(plain_runs)),
                 (False, ["the key: {}", "the secret: {}"], chars(string.ascii_lowercase, 6, 8, 11)),
+                (True, [*PASSWORD_SLOTS, "the password is {}"], draw.choice(strong_passwords)),
+                (True, PASSWORD_SLOTS, draw.choice(strong_passwords)),
+                *[(True, PASSWORD_SLOTS, value) for value in draw.sample(weak_passwords, 2)],
+                (False, PASSWORD_SLOTS, draw.choice(placeholders)),
+                *[(False, PASSWORD_SLOTS + SECRET_SLOTS, value) for value in draw.sample(code, 3)],
+                *[(False, LOOKUP_SLOTS, value) for value in draw.sample(names, 2)],
             ]
         )
         before, after = draw.choice(slots).split("{}")
@@ -239,21 +371,26 @@ def starter_findings(spark: SparkSession, n_findings: int = 4000) -> DataFrame:
     return spark.createDataFrame(pa.table(list(zip(*findings)), names=columns))
 
 
-def train_forest(findings: DataFrame, n_trees: int = 40, max_depth: int = 10) -> Forest:
+def train_forest(
+    findings: DataFrame, n_trees: int = 40, max_depth: int = 12, tokenizer_path: str | None = None
+) -> Forest:
     """Train the forest on all labelled findings.
 
     A finding has a ``value``, the text ``before`` and ``after`` it, a ``path`` and ``is_secret``.
     Rows without a label are not used, and other nulls count as empty. Without any finding,
-    nothing is known to be a false alarm, so every candidate is taken for a secret.
+    nothing is known to be a false alarm, so every candidate is taken for a secret. The dictionary
+    comes from ``tokenizer_path``; see ``read_dictionary``.
     """
+    dictionary = frozenset(read_dictionary(tokenizer_path))
     texts = ["value", "before", "after", "path"]
     labelled = findings.select(*texts, F.col("is_secret").cast("double")).fillna("").dropna()
     if labelled.isEmpty():
-        return Forest(*np.zeros((5, 1), int), secret_share=np.ones(1))
+        return Forest(*np.zeros((5, 1), int), np.ones(1), dictionary)
 
     @F.pandas_udf("array<double>")
     def describe(rows: pd.DataFrame) -> pd.Series:
-        return pd.Series([np.array(candidate_features(*row), float) for row in rows.to_numpy()])
+        described = (candidate_features(*row, dictionary) for row in rows.to_numpy())
+        return pd.Series([np.array(features, float) for features in described])
 
     features = array_to_vector(describe(F.struct(*texts))).alias("features")
     classifier = RandomForestClassifier(
@@ -287,7 +424,7 @@ def train_forest(findings: DataFrame, n_trees: int = 40, max_depth: int = 10) ->
     children = [root + np.maximum(nodes[side], nodes["id"]) for side in ("leftChild", "rightChild")]
     secret_share = nodes["secret"] / (nodes["secret"] + nodes["harmless"])
     columns = [root.unique(), nodes["feature"], nodes["threshold"], *children, secret_share]
-    return Forest(*map(np.asarray, columns))
+    return Forest(*map(np.asarray, columns), dictionary)
 
 
 def secret_scanner(forest: Forest, min_probability: float = 0.5) -> Callable[..., Column]:
@@ -295,7 +432,8 @@ def secret_scanner(forest: Forest, min_probability: float = 0.5) -> Callable[...
 
     Its result is a struct of ``n_candidates``, the ``secrets`` (start, end, probability) in code
     points with the end excluded, and the ``redacted`` text. A probability equal to the minimum
-    counts as a secret. A null text has none and stays null, and a null path is an empty one.
+    counts as a secret. A null text has none and stays null, and a null path is an empty one. A very
+    long text is scanned whole, in time and memory in proportion to its length.
     """
 
     def scan_text(text: str, path: str) -> tuple[int, list[dict], str]:
@@ -308,6 +446,7 @@ def secret_scanner(forest: Forest, min_probability: float = 0.5) -> Callable[...
                     text[max(start - NEIGHBOURHOOD_CHARS, 0) : start],
                     text[end : end + NEIGHBOURHOOD_CHARS],
                     path,
+                    forest.dictionary,
                 )
                 for start, end in some
             ]
@@ -338,24 +477,26 @@ def find_secrets(docs: DataFrame, forest: Forest, path_column: str = "source") -
     """Give every row its ``doc_id`` and the fields of ``secret_scanner``.
 
     Null ids and repeated rows pass through, other columns are ignored, and an empty table gives
-    no rows.
+    no rows. Without a ``path_column``, all paths are empty.
     """
-    scan = secret_scanner(forest)("text", path_column)
+    path = F.col(path_column) if path_column in docs.columns else F.lit("")
+    scan = secret_scanner(forest)("text", path)
     return docs.select("doc_id", scan.alias("scan")).select("doc_id", "scan.*")
 
 
 def redact_secrets(docs: DataFrame, forest: Forest, path_column: str = "source") -> DataFrame:
-    """Return all rows and columns of ``docs``, with ``text`` redacted and ``n_chars`` to match.
+    """Return all rows and columns of ``docs``, with ``text`` redacted and any ``n_chars`` to match.
 
-    A row without a secret is returned exactly as it came.
+    A row without a secret is returned exactly as it came, and so is one with a null or empty text.
+    Repeated rows are redacted alike, and an empty table stays empty. Without a ``path_column``, all
+    paths are empty.
     """
-    scan = secret_scanner(forest)("text", path_column)
-    n_chars = F.when(F.size("scan.secrets") > 0, F.length("scan.redacted"))
-    redacted = (
-        F.col("row")
-        .withField("text", F.col("scan.redacted"))
-        .withField("n_chars", F.coalesce(n_chars, "row.n_chars"))
-    )
+    path = F.col(path_column) if path_column in docs.columns else F.lit("")
+    scan = secret_scanner(forest)("text", path)
+    redacted = F.col("row").withField("text", F.col("scan.redacted"))
+    if "n_chars" in docs.columns:
+        n_chars = F.when(F.size("scan.secrets") > 0, F.length("scan.redacted"))
+        redacted = redacted.withField("n_chars", F.coalesce(n_chars, "row.n_chars"))
     return (
         docs.select(F.struct("*").alias("row"), scan.alias("scan"))
         .select(redacted.alias("row"))
