@@ -1,5 +1,6 @@
 """Patterns and the tagger find personal data. Every name, address and number here is made up."""
 
+import hashlib
 import itertools
 import random
 import re
@@ -12,6 +13,12 @@ from tests.llm.corpus import documents, prose, with_clashing_columns
 from wattlas.llm import personal_data
 
 LABELLED_SCHEMA = "text string, spans array<struct<kind: string, start: int, end: int>>"
+PLAIN_PATTERNS = {
+    "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
+    "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+    "card": r"[0-9]([\x20-]?[0-9])+",
+    "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
+}
 
 
 def labelled_line(seed: int) -> tuple[str, list[tuple]]:
@@ -63,12 +70,6 @@ def test_viterbi_and_forward_backward_equal_trying_every_path():
 
 
 def test_the_linear_patterns_match_what_the_plain_ones_do():
-    plain = {
-        "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
-        "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
-        "card": r"[0-9]([\x20-]?[0-9])+",
-        "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
-    }
     draw = random.Random(0)
     bits = [*"a@.._-+ (é", "1.", "25", "300", "0000", "4242", "+1", "b.c", "@x.y"]
     kinds = Counter()
@@ -76,13 +77,13 @@ def test_the_linear_patterns_match_what_the_plain_ones_do():
         text = "".join(draw.choices(draw.sample(bits, 6), k=14))
         expected = [
             (kind, *match.span())
-            for kind, pattern in plain.items()
+            for kind, pattern in PLAIN_PATTERNS.items()
             for match in re.finditer(pattern, text)
             if personal_data.is_valid(kind, match[0])
         ]
         assert personal_data.pattern_spans(text) == expected
         kinds.update(kind for kind, _, _ in expected)
-    assert min(kinds[kind] for kind in plain) > 50
+    assert min(kinds[kind] for kind in PLAIN_PATTERNS) > 50
 
 
 @pytest.mark.parametrize(
@@ -129,6 +130,27 @@ def test_odd_rows_are_masked(spark, tagger):
     assert [("email", 3, 25, True), ("ip", 3, 12, True)] in [row.spans for row in found]
 
 
+def test_a_span_may_be_far_longer_than_any_labelled_one(spark, tagger):
+    name = f"Wolfe{'schlegelsteinhausen' * 4} Berger{'dorffmeyerhuber' * 4}"
+    docs = documents(spark, [(1, f"le Dr. {name} ou")])
+
+    assert personal_data.find_personal_data(docs, tagger).first().masked == "le Dr. <name> ou"
+
+
+def test_the_report_counts_and_digests_exactly_the_plain_matches(spark, sample_dir, tagger):
+    docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
+
+    report = personal_data.summarise_spans(personal_data.find_personal_data(docs, tagger))
+
+    for doc, row in zip(sorted(docs.collect()), sorted(report.collect()), strict=True):
+        matches = [(k, m) for k, p in PLAIN_PATTERNS.items() for m in re.finditer(p, doc.text)]
+        matches.sort(key=lambda match: match[1].start())
+        base = [f"{k}:{m.start()}:{m.end()}" for k, m in matches if personal_data.is_valid(k, m[0])]
+        counts = [sum(span.startswith(kind) for span in base) for kind in PLAIN_PATTERNS]
+        assert row[:6] == (doc.doc_id, *counts, hashlib.sha256(",".join(base).encode()).hexdigest())
+        assert set(base) <= set(row.spans.split(","))
+
+
 def test_without_examples_only_the_patterns_find_anything(spark):
     untrained = personal_data.train_tagger(spark.createDataFrame([], LABELLED_SCHEMA))
     docs = documents(spark, [(1, "Dr. Doas, doas@mail.example")])

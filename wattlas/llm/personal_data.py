@@ -14,7 +14,7 @@ from itertools import groupby, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -48,8 +48,6 @@ class Tagger:
     """A conditional random field. Label 0 is outside; 2k + 1 begins kind k and 2k + 2 goes on."""
 
     kinds: list[str]
-    # Per kind, the characters of its longest labelled span.
-    longest: list[int]
     features: pa.Array
     # Per place in the window, feature and label.
     emission: np.ndarray
@@ -230,7 +228,6 @@ def train_tagger(
         if None not in tuple(span)
     ]
     kinds = sorted({kind for kind, _, _ in spans})
-    longest = [max(end - start for of, start, end in spans if of == kind) for kind in kinds]
     n_labels = 2 * len(kinds) + 1
 
     tokens, line_bounds = split_lines(texts)
@@ -261,7 +258,7 @@ def train_tagger(
     transition = np.zeros((n_labels, n_labels), np.float32)
     for inside in range(2, n_labels, 2):
         transition[: inside - 1, inside] = transition[inside + 1 :, inside] = IMPOSSIBLE
-    tagger = Tagger(kinds, longest, known, emission, transition)
+    tagger = Tagger(kinds, known, emission, transition)
     parameters = [emission, transition]
     last_steps = [np.full_like(weights, 0.1) for weights in parameters]
     for _ in range(epochs):
@@ -282,11 +279,7 @@ def train_tagger(
 
 
 def tagged_spans(texts: list[str], tagger: Tagger) -> list[list[tuple[str, int, int]]]:
-    """Decode all lines of some texts at once, and return each text's spans in code points.
-
-    A chain has no notion of length, and may take a long run of capitalised words for one name. So
-    a span counts only if it is at most twice as long as the longest labelled one of its kind.
-    """
+    """Decode all lines of some texts at once, and return each text's spans in code points."""
     tokens, line_bounds = split_lines(texts)
     features = feature_ids(token_features(tokens.dictionary), tagger.features)
     places, windows, steps = in_lock_step(tokens, line_bounds)
@@ -306,7 +299,7 @@ def tagged_spans(texts: list[str], tagger: Tagger) -> list[list[tuple[str, int,
         row = np.searchsorted(text_starts, token_starts[first], side="right") - 1
         start, last_start = (token_starts[[first, last]] - text_starts[row]).tolist()
         end, kind = last_start + len(tokens[last].as_py().rstrip()), labels[first] // 2
-        if 0 < end - start <= 2 * tagger.longest[kind]:
+        if end > start:
             spans[row].append((tagger.kinds[kind], start, end))
     return spans
 
@@ -321,7 +314,8 @@ def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
     then by kind as in ``PATTERNS``.
 
     A null text has no spans and stays null. Null ids and repeated rows pass through, other
-    columns are ignored, and an empty table gives no rows.
+    columns are ignored, and an empty table gives no rows. Spans may have any length. Lines are
+    decoded side by side, so a very long one costs time of its own: some seconds per megabyte.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -348,3 +342,26 @@ def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
 
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     return texts.mapInArrow(scan, from_arrow_schema(RESULT_SCHEMA))
+
+
+def summarise_spans(found: DataFrame) -> DataFrame:
+    """Reduce the result of ``find_personal_data`` to a report that holds none of the data.
+
+    Each row has its number of base spans of each fixed form, their SHA-256 as ``base_sha256``, and
+    all its ``spans``. Both list spans as ``kind:start:end``, joined by commas.
+    """
+
+    def joined(spans: Column) -> Column:
+        places = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(places, ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span.kind == kind)).cast("long")
+
+    base = F.filter("spans", lambda span: span.base)
+    return found.select(
+        "doc_id",
+        *[count(kind).alias(f"n_{kind}") for kind in PATTERNS],
+        F.sha2(joined(base), 256).alias("base_sha256"),
+        joined(F.col("spans")).alias("spans"),
+    )
