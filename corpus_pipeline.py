@@ -1,6 +1,6 @@
 """Turn a table of documents into packed training sequences.
 
-    spark-submit corpus_pipeline.py TABLES OUTPUT
+    spark-submit corpus_pipeline.py TABLES OUTPUT [--work-dir FOLDER]
 
 TABLES is a folder with ``documents.parquet``, ``labels.parquet`` and ``benchmark.parquet``, and
 the environment variable TOKENIZER_DIR names the folder of ``byte_bpe_50k.json``.
@@ -11,24 +11,26 @@ they were given, whatever further ones are among them, and an empty table stays
 
 import argparse
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wattlas.llm import credentials, decontamination, near_duplicates, packing, perplexity
-from wattlas.sources.storage import new_work_dir
+from wattlas.llm.batches import with_small_batches
+from wattlas.sources.storage import glob_paths, new_work_dir
 
-# Every stage sends texts to Python. An executor holds several copies of each task's batch outside
-# its heap, which at Spark's default size come to hundreds of megabytes.
-BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+INPUT_TABLES = ["documents", "labels", "benchmark"]
 
 
 def keep_fluent(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop null and blank texts, and those whose perplexity is above their language's limit.
 
-    Repeated rows stay or go together. A null id or language is no reason to go.
+    Repeated rows stay or go together. A null id or language is no reason to go, nor is a language
+    that no trusted text is written in.
     """
-    spark.conf.set(BATCH_SETTING, BATCH_BYTES)
-    return perplexity.drop_low_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
+    return perplexity.drop_low_quality(with_small_batches(docs), labels)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,22 +38,25 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     Fingerprints of three-word shingles link at up to three bits. Null and empty texts are a group.
     """
-    spark.conf.set(BATCH_SETTING, BATCH_BYTES)
-    return near_duplicates.drop_near_copies(docs, shingle_words=3, radius=3)
+    return near_duplicates.drop_near_copies(with_small_batches(docs), shingle_words=3, radius=3)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row whose text contains a benchmark item. Null and empty texts stay."""
-    spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+    """Drop every row whose text contains a benchmark item. Null and empty texts stay.
+
+    Repeated rows stay or go together, whether or not they have an id.
+    """
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    return decontamination.drop_contaminated(docs, benchmark)
+    return decontamination.drop_contaminated(with_small_batches(docs), benchmark)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each secret by a tag. No row goes, and one without a secret does not change."""
-    spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+    """Replace each secret by a tag. No row goes, and one without a secret does not change.
+
+    Null and empty texts hold none, a null source is an empty path, and repeats are treated alike.
+    """
     forest = credentials.train_forest(credentials.starter_findings(spark))
-    return credentials.redact_secrets(docs, forest)
+    return credentials.redact_secrets(with_small_batches(docs), forest)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,9 +64,8 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null or empty text is the separator alone, and repeated rows are packed repeatedly.
     """
-    spark.conf.set(BATCH_SETTING, BATCH_BYTES)
     tokenizer_path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return packing.list_pieces(packing.pack_sequences(docs, tokenizer_path))
+    return packing.list_pieces(packing.pack_sequences(with_small_batches(docs), tokenizer_path))
 
 
 STAGES = [
@@ -73,13 +77,30 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents. Each result is stored in the shared checkpoint folder."""
-    work_dir = new_work_dir(spark, "corpus")
+def input_fingerprint(spark: SparkSession, sf_dir: str) -> str:
+    """Digest the names, sizes and times of the input files, without reading them."""
+    paths = [f"{sf_dir}/{table}.parquet" for table in INPUT_TABLES]
+    files = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+    return files.agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()[0]
+
+
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the documents, and store the result of each on shared storage.
+
+    A run that is given the ``work_dir`` of an earlier one skips the stages that that one finished
+    on the same input. Every attempt at a stage has a folder of its own, so none is ever replaced.
+    """
+    if work_dir:
+        work_dir = f"{work_dir}/input-{input_fingerprint(spark, sf_dir)}"
+    work_dir = work_dir or new_work_dir(spark, "corpus")
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{work_dir}/{name}")
-        docs = spark.read.parquet(f"{work_dir}/{name}")
+        if finished := glob_paths(spark, f"{work_dir}/{name}/*/_SUCCESS"):
+            stage_dir = min(finished).removesuffix("/_SUCCESS")
+        else:
+            stage_dir = f"{work_dir}/{name}/{uuid.uuid4().hex}"
+            stage(spark, docs, sf_dir).write.parquet(stage_dir)
+        docs = spark.read.parquet(stage_dir)
     return docs
 
 
@@ -87,6 +108,7 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("tables", help="folder of the documents, labels and benchmark tables")
     parser.add_argument("output", help="new Parquet folder for the packed pieces")
+    parser.add_argument("--work-dir", help="shared folder in which a stopped run can be resumed")
     args = parser.parse_args()
     builder = SparkSession.builder.appName("corpus pipeline").config("spark.ui.enabled", "false")
-    run(builder.getOrCreate(), args.tables).write.parquet(args.output)
+    run(builder.getOrCreate(), args.tables, args.work_dir).write.parquet(args.output)

@@ -2,10 +2,13 @@
 
 from collections import Counter
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.corpus import documents, prose, with_clashing_columns
+from wattlas.llm.batches import with_small_batches
 
 ITEM = prose(1000, 40)
 CLEAN = [(i, prose(i)) for i in range(60)]
@@ -27,21 +30,57 @@ def tables(spark, tmp_path):
     return str(tmp_path)
 
 
-def test_every_stage_removes_what_it_should(spark, tables, tmp_path, monkeypatch):
-    monkeypatch.setattr(corpus_pipeline, "new_work_dir", lambda *_: f"{tmp_path}/stages")
+def test_every_stage_removes_what_it_should(spark, tables, tmp_path):
     docs = with_clashing_columns(documents(spark, [*CLEAN, SECRET, *JUNK, *COPIES, LEAK]))
     docs.write.parquet(f"{tables}/documents.parquet")
 
-    pieces = corpus_pipeline.run(spark, tables)
+    settings = spark.conf.getAll
+
+    pieces = corpus_pipeline.run(spark, tables, f"{tmp_path}/stages")
 
     redacted = (62, prose(62) + ' token = "<secret>"')
     survivors = [[SECRET, *COPIES, LEAK], [SECRET, LEAK], [SECRET], [redacted]]
     for (name, _), others in zip(corpus_pipeline.STAGES, survivors):
-        kept = spark.read.parquet(f"{tmp_path}/stages/{name}")
+        kept = spark.read.parquet(f"{tmp_path}/stages/*/{name}/*")
         expected = with_clashing_columns(documents(spark, CLEAN + others))
         assert kept.dtypes == docs.dtypes
         assert Counter(kept.collect()) == Counter(expected.collect())
     assert {row.doc_id for row in pieces.collect()} == {row[0] for row in [*CLEAN, SECRET]}
+    assert spark.conf.getAll == settings
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tables, tmp_path, monkeypatch):
+    calls = []
+
+    def first(spark, docs, sf_dir):
+        calls.append("first")
+        return docs.where(docs.doc_id > 0)
+
+    def second(spark, docs, sf_dir):
+        calls.append("second")
+        # This stage is made to fail the first time, in the middle of its write.
+        return docs.where(F.assert_true(docs.doc_id * (len(calls) - 2) > 0).isNull())
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    documents(spark, CLEAN[:3]).write.parquet(f"{tables}/documents.parquet")
+    with pytest.raises(Exception, match="is not true"):
+        corpus_pipeline.run(spark, tables, f"{tmp_path}/stages")
+
+    assert corpus_pipeline.run(spark, tables, f"{tmp_path}/stages").count() == 2
+    assert calls == ["first", "second", "second"]
+    documents(spark, CLEAN[3:5]).write.mode("append").parquet(f"{tables}/documents.parquet")
+    assert corpus_pipeline.run(spark, tables, f"{tmp_path}/stages").count() == 4
+
+
+def test_small_batches_stay_with_their_rows(spark):
+    docs = documents(spark, CLEAN[:60], partitions=1)
+
+    def batch_sizes(rows):
+        sizes = rows.mapInArrow(lambda it: (pa.record_batch({"n": [len(b)]}) for b in it), "n long")
+        return [row.n for row in sizes.collect()]
+
+    assert max(batch_sizes(with_small_batches(docs, max_bytes=4000))) < 10
+    assert batch_sizes(docs) == [60]
 
 
 def test_an_empty_corpus_gives_no_pieces(spark, tables):

@@ -154,6 +154,41 @@ def test_pairs_just_above_the_threshold_are_found_and_none_below(spark):
     assert len(linked) >= 0.99 * 4000
 
 
+def off_centre_vectors(n: int) -> np.ndarray:
+    """Draw unrelated unit vectors whose mean cosine is 0.7."""
+    vectors = np.random.default_rng(4).standard_normal((n, 64)) * math.sqrt(0.3 / 64)
+    vectors[:, 0] += math.sqrt(0.7)
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+def test_default_recall_on_off_centre_vectors_against_brute_force(spark):
+    vectors = off_centre_vectors(6000)
+    aside = np.random.default_rng(5).standard_normal((1000, 64))
+    aside -= np.vecdot(aside, vectors[:1000])[:, None] * vectors[:1000]
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    vectors = np.vstack([vectors, 0.9001 * vectors[:1000] + math.sqrt(1 - 0.9001**2) * aside])
+
+    table = embeddings(spark, enumerate(vectors), pa.float64())
+    found = [row.n_links for row in sorted(near_duplicates.embedding_classes(table).collect())]
+
+    expected = (vectors @ vectors.T >= 0.9).sum(axis=1) - 1
+    assert expected.sum() >= 2000 and (found <= expected).all()
+    assert sum(found) >= 0.99 * expected.sum()
+
+
+def test_off_centre_vectors_are_split_evenly():
+    vectors = off_centre_vectors(40_000)
+    packed = pa.array([vector.tobytes() for vector in vectors[:4096]])
+    centres = near_duplicates.fit_centres(packed, "<f8", 0.9)
+    _, depth = near_duplicates.forest_shape(len(vectors), 0.9, 0.999, 512, 0.1)
+
+    _, leaves = near_duplicates.Forest("<f8", 4, depth, 0.1, 0, centres).descend(vectors)
+
+    _, sizes = np.unique(leaves, return_counts=True)
+    assert sizes.max() < 5 * 512
+    assert np.average(sizes, weights=sizes) < 1.5 * 512
+
+
 def test_odd_embeddings(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [*enumerate(unusable * 2), (20, [1e300, 0.0]), (21, [1e-300, 0.0]), (None, [2.0, 0.1])]

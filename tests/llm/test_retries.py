@@ -6,12 +6,13 @@ import pytest
 from pyspark import TaskContext
 
 import corpus_pipeline
-from wattlas.llm import languages, near_duplicates, warc
+from wattlas.llm import languages, near_duplicates, token_files, warc
 
 JOBS = [
     corpus_pipeline.run,
     languages.document_languages,
     near_duplicates.embedding_duplicates,
+    token_files.token_round_trip,
     warc.warc_round_trip,
 ]
 

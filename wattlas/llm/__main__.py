@@ -3,15 +3,19 @@
 import argparse
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from wattlas.llm import (
     credentials,
     decontamination,
+    hard_negatives,
     languages,
     near_duplicates,
     packing,
     perplexity,
     personal_data,
+    spelling,
+    token_files,
     url_filter,
     warc,
 )
@@ -29,6 +33,10 @@ COMMANDS = {
     "personal-data": ("find and mask personal data", "documents labelled_spans"),
     "secrets": ("find and redact passwords, keys and tokens", "documents"),
     "pack": ("pack documents into training sequences", "documents tokenizer"),
+    "spelling": ("group the spelling variants of all words", "documents"),
+    "write-tokens": ("write documents as compressed token files", "documents tokenizer"),
+    "read-tokens": ("read token files back into the ids of each document", "token_files"),
+    "negatives": ("mine hard negatives for contrastive training", "labelled_embeddings"),
 }
 
 INPUTS = {
@@ -36,12 +44,14 @@ INPUTS = {
     "benchmark": "table of item_id and text",
     "documents": "table of doc_id, text, lang and source",
     "embeddings": "table of vec_id and embedding",
+    "labelled_embeddings": "table of vec_id, embedding and label",
     "labelled_spans": "table of text and spans (kind, start, end)",
     "labelled_texts": "table of text and lang",
     "labelled_urls": "table of url and blocked",
     "labels": "table of doc_id, quality and toxic",
     "pages": "table of page_id, url and html",
     "site_rules": "table of host, path and verdict",
+    "token_files": "folder of .tok files with their manifest",
     "tokenizer": "JSON file of the tokenizers library",
 }
 
@@ -56,6 +66,8 @@ def main(argv: list[str] | None = None) -> None:
         command.add_argument("output", help="a new folder")
         if name == "secrets":
             command.add_argument("--findings", help="table of triaged findings to learn from")
+        if name == "negatives":
+            command.add_argument("--anchors", default="true", help="SQL condition on their rows")
     args = parser.parse_args(argv)
 
     builder = SparkSession.builder.appName(f"wattlas {args.command}")
@@ -92,6 +104,16 @@ def main(argv: list[str] | None = None) -> None:
             result = credentials.find_secrets(docs, credentials.train_forest(findings))
         case "pack":
             result = packing.pack_sequences(docs, args.tokenizer)
+        case "spelling":
+            result = spelling.group_variants(spelling.document_words(docs))
+        case "write-tokens":
+            token_files.write_token_files(docs, args.tokenizer, args.output)
+            return
+        case "read-tokens":
+            result = token_files.read_token_files(spark, args.token_files)
+        case "negatives":
+            vectors = spark.read.parquet(args.labelled_embeddings)
+            result = hard_negatives.mine_negatives(vectors, F.expr(args.anchors))
     result.write.parquet(args.output)
 
 

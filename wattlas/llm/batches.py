@@ -1,12 +1,34 @@
 """Cut the Arrow batches of a task down to a size that NumPy can work on in little memory."""
 
 import gc
+import uuid
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+
+
+def with_small_batches(rows: DataFrame, max_bytes: int = 8 << 20) -> DataFrame:
+    """Return the same rows in a copy of their session that sends small batches to Python.
+
+    An executor holds several copies of each task's batch outside its heap, which at Spark's default
+    size come to hundreds of megabytes. The size is a setting of the session that runs a plan, so a
+    copy keeps it with these rows, however late they are computed, and away from all other jobs.
+    """
+    spark = rows.sparkSession
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    session.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", max_bytes)
+
+    view = f"rows_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(view)
+    moved = session.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    spark.catalog.dropGlobalTempView(view)
+    return moved
 
 
 def bounded_batches(

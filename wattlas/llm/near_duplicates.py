@@ -31,6 +31,9 @@ ALL_LANES = np.uint64(2**64 - 1)
 
 # Every node of every tree splits along one of this many random directions.
 DIRECTIONS = 1024
+# However close together the vectors lie, the forest treats them as at least this many times the
+# greatest linking distance from their centre. That keeps a group of near copies in one leaf.
+LEAST_RADIUS = 1.12
 
 
 def first_of_class(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -287,13 +290,33 @@ def as_matrix(vectors: pa.Array, component_type: str) -> np.ndarray:
     return np.ldexp(matrix, -exponents)
 
 
+def fit_centres(
+    vectors: pa.Array, component_type: str, min_cosine: float
+) -> dict[int, tuple[np.ndarray, float]]:
+    """Give each length among some packed vectors their centre and median distance from it.
+
+    Embeddings usually share a large common part. Planes through the origin would leave nearly all
+    of them on one side, while planes through the centre halve them.
+    """
+    least_radius = min(LEAST_RADIUS * math.sqrt(2 - 2 * min_cosine) + 1e-6, 1)
+    sizes, centres = pc.binary_length(vectors).to_numpy(), {}
+    for size in np.unique(sizes):
+        matrix = as_matrix(vectors.filter(sizes == size), component_type)
+        unit = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+        # Leaning towards the origin keeps a handful of vectors from passing for a common part.
+        centre = unit.sum(axis=0) / (len(unit) + 32)
+        radius = np.median(np.linalg.norm(unit - centre, axis=1))
+        centres[unit.shape[1]] = centre, float(np.clip(radius, least_radius, 1))
+    return centres
+
+
 @dataclass
 class Forest:
     """Random-projection trees for vectors that are packed as NumPy's ``component_type``.
 
-    A tree node splits at a hyperplane through the origin, and a vector within ``spill`` of it
-    goes down both sides. Node k has the children 2k and 2k + 1, and its number picks its
-    direction, so every task derives the same forest and none has to be stored.
+    A tree node splits at a hyperplane through the centre of the data, and a vector within ``spill``
+    of it goes down both sides. Node k has the children 2k and 2k + 1, and its number picks its
+    direction, so every task derives the same forest and only the ``centres`` have to be sent.
     """
 
     component_type: str
@@ -301,6 +324,7 @@ class Forest:
     depth: int
     spill: float
     seed: int
+    centres: dict[int, tuple[np.ndarray, float]]
 
     def descend(self, matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pair each row with every leaf that it reaches. A leaf's top bits are the vector length.
@@ -309,8 +333,14 @@ class Forest:
         takes the same way whatever batch it is in.
         """
         length = matrix.shape[1]
-        directions = np.random.default_rng(self.seed).standard_normal((length, DIRECTIONS))
-        unit = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+        directions = np.random.default_rng(self.seed).standard_normal((length + 1, DIRECTIONS))
+        centre, radius = self.centres.get(length, (0, 1))
+        offsets = matrix / np.linalg.norm(matrix, axis=1, keepdims=True) - centre
+        # Every plane would cut through the vectors near the centre, so one more axis lifts these
+        # out to the usual radius.
+        distances = np.linalg.norm(offsets, axis=1, keepdims=True)
+        lifts = np.sqrt(np.maximum(radius**2 - distances**2, 0))
+        unit = np.hstack([offsets, lifts]) / np.maximum(distances, radius)
         projections = np.rint(unit * 2**20) @ np.rint(directions * 2**10) / 2**30
 
         row = np.repeat(np.arange(len(matrix)), self.n_trees)
@@ -472,12 +502,14 @@ def embedding_classes(
     leaf_size: int = 512,
     spill: float = 0.1,
     seed: int = 0,
+    sample_size: int = 4096,
 ) -> DataFrame:
     """Link vectors whose cosine reaches ``min_cosine``, with a forest of random-projection trees.
 
     The forest is sized so that a pair right at the threshold is found with probability
     ``recall``, and closer pairs more surely. Every link is verified in double precision. Leaves
-    hold about ``leaf_size`` vectors, and a larger one is split without losing a pair.
+    hold about ``leaf_size`` vectors, and a larger one is split without losing a pair. The centre
+    of the splits is fitted on ``sample_size`` distinct vectors, picked by hash; all are indexed.
 
     Every row of ``vectors`` (``vec_id``, ``embedding``; other columns are ignored) gives one row:
     ``vec_id``, ``n_links``, the number of other rows linked directly, ``component_id``, the
@@ -506,8 +538,13 @@ def embedding_classes(
         .checkpoint()
     )
 
-    n_trees, depth = forest_shape(nodes.count(), min_cosine, recall, leaf_size, spill)
-    forest = Forest(component_type, n_trees, depth, spill, seed)
+    sample = nodes.orderBy("digest").limit(sample_size).select("vector").toArrow()["vector"]
+    centres = fit_centres(sample.combine_chunks(), component_type, min_cosine)
+    # Seen from the centre, a pair at the threshold lies at a wider angle than from the origin.
+    radius = min((radius for _, radius in centres.values()), default=1)
+    centred_cosine = 1 - (1 - min_cosine) / radius**2
+    n_trees, depth = forest_shape(nodes.count(), centred_cosine, recall, leaf_size, spill)
+    forest = Forest(component_type, n_trees, depth, spill, seed, centres)
     placed = (
         nodes.select("node", "copies", "vector")
         .mapInArrow(forest.add_leaves, "node long, copies long, vector binary, leaves array<long>")
