@@ -2,6 +2,7 @@
 
 import math
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -154,6 +155,28 @@ def test_pairs_just_above_the_threshold_are_found_and_none_below(spark):
     assert len(linked) >= 0.99 * 4000
 
 
+@pytest.mark.parametrize("shingle_words", [1, 3, 5])
+def test_a_fingerprint_does_not_depend_on_where_its_text_is_cut(monkeypatch, shingle_words):
+    texts = [b"", b" " * 40, b"One", b"one \t\n" + b" " * 40 + b"TWO", b"x" * 99 + b" y z"]
+    texts += [prose(seed, seed).encode() for seed in range(30)]
+    whole = [near_duplicates.simhash(text, shingle_words) for text in texts]
+
+    monkeypatch.setattr(near_duplicates, "TEXT_PART", re.compile(rb".{1,7}\S*", re.DOTALL))
+
+    assert [near_duplicates.simhash(text, shingle_words) for text in texts] == whole
+
+
+def test_a_very_long_text_is_fingerprinted_in_little_memory():
+    text = prose(0, 5000).encode() * 130
+
+    tracemalloc.start()
+    near_duplicates.simhash(text, 3)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+
+    assert peak < len(text)
+
+
 def off_centre_vectors(n: int) -> np.ndarray:
     """Draw unrelated unit vectors whose mean cosine is 0.7."""
     vectors = np.random.default_rng(4).standard_normal((n, 64)) * math.sqrt(0.3 / 64)

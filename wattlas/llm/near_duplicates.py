@@ -6,7 +6,8 @@ the links it found, never the pairs, and connected components turn these into cl
 """
 
 import math
-from collections.abc import Iterator
+import re
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import repeat
@@ -28,6 +29,8 @@ from wattlas.sources.storage import ensure_checkpoint_dir
 
 SHINGLE_SEED = 42
 ALL_LANES = np.uint64(2**64 - 1)
+# A text is fingerprinted this many bytes at a time, and on to the end of a word.
+TEXT_PART = re.compile(rb".{1,65536}\S*", re.DOTALL)
 
 # Every node of every tree splits along one of this many random directions.
 DIRECTIONS = 1024
@@ -44,13 +47,22 @@ def first_of_class(nodes: DataFrame, links: DataFrame) -> DataFrame:
     return classes.select("node", "class_first")
 
 
+def hash_bits(shingles: Iterable[Iterable[bytes]]) -> np.ndarray:
+    """Give each run of words a row with the 64 bits of its hash."""
+    hashes = map(xxhash.xxh64_intdigest, map(b" ".join, shingles), repeat(SHINGLE_SEED))
+    return np.unpackbits(np.fromiter(hashes, np.uint64).view(np.uint8)).reshape(-1, 64)
+
+
 def simhash(text: bytes, shingle_words: int) -> int:
     """Return the bits that are set in over half of a text's shingle hashes, as a signed number."""
-    words = text.lower().split()
-    runs = zip(*(words[start:] for start in range(min(shingle_words, len(words)))))
-    hashes = map(xxhash.xxh64_intdigest, map(b" ".join, runs), repeat(SHINGLE_SEED))
-    bits = np.unpackbits(np.fromiter(hashes, np.uint64).view(np.uint8)).reshape(-1, 64)
-    return np.packbits(bits.sum(axis=0, dtype=np.int32) > len(bits) // 2).view(np.int64).item()
+    words, times_set, n_shingles = [], 0, 0
+    for part in TEXT_PART.finditer(text):
+        words = words[max(len(words) - shingle_words + 1, 0) :] + part[0].lower().split()
+        bits = hash_bits(zip(*(words[start:] for start in range(shingle_words))))
+        times_set, n_shingles = times_set + bits.sum(axis=0, dtype=np.int32), n_shingles + len(bits)
+    if not n_shingles:
+        times_set = hash_bits([words] if words else []).sum(axis=0)
+    return np.packbits(times_set > n_shingles // 2).view(np.int64).item()
 
 
 def pigeonhole_buckets(fingerprints: DataFrame, radius: int, max_bucket: int) -> DataFrame:
@@ -177,7 +189,8 @@ def simhash_classes(
     ``doc_id``, ``text_hash``, ``fingerprint``, ``component_id``, the smallest id of its class,
     and ``kept``, which marks that document. Null and empty texts have the fingerprint zero and
     link like any other. Null ids come last in a class, and ``text_hash`` breaks a tie of ids.
-    Repeated rows get equal results, and an empty table gives no rows.
+    Repeated rows get equal results, and an empty table gives no rows. A very long text is hashed
+    whole, part by part, and needs a few megabytes beside itself.
     """
     if max_bucket < 2**radius:
         raise ValueError(f"Buckets cannot be cut below {2**radius} fingerprints at this radius.")
@@ -364,6 +377,25 @@ class Forest:
                     yield rows.append_column("leaves", leaves)
 
 
+def plant_forest(
+    sample: pa.Array,
+    component_type: str,
+    n_vectors: int,
+    min_cosine: float,
+    recall: float,
+    leaf_size: int,
+    spill: float,
+    seed: int,
+) -> Forest:
+    """Centre a forest on a sample of packed vectors, and size it for all ``n_vectors``."""
+    centres = fit_centres(sample, component_type, min_cosine)
+    # Seen from the centre, a pair at the threshold lies at a wider angle than from the origin.
+    radius = min((radius for _, radius in centres.values()), default=1)
+    centred_cosine = 1 - (1 - min_cosine) / radius**2
+    n_trees, depth = forest_shape(n_vectors, centred_cosine, recall, leaf_size, spill)
+    return Forest(component_type, n_trees, depth, spill, seed, centres)
+
+
 def tight_cliques(
     placed: DataFrame, pivots: DataFrame, forest: Forest, min_cosine: float
 ) -> DataFrame:
@@ -539,12 +571,8 @@ def embedding_classes(
     )
 
     sample = nodes.orderBy("digest").limit(sample_size).select("vector").toArrow()["vector"]
-    centres = fit_centres(sample.combine_chunks(), component_type, min_cosine)
-    # Seen from the centre, a pair at the threshold lies at a wider angle than from the origin.
-    radius = min((radius for _, radius in centres.values()), default=1)
-    centred_cosine = 1 - (1 - min_cosine) / radius**2
-    n_trees, depth = forest_shape(nodes.count(), centred_cosine, recall, leaf_size, spill)
-    forest = Forest(component_type, n_trees, depth, spill, seed, centres)
+    settings = min_cosine, recall, leaf_size, spill, seed
+    forest = plant_forest(sample.combine_chunks(), component_type, nodes.count(), *settings)
     placed = (
         nodes.select("node", "copies", "vector")
         .mapInArrow(forest.add_leaves, "node long, copies long, vector binary, leaves array<long>")
