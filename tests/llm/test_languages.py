@@ -1,7 +1,9 @@
 """The language identifier is right on texts that it never saw."""
 
+import math
 import zlib
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -37,6 +39,49 @@ def test_held_out_documents_are_identified(spark, sample_dir):
     assert np.mean([row.lang_pred == row.lang for row in found if row.held_out]) >= 0.99
 
 
+def identify_by_hand(text: str, model: dict) -> tuple[str, str, float]:
+    """Count a text's trigrams and play every contest, one pair of entrants at a time."""
+    data = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in f" {text.lower()} ".encode())
+    trigrams = (int.from_bytes(data[start : start + 3]) for start in range(len(data) - 2))
+    counts = Counter(x * 0x9E3779B1 % 2**32 >> 32 - languages.FEATURE_BITS for x in trigrams)
+
+    def play(tournament: languages.Tournament) -> tuple[str, float]:
+        margins = {name: [math.inf] for name in tournament.entrants}
+        for (first, second), weights in zip(combinations(margins, 2), tournament.weights):
+            margin = sum(weights[b] * math.sqrt(n / (len(data) - 2)) for b, n in counts.items())
+            margins[first].append(margin)
+            margins[second].append(-margin)
+        winner = max(margins, key=lambda x: (sum(m > 0 for m in margins[x]), min(margins[x])))
+        return winner, (1 + math.tanh(2 * min(margins[winner]))) / 2
+
+    family, family_score = play(model["all"])
+    lang, lang_score = play(model[family])
+    return family, lang, family_score * lang_score
+
+
+def test_predictions_equal_playing_every_contest_by_hand(spark):
+    langs = list(SYLLABLES) * 20
+    training = [(i, prose(i, lang=lang), lang) for i, lang in enumerate(langs)]
+    model = languages.train_identifier(documents(spark, training))
+    texts = [f"{prose(500 + i, 1 + i % 9, lang).title()}, {i}!" for i, lang in enumerate(langs)]
+    texts += [f"{prose(i, 6, 'es')} {prose(i, 6, 'nl')}" for i in range(20)]
+
+    found = languages.identify_languages(documents(spark, list(enumerate(texts))), model).collect()
+
+    assert len(found) == len(texts)
+    for doc_id, *prediction in found:
+        assert prediction == pytest.approx(identify_by_hand(texts[doc_id], model), abs=1e-4)
+
+
+@pytest.mark.parametrize(
+    ("margins", "winner"), [([0, 0, 0], "de"), ([1, -1, 1], "de"), ([1, -3, 2], "en")]
+)
+def test_equal_wins_go_to_the_narrowest_loss_and_then_to_the_first_name(margins, winner):
+    tournament = languages.Tournament(["de", "en", "nl"], np.array(margins, float)[:, None])
+
+    assert tournament.play(np.ones((1, 1)))[0] == [winner]
+
+
 def test_close_relatives_and_odd_rows(spark):
     langs = list(SYLLABLES) * 60
     training = [(i, prose(i, lang=lang), lang) for i, lang in enumerate(langs)]

@@ -195,7 +195,8 @@ def identify_languages(docs: DataFrame, model: dict[str, Tournament]) -> DataFra
     from 0 to 1 that grows with the margins of both steps. A text that is null or has no letter
     is ``und`` with a score of 0, as is every text if the model had nothing to learn from. Ties go
     to the first name in order. Null ids and repeated rows pass through, other columns are
-    ignored, and an empty table gives no rows.
+    ignored, and an empty table gives no rows. A very long text needs about 20 bytes of memory for
+    each of its own.
     """
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
