@@ -212,6 +212,19 @@ def test_off_centre_vectors_are_split_evenly():
     assert np.average(sizes, weights=sizes) < 1.5 * 512
 
 
+def test_comparisons_of_off_centre_vectors_grow_far_slower_than_all_pairs():
+    compared = []
+    for n in 10_000, 40_000:
+        vectors = off_centre_vectors(n)
+        sample = pa.array([vector.tobytes() for vector in vectors[:4096]])
+        forest = near_duplicates.plant_forest(sample, "<f8", n, 0.9, 0.999, 512, 0.1, 0)
+        leaves = [forest.descend(part)[1] for part in np.array_split(vectors, n // 2000)]
+        _, sizes = np.unique(np.concatenate(leaves), return_counts=True)
+        compared.append((sizes * (sizes - 1)).sum())
+
+    assert compared[1] < 8 * compared[0]
+
+
 def test_odd_embeddings(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [*enumerate(unusable * 2), (20, [1e300, 0.0]), (21, [1e-300, 0.0]), (None, [2.0, 0.1])]

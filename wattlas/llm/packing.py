@@ -190,7 +190,8 @@ def pack_sequences(
     Only ``doc_id`` and ``text`` are read. A null or empty text is the separator alone. Null ids
     and repeated rows are packed like any other, pieces of equal length go in the order read, and
     an empty table gives no rows. Sequence ids are unique but not consecutive. ``docs`` should be
-    a scan or a checkpoint, so that a repeated task reads its rows in the same order.
+    a scan or a checkpoint, so that a repeated task reads its rows in the same order. A very long
+    text is tokenised whole by one task, in memory in proportion to its length.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     vocabulary = docs.sparkSession.sparkContext.broadcast((definition, merge_ranks(definition)))
