@@ -104,10 +104,12 @@ def neighbour_consumption_gap(spark: SparkSession, data_dir: str) -> DataFrame:
         members.withColumns({"n": F.lit(1), "total": own})
         .groupBy("border", "larger")
         .agg(*count_and_total)
+        .checkpoint()
     )
+    # A border with very many different sets is spread over the tasks by these sets.
+    theirs = parts.withColumnRenamed("larger", "their_larger")
     reach = (
-        parts.select("border", "larger")
-        .join(parts.withColumnRenamed("larger", "their_larger"), "border")
+        join_hot_keys(parts.select("border", "larger"), theirs, ["border"], ["larger"])
         .where(~F.arrays_overlap("larger", "their_larger"))
         .groupBy("border", "larger")
         .agg(*count_and_total)
