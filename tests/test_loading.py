@@ -215,8 +215,9 @@ def test_files_with_different_headers_can_be_refused(spark, tmp_path):
     export = write_files(tmp_path / "in", {"a.csv": [HEADER, line], "b.csv": [f"\ufeff{HEADER}"]})
     assert delimited.load_export(spark, export, quarantine, same_header=True).count() == 1
 
-    swapped = HEADER.replace("res_sites;res_total_mwh", "res_total_mwh;res_sites")
-    write_files(tmp_path / "in", {"c.csv": [swapped, line]})
+    names = HEADER.split(";")
+    names[10], names[11] = names[11], names[10]
+    write_files(tmp_path / "in", {"c.csv": [";".join(names), line]})
 
     with pytest.raises(ValueError, match="headers of a.csv and c.csv differ"):
         delimited.load_export(spark, export, quarantine, same_header=True)
