@@ -28,6 +28,7 @@ def negatives_by_hand(rows: list[tuple], anchor_ids: range) -> list[tuple]:
         anchor, label = levels[anchor_id]
         others = [i for i in levels if i != anchor_id and len(levels[i][0]) == len(anchor)]
         score = {i: sum(x * y for x, y in zip(anchor, levels[i][0])) for i in others}
+        others = [i for i in others if -(2**63) <= score[i] < 2**63]
         others.sort(key=lambda i: (-score[i], i))
         for p in [i for i in others if levels[i][1] == label][:5]:
             hard = [i for i in others if 30 * score[p] <= 100 * score[i] <= 90 * score[p]]
@@ -88,7 +89,8 @@ def test_odd_rows(spark):
     usable = [(0, [1.0, 0.0], 0), (1, [1.0, 5.0], 0), (2, [-1.0, 0.0], 0), (3, [0.5, 0.0], 1)]
     usable += [(4, [-0.5, 0.0], 1), (5, [0.5], 1), (6, [], 0), (7, [], 0), (8, [], 1)]
     usable += [(10, [huge, 0.0, 0.0], 0), (11, [huge, 1.0, 0.0], 0), (12, [huge / 2, 0.0, 1.0], 1)]
-    unusable = [None, [0.5, None], [0.5, math.nan], [0.5, -math.inf], [0.5, 1e300]]
+    usable += [(13, [0.5, 1e300], 1)]
+    unusable = [None, [0.5, None], [0.5, math.nan], [0.5, -math.inf], [0.5, 1e308]]
     ignored = [(20 + i, vector, 1) for i, vector in enumerate(unusable)]
     ignored += [(None, [0.5, 0.0], 1), (30, [0.5, 0.0], None), (3, [0.9, 0.0], 0), *usable]
 
@@ -98,6 +100,23 @@ def test_odd_rows(spark):
     assert (10, 11, 1, 12, (2**30 + 1) ** 2, (2**30 + 1) * 2**29) in found
 
 
+@pytest.mark.parametrize("tile_bytes", [16 << 20, 600])
+def test_oversize_vectors_are_scored_exactly_wherever_the_score_fits(spark, tile_bytes):
+    draw = np.random.default_rng(1)
+    points = draw.uniform(-1, 1, (60, 3)) * draw.choice([1, 1, 1e5, 1e10, 1e13, 1e30], (60, 1))
+    rows = [(i, point.tolist(), i % 3) for i, point in enumerate(points)]
+    # Two vast products cancel, and doubles would lose the small one between them.
+    rows += [(60, [1e30, 1.0, 1e30, 0.0], 0), (61, [1e30, 1.0, -1e30, 0.0], 0)]
+    rows += [(62, [0.0, 0.5, 0.0, 1e38], 1)]
+
+    found = hard_negatives.mine_negatives(vectors(spark, rows), F.lit(True), tile_bytes=tile_bytes)
+
+    found = sorted(found.collect())
+    assert found == negatives_by_hand(rows, range(100))
+    assert (60, 61, 1, 62, 256 * 256, 256 * 128) in found
+    assert any(row.positive_score > 2**53 for row in found)
+
+
 def test_without_rows_or_anchors_there_are_no_negatives(spark):
     assert hard_negatives.mine_negatives(vectors(spark, []), F.lit(True)).collect() == []
     assert hard_negatives.mine_negatives(vectors(spark, [(1, [1.0], 0)]), F.lit(None)).isEmpty()

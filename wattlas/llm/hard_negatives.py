@@ -31,8 +31,9 @@ KEY = ">QQ?Q"
 SIGN = 1 << 63
 ANCHOR_BYTES = 8
 
-# Below this squared norm every score fits a long. Below the second, doubles compute it exactly.
-MAX_SQUARED_NORM = 2.0**62
+# From this squared norm on, a vector's scores may leave a long and need unbounded integers. Below
+# the second, doubles compute them exactly.
+OVERSIZE = 2.0**62
 EXACT_IN_DOUBLES = 2.0**52
 
 # The scores that a task holds at a time, and the keys that one task is given to sort.
@@ -129,45 +130,72 @@ def best_rows(scores: np.ndarray, eligible: np.ndarray, n: int) -> np.ndarray:
     return rows[np.argsort(-scores[rows], kind="stable")[:n]]
 
 
-def as_matrix(rows: pa.Table) -> np.ndarray:
-    """View the packed vectors of some rows, all of one length, as a matrix."""
-    data, bounds = text_bytes(rows["vector"].combine_chunks())
-    return data.view("<i4").reshape(len(rows), bounds[1] // 4)
+def as_matrix(rows: pa.Table, n_components: int) -> tuple[np.ndarray, np.ndarray]:
+    """Unpack vectors of one length into a matrix of whole doubles, and mark the oversize ones."""
+    matrix = np.empty((len(rows), n_components))
+    is_oversize = rows["squared_norm"].to_numpy() >= OVERSIZE
+    for packed_as, of_kind in ("<i4", ~is_oversize), ("<f8", is_oversize):
+        data, _ = text_bytes(rows["vector"].filter(of_kind).combine_chunks())
+        matrix[of_kind] = data.view(packed_as).reshape(of_kind.sum(), n_components)
+    return matrix, is_oversize
+
+
+def exact_scores(anchors: pa.Table, rows: pa.Table, n_components: int) -> Iterator[tuple]:
+    """Yield for each anchor its scores with all rows, and a selector of those that fit a long.
+
+    Only the pairs with an oversize vector are multiplied as Python's integers, so one corrupt row
+    does not slow down its whole tile.
+    """
+    left, left_oversize = as_matrix(anchors, n_components)
+    right, right_oversize = as_matrix(rows, n_components)
+    norms = np.concatenate([side["squared_norm"].to_numpy() for side in (anchors, rows)])
+    in_doubles = norms.max(where=norms < OVERSIZE, initial=0) < EXACT_IN_DOUBLES
+    number_type = np.float64 if in_doubles else np.int64
+    fast_left = np.where(left_oversize[:, None], 0, left).astype(number_type, copy=False)
+    fast_right = np.where(right_oversize, 0, right.T).astype(number_type, copy=False)
+
+    unbounded, step = np.frompyfunc(int, 1, 1), max(SCORES_AT_A_TIME // len(rows), 1)
+    for first in range(0, len(anchors), step):
+        block = (fast_left[first : first + step] @ fast_right).astype(np.int64)
+        for place, scores in enumerate(block, first):
+            fits, slow = slice(None), right_oversize | left_oversize[place]
+            if slow.any():
+                exact, fits = unbounded(right[slow]) @ unbounded(left[place]), ~slow
+                fits[slow] = (exact >= -SIGN) & (exact < SIGN)
+                scores[slow] = np.where(fits[slow], exact, 0)
+            yield scores, fits
 
 
 def scored_rows(anchors: pa.Table, rows: pa.Table) -> Iterator[tuple]:
     """Yield each anchor of a tile with the rows' ascending ids, scores and likeness of label."""
-    for size in pc.unique(pc.binary_length(anchors["vector"])):
-        of_size = pc.binary_length(pc.field("vector")) == size
+    for n_components in pc.unique(anchors["n_components"]).to_pylist():
+        of_size = pc.field("n_components") == n_components
         queries, others = anchors.filter(of_size), rows.filter(of_size).sort_by("vec_id")
         if not len(others):
             continue
-        left, right = as_matrix(queries), as_matrix(others)
-        largest = max(pc.max(side["squared_norm"]).as_py() for side in (queries, others))
-        right = right.T.astype(np.float64 if largest < EXACT_IN_DOUBLES else np.int64)
-
         ids = others["vec_id"].to_numpy()
         labels = others["label"].combine_chunks().dictionary_encode()
         code_of = {label: code for code, label in enumerate(labels.dictionary.to_pylist())}
-        codes, step = labels.indices.to_numpy(), max(SCORES_AT_A_TIME // len(others), 1)
-        for first in range(0, len(queries), step):
-            scores = (left[first : first + step].astype(right.dtype) @ right).astype(np.int64)
-            for anchor, own in zip(queries.slice(first, step).to_pylist(), scores):
-                yield anchor, ids, own, codes == code_of.get(anchor["label"], -1)
+        codes = labels.indices.to_numpy()
+        scored = exact_scores(queries, others, n_components)
+        for anchor, (scores, fits) in zip(queries.drop_columns("vector").to_pylist(), scored):
+            yield anchor, ids[fits], scores[fits], codes[fits] == code_of.get(anchor["label"], -1)
 
 
 def quantise(vectors: DataFrame, is_anchor: Column, scale: float) -> DataFrame:
     """Keep one usable row per id, with its components as packed whole numbers."""
 
-    @F.pandas_udf("vector binary, squared_norm double")
+    @F.pandas_udf("vector binary, n_components int, squared_norm double")
     def pack(embeddings: pd.Series) -> pd.DataFrame:
         packed = []
         with np.errstate(over="ignore", invalid="ignore"):
             for embedding in embeddings:
                 levels = np.floor(scale * np.asarray(embedding, np.float64))
-                is_usable = (squared_norm := levels @ levels) < MAX_SQUARED_NORM
-                packed.append((levels.astype("<i4").tobytes() if is_usable else None, squared_norm))
-        return pd.DataFrame(packed, columns=["vector", "squared_norm"])
+                is_ordinary = (squared_norm := levels @ levels) < OVERSIZE
+                vector = levels.astype("<i4" if is_ordinary else "<f8").tobytes()
+                is_usable = is_ordinary or np.isfinite(levels).all()
+                packed.append((vector if is_usable else None, len(levels), squared_norm))
+        return pd.DataFrame(packed, columns=["vector", "n_components", "squared_norm"])
 
     rows = vectors.dropna(subset=["vec_id", "label", "embedding"]).select(
         F.col("vec_id").cast("long"),
@@ -175,10 +203,11 @@ def quantise(vectors: DataFrame, is_anchor: Column, scale: float) -> DataFrame:
         is_anchor.eqNullSafe(True).alias("is_anchor"),
         F.inline(F.array(pack("embedding"))),
     )
+    row = F.struct("label", "vector", "n_components", "squared_norm", "is_anchor")
     return (
         rows.dropna(subset="vector")
         .groupBy("vec_id")
-        .agg(F.max(F.struct("label", "vector", "squared_norm", "is_anchor")).alias("row"))
+        .agg(F.max(row).alias("row"))
         .select("vec_id", "row.*")
     )
 
@@ -202,10 +231,11 @@ def mine_negatives(
     negative score has none. Each gives one row: ``anchor_id``, ``positive_id``, ``rank`` from 1,
     ``negative_id``, ``positive_score`` and ``negative_score``.
 
-    A row takes no part if its id, label or vector is null, a component is null or not finite, or
-    it is so large that scores would not fit a long. Vectors of different lengths are not compared.
-    Repeated rows count once, and of different rows with one id, that with the greatest label, as
-    text, and then packed vector. Other columns are ignored, and an empty table gives no rows.
+    A row takes no part if its id, label or vector is null, or a scaled component is null or not
+    finite. Scores are exact however large the components are. A pair is passed over only if its
+    score does not fit a long, or its vectors differ in length. Repeated rows count once, and of
+    different rows with one id, that with the greatest label, as text, and then packed vector.
+    Other columns are ignored, and an empty table gives no rows.
 
     Every anchor is scored against every row twice, for its positives and then for its negatives, in
     tiles of about ``tile_bytes`` of rows by a quarter as many anchors. Nothing is broadcast.
