@@ -31,23 +31,41 @@ from pyspark.sql import functions as F
 
 from wattlas.sources.storage import new_work_dir
 
-PASSWORD = r"(?i:pass(?:word|wd|phrase|code)?|pwd)"
+# "Password" and "is" in French, German and Spanish.
+FOREIGN_PASSWORD = r"(?i:mot[ _-]de[ _-]passe|passwort|kennwort|contrase[nñ]a)"
+FOREIGN_IS = "est|ist|lautet|es"
+PASSWORD = rf"(?:{FOREIGN_PASSWORD}|(?i:pass(?:word|wd|phrase|code)?|pwd))"
 KEYWORD = rf"(?:{PASSWORD}|(?i:secret|token|key|auth|credentials?))"
 
 # What leads up to a value: an assignment, an attribute, a command-line flag, a header, or prose.
 LEAD = "|".join(
     [
-        rf"""{KEYWORD}["']?\]?[ \t]*(?::=|=>|={{1,3}}|:)""",
+        rf"""{KEYWORD}["']?\]?[ \t\xa0\u202f]*(?::=|=>|={{1,3}}|:)""",
         rf"""{KEYWORD}["'][ \t]+value=""",
         rf"(?<![\w-])--?[\w-]*?{KEYWORD}[ \t](?![ \t]*-)",
         r"Bearer[ \t]|(?<=: )Basic[ \t]",
-        rf"{PASSWORD} is:?[ \t]",
+        rf"{PASSWORD} (?:is|{FOREIGN_IS}):?[ \t]",
     ]
 )
+# Commands, directives, statements and calls in which the place alone makes a value a password.
+ARGUMENTS = r"(?:[ \t]++[^\s;|&]++){0,20}?[ \t]++"
+COMMAND = "|".join(
+    [
+        rf"\b(?:mariadb|mysql(?:admin|dump)?){ARGUMENTS}-p(?![ \t])",
+        rf"""\bcurl{ARGUMENTS}(?:-u|--user)[ \t]++[^\s:]++:(?![ \t])""",
+        r"\bsshpass[ \t]++-p",
+        r"\b(?:masterauth|requirepass)[ \t]",
+        r"\bmachine\s++\S++\s++login\s++\S++\s++password[ \t]",
+        r"(?:\bIDENTIFIED(?: WITH \w++)? BY|' identified by|\bPASSWORD)[ \t](?=')",
+        r"""(?:\.auth|\bset_?[Pp]assword)\((?=["'])""",
+    ]
+)
+AFTER_COMMAND = re.compile(rf"""(?:{COMMAND})[ \t]*+(?=["']?\Z)""")
 QUOTED = "|".join(rf"{quote}((?:[^{quote}\\\n]|\\.)++){quote}" for quote in "\"'")
 PHRASE = r"[^\W\d_]++(?: [^\W_]++)++[!?]?"
 # A value without quotes ends at white space, at the next setting, or with what encloses it.
 UNQUOTED = r"""(?:(?![;&,]\w{3,}=|</|["'][>,;)}\]]|["',;]{1,3}(?:\s|$))\S)++"""
+VALUE = rf"""[ \t]*+(?:{QUOTED}|["']?+({UNQUOTED}))"""
 
 # What precedes the body of a private key. In JSON and source code, its line breaks are escaped.
 KEY_HEADER = r"[A-Z][A-Za-z-]*: [^\n\\]{0,200}(?:\n|\\[nr])"
@@ -58,19 +76,22 @@ DELIMITED_FORMS = [
     rf"{KEY_ARMOUR}([A-Za-z0-9+/=][A-Za-z0-9+/=\s\\]*)",
     r"://[^\s/:@]*:([^\s/@]+)@",
 ]
+COMMAND_FORMS = [rf"(?:{COMMAND}){VALUE}"]
 NAMED_FORMS = [
     # Several plain words count as one passphrase only where a setting has its line to itself.
     rf"(?m:^[ \t]*+(?:export )?[\w.-]*?{PASSWORD}[ \t]*[:=][ \t]*({PHRASE})[ \t\r]*(?:#|$))",
     rf"{KEYWORD}>[ \t]*+([^<>\s](?:[^<>\n]*[^<>\s])?)[ \t]*</",
-    rf"""(?:{LEAD})[ \t]*+(?:{QUOTED}|["']?+({UNQUOTED}))""",
+    rf"(?:{LEAD}){VALUE}",
 ]
 # Without a name to announce it, only a long unbroken run can be told from a word.
 GENERIC_FORMS = [r"([A-Za-z0-9+/_-]{20,}={0,2})"]
 CANDIDATE_PATTERNS = [
-    re.compile("|".join(forms)) for forms in (DELIMITED_FORMS, NAMED_FORMS, GENERIC_FORMS)
+    re.compile("|".join(forms))
+    for forms in (DELIMITED_FORMS, COMMAND_FORMS, NAMED_FORMS, GENERIC_FORMS)
 ]
 # A text without any of these has no candidate.
-ANY_CANDIDATE = "|".join([KEYWORD, "Bearer|: Basic", DELIMITED_FORMS[1], *GENERIC_FORMS])
+OTHER_CUES = "Bearer|: Basic|curl|mariadb|mysql|IDENTIFIED|identified by"
+ANY_CANDIDATE = "|".join([KEYWORD, OTHER_CUES, DELIMITED_FORMS[1], *GENERIC_FORMS])
 
 # Words of which identifiers and placeholders are made, and passwords are not.
 CODE_WORDS = """
@@ -92,6 +113,14 @@ SENTENCE_WORDS = """
     will with wrong you your
 """.split()
 
+# The same kind of words in French, German and Spanish.
+FOREIGN_SENTENCE_WORDS = """
+    au caractères contenir de doit expiré invalide le moins obligatoire oublié requis trop votre
+    abgelaufen erforderlich falsch ihr ist mindestens muss nicht ungültig vergessen zeichen zu
+    al caducada caracteres debe demasiado incorrecta la menos obligatoria olvidada su tener
+""".split()
+ALL_SENTENCE_WORDS = {*SENTENCE_WORDS, *FOREIGN_SENTENCE_WORDS}
+
 # How the keys of well-known services begin.
 KEY_PREFIXES = tuple("AIza AKIA ASIA ghp_ github_pat_ glpat- hf_ npm_ sk- sk_live_ xoxb-".split())
 
@@ -103,6 +132,8 @@ PUBLIC_WORDS = set("checksum commit digest etag hash id integrity md public sha
 EXAMPLE_WORDS = set("demo docs dummy example examples fake mock readme sample test tests".split())
 SETTINGS_WORDS = set("conf config credentials deploy env ini properties settings yaml yml".split())
 NEIGHBOURHOOD_CHARS = 60
+# A command may begin further back than the words that count as neighbours.
+COMMAND_CHARS = 400
 
 CHARACTER_CLASSES = {"Nd": "digit", "Lu": "upper", "Ll": "lower"}
 HEX_DIGITS = "0123456789abcdef"
@@ -229,10 +260,20 @@ def candidate_spans(text: str) -> list[tuple[int, int]]:
     return [(start, end) for start, end in spans if not text.startswith("-----BEGIN", start)]
 
 
+def in_plain_english(before: str) -> str:
+    """Reword a command or a foreign phrase that leads up to a password as its English equivalent.
+
+    What the forest has learnt about the values after ``password=`` then holds for all of them.
+    """
+    before = re.sub(FOREIGN_PASSWORD, "password", AFTER_COMMAND.sub(" password=", before))
+    return re.sub(rf"password (?:{FOREIGN_IS})\b", "password is", before)
+
+
 def candidate_features(
     value: str, before: str, after: str, path: str, dictionary: frozenset[str]
 ) -> list[float]:
     """Describe a candidate, the text before and after it on its line, and its document's path."""
+    before = in_plain_english(before[-COMMAND_CHARS:])
     before = before[-NEIGHBOURHOOD_CHARS:].rstrip("\r\n").rpartition("\n")[2]
     after = after[:NEIGHBOURHOOD_CHARS].partition("\n")[0]
     classes = [CHARACTER_CLASSES.get(unicodedata.category(char), "other") for char in value]
@@ -254,7 +295,7 @@ def candidate_features(
         letters_in_words(value, dictionary) / length,
         sum(map(len, CODE_WORD.findall(value))) / length,
         len(words),
-        sum(word in SENTENCE_WORDS for word in words) / len(words),
+        sum(word in ALL_SENTENCE_WORDS for word in words) / len(words),
         len(set(value)) / length,
         bool(re.fullmatch(r"[$%#]?[{<(\[].*[}>)\]]s?|\$[A-Za-z_]+|%\w*%?s?", value)),
         bool(re.match(r"[A-Za-z_]{2,}(?:\.[A-Za-z_]{2,})*(?:\.[A-Za-z_]{2,}$|[(\[])", value)),
@@ -443,7 +484,7 @@ def secret_scanner(forest: Forest, min_probability: float = 0.5) -> Callable[...
             features = [
                 candidate_features(
                     text[start:end],
-                    text[max(start - NEIGHBOURHOOD_CHARS, 0) : start],
+                    text[max(start - COMMAND_CHARS, 0) : start],
                     text[end : end + NEIGHBOURHOOD_CHARS],
                     path,
                     forest.dictionary,
