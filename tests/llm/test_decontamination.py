@@ -45,7 +45,7 @@ def test_unrelated_items_open_next_to_no_blocks():
         terms = codes[bounds[500] : bounds[500 + n_items]] + 1
         idf = np.log((35 * n_items + 1) / (np.bincount(terms, minlength=len(distinct) + 1) + 0.5))
         index = decontamination.build_index(terms, 35 * np.arange(n_items + 1), idf, 35, 2048)
-        opened = np.vstack(list(decontamination.live_blocks(index, queries, 2048))).tolist()
+        opened = np.vstack(list(decontamination.live_blocks(index, queries))).tolist()
 
         assert [0, 0] in opened
         assert len(opened) < 0.002 * len(queries) * n_items / decontamination.BLOCK_ENTRIES

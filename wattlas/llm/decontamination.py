@@ -43,8 +43,8 @@ COMMON_SHARE = 0.7
 MAX_SHARD_WORDS = 500_000
 # Shards are broadcast up to this size, plus one shard. Each further such part takes another pass.
 MAX_BROADCAST_BYTES = 128 << 20
-# A task adds up about this many postings at a time.
-POSTINGS_AT_A_TIME = 1 << 20
+# A task adds up about this many postings at a time, few enough to stay in the processor's cache.
+POSTINGS_AT_A_TIME = 1 << 16
 
 # Words overlap if they are part of a run of this many that both texts have.
 RUN_WORDS = 3
@@ -68,11 +68,10 @@ class Index:
     # Likewise term << 32 | block of entries, with the term's highest impact there.
     blocks: np.ndarray
     block_max: np.ndarray
-    # The postings at which a term is one of the entry's rare ones, and each term's bounds in them.
+    # Per term, the entries in which it is a rare one, as entry << 13 | share, and its bounds in
+    # them. Shares that add up to FULL_SCORE close the gap that the entry's common terms leave.
     rare_postings: np.ndarray
     rare_bounds: np.ndarray
-    # Per entry, the impact of all its other terms together.
-    common_impact: np.ndarray
 
 
 def split_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -123,6 +122,8 @@ def build_index(
     so_far = np.empty(len(postings))
     so_far[commonest_first] = np.cumsum(impacts[commonest_first], dtype=np.int64)
     is_rare = so_far - (np.cumsum(entry_totals) - entry_totals)[entry] > COMMON_SHARE * threshold
+    gaps = threshold - np.bincount(entry, impacts * ~is_rare)
+    shares = np.ceil(np.minimum(impacts / gaps[entry], 1) * FULL_SCORE).astype(np.int64)
 
     sentinel = np.iinfo(np.int64).max
     return Index(
@@ -132,14 +133,13 @@ def build_index(
         impacts=np.pad(impacts, (0, 1)),
         blocks=np.append(blocks, sentinel),
         block_max=np.pad(np.maximum.reduceat(impacts, firsts), (0, 1)),
-        rare_postings=np.flatnonzero(is_rare).astype(np.int32),
+        rare_postings=(entry << 13 | shares)[is_rare],
         rare_bounds=np.searchsorted(term[is_rare], np.arange(len(idf) + 1)).astype(np.int32),
-        common_impact=np.bincount(entry, impacts * ~is_rare).astype(np.int16),
     )
 
 
-def live_blocks(index: Index, queries: np.ndarray, threshold: int) -> Iterator[np.ndarray]:
-    """Yield rows of a query and a block in which some entry may reach the threshold.
+def live_blocks(index: Index, queries: np.ndarray) -> Iterator[np.ndarray]:
+    """Yield rows of a query and a block in which some entry may reach the index's threshold.
 
     An entry's common terms fall short of it, so a query has to make up the rest with rare ones.
     Only their short posting lists are read. Blocks that they do not lead to cost nothing.
@@ -149,16 +149,27 @@ def live_blocks(index: Index, queries: np.ndarray, threshold: int) -> Iterator[n
     terms = queries[query, place]
     work = np.bincount(query, n_rare[terms]).cumsum() // POSTINGS_AT_A_TIME
     cuts = np.flatnonzero(np.diff(work[query])) + 1
+    found = np.empty((0, 2), np.int64)
     for query, terms in zip(np.split(query, cuts), np.split(terms, cuts)):
-        postings = index.rare_postings[concatenated_ranges(index.rare_bounds[terms], n_rare[terms])]
-        # A query, an entry and an impact are packed into one number, and sorted as such.
-        pairs = np.repeat(query, n_rare[terms]) << 26 | index.postings[postings] & 0xFFFFFFFF
-        packed = np.sort(pairs << 13 | index.impacts[postings])
+        # A query, an entry and a share are packed into one number, and sorted as such.
+        packed = index.rare_postings[concatenated_ranges(index.rare_bounds[terms], n_rare[terms])]
+        packed |= np.repeat(query << 39, n_rare[terms])
+        packed.sort()
+
+        # Nearly all pairs have a single term in common, which matters only if its share is full.
+        matters, same_pair = (packed & FULL_SCORE) > 0, (packed[1:] ^ packed[:-1]) < (1 << 13)
+        matters[1:] |= same_pair
+        matters[:-1] |= same_pair
+        packed = packed[matters]
+
         firsts = np.flatnonzero(np.diff(packed >> 13, prepend=-1))
-        query, entry = np.divmod(packed[firsts] >> 13, 1 << 26)
-        live = np.add.reduceat(packed & 0x1FFF, firsts) + index.common_impact[entry] >= threshold
-        found = np.unique(np.column_stack([query[live], entry[live] // BLOCK_ENTRIES]), axis=0)
-        yield from np.split(found, range(2048, len(found), 2048))
+        live = firsts[np.add.reduceat(packed & 0x1FFF, firsts) >= FULL_SCORE]
+        query, entry = np.divmod(packed[live] >> 13, 1 << 26)
+        blocks = np.unique(np.column_stack([query, entry // BLOCK_ENTRIES]), axis=0)
+        found = np.vstack([found, blocks])
+        *full, found = np.split(found, range(2048, len(found), 2048))
+        yield from full
+    yield found
 
 
 def block_max_wand(
@@ -172,7 +183,7 @@ def block_max_wand(
     nothing before it can. It is scored if no cursor lags behind; else the cursors leap to it.
     Many queries take these steps together, as the rows of one array.
     """
-    for query, block in (pairs.T for pairs in live_blocks(index, queries, threshold)):
+    for query, block in (pairs.T for pairs in live_blocks(index, queries)):
         list_starts = queries[query].astype(np.int64) << 32
         places = np.searchsorted(index.blocks, list_starts + block[:, None])
         maxima = index.block_max[places] * (index.blocks[places] == list_starts + block[:, None])
