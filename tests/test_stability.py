@@ -7,7 +7,11 @@ from itertools import product
 import pytest
 
 from tests.tables import assert_same_rows, commune_row, write_tables
-from wattlas.operators.sectors import department_sector_counts, sector_leader_stability
+from wattlas.operators.sectors import (
+    department_sector_counts,
+    pool_equal_votes,
+    sector_leader_stability,
+)
 from wattlas.schema import SECTOR_LABELS
 
 # Commune, department and dominant sector of each row. A is repeated, and C lies in two departments.
@@ -49,6 +53,44 @@ def test_chances_are_near_the_exact_probabilities(spark, tmp_path):
         assert row.lead_chance == pytest.approx(leads[row.department, row.sector], abs=0.015)
 
 
+def test_communes_with_equal_votes_are_redrawn_as_if_one_by_one(spark, tmp_path):
+    rows = [commune_row(f"R{i}", department="01", pro_avg_mwh=0.0) for i in range(30)]
+    rows += [commune_row(f"P{i}", department="01", pro_avg_mwh=9.0) for i in range(12)] * 2
+
+    def poisson(mean, k):
+        return math.exp(-mean) * mean**k / math.factorial(k)
+
+    pairs = product(range(100), repeat=2)
+    exact = sum(poisson(30, r) * poisson(12, p) for r, p in pairs if r >= 2 * p)
+
+    data_dir = write_tables(tmp_path, commune_year=rows)
+    found = sector_leader_stability(spark, data_dir, redraws=20_000).collect()
+
+    wins = {row.sector: row.win_chance for row in found}
+    assert wins[SECTOR_LABELS[0]] == pytest.approx(exact, abs=0.015)
+    assert wins[SECTOR_LABELS[1]] == pytest.approx(1 - exact, abs=0.015)
+
+
+def test_only_communes_whose_votes_are_all_equal_are_pooled(spark):
+    both = [(f"A{i:03}", department, 0, 2) for i in range(500) for department in ("01", "02")]
+    others = [("B", "01", 0, 2), ("C", "01", 0, 3), ("D", "01", 1, 2), ("E", "01", 0, 2)]
+    schema = "commune_code string, department string, sector_ord int, count long"
+
+    pooled = pool_equal_votes(spark.createDataFrame(both + others, schema).checkpoint())
+
+    assert sorted(pooled.collect()) == [
+        ("A000", "01", 0, 2, 500),
+        ("A000", "02", 0, 2, 500),
+        ("B", "01", 0, 2, 2),
+        ("C", "01", 0, 3, 1),
+        ("D", "01", 1, 2, 1),
+    ]
+
+
+def test_an_empty_table_has_no_chances(spark, empty_dir):
+    assert sector_leader_stability(spark, empty_dir).collect() == []
+
+
 def test_chances_do_not_depend_on_the_order_of_the_rows(spark, tmp_path):
     forwards = write_tables(tmp_path / "forwards", commune_year=ROWS)
     backwards = write_tables(tmp_path / "backwards", commune_year=ROWS[::-1])

@@ -8,21 +8,20 @@ where the sector dominates most often, and a sector that wins nowhere has no lea
 Rows are counted before they are shuffled, so a department of any size costs six counters per task.
 """
 
-import math
-from itertools import accumulate
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wattlas.functions.skew import join_hot_keys
 from wattlas.schema import FIELDS, PREPARED_SCHEMA, PUBLISHED_AVERAGES, SECTOR_LABELS, SECTORS
 from wattlas.sources.delimited import parse_lines, read_lines, set_rejected_aside, store_numbered
 from wattlas.sources.storage import ensure_checkpoint_dir, new_work_dir, published_together
 
 AVERAGE_COLUMNS = [f"{prefix}_avg_mwh" for prefix in SECTORS]
 
-# The chance that a Poisson weight of mean 1 is at most 0, 1, 2 and so on. Under 1e-12 is left over.
-POISSON_CDF = list(accumulate(math.exp(-1) / math.factorial(k) for k in range(15)))
-
 
 def with_sector_averages(rows: DataFrame) -> DataFrame:
     """Add MWh per site for the four sectors that publish only sites and a total.
@@ -238,6 +237,51 @@ def dominant_sector_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def pool_equal_votes(votes: DataFrame) -> DataFrame:
+    """Let the first of all communes with equal votes stand for them, and add their ``n_communes``.
+
+    A vote is a commune's ``count`` of rows in one ``department`` and ``sector_ord``. A few years
+    can be dealt to six sectors in only so many ways, so the result hardly grows with the communes.
+    """
+    pools = (
+        votes.groupBy("commune_code")
+        .agg(F.bit_xor(F.xxhash64("department", "sector_ord", "count")).alias("pattern"))
+        .groupBy("pattern")
+        .agg(F.min("commune_code").alias("commune_code"), F.count("*").alias("n_communes"))
+        .drop("pattern")
+        .checkpoint()
+    )
+    return join_hot_keys(votes, pools, ["commune_code"], ["department"], lookup_rows=pools.count())
+
+
+def redraw_votes(pooled: DataFrame, redraws: int, seed: int) -> DataFrame:
+    """Give partial sums of the ``weighted`` votes per ``redraw``, department and sector.
+
+    The sum of n Poisson weights of mean 1 is one of mean n, so a pool takes a single draw. It is
+    seeded by the pool's commune, so all votes of a pool get the same weight in whichever task.
+    """
+
+    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for (department, sector_ord), votes in batch.groupby(["department", "sector_ord"]):
+                weighted = sum(
+                    count * np.random.default_rng(lot % 2**64).poisson(n, redraws)
+                    for lot, n, count in votes[["lot", "n_communes", "count"]].to_numpy().tolist()
+                )
+                cell = {"department": department, "sector_ord": sector_ord}
+                yield pd.DataFrame({"redraw": range(redraws), **cell, "weighted": weighted})
+
+    # Ranges keep a department's votes together and still cut a large one into even parts. Each
+    # vote is about to be redrawn many times, so these must not be merged.
+    n_partitions = int(pooled.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        pooled.withColumn("lot", F.xxhash64("commune_code", F.lit(seed)))
+        .repartitionByRange(n_partitions, "department", "sector_ord", "lot")
+        .sortWithinPartitions("department", "sector_ord")
+        .mapInPandas(add_up, "redraw int, department string, sector_ord int, weighted long")
+    )
+
+
 def sector_leader_stability(
     spark: SparkSession, data_dir: str, *, redraws: int = 1000, seed: int = 0
 ) -> DataFrame:
@@ -248,32 +292,18 @@ def sector_leader_stability(
     redraws in which the sector wins the department, and ``lead_chance`` the share in which the
     department also leads the sector. A department whose weights are all zero is won by none.
 
-    Weights come from a hash of the code and the redraw, so neither the order of the rows nor a
-    repeated task changes them. The standard error is at most ``0.5 / sqrt(redraws)``.
+    Communes with equal votes are drawn together, so the redraws cost no more as communes are added.
+    Weights are seeded by commune codes, so neither the order of the rows nor a repeated task
+    changes them. The standard error is at most ``0.5 / sqrt(redraws)``.
     """
     if redraws < 1:
         raise ValueError("At least one redraw is needed.")
     ensure_checkpoint_dir(spark)
     rows = spark.read.parquet(f"{data_dir}/commune_year.parquet").dropna(subset=FIELDS)
-    # Each vote is about to be redrawn many times, so their partitions must not be merged.
-    n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    votes = (
-        with_dominant_sector(rows)
-        .groupBy("commune_code", "department", "sector_ord")
-        .count()
-        .repartition(n_partitions, "commune_code", "department")
-        .checkpoint()
-    )
+    votes = with_dominant_sector(rows).groupBy("commune_code", "department", "sector_ord").count()
+    votes = votes.checkpoint()
 
-    # The redrawn votes are added up in the task that makes them, and are never shuffled.
-    lot = F.shiftrightunsigned(F.xxhash64("commune_hash", "redraw"), 11) / 2**53
-    weight = sum((F.col("lot") >= bound).cast("int") for bound in POISSON_CDF)
-    redrawn = (
-        votes.withColumn("commune_hash", F.xxhash64("commune_code", F.lit(seed)))
-        .withColumn("redraw", F.explode(F.sequence(F.lit(1), F.lit(redraws))))
-        .withColumn("lot", lot)
-        .withColumn("weighted", F.col("count") * weight)
-    )
+    redrawn = redraw_votes(pool_equal_votes(votes), redraws, seed)
     best_first = Window.partitionBy("redraw", "sector").orderBy(F.desc("n"), "department")
     chances = (
         sector_standings(redrawn, ["redraw", "department"], "weighted")
