@@ -203,7 +203,7 @@ def test_off_centre_vectors_are_split_evenly():
     vectors = off_centre_vectors(40_000)
     packed = pa.array([vector.tobytes() for vector in vectors[:4096]])
     centres = near_duplicates.fit_centres(packed, "<f8", 0.9)
-    _, depth = near_duplicates.forest_shape(len(vectors), 0.9, 0.999, 512, 0.1)
+    _, depth, *_ = near_duplicates.forest_shape(len(vectors), 0.9, 0.999, 512, 0.1)
 
     _, leaves = near_duplicates.Forest("<f8", 4, depth, 0.1, 0, centres).descend(vectors)
 
@@ -225,6 +225,35 @@ def test_comparisons_of_off_centre_vectors_grow_far_slower_than_all_pairs():
     assert compared[1] < 8 * compared[0]
 
 
+def test_a_vector_is_sent_to_far_fewer_branches_than_it_has_leaves():
+    vectors = off_centre_vectors(2000)
+    packed = pa.array([vector.tobytes() for vector in vectors])
+    forest = near_duplicates.plant_forest(packed, "<f8", 80_000, 0.9, 0.999, 512, 0.1, 0)
+
+    placed = pa.Table.from_batches(forest.add_branches([pa.record_batch({"vector": packed})]))
+
+    row, leaf = forest.descend(vectors)
+    placed = placed["branches"].to_pylist()
+    for number, branches in enumerate(placed):
+        assert sum(branches, []) == sorted(leaf[row == number])
+        named = [{one >> forest.branch_bits for one in leaves} for leaves in branches]
+        assert sum(map(len, named)) == len(set.union(*named)) == len(branches)
+    assert sum(map(len, placed)) < len(leaf) / 2.5
+
+
+def test_threshold_pairs_are_found_by_trees_that_share_their_trunks():
+    draw = np.random.default_rng(6)
+    first, aside = np.linalg.qr(draw.standard_normal((4000, 64, 2)))[0].transpose(2, 0, 1)
+    second = 0.9 * first + math.sqrt(1 - 0.9**2) * aside
+    sample = pa.array([vector.tobytes() for vector in first])
+    forest = near_duplicates.plant_forest(sample, "<f8", 10**7, 0.9, 0.99, 512, 0.1, 0)
+
+    visits = [set(zip(*forest.descend(side))) for side in (first, second)]
+
+    assert forest.n_forks > 0
+    assert len({row for row, _ in visits[0] & visits[1]}) >= 0.985 * 4000
+
+
 def test_odd_embeddings(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [*enumerate(unusable * 2), (20, [1e300, 0.0]), (21, [1e-300, 0.0]), (None, [2.0, 0.1])]

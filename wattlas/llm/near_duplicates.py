@@ -37,6 +37,14 @@ DIRECTIONS = 1024
 # However close together the vectors lie, the forest treats them as at least this many times the
 # greatest linking distance from their centre. That keeps a group of near copies in one leaf.
 LEAST_RADIUS = 1.12
+# A tree's last this many splits lie within one task, which gets some twenty leaves' worth of rows.
+CROWN_DEPTH = 5
+# Crowns that share a trunk spare shuffling, but miss the same pairs, so more of them are needed.
+# The forest has at most this many times the crowns of one without forks.
+MAX_CROWN_SURPLUS = 1.5
+MAX_FORKS = 3
+
+LINKS_SCHEMA = "node long, root long, n_links long"
 
 
 def first_of_class(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -276,8 +284,8 @@ def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forest_shape(
     n_vectors: int, min_cosine: float, recall: float, leaf_size: int, spill: float
-) -> tuple[int, int]:
-    """Choose the number of trees and their depth.
+) -> tuple[int, int, int, int]:
+    """Choose the number of trees, their depth, the part of it that is crown, and their forks.
 
     The projection of a unit vector on a Gaussian direction is standard normal, whatever the data.
     So both the share of vectors that spill and the chance that a split parts a pair at
@@ -291,8 +299,20 @@ def forest_shape(
         normal.pdf(x) * normal.cdf((-spill - min_cosine * x) / noise) * step
         for x in np.arange(spill, 6, step)
     )
-    missed_by_tree = max(1 - (1 - parted) ** depth, 1e-9)
-    return math.ceil(math.log(1 - recall, missed_by_tree)), depth
+    crown_depth = min(CROWN_DEPTH, depth - 2)
+
+    def trees_needed(n_forks: int) -> int:
+        missed_by_crowns = (1 - (1 - parted) ** crown_depth) ** 2**n_forks
+        found_by_tree = (1 - parted) ** (depth - crown_depth) * (1 - missed_by_crowns)
+        return math.ceil(math.log(1 - recall, max(1 - found_by_tree, 1e-9)))
+
+    affordable = [
+        n_forks
+        for n_forks in range(MAX_FORKS + 1)
+        if trees_needed(n_forks) * 2**n_forks <= MAX_CROWN_SURPLUS * trees_needed(0)
+    ]
+    n_forks = min(affordable, key=trees_needed)
+    return trees_needed(n_forks), depth, crown_depth, n_forks
 
 
 def as_matrix(vectors: pa.Array, component_type: str) -> np.ndarray:
@@ -330,6 +350,10 @@ class Forest:
     A tree node splits at a hyperplane through the centre of the data, and a vector within ``spill``
     of it goes down both sides. Node k has the children 2k and 2k + 1, and its number picks its
     direction, so every task derives the same forest and only the ``centres`` have to be sent.
+
+    The last ``crown_depth`` splits are a tree's crown. Just above it lie ``n_forks`` levels where
+    every vector goes down both sides, so one trunk carries several independent crowns. All leaves
+    below one end of a trunk are a *branch*, to which each of their vectors is sent only once.
     """
 
     component_type: str
@@ -338,6 +362,13 @@ class Forest:
     spill: float
     seed: int
     centres: dict[int, tuple[np.ndarray, float]]
+    crown_depth: int = 0
+    n_forks: int = 0
+
+    @property
+    def branch_bits(self) -> int:
+        """The number of low bits in which the leaves of one branch differ."""
+        return self.n_forks + self.crown_depth
 
     def descend(self, matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pair each row with every leaf that it reaches. A leaf's top bits are the vector length.
@@ -358,23 +389,27 @@ class Forest:
 
         row = np.repeat(np.arange(len(matrix)), self.n_trees)
         place = np.tile(np.arange(self.n_trees, 2 * self.n_trees), len(matrix))
-        for _ in range(self.depth):
+        trunk = [self.spill] * (self.depth - self.crown_depth)
+        for spill in trunk + [math.inf] * self.n_forks + [self.spill] * self.crown_depth:
             side = projections[row, pd.util.hash_array(place) % DIRECTIONS]
-            left, right = side <= self.spill, side > -self.spill
+            left, right = side <= spill, side > -spill
             row = np.concatenate([row[left], row[right]])
             place = np.concatenate([2 * place[left], 2 * place[right] + 1])
         return row, length << 46 | place
 
-    def add_leaves(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Add to each ``vector`` the ``leaves`` that it reaches in all trees."""
+    def add_branches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Add to each ``vector`` its ``branches``, each as the list of the leaves it reaches."""
         for batch in batches:
             sizes = pc.binary_length(batch["vector"]).to_numpy()
             for size in np.unique(sizes):
                 for rows in pa.table(batch.filter(sizes == size)).to_batches(512):
                     row, leaf = self.descend(as_matrix(rows["vector"], self.component_type))
-                    bounds = np.append(0, np.cumsum(np.bincount(row)))
-                    leaves = pa.ListArray.from_arrays(bounds, leaf[np.argsort(row)])
-                    yield rows.append_column("leaves", leaves)
+                    order = np.lexsort([leaf, row])
+                    visits = np.stack([row[order], leaf[order] >> self.branch_bits])
+                    starts = np.flatnonzero(np.diff(visits, prepend=-1).any(axis=0))
+                    leaves = pa.ListArray.from_arrays(np.append(starts, len(leaf)), leaf[order])
+                    bounds = np.searchsorted(visits[0, starts], np.arange(len(rows) + 1))
+                    yield rows.append_column("branches", pa.ListArray.from_arrays(bounds, leaves))
 
 
 def plant_forest(
@@ -392,8 +427,8 @@ def plant_forest(
     # Seen from the centre, a pair at the threshold lies at a wider angle than from the origin.
     radius = min((radius for _, radius in centres.values()), default=1)
     centred_cosine = 1 - (1 - min_cosine) / radius**2
-    n_trees, depth = forest_shape(n_vectors, centred_cosine, recall, leaf_size, spill)
-    return Forest(component_type, n_trees, depth, spill, seed, centres)
+    n_trees, depth, *crowns = forest_shape(n_vectors, centred_cosine, recall, leaf_size, spill)
+    return Forest(component_type, n_trees, depth, spill, seed, centres, *crowns)
 
 
 def tight_cliques(
@@ -413,7 +448,7 @@ def tight_cliques(
             cosines[alike] = np.vecdot(a, b) / np.sqrt(np.vecdot(a, a) * np.vecdot(b, b))
         return pa.array(cosines)
 
-    members = placed.select("node", "vector", F.explode("leaves").alias("leaf"))
+    members = placed.select("node", "vector", F.explode(F.flatten("branches")).alias("leaf"))
     candidates = join_hot_keys(members, pivots, ["leaf"], ["node"], lookup_rows=pivots.count())
     candidates = candidates.drop("leaf").distinct().checkpoint()
     centres = placed.select(F.col("node").alias("pivot"), F.col("vector").alias("centre"))
@@ -425,14 +460,15 @@ def tight_cliques(
     )
 
 
-def compare_tiles(key: tuple, members: pa.Table, forest: Forest, min_cosine: float) -> pa.Table:
+def compare_tiles(
+    leaf: int, low_tile: int, high_tile: int, members: pa.Table, forest: Forest, min_cosine: float
+) -> pa.Table:
     """Compare two tiles of a leaf, or one with itself; give each linked node a count and a root.
 
     A pair usually meets in many leaves. It counts only in the first one that both vectors reach,
     so the counts of all leaves add up without the pairs ever being listed. Pairs within a clique
     are counted elsewhere.
     """
-    leaf, low_tile, high_tile = (part.as_py() for part in key)
     tile, nodes, copies, clique = (
         members[name].to_numpy() for name in ("tile", "node", "copies", "clique")
     )
@@ -467,16 +503,52 @@ def compare_tiles(key: tuple, members: pa.Table, forest: Forest, min_cosine: flo
     return found.filter(n_links > 0)
 
 
+def compare_branch(members: pa.Table, forest: Forest, min_cosine: float) -> pa.Table:
+    """Deal the members of a branch to their ``leaves``, and compare each leaf as a single tile."""
+    leaf = pc.list_flatten(members["leaves"]).to_numpy()
+    row = np.repeat(np.arange(len(members)), pc.list_value_length(members["leaves"]))
+    members = members.drop_columns("leaves").append_column("tile", [np.zeros(len(members), int)])
+    members = members.combine_chunks()
+    return pa.concat_tables(
+        compare_tiles(one, 0, 0, members.take(row[leaf == one]), forest, min_cosine)
+        for one in np.unique(leaf)
+    )
+
+
+def links_in_branches(
+    placed: DataFrame, pivots: DataFrame, n_crowded: int, forest: Forest, min_cosine: float
+) -> DataFrame:
+    """Compare the leaves that are not crowded, those without a row in ``pivots``, by branch.
+
+    A branch has a fixed number of leaves and each of these a bounded size, so it fits a task.
+    """
+    crowded = pivots.groupBy(F.shiftright("leaf", forest.branch_bits).alias("branch")).agg(
+        F.collect_list("leaf").alias("crowded")
+    )
+    visits = placed.select(
+        "node", "copies", "clique", "vector", F.explode("branches").alias("leaves")
+    ).withColumn("branch", F.shiftright(F.col("leaves")[0], forest.branch_bits))
+    return (
+        join_hot_keys(visits, crowded, ["branch"], ["node"], "left", n_crowded)
+        .withColumn("leaves", F.coalesce(F.array_except("leaves", "crowded"), "leaves"))
+        .where(F.size("leaves") > 0)
+        .drop("crowded")
+        .groupBy("branch")
+        .applyInArrow(lambda members: compare_branch(members, forest, min_cosine), LINKS_SCHEMA)
+    )
+
+
 def links_in_leaves(
     placed: DataFrame, forest: Forest, min_cosine: float, tile_size: int
 ) -> DataFrame:
     """Compare the vectors of each leaf; return rows of a ``node``, a ``root`` and some ``n_links``.
 
     A crowded leaf is cut into tiles, and each pair of tiles is a group of its own. The leaf's
-    *core*, the clique around its pivot, gets separate tiles, which need not meet each other. The
-    pivot is the member with the lowest hash, so a group of near copies has the same in all trees.
+    *core*, the clique around its pivot, gets separate tiles, which need not meet each other, so a
+    leaf that is all core is not sent anywhere. The pivot is the member with the lowest hash, so a
+    group of near copies has the same in all trees.
     """
-    leaves = F.explode("leaves").alias("leaf")
+    leaves = F.explode(F.flatten("branches")).alias("leaf")
     pivots = (
         placed.select("node", leaves)
         .groupBy("leaf")
@@ -484,11 +556,16 @@ def links_in_leaves(
         .dropna()
         .checkpoint()
     )
-    cliques = tight_cliques(placed, pivots, forest, min_cosine).checkpoint()
     # A node outside all cliques gets a negative number that it shares with no other.
+    own_clique = -1 - F.col("node")
+    if not (n_crowded := pivots.count()):
+        placed = placed.withColumn("clique", own_clique)
+        return links_in_branches(placed, pivots, n_crowded, forest, min_cosine)
+
+    cliques = tight_cliques(placed, pivots, forest, min_cosine).checkpoint()
     placed = join_hot_keys(placed, cliques, ["node"], ["node"], "left", cliques.count())
-    placed = placed.withColumn("clique", F.coalesce("clique", -1 - F.col("node"))).checkpoint()
-    members, n_crowded = placed.select("node", "copies", "clique", "vector", leaves), pivots.count()
+    placed = placed.withColumn("clique", F.coalesce("clique", own_clique)).checkpoint()
+    members = placed.select("node", "copies", "clique", "vector", leaves)
 
     in_core = F.col("clique").eqNullSafe(F.col("pivot"))
     core_tiles, other_tiles = F.col("core_tiles"), F.col("other_tiles")
@@ -497,15 +574,15 @@ def links_in_leaves(
         .groupBy("leaf", "pivot")
         .agg(
             F.ceil(F.count_if(in_core) / tile_size).alias("core_tiles"),
-            (F.floor(F.count_if(~in_core) / tile_size) + 1).alias("other_tiles"),
+            F.ceil(F.count_if(~in_core) / tile_size).alias("other_tiles"),
         )
+        .where(other_tiles > 0)
     )
     core_tile, other_tile = (F.pmod(F.xxhash64("node"), n) for n in (core_tiles, other_tiles))
     tile = F.when(in_core, other_tiles + core_tile).otherwise(other_tile)
     n_partners = other_tiles + F.when(in_core, 0).otherwise(core_tiles)
-    compared = (
-        join_hot_keys(members, crowded, ["leaf"], ["node"], "left", n_crowded)
-        .fillna({"core_tiles": 0, "other_tiles": 1})
+    in_tiles = (
+        join_hot_keys(members, crowded, ["leaf"], ["node"], lookup_rows=n_crowded)
         .withColumn("tile", tile)
         .withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
         .select(
@@ -516,15 +593,19 @@ def links_in_leaves(
         )
         .groupBy("leaf", "low_tile", "high_tile")
         .applyInArrow(
-            lambda key, tiles: compare_tiles(key, tiles, forest, min_cosine),
-            "node long, root long, n_links long",
+            lambda key, tiles: compare_tiles(*[k.as_py() for k in key], tiles, forest, min_cosine),
+            LINKS_SCHEMA,
         )
     )
 
     in_cliques = placed.where(F.col("clique") >= 0)
     sizes = in_cliques.groupBy("clique").agg(F.sum("copies").alias("size"))
     implied = join_hot_keys(in_cliques, sizes, ["clique"], ["node"], lookup_rows=n_crowded)
-    return compared.union(implied.select("node", "clique", F.col("size") - F.col("copies")))
+    return (
+        links_in_branches(placed, pivots, n_crowded, forest, min_cosine)
+        .union(in_tiles)
+        .union(implied.select("node", "clique", F.col("size") - F.col("copies")))
+    )
 
 
 def embedding_classes(
@@ -554,7 +635,7 @@ def embedding_classes(
     is_single = vectors.schema["embedding"].dataType.elementType == FloatType()
     component_type = "<f4" if is_single else "<f8"
 
-    # Each vector is sent to many leaves, and Spark moves bytes far faster than arrays.
+    # Each vector is sent to many branches, and Spark moves bytes far faster than arrays.
     @F.pandas_udf("binary")
     def pack_usable(embeddings: pd.Series) -> pd.Series:
         arrays = (np.asarray([] if row is None else row, component_type) for row in embeddings)
@@ -573,11 +654,9 @@ def embedding_classes(
     sample = nodes.orderBy("digest").limit(sample_size).select("vector").toArrow()["vector"]
     settings = min_cosine, recall, leaf_size, spill, seed
     forest = plant_forest(sample.combine_chunks(), component_type, nodes.count(), *settings)
-    placed = (
-        nodes.select("node", "copies", "vector")
-        .mapInArrow(forest.add_leaves, "node long, copies long, vector binary, leaves array<long>")
-        .checkpoint()
-    )
+    schema = "node long, copies long, vector binary, branches array<array<long>>"
+    placed = nodes.select("node", "copies", "vector").mapInArrow(forest.add_branches, schema)
+    placed = placed.checkpoint()
     found = links_in_leaves(placed, forest, min_cosine, tile_size=2 * leaf_size).checkpoint()
 
     links = found.select(F.col("root").alias("a"), F.col("node").alias("b"))
