@@ -12,11 +12,13 @@ from pyspark.sql import SparkSession
 
 @dataclass
 class Work:
-    """The executed plans, what files gave and took, and per stage the rows sent to each task."""
+    """The executed plans, what files and shuffles moved, and per stage the rows of each task."""
 
     plans: list[str] = field(default_factory=list)
     rows_read: int = 0
     bytes_written: int = 0
+    shuffle_bytes_written: int = 0
+    shuffle_bytes_read: int = 0
     rows_shuffled: dict[int, list[int]] = field(default_factory=lambda: defaultdict(list))
 
 
@@ -51,5 +53,7 @@ def recorded_work(spark: SparkSession, folder: Path) -> Iterator[Work]:
             elif metrics := event.get("Task Metrics"):
                 work.rows_read += metrics["Input Metrics"]["Records Read"]
                 work.bytes_written += metrics["Output Metrics"]["Bytes Written"]
-                shuffled = metrics["Shuffle Read Metrics"]["Total Records Read"]
-                work.rows_shuffled[event["Stage ID"]].append(shuffled)
+                sent, got = metrics["Shuffle Write Metrics"], metrics["Shuffle Read Metrics"]
+                work.shuffle_bytes_written += sent["Shuffle Bytes Written"]
+                work.shuffle_bytes_read += got["Local Bytes Read"] + got["Remote Bytes Read"]
+                work.rows_shuffled[event["Stage ID"]].append(got["Total Records Read"])

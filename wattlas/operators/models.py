Shuffle less in factor_correlations

Symptom: factor_correlations wrote 275 MB and read 417 MB of shuffle for 77 MB of input.
Evidence: The 17-fold unpivot wrote 138 MB in 4.5 million rows with four aggregates each, and was read twice because ranking samples its input.
Fix: The unpivot carries only a count and a rank sum, follows a join that keeps input partitions together so that repeated values merge, and distinct values are stored before they are ranked.
Effect: at 1 GB of input CPU 604 -> 573 s, shuffle 1.80 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 453 -> 101 MB; at 6 GB of input CPU 1540 -> 1281 s, shuffle 8.64 -> 4.78 GB, spill 0.00 -> 0.00 GB, read 2.85 -> 2.85 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 537 -> 168 MB; with hot keys, at 1 GB of input CPU 594 -> 561 s, shuffle 1.80 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 453 -> 101 MB.

@@ -52,7 +52,8 @@ def factor_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate residential consumption per site with each census measure, by value and by rank.
 
     Ranks are exact, and equal values share the mean of theirs. Only the rank of the consumption is
-    joined back to the rows. The measures are ranked as distinct values that carry its sum.
+    joined back to the rows. The measures are ranked as distinct values that carry its sum and
+    their count. All other sums need no rank of a measure, and are taken before the unpivot.
     """
     ensure_checkpoint_dir(spark)
     rows = (
@@ -65,39 +66,47 @@ def factor_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
     # Ranks and values are both centred on 0, so a correlation is a ratio of plain sums.
+    scores = standard_scores(rows, ["conso", *CENSUS_MEASURES])
+    n, *pearsons = rows.agg(
+        F.count("*"), *[F.avg(scores[name] * scores["conso"]) for name in CENSUS_MEASURES]
+    ).first()
+
     count = F.col("count")
     rank = F.col("n_before") + (count - F.col("n_total")) / 2
-    # A rank is repeated for each input partition that has its value, which splits a hot value.
-    consos = rows.groupBy("conso").agg(
-        F.count("*").alias("count"), F.collect_set("salt").alias("salts")
+    # Ranking reads its input twice, so distinct values are stored instead of being merged twice.
+    consos = (
+        rows.groupBy("conso")
+        .agg(F.count("*").alias("count"), F.collect_set("salt").alias("salts"))
+        .checkpoint()
     )
+    # The squares of centred ranks add up to (n³ - Σ count³) / 12, here in terms that cannot cancel.
+    squares = F.sum(count.cast("double") * (n - count) * (n + count)) / 12
+    conso_rank_squares = consos.agg(squares).first()[0]
+    # A rank is repeated for each input partition that has its value, which splits a hot value.
     conso_ranks = with_running_count(consos, [], ["conso"], weight="count").select(
         "conso", F.explode("salts").alias("salt"), rank.alias("conso_rank")
     )
-    scores = standard_scores(rows, ["conso", *CENSUS_MEASURES])
-    measures = F.array(
-        *[F.struct(F.col(c).alias("value"), scores[c].alias("score")) for c in CENSUS_MEASURES]
-    )
+    # Rows that were read together stay together, so the census figures that a commune repeats over
+    # the years merge before their shuffle. A task holds only the ranks of its own input partition.
+    n_salts = max(rows.rdd.getNumPartitions(), 1)
     distinct_values = (
-        rows.join(conso_ranks, ["conso", "salt"])
-        .select("conso", "conso_rank", F.posexplode(measures).alias("position", "measure"))
-        .groupBy("position", "measure.value")
-        .agg(
-            F.count("*").alias("count"),
-            F.sum(F.col("measure.score") * scores["conso"]).alias("score_products"),
-            F.sum("conso_rank").alias("conso_ranks"),
-            F.sum(F.col("conso_rank") * F.col("conso_rank")).alias("conso_rank_squares"),
-        )
+        rows.repartitionById(n_salts, "salt")
+        .join(conso_ranks.repartitionById(n_salts, "salt").hint("shuffle_hash"), ["conso", "salt"])
+        .select("conso_rank", F.posexplode(F.array(*CENSUS_MEASURES)).alias("position", "value"))
+        .groupBy("position", "value")
+        .agg(F.count("*").alias("count"), F.sum("conso_rank").alias("conso_ranks"))
+        .checkpoint()
     )
 
     # The spread of the ranks is 0 exactly if either column is constant.
-    spread = F.sqrt(F.sum(count * rank * rank) * F.sum("conso_rank_squares"))
+    spread = F.sqrt(F.sum(count * rank * rank) * F.lit(conso_rank_squares))
+    pearson = F.lit(pearsons).cast("array<double>")[F.col("position")]
     correlations = (
         with_running_count(distinct_values, ["position"], ["value"], weight="count")
         .groupBy("position")
         .agg(
             F.sum(count).alias("n"),
-            F.when(spread > 0, F.sum("score_products") / F.sum(count)).alias("pearson"),
+            F.when(spread > 0, pearson).alias("pearson"),
             F.try_divide(F.sum(rank * F.col("conso_ranks")), spread).alias("spearman"),
         )
     )
