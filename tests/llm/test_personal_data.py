@@ -5,6 +5,7 @@ import itertools
 import random
 import re
 from collections import Counter
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -69,6 +70,44 @@ def test_viterbi_and_forward_backward_equal_trying_every_path():
     assert moves == pytest.approx(expected_moves)
 
 
+@pytest.mark.parametrize("n_labels", [1, 3, 7])
+def test_no_line_with_a_span_is_ruled_out_whatever_the_weights(n_labels):
+    draw = np.random.default_rng(n_labels)
+    tokens, bounds = personal_data.split_lines(["a " * n for n in draw.integers(1, 12, 500)])
+    places, _, steps = personal_data.in_lock_step(tokens, bounds)
+    labels, ruled_out = np.empty(len(tokens), int), 0
+    for _ in range(100):
+        # Tenths make many paths tie, so that rounding decides between them.
+        scores = draw.standard_normal((len(tokens), n_labels), np.float32).round(1)
+        scores[:, 0] += draw.integers(6)
+        scores += draw.choice([0, 100_000])
+        transition = draw.standard_normal((n_labels, n_labels), np.float32).round(1)
+
+        searched = personal_data.may_hold_span(scores, transition, bounds)
+
+        labels[places] = personal_data.viterbi(scores[places], transition, steps)
+        assert not np.maximum.reduceat(labels, bounds[:-1])[~searched].any()
+        ruled_out += (~searched).sum()
+    assert ruled_out > 1000
+
+
+def test_only_lines_that_may_hold_a_span_are_searched(tagger, monkeypatch):
+    texts = [labelled_line(seed)[0] for seed in range(1000, 1050)]
+    texts += ["", " \n\n", *texts[:5], *(prose(seed, 100) for seed in range(200))]
+    tokens, bounds = personal_data.split_lines(texts)
+    described = personal_data.token_features(tokens.dictionary)
+    features = personal_data.feature_ids(described, tagger.features)
+    places, windows, steps = personal_data.in_lock_step(tokens, bounds)
+    scores = personal_data.emission_scores(tagger, features, windows)
+    expected = personal_data.viterbi(scores, tagger.transition, steps)
+    monkeypatch.setattr(personal_data, "viterbi", viterbi := Mock(wraps=personal_data.viterbi))
+
+    assert any(personal_data.tagged_spans(texts, tagger))
+
+    assert len(viterbi.call_args.args[0]) < len(tokens) / 4
+    assert personal_data.best_labels(tagger, tokens, bounds)[places].tolist() == expected.tolist()
+
+
 def test_the_linear_patterns_match_what_the_plain_ones_do():
     draw = random.Random(0)
     bits = [*"a@.._-+ (é", "1.", "25", "300", "0000", "4242", "+1", "b.c", "@x.y"]
