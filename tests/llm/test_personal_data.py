@@ -4,6 +4,7 @@ import hashlib
 import itertools
 import random
 import re
+import sys
 from collections import Counter
 from unittest.mock import Mock
 
@@ -14,6 +15,7 @@ from tests.llm.corpus import documents, prose, with_clashing_columns
 from wattlas.llm import personal_data
 
 LABELLED_SCHEMA = "text string, spans array<struct<kind: string, start: int, end: int>>"
+PLAIN_TOKEN = r"\w+\s*|\S\s*|\s+"
 PLAIN_PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
     "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
@@ -108,6 +110,28 @@ def test_only_lines_that_may_hold_a_span_are_searched(tagger, monkeypatch):
     assert personal_data.best_labels(tagger, tokens, bounds)[places].tolist() == expected.tolist()
 
 
+def test_tokens_are_those_of_the_plain_pattern_for_every_character():
+    draw = random.Random(0)
+    characters = [chr(code) for code in range(sys.maxunicode + 1) if not 0xD800 <= code < 0xE000]
+    texts = ["", "a".join(characters), "", " ", "\n"]
+    texts += ["".join(draw.choices("ab_9é.😀 \t\r\n\0\xa0", k=n % 9)) for n in range(3000)]
+
+    tokens, bounds = personal_data.split_lines(texts)
+
+    expected = [token for text in texts for token in re.findall(PLAIN_TOKEN, f"{text}\n")]
+    assert tokens.dictionary_decode().to_pylist() == expected
+    assert bounds.tolist() == [0, *(i for i, token in enumerate(expected, 1) if "\n" in token)]
+
+
+def test_a_text_is_not_scanned_for_forms_that_it_cannot_hold(monkeypatch):
+    patterns = {kind: Mock(wraps=pattern) for kind, pattern in personal_data.PATTERNS.items()}
+    monkeypatch.setattr(personal_data, "PATTERNS", patterns)
+
+    assert personal_data.pattern_spans("since 1999 at 192.0.2.1") == [("ip", 14, 23)]
+
+    assert [kind for kind, pattern in patterns.items() if pattern.finditer.called] == ["ip", "card"]
+
+
 def test_the_linear_patterns_match_what_the_plain_ones_do():
     draw = random.Random(0)
     bits = [*"a@.._-+ (é", "1.", "25", "300", "0000", "4242", "+1", "b.c", "@x.y"]
